@@ -6,7 +6,8 @@ import importlib.util
 import pytest
 
 from stockcast.catalog import jobs
-from tests.support import assert_same_rows, run_sql
+from tests.awkward_books import awkward_tables
+from tests.support import assert_same_rows, run_sql, write_books
 
 JOBS = jobs()
 
@@ -19,7 +20,28 @@ def definition(name: str) -> str | None:
 DEFINED = [name for name in JOBS if definition(name)]
 
 
+def check(spark, name: str, data_dir: str) -> None:
+    assert_same_rows(JOBS[name](spark, data_dir), run_sql(definition(name), data_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_books(tmp_path_factory):
+    return write_books(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_books(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(definition(name), data_dir))
+    check(spark, name, str(samples / "sf0.01"))
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_books_without_broadcasts(spark, awkward_books, no_broadcast, name):
+    check(spark, name, awkward_books)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_books(spark, make_books, name):
+    if name in DEFINED:
+        check(spark, name, make_books())
+    else:
+        assert JOBS[name](spark, make_books()).collect() == []
