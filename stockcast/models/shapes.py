@@ -25,7 +25,7 @@ def seasonal_shapes(issues: DataFrame, years: Sequence[int], min_rows: int) -> D
 
 def cluster_shapes(shapes: DataFrame, clusters: int, seed: int = 7) -> DataFrame:
     """Add a k-means ``cluster_id`` and the ``centre_distance`` to the mean shape of the cluster's items."""
-    if shapes.limit(2).count() < 2:
+    if shapes.select("shape").distinct().limit(2).count() < 2:
         return derive(shapes, cluster_id="0", centre_distance="0D")
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     assigned = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(vectors).transform(vectors)

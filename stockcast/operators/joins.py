@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stockcast.session import shuffle_width
 
 HOT_KEY_SAMPLE = 0.02
+# Salts are hashed to tasks, so each is kept well under a task's share in case several land together.
+SALTS_PER_SHARE = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -26,7 +28,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key with more than one task's share of a sample, its hash and the tasks that it needs.
+    """For each key with more than one task's share of a sample, its hash and the salts that it needs.
 
     Fewer keys than there are tasks can be that large, which bounds the result.
     """
@@ -35,7 +37,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(tasks + 1)
     counts = dict(largest.collect())
     share = counts.pop(None, 0) / tasks
-    return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
+    return {key: math.ceil(SALTS_PER_SHARE * count / share) for key, count in counts.items() if count > share}
 
 
 def balanced_join(

@@ -106,4 +106,4 @@ def running_totals(
         slices.carry_in(local, carried),
         **{name: f"{name} + coalesce(_{name}_before, 0)" for name in sums},
         **{name: f"greatest({name}, _{name}_before)" for name in maxima},
-    ).drop(SLICE, *before)
+    ).select(*rows.columns, *formulas)

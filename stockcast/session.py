@@ -24,4 +24,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

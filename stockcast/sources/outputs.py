@@ -19,15 +19,23 @@ _CSV = {**CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignore
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
+FILE_FORMATS = tuple(_WRITE_OPTIONS)
 
-def publish_folder(rows: DataFrame, target: StorePath, partition_by: Sequence[str], file_format="parquet") -> None:
+
+def write_folder(rows: DataFrame, path: StorePath, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    """Write rows to a folder that doesn't exist yet."""
+    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*partition_by).save(str(path))
+
+
+def publish_folder(
+    rows: DataFrame, target: StorePath, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
     """Write rows out of sight and then put them in the place of ``target``, so that no reader sees a part.
 
     An earlier edition is kept beside the target under ``_previous``, which Spark's readers pass over.
     """
     draft = target.draft()
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.partitionBy(*partition_by).save(str(draft))
+    write_folder(rows, draft, partition_by, file_format)
     if target.exists():
         target.move_to(target.sibling("_previous") / uuid.uuid4().hex / target.name)
     draft.move_to(target)

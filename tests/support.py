@@ -1,10 +1,13 @@
 """Builders for small warehouses and exports, and comparison of result sets."""
 
+import contextlib
 import csv
 import io
+import itertools
 import math
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockcast.schemas import LEDGERS, PACKED_EXPORTS, POSTING, STOCK, TABLES
+from stockcast.sources.paths import StorePath
 
 SCHEMAS = {**TABLES, "ledger_exports": PACKED_EXPORTS, "stock_exports": PACKED_EXPORTS}
 
@@ -80,6 +84,22 @@ def write_books(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+def stop_at_move(moves: int):
+    """Stop a job after some file moves. Commits, log entries, archiving and publishing are each one move."""
+    made, move = itertools.count(), StorePath.move_to
+
+    def move_or_stop(path, target):
+        if next(made) >= moves:
+            raise Stopped
+        move(path, target)
+
+    return mock.patch.object(StorePath, "move_to", move_or_stop)
+
+
 def read_rows(data_dir, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
@@ -92,6 +112,12 @@ def run_sql(statement: str, data_dir) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def physical_plan(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def by_key(rows, *keys) -> dict:
     """The rows of a DataFrame by a key that must be unique."""
     collected = rows.collect()

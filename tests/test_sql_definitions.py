@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from stockcast.catalog import jobs
 from tests.awkward_books import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_books
+from tests.support import assert_same_rows, physical_plan, run_sql, write_books
 
 JOBS = jobs()
 
@@ -21,7 +22,9 @@ DEFINED = [name for name in JOBS if definition(name)]
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(definition(name), data_dir))
+    rows = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+    assert_same_rows(rows, run_sql(definition(name), data_dir))
 
 
 @pytest.fixture(scope="module")
