@@ -64,6 +64,11 @@ class ForecastConfig:
         """The most recent year of the history."""
         return self.years[-1]
 
+    @property
+    def forecast_year(self) -> int:
+        """The year that the forecast applies to."""
+        return self.last_year + self.horizon
+
     @property
     def days_in_last_year(self) -> int:
         """Number of calendar days in the most recent year of the history."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_FIELD = r'(?>"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?>{_OPEN_QUOTE}"|(?!"))[^,]*+'
 
 
 def has_fields(record: str, count: int) -> str:
@@ -21,6 +22,11 @@ def has_fields(record: str, count: int) -> str:
     return f"{record} RLIKE r'^(?:{_FIELD},){{{count - 1}}}'"
 
 
+def ends_inside_quotes(text: str) -> str:
+    """Whether text that begins a CSV record ends within a quoted field, so that the record goes on."""
+    return rf"{text} RLIKE r'^(?:{_FIELD},)*+{_OPEN_QUOTE}\z'"
+
+
 def text_field(column: str) -> str:
     """Text as written; the CSV reader's null for an empty field becomes ``''``."""
     return f"coalesce({column}, '')"

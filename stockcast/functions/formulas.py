@@ -25,6 +25,11 @@ def derive(rows: DataFrame, /, **formulas: Formula) -> DataFrame:
     return rows.withColumns({name: as_column(formula) for name, formula in formulas.items()})
 
 
+def having_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def double(value: float) -> str:
     """A SQL literal of type double; a plain ``0.978`` would be read as a decimal."""
     return f"{float(value)!r}D"

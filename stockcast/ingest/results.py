@@ -48,7 +48,7 @@ def malformed_reason(record_no: int, fault: str) -> str:
 
 def load_notes(results: Sequence[LoadResult], run_id: str | None) -> Notes:
     """The notes that commit together with a load's rows, from which a restarted run learns what was done."""
-    last_export = [result.file_name for result in results if result.status == LOADED][-1]
+    last_export = next((result.file_name for result in reversed(results) if result.status == LOADED), None)
     return {"run_id": run_id, "last_export": last_export, "results": [asdict(result) for result in results]}
 
 

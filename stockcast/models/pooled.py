@@ -90,8 +90,8 @@ def _score_year(
 
     def train() -> PipelineModel:
         past = vectors.where(f"year < {year}").select("features", "label")
-        stage = SQLTransformer(statement=f"SELECT *, {untrained} AS prediction FROM __THIS__") if past.isEmpty() else estimator
-        return Pipeline(stages=[stage]).fit(past)
+        fallback = SQLTransformer(statement=f"SELECT *, {untrained} AS prediction FROM __THIS__")
+        return Pipeline(stages=[fallback if past.isEmpty() else estimator]).fit(past)
 
     return load_or_train(path, train).transform(vectors.where(f"year = {year}"))
 
@@ -109,4 +109,5 @@ def predict_dormancy(examples: DataFrame, year: int, model_path: StorePath) -> D
     labelled = derive(examples.where("issues_1 > 0"), label="double(issues_0 = 0)")
     logistic = LogisticRegression(family="binomial", regParam=1e-2, maxIter=25, tol=1e-4)
     scored = _score_year(labelled, _ACTIVITY, year, logistic, "1 / (issues_1 + 2)", model_path)
-    return derive(scored, risk=vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else "prediction")
+    was_trained = "probability" in scored.columns
+    return derive(scored, risk=vector_to_array(F.col("probability"))[1] if was_trained else "prediction")

@@ -94,7 +94,9 @@ def best_model(series: DataFrame, n_months: int) -> DataFrame:
     """Per item of ``(item_id, series)``: the winning model, its errors and its twelve-month ``forecast``."""
     names = [family.__name__ for family in FAMILIES]
     tuned = series.select("item_id", *[_tuned(family, n_months).alias(family.__name__) for family in FAMILIES])
-    entries = [f"struct({name}.error, {rank} AS rank, '{name}' AS family, {name} AS fit)" for rank, name in enumerate(names)]
+    entries = [
+        f"struct({name}.error, {rank} AS rank, '{name}' AS family, {name} AS fit)" for rank, name in enumerate(names)
+    ]
     return tuned.withColumn("best", F.expr(f"least({', '.join(entries)})")).selectExpr(
         "item_id",
         "best.family AS model_family",

@@ -17,7 +17,7 @@ _MONTHS = range(12)
 
 def seasonal_shapes(issues: DataFrame, years: Sequence[int], min_rows: int) -> DataFrame:
     """For items with enough issues, the ``shape``: the share of those issues in each calendar month."""
-    used = period_filter(issues.where("item_id IS NOT NULL AND qty > 0"), years).selectExpr("item_id", "month(txn_date) AS m")
+    used = derive(period_filter(issues.where("item_id IS NOT NULL AND qty > 0"), years), m="month(txn_date)")
     shares = ", ".join(f"count_if(m = {month + 1}) / count(*)" for month in _MONTHS)
     shapes = used.groupBy("item_id").agg(*named(issue_rows="count(*)", shape=f"array({shares})"))
     return derive(shapes.where(f"issue_rows >= {min_rows}"), peak_month="int(array_position(shape, array_max(shape)))")

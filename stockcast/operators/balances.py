@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockcast.functions.formulas import derive, named
+from stockcast.config import ForecastConfig
+from stockcast.functions.formulas import derive, named, total
 from stockcast.operators.series import demand_union
 from stockcast.schemas import POSTING
 
@@ -67,3 +68,42 @@ def level_spans(movements: DataFrame, stock: DataFrame, years: Sequence[int]) ->
 def days_within(since: str, until: str, year: int) -> str:
     """The formula for how many days from ``since`` up to ``until`` fall in a calendar year."""
     return f"greatest(datediff(least({until}, DATE '{year + 1}-01-01'), greatest({since}, DATE '{year}-01-01')), 0)"
+
+
+def stock_exposure(spans: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Per item and year: ``days_in`` and ``days_out`` of stock, all ``demand``, and that ``served_in`` stock.
+
+    A day counts by the stock that it opens with. Judging it by its close would blame the very days on
+    which demand was highest.
+    """
+    sums = {}
+    for year in cfg.years:
+        days, demand = days_within("since + 1", "until + 1", year), f"IF(year(until) = {year}, demand, 0)"
+        sums |= {
+            f"days_in_{year}": f"sum(IF(level > 0, {days}, 0))",
+            f"days_out_{year}": f"sum(IF(level > 0, 0, {days}))",
+            f"served_in_{year}": f"sum(IF(level > 0, {demand}, 0))",
+            f"demand_{year}": f"sum({demand})",
+        }
+    return spans.groupBy("item_id").agg(*named(**sums))
+
+
+def lost_demand(exposure: DataFrame, cfg: ForecastConfig, prior_days: int) -> DataFrame:
+    """Add ``lost_<year>``: the whole units expected on the days out of stock, less those served all the same.
+
+    A year's daily rate comes from its days in stock, steadied by ``prior_days`` at the item's long-run rate.
+    That in turn is steadied by the plain average over all days, so that an item which was hardly ever in
+    stock is not corrected on thin evidence.
+    """
+    measures = ("days_in", "days_out", "served_in", "demand")
+    days_in, days_out, served, demand = (total(cfg.columns(measure)) for measure in measures)
+
+    def steadied(units: str, days: str, prior_rate: str) -> str:
+        return f"greatest(({units} + {prior_days} * {prior_rate}) / ({days} + {prior_days}), 0)"
+
+    def loss(year: int) -> str:
+        expected = f"{steadied(f'served_in_{year}', f'days_in_{year}', 'long_run_rate')} * days_out_{year}"
+        return f"bigint(rint(greatest({expected} - greatest(demand_{year} - served_in_{year}, 0), 0)))"
+
+    rated = derive(exposure, long_run_rate=steadied(served, days_in, f"{demand} / ({days_in} + {days_out})"))
+    return derive(rated, **{f"lost_{year}": loss(year) for year in cfg.years})

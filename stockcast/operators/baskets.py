@@ -1,107 +1,92 @@
-"""Exact counts of the item pairs that share enough baskets, without pairing up the members of large ones.
+"""Exact counts of the item pairs that share enough baskets, without pairing up the members of giant ones.
 
-A basket of n items holds n²/2 pairs, and a stray number quoted on thousands of issues makes a very large
-basket. Nearly all of its pairs meet nowhere else. Prefix filtering, as used in set-similarity joins, skips
-them: a pair that must share t baskets still shares one after each item has set its t - 1 largest aside.
-Pairs are formed only from what is not set aside, and the rest is then looked up for those pairs alone.
+A basket of n items holds n²/2 pairs, and a stray number quoted on many issues makes a giant basket, nearly
+all of whose pairs meet nowhere else. So the giants produce no pairs of their own. Each item carries the list
+of the giants that hold it, and a pair found elsewhere gets the giants it shares by comparing two lists.
+
+Pairs that meet only in giants are found by prefix filtering, as in set-similarity joins: a pair that must
+share t baskets still shares one after each item has set its t - 1 largest aside.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named
 from stockcast.operators.joins import balanced_join
 from stockcast.sources.paths import materialize
 
-# Baskets up to this size are paired directly; larger ones are filtered and split into blocks of this size.
+# Baskets up to this size are paired within one row. Larger ones are split into blocks of about this size.
 BLOCK_SIZE = 64
-# An item sets at most this many baskets aside. Setting fewer aside than it could costs time, not results.
-MAX_SET_ASIDE = 64
+# At most this many of the larger baskets are giants, which bounds the lists. Any others are paired by blocks.
+MAX_GIANTS = 4096
+
+_ITEM_LIST = "sort_array(collect_list(item_id))"
 
 
 def frequent_pairs(
-    members: DataFrame, min_baskets: int, min_jaccard: Fraction = Fraction(0), block_size: int = BLOCK_SIZE
+    members: DataFrame,
+    min_baskets: int,
+    min_jaccard: Fraction = Fraction(0),
+    block_size: int = BLOCK_SIZE,
+    max_giants: int = MAX_GIANTS,
 ) -> DataFrame:
-    """Every pair ``item_a < item_b`` with ``baskets_both``, ``baskets_a`` and ``baskets_b`` that meets both limits.
+    """Every pair ``item_a < item_b`` that meets both limits, with ``baskets_both``, ``baskets_a`` and ``baskets_b``.
 
     Args:
         members: Distinct rows of ``(basket, item_id)``. They are read several times.
         min_baskets: The fewest baskets that a pair must share.
         min_jaccard: The least share of the baskets holding either item that must hold both.
-        block_size: About the most items that are paired up in one row.
+        block_size: See ``BLOCK_SIZE``. It divides the work and has no effect on the result.
+        max_giants: See ``MAX_GIANTS``. It has no effect on the result either.
     """
     share, whole = min_jaccard.numerator, min_jaccard.denominator
-    sizes = members.groupBy("basket").agg(*named(size="count(*)"))
-    large = materialize(sizes.where(f"size > {block_size}"), "large-baskets")
-    in_large = balanced_join(members, large, ["basket"])
-    needed = f"greatest({min_baskets}, (baskets * {share} + {whole - 1}) DIV {whole})"
-    items = materialize(_set_aside(members, in_large, needed), "basket-items")
-
-    small = balanced_join(members, large, ["basket"], "left_anti").groupBy("basket").agg(_item_list())
-    in_large = balanced_join(in_large, items.where("size(aside) > 0").select("item_id", "aside"), ["item_id"], "left")
-    kept = in_large.where("aside IS NULL OR NOT array_contains(aside.basket, basket)")
-    meetings = _pairs_within(small).union(_pairs_by_blocks(kept, block_size))
-    pairs = materialize(meetings.groupBy("item_a", "item_b").agg(*named(met="count(*)")), "candidate-pairs")
+    sized = _with_basket_sizes(members, block_size, max_giants)
+    giants = "sort_array(collect_list(IF(giant, struct(size, basket), NULL)), false)"
+    items = materialize(sized.groupBy("item_id").agg(*named(baskets="count(*)", giants=giants)), "basket-items")
 
+    needed = f"greatest({min_baskets}, (baskets * {share} + {whole - 1}) DIV {whole})"
+    ranked = items.selectExpr("item_id", "baskets", "posexplode(giants) AS (larger, giant)")
+    not_set_aside = ranked.where(f"larger >= {needed} - 1").selectExpr("giant.*", "item_id", "0 AS met")
+    other_large = sized.where("size IS NOT NULL AND giant IS NULL").selectExpr("size", "basket", "item_id", "1 AS met")
+    meetings = _pairs_in_one_row(sized.where("size IS NULL")).union(
+        _pairs_by_blocks(not_set_aside.union(other_large), block_size)
+    )
+
+    pairs = meetings.groupBy("item_a", "item_b").agg(*named(met="sum(met)"))
     for side in "ab":
-        facts = items.selectExpr(f"item_id AS item_{side}", f"baskets AS baskets_{side}", f"aside AS aside_{side}")
-        pairs = balanced_join(pairs, facts, [f"item_{side}"])
-
-    def qualifies(both: str) -> str:
-        return f"{both} >= {min_baskets} AND {both} * {whole + share} >= (baskets_a + baskets_b) * {share}"
+        key = f"item_id AS item_{side}"
+        facts = items.selectExpr(key, f"baskets AS baskets_{side}", f"giants.basket AS giants_{side}")
+        pairs = balanced_join(pairs, facts, [f"item_{side}"], left_profile=members.selectExpr(key))
+    both = "met + size(array_intersect(giants_a, giants_b)) AS baskets_both"
+    return pairs.selectExpr("item_a", "item_b", both, "baskets_a", "baskets_b").where(
+        f"baskets_both >= {min_baskets} AND baskets_both * {whole + share} >= (baskets_a + baskets_b) * {share}"
+    )
 
-    hopeful = derive(pairs, unchecked=_UNCHECKED).where(qualifies("(met + size(unchecked))"))
-    return _add_set_aside_meetings(hopeful, in_large).where(qualifies("baskets_both"))
 
-
-# The set-aside baskets that a pair may share, each with the item that is not yet known to be in it. An item
-# without a set-aside list is in no large basket at all.
-_UNCHECKED = """
-    IF(aside_a IS NULL OR aside_b IS NULL, array(), concat(
-        transform(aside_a.basket, basket -> named_struct('basket', basket, 'item_id', item_b)),
-        transform(array_except(aside_b.basket, aside_a.basket),
-                  basket -> named_struct('basket', basket, 'item_id', item_a))))
-"""
-
-
-def _item_list():
-    return F.sort_array(F.collect_list("item_id")).alias("items")
-
-
-def _set_aside(members: DataFrame, in_large: DataFrame, needed: str) -> DataFrame:
-    """Per item, its number of ``baskets`` and the large ones that it sets ``aside``, largest first."""
-    largest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), F.desc("basket"))
-    top = derive(in_large, place=F.row_number().over(largest_first)).where(f"place <= {MAX_SET_ASIDE}")
-    lists = top.groupBy("item_id").agg(*named(largest="sort_array(collect_list(struct(size, basket)), false)"))
-    counts = members.groupBy("item_id").agg(*named(baskets="count(*)"))
-    aside = f"slice(largest, 1, int(least({needed} - 1, {MAX_SET_ASIDE}))) AS aside"
-    return counts.join(lists, "item_id", "left").selectExpr("item_id", "baskets", aside)
+def _with_basket_sizes(members: DataFrame, block_size: int, max_giants: int) -> DataFrame:
+    """Add the ``size`` of the basket if it is larger than a block, and ``giant`` if it is one; else nulls."""
+    sizes = members.groupBy("basket").agg(*named(size="count(*)"))
+    large = materialize(sizes.where(f"size > {block_size}"), "large-baskets")
+    giants = large.orderBy(F.desc("size"), "basket").limit(max_giants).selectExpr("basket", "true AS giant")
+    return balanced_join(members, large, ["basket"], "left").join(F.broadcast(giants), "basket", "left")
 
 
-def _pairs_within(lists: DataFrame) -> DataFrame:
+def _pairs_in_one_row(members: DataFrame) -> DataFrame:
+    lists = members.groupBy("basket").agg(*named(items=_ITEM_LIST))
     firsts = lists.selectExpr("items", "posexplode(items) AS (place, item_a)")
-    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
+    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "1 AS met")
 
 
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """The pairs left in large baskets, with every combination of two blocks as a unit of work of its own."""
-    blocks = derive(members, blocks=f"ceil(size / {block_size})")
-    lists = derive(blocks, block="pmod(xxhash64(item_id), blocks)").groupBy("basket", "blocks", "block").agg(_item_list())
-    lower = lists.selectExpr("basket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items AS ones")
+    """The pairs of large baskets, with every combination of two blocks as a unit of work of its own."""
+    blocks = derive(derive(members, blocks=f"ceil(size / {block_size})"), block="pmod(xxhash64(item_id), blocks)")
+    lists = blocks.groupBy("basket", "met", "blocks", "block").agg(*named(items=_ITEM_LIST))
+    lower = lists.selectExpr("basket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items", "met")
     upper = lists.selectExpr("basket", "explode(sequence(0L, block)) AS low", "block AS high", "items AS others")
-    cells = lower.join(upper.hint("shuffle_hash"), ["basket", "low", "high"])
-    met = derive(derive(cells, one="explode(ones)"), other="explode(others)").where("low < high OR one < other")
-    return met.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
-
-
-def _add_set_aside_meetings(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
-    identity = ["item_a", "item_b", "met", "baskets_a", "baskets_b"]
-    settled = pairs.where("size(unchecked) = 0").selectExpr(*identity, "0L AS found")
-    probes = pairs.selectExpr(*identity, "inline(unchecked)")
-    answers = balanced_join(probes, in_large.select("basket", "item_id", "size"), ["basket", "item_id"], "left")
-    checked = answers.groupBy(*identity).agg(*named(found="count(size)"))
-    return settled.union(checked).selectExpr("item_a", "item_b", "met + found AS baskets_both", "baskets_a", "baskets_b")
+    cells = lower.join(upper.hint("merge"), ["basket", "low", "high"])
+    pairs = derive(derive(cells, one="explode(items)"), other="explode(others)").where("low < high OR one < other")
+    return pairs.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "met")

@@ -24,9 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``(a, b)`` with a ``component``, which is one of its nodes."""
     merges = []
     while not merges or not edges.isEmpty():
-        node, neighbour = (f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS id)" for end in ("node", "neighbour"))
-        targets = both_directions(edges).groupBy("node").agg(*named(component=f"min(least({node}, {neighbour})).id"))
-        merges.append(materialize(targets, "merges"))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
@@ -36,6 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` it joins: itself or the neighbour with the least hash."""
+    node, neighbour = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in ("node", "neighbour"))
+    return both_directions(edges).groupBy("node").agg(*named(component=f"min(least({node}, {neighbour})).id"))
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the node in a column with the one that it merged into, if any."""
     lookup = merges.selectExpr(f"node AS {column}", "component AS merged")

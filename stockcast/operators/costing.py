@@ -1,17 +1,18 @@
 """Valuing stock and issues from the cost of receipts.
 
-FIFO, moving average and aging all depend on the order of an item's postings. None of them replays an item
-in one task: each is restated as running totals, which :mod:`stockcast.operators.running` spreads out.
+These conventions depend on the order of an item's postings, yet none replays an item in one task. Where only
+the order of days matters, postings are summed per day first. Where single postings matter, as in FIFO and
+aging, the work is restated as running totals, which :mod:`stockcast.operators.running` spreads out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named
 from stockcast.operators.joins import balanced_join
-from stockcast.operators.running import SLICE, running_totals, slice_in_order
+from stockcast.operators.running import running_totals
 from stockcast.sources.paths import materialize
 
 _RECEIPT, _ISSUE = 0, 1
@@ -44,75 +45,70 @@ def attach_cost_as_of(days: DataFrame, receipts: DataFrame) -> DataFrame:
     return carried.where(f"side = {_ISSUE}").drop("side")
 
 
-def _both_sides(issues: DataFrame, receipts: DataFrame) -> DataFrame:
+def _along_units(issues: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Lay each item's lots end to end, and likewise its issues, giving the unit at which each will ``start``."""
     shared = ["item_id", "txn_date", "seq", "qty"]
     lots = priced_lots(receipts).selectExpr(*shared, f"{_RECEIPT} AS side", "actual_cost AS cost")
-    return lots.union(goods_moved(issues).selectExpr(*shared, f"{_ISSUE} AS side", "double(NULL) AS cost"))
+    uses = goods_moved(issues).selectExpr(*shared, f"{_ISSUE} AS side", "double(NULL) AS cost")
+    ends = running_totals(lots.union(uses), ["item_id", "side"], ["txn_date", "seq"], sums={"stop": "qty"})
+    return ends.selectExpr("item_id", "side", "seq", "qty", "cost", "stop - qty AS start")
 
 
 def fifo_costs(issues: DataFrame, receipts: DataFrame) -> DataFrame:
     """Cost each issue so that an item's k-th unit issued is its k-th unit received.
 
-    Issues and lots are laid end to end along the item's units. Between one starting point and the next, the
-    units belong to one issue and one lot, so the work is linear where a range join would pair them all.
+    From the start of one issue or lot to the next such start, the units belong to one issue and one lot.
+    Summing those stretches is linear work, where a range join would compare every issue with every lot.
     """
-    ends = running_totals(_both_sides(issues, receipts), ["item_id", "side"], ["txn_date", "seq"], sums={"stop": "qty"})
-    laid_out = materialize(ends.selectExpr("item_id", "side", "seq", "qty", "cost", "stop - qty AS start"), "fifo")
+    starts = materialize(_along_units(issues, receipts), "fifo")
     current = {
         "lot": f"IF(side = {_RECEIPT}, struct(start + qty AS stop, cost), NULL)",
         "issue": f"IF(side = {_ISSUE}, struct(start + qty AS stop, seq, qty), NULL)",
     }
-    stretches = running_totals(laid_out, ["item_id"], ["start", "side"], maxima=current).where("issue IS NOT NULL")
+    stretches = running_totals(starts, ["item_id"], ["start", "side"], maxima=current).where("issue IS NOT NULL")
     drawn = derive(stretches, units="greatest(least(issue.stop, coalesce(lot.stop, 0)) - start, 0)")
-    totals = named(covered_qty="sum(units)", lot_count="count_if(units > 0)", fifo_cost="sum(IF(units > 0, units * lot.cost, 0))")
+    totals = named(
+        covered_qty="sum(units)",
+        lot_count="count_if(units > 0)",
+        fifo_cost="sum(IF(units > 0, units * lot.cost, 0))",
+    )
     return drawn.groupBy("issue.seq", "item_id", "issue.qty").agg(*totals)
 
 
+def _daily_flows(issues: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per item and day: the units ``received``, what was ``paid`` for them, their cost range and the ``net`` flow."""
+    lots = priced_lots(receipts).selectExpr("item_id", "txn_date", "qty", "actual_cost AS cost")
+    uses = goods_moved(issues).selectExpr("item_id", "txn_date", "-qty", "double(NULL)")
+    flows = named(
+        received="sum(greatest(qty, 0))",
+        paid="sum(qty * cost)",
+        least_cost="min(cost)",
+        greatest_cost="max(cost)",
+        net="sum(qty)",
+    )
+    return lots.union(uses).groupBy("item_id", "txn_date").agg(*flows)
+
+
 def moving_average_costs(issues: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each item's ``final_units`` and ``avg_cost`` after its receipts and issues, with units floored at 0.
 
-    Floored units are the running sum of movements less its lowest point so far. The final average is a
-    blend of the lots' costs: each enters with its share of the units then held and is diluted by every
-    later lot. Slices of an item's history blend in the same way as the lots within a slice.
+    A day's receipts all precede its issues, so each day acts as one lot and one issue. Floored units are the
+    running net flow less its lowest point so far. The final average is a blend of the lots' costs: each
+    enters with its share of the units then held, and is diluted by every later lot.
     """
-    events = derive(_both_sides(issues, receipts), change=f"IF(side = {_RECEIPT}, qty, -qty)")
-    slices = slice_in_order(events, ["item_id"], ["txn_date", "side", "seq"])
-    walk = derive(slices.rows, net=F.sum("change").over(slices.within))
-
-    ends = slices.summarize(walk, net="sum(change)", low="min(net)")
-    ends = derive(ends, net_before=F.coalesce(F.sum("net").over(slices.earlier), F.lit(0)))
-    floor = F.least(F.expr("min(net_before + low)").over(slices.earlier), F.lit(0))
-    opening = ends.select("item_id", SLICE, (F.col("net_before") - floor).alias("opening"))
-
-    walk = slices.carry_in(derive(walk, low=F.min("net").over(slices.within)), opening)
-    held = derive(walk, units="net + greatest(coalesce(opening, 0), -low)")
-    lots = derive(
-        held,
-        log_kept=f"CASE WHEN side = {_ISSUE} THEN 0 WHEN units = qty THEN double('-inf') ELSE log1p(-qty / units) END",
-        cost_share=f"IF(side = {_ISSUE}, 0, qty / units * cost)",
-        least_cost="cost",
-        greatest_cost="cost",
-    )
-    newest_first = [F.desc(name) for name in slices.order]
-    per_slice = _blend(lots, ["item_id", SLICE], Window.partitionBy("item_id", SLICE).orderBy(*newest_first))
-    per_item = _blend(per_slice, ["item_id"], Window.partitionBy("item_id").orderBy(F.desc(SLICE)))
-    # A blend cannot leave the range of its costs; the clamp only takes off floating-point error.
-    return per_item.where("least_cost IS NOT NULL").selectExpr(
-        "item_id", "units AS final_units", "least(greatest(cost_share, least_cost), greatest_cost) AS avg_cost"
-    )
-
-
-def _blend(steps: DataFrame, keys: list[str], newest_first: WindowSpec) -> DataFrame:
-    """Compose steps of the form ``average * exp(log_kept) + cost_share`` into one such step per key."""
-    later = F.sum("log_kept").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    blended = named(
-        log_kept="sum(log_kept)",
-        cost_share="sum(cost_share * exp(coalesce(later, 0)))",
-        least_cost="min(least_cost)",
-        greatest_cost="max(greatest_cost)",
-        units="max(IF(later IS NULL, units, NULL))",
+    oldest_first = Window.partitionBy("item_id").orderBy("txn_date")
+    later = Window.partitionBy("item_id").orderBy(F.desc("txn_date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = derive(_daily_flows(issues, receipts), net_before=F.sum("net").over(oldest_first) - F.col("net"))
+    held = derive(days, opening=F.col("net_before") - F.min("net_before").over(oldest_first))
+    kept_by_lot = F.expr("IF(received > 0, opening / (opening + received), 1)")
+    diluted = derive(held, remaining=F.coalesce(F.product(kept_by_lot).over(later), F.lit(1.0)))
+    blend = "sum(try_divide(paid, opening + received) * remaining)"
+    final = named(
+        final_units="max_by(greatest(opening + net, 0), txn_date)",
+        # A blend cannot leave the range of its costs; the clamp only takes off floating-point error.
+        avg_cost=f"least(greatest({blend}, min(least_cost)), max(greatest_cost))",
     )
-    return derive(steps, later=later).groupBy(*keys).agg(*blended)
+    return diluted.groupBy("item_id").agg(*final).where("avg_cost IS NOT NULL")
 
 
 def lots_on_hand(stock: DataFrame, receipts: DataFrame) -> DataFrame:

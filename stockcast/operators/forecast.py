@@ -9,6 +9,8 @@ from stockcast.functions.formulas import derive, double, round_even
 from stockcast.operators.regression import fit_columns
 from stockcast.operators.series import period_average
 
+AVAILABLE = "on_hand + on_order - committed_qty"
+
 
 def forecast_bounds(fit: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Add ``predicted``, ``forecast_upper`` and ``forecast_lower`` for the forecast year, to 2 places.
@@ -42,7 +44,7 @@ def daily_demand(bounds: DataFrame, cfg: ForecastConfig) -> DataFrame:
 
 def available_quantity(stock: DataFrame) -> DataFrame:
     """Each item's ``quantity``: on hand, plus on order, less committed. It can be negative."""
-    return stock.selectExpr("item_id", "on_hand + on_order - committed_qty AS quantity")
+    return stock.selectExpr("item_id", f"{AVAILABLE} AS quantity")
 
 
 def attach_stock(items: DataFrame, stock: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stockcast.functions import fields
-from stockcast.functions.formulas import Formula, derive, named
+from stockcast.functions.formulas import Formula, derive
 from stockcast.schemas import DAY, INTEGER, NUMBER, POSTING, STOCK, TEXT, schema_of
 
 # Quotes are doubled inside a quoted field, so a backslash is ordinary text.
@@ -49,7 +49,8 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the text fields of each ``csv_line``, and whether it is ``complete``. Further fields are ignored."""
     # Behind a generator the line is split once; a plain struct would be split again for every filtered field.
     split = F.inline(F.array(F.from_csv("csv_line", layout.text_schema.toDDL(), CSV_DIALECT)))
-    return lines.select("*", split, *named(complete=fields.has_fields("csv_line", len(layout.schema))))
+    complete = f"{layout.schema.names[-1]} IS NOT NULL OR {fields.has_fields('csv_line', len(layout.schema))}"
+    return derive(lines.select("*", split), complete=complete)
 
 
 def parse_records(text: DataFrame, layout: Layout) -> DataFrame:

@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from stockcast.config import ForecastConfig
 from stockcast.functions.formulas import derive, named, round_even, rounded_ratio, wide
 from stockcast.operators.invoices import extract_invoice_no, weight_by_listings
-from stockcast.operators.series import period_average, period_filter, period_pivot
+from stockcast.operators.series import active_items, period_average, period_filter, period_pivot, period_sums
 
 ISSUE_SIZE_COLUMNS = ["issue_avg", "issue_var", "issue_max", "issue_min"]
 
 
 def yearly_receipts(receipts: DataFrame, cfg: ForecastConfig) -> DataFrame:
-    """Per item, the quantity ``received_<year>``, the number of ``receipts_<year>`` and the means of both."""
+    """Per item, the quantity ``received_<year>``, the number of ``receipts_<year>`` and the means of both.
+
+    An item whose receipts cancel within every year has no row.
+    """
     totals = period_pivot(period_filter(receipts, cfg.years), cfg.years, {"received": "qty", "receipts": "1"})
-    return period_average(period_average(totals, "received", cfg), "receipts", cfg)
+    replenished = active_items(totals, cfg.columns("received"))
+    return period_average(period_average(replenished, "received", cfg), "receipts", cfg)
 
 
 def receipt_columns(cfg: ForecastConfig) -> list[str]:
@@ -23,11 +27,12 @@ def receipt_columns(cfg: ForecastConfig) -> list[str]:
     return ["avg_received", *cfg.columns("received"), "avg_receipts", *cfg.columns("receipts")]
 
 
-def issue_size_stats(weighted: DataFrame, rounded: bool = True) -> DataFrame:
+def issue_size_stats(weighted: DataFrame, rounded: bool = True, **others: str) -> DataFrame:
     """Count, mean, population variance and range of ``qty`` per item, each row counting ``weight`` times.
 
     A null quantity is counted but has no size. The moments are exact integers, so the result is the same
-    for any partitioning or batching. Reports round the mean to 4 places and the variance to 2.
+    for any partitioning or batching. Reports round the mean to 4 places and the variance to 2. Other
+    aggregates can be named to take them in the same pass.
     """
     moments = named(
         issue_count="sum(weight)",
@@ -36,20 +41,28 @@ def issue_size_stats(weighted: DataFrame, rounded: bool = True) -> DataFrame:
         sum_qq=f"sum({wide('weight * qty')} * qty)",
         issue_max="max(qty)",
         issue_min="min(qty)",
+        **others,
     )
     variance = f"try_divide(double(sized * sum_qq - {wide('sum_q')} * sum_q), double(sized) * sized)"
     return derive(
         weighted.groupBy("item_id").agg(*moments),
         issue_avg=rounded_ratio("sum_q", "sized", 4) if rounded else "try_divide(sum_q, sized)",
         issue_var=round_even(variance, 2) if rounded else variance,
-    ).select("item_id", "issue_count", *ISSUE_SIZE_COLUMNS)
+    ).select("item_id", "issue_count", *ISSUE_SIZE_COLUMNS, *others)
 
 
-def sized_issues(issues: DataFrame, cfg: ForecastConfig) -> DataFrame:
-    """What the size statistics need of each issue that names an item."""
-    return extract_invoice_no(issues.where("item_id IS NOT NULL"), cfg).select("item_id", "qty", "invoice_no")
+def sized_issues(issues: DataFrame, cfg: ForecastConfig, *others: str) -> DataFrame:
+    """What the size statistics need of each issue that names an item, and any other columns."""
+    numbered = extract_invoice_no(issues.where("item_id IS NOT NULL"), cfg)
+    return numbered.selectExpr("item_id", "qty", "invoice_no", *others)
 
 
 def issue_sizes(issues: DataFrame, invoices: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Size statistics over all dates, counting an issue once per listing of its invoice and at least once."""
     return issue_size_stats(weight_by_listings(sized_issues(issues, cfg), invoices))
+
+
+def issue_sizes_and_demand(issues: DataFrame, invoices: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """``issue_sizes`` together with the unweighted ``demand_<year>``, from a single scan and shuffle."""
+    weighted = weight_by_listings(sized_issues(issues, cfg, "year(txn_date) AS txn_year"), invoices)
+    return issue_size_stats(weighted, **period_sums(cfg.years, {"demand": "qty"}))

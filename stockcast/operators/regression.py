@@ -29,10 +29,15 @@ def regression_moments(series: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def grouped_moments(points: DataFrame, n: int, **others: str) -> DataFrame:
-    """The same sums, and any other aggregates, per item from rows ``(item_id, x, y)``; an absent y is 0."""
-    sums = named(points="int(count(*))", sum_y="sum(y)", sum_xy="sum(x * y)", sum_yy=f"sum({wide('y')} * y)")
-    return derive(points.groupBy("item_id").agg(*sums, *named(**others)), **_x_moments(n))
+def moment_aggregates(n: int) -> dict[str, str]:
+    """The same sums as aggregates over rows ``(x, y)``, where an absent y is 0, with the number of ``points``."""
+    sums = {"sum_y": "sum(y)", "sum_xy": "sum(x * y)", "sum_yy": f"sum({wide('y')} * y)"}
+    return {**_x_moments(n), **sums, "points": "int(count(*))"}
+
+
+def grouped_moments(points: DataFrame, n: int) -> DataFrame:
+    """One row of sums per item from rows ``(item_id, x, y)``."""
+    return points.groupBy("item_id").agg(*named(**moment_aggregates(n)))
 
 
 def centered_sums(moments: DataFrame) -> DataFrame:

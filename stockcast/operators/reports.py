@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from stockcast.config import ForecastConfig
 from stockcast.functions.text import starts_with_any
-from stockcast.operators.series import active_items
 
 
-def attach_profiles(items: DataFrame, receipts: DataFrame, sizes: DataFrame, cfg: ForecastConfig) -> DataFrame:
-    """Add yearly receipts and issue sizes. An item with no net receipt in any year gets nulls, not zeros."""
-    replenished = active_items(receipts, cfg.columns("received"))
-    return items.join(replenished, "item_id", "left").join(sizes, "item_id", "left")
+def attach_profiles(items: DataFrame, *profiles: DataFrame) -> DataFrame:
+    """Add the columns of per-item profiles. An item that a profile lacks gets nulls there, not zeros."""
+    for profile in profiles:
+        items = items.join(profile, "item_id", "left")
+    return items
 
 
 def purchasing_columns(cfg: ForecastConfig) -> list[str]:

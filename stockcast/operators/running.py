@@ -1,85 +1,54 @@
 """Running sums and maxima in row order, for groups too large for one task.
 
-A window partitioned by item sends all of an item's postings to one task. Here the ordered rows are cut
-into slices of about equal size. Each slice runs its own window, and a group that spans a cut has the totals
-of its earlier slices carried in. The cuts only balance the work: any cuts give the same result.
+A window partitioned by item sends all of an item's postings to one task. Here a large group is cut into
+slices of consecutive rows. Each slice runs its own window and then has the totals of the group's earlier
+slices carried in. The cuts only balance the work: any cuts give the same result.
 """
 
 from __future__ import annotations
 
-import json
-import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stockcast.functions.formulas import derive, named
 from stockcast.session import shuffle_width
 
 SLICE = "_slice"
-SAMPLED_ROWS_PER_SLICE = 24
-
-
-@dataclass(frozen=True)
-class Slices:
-    """Rows with a ``_slice`` column that never falls as the order within a group rises."""
-
-    rows: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
-    spans_a_cut: Column
-
-    @property
-    def within(self) -> WindowSpec:
-        """The rows of a group in one slice, up to and including the current row."""
-        ordered = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    @property
-    def earlier(self) -> WindowSpec:
-        """Over one row per group and slice: the group's earlier slices."""
-        return Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-    def summarize(self, rows: DataFrame, **aggregates: str) -> DataFrame:
-        """Aggregate per slice the groups that a cut falls in. That is a few rows per cut."""
-        return rows.where(self.spans_a_cut).groupBy(*self.keys, SLICE).agg(*named(**aggregates))
 
-    def carry_in(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Attach a result of ``summarize``, which the number of cuts keeps small enough to broadcast."""
-        return rows.join(F.broadcast(summary), [*self.keys, SLICE], "left")
+# Slices are hashed to tasks, so there are several per task to even out the ones that land together.
+SLICES_PER_TASK = 4
+SAMPLED_ROWS_PER_SLICE = 24
 
 
-def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-    """Cut rows into about one slice per shuffle partition, at positions drawn from a sample.
+def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut large groups into slices that are each a fraction of a task's share of the rows.
 
-    ``keys`` name the groups and must not be null. ``order`` ascends and is unique within a group. The
-    rows are read several times, so materialize them first if they are costly to compute.
+    Adds a ``_slice`` number that never falls as the order rises, and whether the group ``_is_cut`` at all.
     """
-    positions = rows.select(F.struct(*keys, *order).alias("position"))
-    wanted = SAMPLED_ROWS_PER_SLICE * shuffle_width(rows.sparkSession)
-    sample = positions.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-    chosen = f"filter(sort_array(collect_list(position)), (p, i) -> (i + 1) % {SAMPLED_ROWS_PER_SLICE} = 0)"
-    cuts_json = sample.agg(F.to_json(F.expr(chosen))).first()[0]
-    cuts = json.loads(cuts_json)
-    cut_array = F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType))
-
-    sliced = rows.withColumn(SLICE, _bisect(cut_array, len(cuts), F.struct(*keys, *order)))
-    among_cuts = [F.col(key).isin({cut[key] for cut in cuts}) for key in keys]
-    return Slices(sliced, keys, order, reduce(operator.and_, among_cuts, F.lit(True)))
-
+    placed = rows.withColumn("_place", F.struct(*order))
+    cuts, most_cuts = _sample_cuts(placed, keys)
+    sliced = derive(placed.join(F.broadcast(cuts), list(keys), "left"), _is_cut="_cuts IS NOT NULL", **{SLICE: "0"})
+    # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
+    for power in reversed(range(most_cuts.bit_length())):
+        step = f"{SLICE} + IF(get(_cuts, {SLICE} + {2**power - 1}) <= _place, {2**power}, 0)"
+        sliced = derive(sliced, **{SLICE: step})
+    return sliced.drop("_place", "_cuts")
 
-def _bisect(ordered: Column, size: int, value: Column) -> Column:
-    """How many elements of an ordered array are at most ``value``, by binary search."""
 
-    def step_right(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ordered, passed + step - 1) <= value, passed + step).otherwise(passed)
+def _sample_cuts(placed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The ordered ``_cuts`` of each large group, and the most that one has.
 
-    halving_steps = F.lit([1 << power for power in range(size.bit_length(), -1, -1)])
-    return F.aggregate(halving_steps, F.lit(0), step_right)
+    The sample's size, and with it the number of cuts, follows the number of tasks and not of rows. The cuts
+    are fetched once so that every branch of a plan, and every retried task, slices alike.
+    """
+    spark = placed.sparkSession
+    wanted = SAMPLED_ROWS_PER_SLICE * SLICES_PER_TASK * shuffle_width(spark)
+    sample = placed.select(*keys, "_place").sample(min(1.0, wanted / max(placed.count(), 1)), seed=0)
+    every_nth = f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {SAMPLED_ROWS_PER_SLICE} = 0)"
+    cuts = sample.groupBy(*keys).agg(*named(_cuts=every_nth)).where("size(_cuts) > 0").toArrow()
+    return spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]), default=0)
 
 
 def running_totals(
@@ -91,19 +60,30 @@ def running_totals(
 ) -> DataFrame:
     """Add, per group and up to each row, the sum or maximum of each named formula.
 
-    Summed formulas must not be null. Maxima skip nulls, so the maximum of a struct that starts with the
-    order columns carries the latest non-null value forward.
+    Args:
+        rows: Read several times, so materialize them first if they are costly to compute.
+        keys: The columns that name a group; never null.
+        order: Columns that ascend and are unique within a group.
+        sums: Formulas to add up; never null.
+        maxima: Formulas whose maximum is kept. Nulls are skipped, so a struct that starts with a rising
+            value carries its latest occurrence forward.
     """
     sums, maxima = sums or {}, maxima or {}
-    slices = slice_in_order(rows, keys, order)
-    aggregate = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
-    formulas = {name: f"{aggregate[name]}({formula})" for name, formula in {**sums, **maxima}.items()}
+    function = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
+    aggregates = {name: F.expr(f"{function[name]}({formula})") for name, formula in {**sums, **maxima}.items()}
+    sliced = slice_in_order(rows, keys, order)
+
+    within_slice = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = derive(sliced, **{name: aggregate.over(within_slice) for name, aggregate in aggregates.items()})
+
+    # Only groups that were cut have anything to carry, so this has at most two rows per cut.
+    slice_totals = sliced.where("_is_cut").groupBy(*keys, SLICE).agg(*named(**aggregates))
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_{name}_before": F.expr(f"{function[name]}({name})").over(earlier_slices) for name in aggregates}
+    carried = F.broadcast(slice_totals.select(*keys, SLICE, *named(**before)))
 
-    local = derive(slices.rows, **{name: F.expr(formula).over(slices.within) for name, formula in formulas.items()})
-    before = {f"_{name}_before": F.expr(f"{aggregate[name]}({name})").over(slices.earlier) for name in formulas}
-    carried = slices.summarize(slices.rows, **formulas).select(*keys, SLICE, *named(**before))
     return derive(
-        slices.carry_in(local, carried),
+        local.join(carried, [*keys, SLICE], "left"),
         **{name: f"{name} + coalesce(_{name}_before, 0)" for name in sums},
         **{name: f"greatest({name}, _{name}_before)" for name in maxima},
-    ).select(*rows.columns, *formulas)
+    ).select(*rows.columns, *aggregates)

@@ -45,19 +45,20 @@ def period_receipts(receipts: DataFrame, years: Sequence[int]) -> DataFrame:
     return period_filter(receipts, years).groupBy("item_id", "txn_year").agg(*measures)
 
 
-def period_pivot(
-    rows: DataFrame, years: Iterable[int], measures: Mapping[str, str], keys: Sequence[str] = ("item_id",)
-) -> DataFrame:
-    """One row per key with a column ``<measure>_<year>`` that sums each measure's formula, else 0.
-
-    Conditional sums need one shuffle, where ``pivot`` needs two.
-    """
-    sums = {
+def period_sums(years: Sequence[int], measures: Mapping[str, str]) -> dict[str, str]:
+    """Aggregates named ``<measure>_<year>`` that sum each measure's formula by ``txn_year``, else give 0."""
+    return {
         f"{measure}_{year}": f"coalesce(sum(IF(txn_year = {year}, {formula}, NULL)), 0)"
         for measure, formula in measures.items()
         for year in years
     }
-    return rows.groupBy(*keys).agg(*named(**sums))
+
+
+def period_pivot(
+    rows: DataFrame, years: Sequence[int], measures: Mapping[str, str], keys: Sequence[str] = ("item_id",)
+) -> DataFrame:
+    """One row per key and one column per measure and year, in one shuffle where ``pivot`` needs two."""
+    return rows.groupBy(*keys).agg(*named(**period_sums(years, measures)))
 
 
 def item_movements(ledger: DataFrame) -> DataFrame:
@@ -93,8 +94,7 @@ def exclude_prefixes(rows: DataFrame, prefixes: Iterable[str]) -> DataFrame:
 
 def reported_series(items: DataFrame, totals: DataFrame, measure: str, cfg: ForecastConfig) -> DataFrame:
     """The items that forecasts and reports cover, with their totals: known, not excluded and active."""
-    series = zero_filled_series(exclude_prefixes(items, cfg.excluded_prefixes), totals)
-    return active_items(series, cfg.columns(measure))
+    return exclude_prefixes(items, cfg.excluded_prefixes).join(active_items(totals, cfg.columns(measure)), "item_id")
 
 
 def period_average(series: DataFrame, measure: str, cfg: ForecastConfig) -> DataFrame:
@@ -110,12 +110,12 @@ def monthly_totals(ledger: DataFrame, cfg: ForecastConfig) -> DataFrame:
     return postings.groupBy("item_id", *month).agg(*named(y="sum(qty)")).where("y != 0")
 
 
-def as_series(n: int) -> str:
-    """The aggregate that turns an item's rows ``(x, y)`` into an array of y at x = 1..n, with 0 for gaps."""
-    by_month = "array(map_from_entries(collect_list(struct(x, double(y)))))"
-    return f"transform({by_month}, known -> transform(sequence(1, {n}), at -> coalesce(known[at], 0D)))[0]"
+def monthly_series(ledger: DataFrame, cfg: ForecastConfig, **aggregates: str) -> DataFrame:
+    """One row per item with a non-zero month, holding all monthly totals in order as the array ``series``.
 
-
-def monthly_series(ledger: DataFrame, cfg: ForecastConfig) -> DataFrame:
-    """One row per item with a non-zero month, holding all monthly totals in order as the array ``series``."""
-    return monthly_totals(ledger, cfg).groupBy("item_id").agg(*named(series=as_series(cfg.n_months)))
+    Further aggregates over the months' ``x`` and ``y`` can be named. The narrow monthly rows are brought
+    together first, so that the wide ones are never shuffled.
+    """
+    months = ", ".join(f"double(sum(IF(x = {x}, y, 0)))" for x in range(1, cfg.n_months + 1))
+    by_item = monthly_totals(ledger, cfg).repartition("item_id").groupBy("item_id")
+    return by_item.agg(*named(series=f"array({months})", **aggregates))

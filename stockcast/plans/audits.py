@@ -50,9 +50,10 @@ def stock_reconciliation(spark: SparkSession, data_dir: Books, cfg: ForecastConf
         "ytd": (date(today.year, 1, 1), today),
         "prior": (date(today.year - 1, 1, 1), date(today.year - 1, 12, 31)),
     }
+    during = {name: f"txn_date BETWEEN DATE '{start}' AND DATE '{end}'" for name, (start, end) in periods.items()}
     counters = {
-        f"{period}_{suffix}": f"sum(IF(ledger = '{ledger}' AND txn_date BETWEEN DATE '{start}' AND DATE '{end}', qty, 0))"
-        for period, (start, end) in periods.items()
+        f"{period}_{suffix}": f"sum(IF(ledger = '{ledger}' AND {during[period]}, qty, 0))"
+        for period in periods
         for ledger, suffix in (("receipts", "receipts"), ("issues", "issues"), ("adjustments", "adjust"))
     }
     recent = period_filter(item_movements(books.postings), [today.year - 1, today.year])
@@ -99,8 +100,8 @@ def backdated_postings(spark: SparkSession, data_dir: Books) -> DataFrame:
     """Postings stored after later-dated ones, flagging those that changed a year already left behind."""
     postings = open_books(spark, data_dir).postings.where("txn_date IS NOT NULL")
     dated = postings.select("ledger", "seq", "item_id", "txn_date", "qty")
-    late = running_totals(dated, ["ledger"], ["seq"], maxima={"reached_date": "txn_date"}).where("txn_date < reached_date")
-    return late.selectExpr(
+    reached = running_totals(dated, ["ledger"], ["seq"], maxima={"reached_date": "txn_date"})
+    return reached.where("txn_date < reached_date").selectExpr(
         *dated.columns,
         "reached_date",
         "datediff(reached_date, txn_date) AS days_late",
@@ -148,3 +149,26 @@ def unusual_issues(spark: SparkSession, data_dir: Books, factor: int = 10) -> Da
     return unusual.selectExpr(
         *candidates.columns, "median_qty", "qty / median_qty AS times_median", "qty / item_qty AS demand_share"
     )
+
+
+def repeated_postings(spark: SparkSession, data_dir: Books) -> DataFrame:
+    """Each posting that a ledger holds more than once, with the ``seq`` to keep and the quantity to reverse."""
+    copies = named(first_seq="min(seq)", last_seq="max(seq)", copies="count(*)")
+    postings = open_books(spark, data_dir).postings.groupBy("ledger", *POSTING.names).agg(*copies)
+    return postings.where("copies > 1").selectExpr(
+        "ledger", "first_seq", "last_seq", *POSTING_IDENTITY, "copies", "(copies - 1) * qty AS surplus_qty"
+    )
+
+
+def item_id_corrections(spark: SparkSession, data_dir: Books) -> DataFrame:
+    """Mistyped item IDs with the item that was probably meant, and the postings that its figures are missing.
+
+    An ID qualifies if it is unknown but matches exactly one item once case and outer spaces are ignored.
+    """
+    books = open_books(spark, data_dir)
+    activity = named(postings="count(*)", issued_qty="coalesce(sum(IF(ledger = 'issues', qty, 0)), 0)")
+    used = derive(books.postings.groupBy("item_id").agg(*activity), folded=folded_id("item_id"))
+    spellings = books.item_master.groupBy(folded_id("item_id").alias("folded"))
+    unambiguous = spellings.agg(*named(suggested_id="min(item_id)", items="count(*)")).where("items = 1")
+    mistyped = used.join(unambiguous, "folded").where("item_id != suggested_id")
+    return mistyped.select("item_id", "suggested_id", "postings", "issued_qty")

@@ -44,7 +44,8 @@ _FOLDED_ID = "translate(trim(item_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDE
 LEDGER_QUALITY_AUDIT = f"""
 SELECT ledger, year(txn_date)::INT AS txn_year, count(*) AS row_count, count(*) FILTER (copy > 1) AS repeated_rows,
     count(*) FILTER (item_id IS NULL) AS null_item_rows,
-    count(item_id) FILTER (NOT known) AS unknown_item_rows, count(item_id) FILTER (NOT known AND alike) AS mistyped_item_rows,
+    count(item_id) FILTER (NOT known) AS unknown_item_rows,
+    count(item_id) FILTER (NOT known AND alike) AS mistyped_item_rows,
     count(*) FILTER (qty IS NULL) AS null_qty_rows, count(*) FILTER (qty < 0) AS negative_qty_rows
 FROM (
     SELECT *, row_number() OVER (PARTITION BY ledger, {FIELDS}) AS copy,
@@ -59,7 +60,8 @@ BACKDATED_POSTINGS = f"""
 SELECT *, (reached_date - txn_date)::INT AS days_late, year(txn_date) < year(reached_date) AS crosses_year
 FROM (
     SELECT ledger, seq, item_id, txn_date, qty,
-        max(txn_date) OVER (PARTITION BY ledger ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached_date
+        max(txn_date) OVER (PARTITION BY ledger ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS reached_date
     FROM ({ALL_POSTINGS})
 )
 WHERE txn_date < reached_date
@@ -85,3 +87,20 @@ SELECT seq, item_id, txn_date, qty, median(qty::DOUBLE) OVER item AS median_qty,
 FROM issues WHERE item_id IS NOT NULL AND qty > 0
 WINDOW item AS (PARTITION BY item_id) QUALIFY qty > 10 * median_qty
 """
+
+REPEATED_POSTINGS = f"""
+SELECT ledger, min(seq) AS first_seq, max(seq) AS last_seq, item_id, txn_date, qty, txn_comment,
+    count(*) AS copies, (sum(qty) - qty)::BIGINT AS surplus_qty
+FROM ({ALL_POSTINGS}) GROUP BY ledger, {FIELDS} HAVING count(*) > 1
+"""
+
+ITEM_ID_CORRECTIONS = f"""
+WITH unknown AS (
+    SELECT item_id, {_FOLDED_ID} AS folded, count(*) AS postings,
+        coalesce(sum(qty) FILTER (ledger = 'issues'), 0)::BIGINT AS issued_qty
+    FROM ({ALL_POSTINGS}) ANTI JOIN item_master USING (item_id) GROUP BY item_id
+)
+SELECT item_id, min(meant) AS suggested_id, postings, issued_qty
+FROM unknown JOIN (SELECT item_id AS meant, {_FOLDED_ID} AS folded FROM item_master) USING (folded)
+GROUP BY ALL HAVING count(*) = 1
+"""

@@ -36,7 +36,8 @@ def forecast_backtest(
     """Replay the trend forecast for each of the last years and set it beside what the item really used."""
     bounds = forecast_bounds(_replayed_fits(open_books(spark, data_dir).issues, cfg, replayed_years), cfg)
     within = "actual BETWEEN forecast_lower AND forecast_upper AS within_bounds"
-    return bounds.selectExpr("item_id", "forecast_year", "predicted", "forecast_upper", "forecast_lower", "actual", within)
+    forecast = ["predicted", "forecast_upper", "forecast_lower"]
+    return bounds.selectExpr("item_id", "forecast_year", *forecast, "actual", within)
 
 
 def forecast_method_scores(

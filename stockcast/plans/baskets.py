@@ -49,7 +49,8 @@ def item_kits(
     either. A kit is everything connected by links, through chains of any length.
     """
     members = _invoice_baskets(open_books(spark, data_dir).issues, cfg)
-    links = materialize(frequent_pairs(members, min_baskets, min_share).selectExpr("item_a AS a", "item_b AS b"), "links")
+    pairs = frequent_pairs(members, min_baskets, min_share)
+    links = materialize(pairs.selectExpr("item_a AS a", "item_b AS b"), "links")
     labels = connected_components(links)
     kits = labels.groupBy("component").agg(*named(kit_id="min(node)", kit_size="count(*)"))
     degrees = both_directions(links).groupBy("node").agg(*named(link_count="count(*)"))

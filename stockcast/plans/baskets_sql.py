@@ -8,7 +8,8 @@ WITH members AS (
     FROM (SELECT DISTINCT invoice_no, item_id FROM ({NUMBERED_ISSUES}) WHERE invoice_no > 0 AND qty > 0)
     WHERE item_id IS NOT NULL
 ), pairs AS (
-    SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets_both, a.baskets AS baskets_a, b.baskets AS baskets_b
+    SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets_both,
+        a.baskets AS baskets_a, b.baskets AS baskets_b
     FROM members a JOIN members b ON a.invoice_no = b.invoice_no AND a.item_id < b.item_id
     GROUP BY ALL HAVING count(*) >= 3
 )

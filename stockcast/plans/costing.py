@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
-from stockcast.functions.formulas import derive, named
+from stockcast.functions.formulas import derive, having_values, named
 from stockcast.operators.costing import attach_cost_as_of, fifo_costs, lots_on_hand, moving_average_costs
 from stockcast.sources.warehouse import Books, open_books
 
 
 def stock_aging(
-    spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, band_ends: Sequence[int] = (90, 365, 730)
+    spark: SparkSession,
+    data_dir: Books,
+    cfg: ForecastConfig = DEFAULT_CONFIG,
+    band_ends: Sequence[int] = (90, 365, 730),
 ) -> DataFrame:
     """Age and value the stock on hand by tracing it to the newest receipts, in bands of days.
 
@@ -26,7 +29,8 @@ def stock_aging(
     age = f"datediff(DATE '{cfg.as_of}', txn_date)"
     bands = [f"WHEN {age} <= {end} THEN '{before + 1}-{end}'" for before, end in zip([-1, *band_ends], band_ends)]
     age_band = named(age_band=f"CASE {' '.join(bands)} ELSE '{band_ends[-1] + 1}+' END")
-    traced = lots.groupBy("item_id", *age_band).agg(*named(band_qty="sum(units)", band_value="sum(units * actual_cost)"))
+    amounts = named(band_qty="sum(units)", band_value="sum(units * actual_cost)")
+    traced = lots.groupBy("item_id", *age_band).agg(*amounts)
     rows = traced.union(stock.selectExpr("item_id", "'unknown'", "on_hand", "double(NULL)"))
     all_traced = F.expr("sum(IF(age_band = 'unknown', 0, band_qty))").over(Window.partitionBy("item_id"))
     settled = derive(derive(rows, traced=all_traced), band_qty="band_qty - IF(age_band = 'unknown', traced, 0)")
@@ -51,8 +55,9 @@ def issue_margins(spark: SparkSession, data_dir: Books) -> DataFrame:
     Issues that precede every receipt are counted as uncosted and stay out of the amounts.
     """
     books = open_books(spark, data_dir)
-    sold = books.issues.where("item_id IS NOT NULL AND txn_date IS NOT NULL AND qty IS NOT NULL AND unit_price IS NOT NULL")
-    days = sold.groupBy("item_id", "txn_date").agg(*named(postings="count(*)", qty="sum(qty)", sales="sum(qty * unit_price)"))
+    sold = having_values(books.issues, "item_id", "txn_date", "qty", "unit_price")
+    sales = named(postings="count(*)", qty="sum(qty)", sales="sum(qty * unit_price)")
+    days = sold.groupBy("item_id", "txn_date").agg(*sales)
     amounts = named(
         costed_rows="sum(IF(unit_cost IS NULL, 0, postings))",
         uncosted_rows="sum(IF(unit_cost IS NULL, postings, 0))",

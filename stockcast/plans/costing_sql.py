@@ -7,11 +7,13 @@ _GOODS_OUT = "SELECT * FROM issues WHERE item_id IS NOT NULL AND txn_date IS NOT
 STOCK_AGING = f"""
 WITH lots AS (
     SELECT item_id, actual_cost, {AS_OF} - txn_date AS age,
-        least(qty, on_hand + qty - sum(qty) OVER (PARTITION BY item_id ORDER BY txn_date DESC, seq DESC))::BIGINT AS units
+        least(qty, on_hand + qty - sum(qty) OVER (PARTITION BY item_id ORDER BY txn_date DESC, seq DESC))::BIGINT
+            AS units
     FROM ({PRICED_LOTS}) JOIN stock USING (item_id) WHERE txn_date <= {AS_OF} QUALIFY units > 0
 )
 SELECT item_id,
-    CASE WHEN age <= 90 THEN '0-90' WHEN age <= 365 THEN '91-365' WHEN age <= 730 THEN '366-730' ELSE '731+' END AS age_band,
+    CASE WHEN age <= 90 THEN '0-90' WHEN age <= 365 THEN '91-365'
+         WHEN age <= 730 THEN '366-730' ELSE '731+' END AS age_band,
     sum(units)::BIGINT AS band_qty, sum(units * actual_cost) AS band_value
 FROM lots GROUP BY ALL
 UNION ALL
@@ -27,7 +29,8 @@ WITH goods_out AS (
 ), draws AS (
     SELECT o.seq, o.item_id, o.qty, i.actual_cost,
         IF(i.seq IS NULL, NULL, least(o.stop, i.stop) - greatest(o.stop - o.qty, i.stop - i.qty)) AS units
-    FROM goods_out o LEFT JOIN goods_in i ON i.item_id = o.item_id AND i.stop - i.qty < o.stop AND o.stop - o.qty < i.stop
+    FROM goods_out o
+    LEFT JOIN goods_in i ON i.item_id = o.item_id AND i.stop - i.qty < o.stop AND o.stop - o.qty < i.stop
 )
 SELECT seq, item_id, qty, coalesce(sum(units), 0)::BIGINT AS covered_qty, count(units) AS lot_count,
     coalesce(sum(units * actual_cost), 0) AS fifo_cost

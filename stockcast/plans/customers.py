@@ -9,7 +9,13 @@ from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.formulas import count_nonzero, derive, named, round_even
 from stockcast.functions.text import equals_ignoring_case
 from stockcast.operators.forecast import trend_forecast
-from stockcast.operators.invoices import attach_billed_customer, attach_customer, extract_invoice_no, invoiced, listing_counts
+from stockcast.operators.invoices import (
+    attach_billed_customer,
+    attach_customer,
+    extract_invoice_no,
+    invoiced,
+    listing_counts,
+)
 from stockcast.operators.joins import balanced_join
 from stockcast.operators.profiles import issue_size_stats, sized_issues
 from stockcast.operators.series import active_items, item_movements, period_filter, period_pivot
@@ -67,7 +73,12 @@ def top_customers_per_item(
     leaders = derive(usage, customer_rank=F.row_number().over(largest_first)).where(f"customer_rank <= {top}")
     totals = usage.groupBy("item_id").agg(*named(billed_qty="sum(issued_qty)", customer_count="count(*)"))
     return leaders.join(totals, "item_id").selectExpr(
-        "item_id", "customer_rank", "customer_id", "issued_qty", "issued_qty / billed_qty AS demand_share", "customer_count"
+        "item_id",
+        "customer_rank",
+        "customer_id",
+        "issued_qty",
+        "issued_qty / billed_qty AS demand_share",
+        "customer_count",
     )
 
 

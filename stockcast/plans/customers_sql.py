@@ -34,7 +34,8 @@ WINDOW item AS (PARTITION BY item_id) QUALIFY customer_rank <= 3
 """
 
 INVOICE_MATCH_AUDIT = f"""
-SELECT *, CASE WHEN invoice_rows = 0 THEN 'no_invoice' WHEN issue_rows = 0 THEN 'no_issues' ELSE 'repeated' END AS finding
+SELECT *,
+    CASE WHEN invoice_rows = 0 THEN 'no_invoice' WHEN issue_rows = 0 THEN 'no_issues' ELSE 'repeated' END AS finding
 FROM (
     SELECT invoice_no, count(seq) AS issue_rows, count(*) - count(seq) AS invoice_rows,
         count(DISTINCT customer_id) AS customer_count

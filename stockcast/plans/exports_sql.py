@@ -45,7 +45,9 @@ def _parsed(table: str, schema: StructType) -> str:
 LEDGER_RECORDS = _parsed("ledger_exports", POSTING)
 STOCK_RECORDS = _parsed("stock_exports", STOCK)
 
-LEDGER_TAILS = " UNION ALL ".join(f"(SELECT '{name}' AS ledger, * FROM {name} ORDER BY seq DESC LIMIT 1)" for name in LEDGERS)
+LEDGER_TAILS = " UNION ALL ".join(
+    f"(SELECT '{name}' AS ledger, * FROM {name} ORDER BY seq DESC LIMIT 1)" for name in LEDGERS
+)
 
 LEDGER_FILES = f"""
 SELECT ledger, file_name, contains(file_name, '/') AS archived
@@ -65,7 +67,8 @@ WITH listed AS (
         count(record_no) AS record_count, count(fault) AS malformed_count
     FROM listed GROUP BY target_table, file_name
 )
-SELECT *, NOT archived AND row_number() OVER (PARTITION BY target_table, archived ORDER BY file_name DESC) = 1 AS selected
+SELECT *,
+    NOT archived AND row_number() OVER (PARTITION BY target_table, archived ORDER BY file_name DESC) = 1 AS selected
 FROM files
 """
 

@@ -6,6 +6,7 @@ Demand here is issues and adjustments together, with postings that are equal in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.formulas import count_nonzero, derive, double, named, round_even, total
 from stockcast.functions.text import starts_with_any
-from stockcast.operators.forecast import forecast_columns, forecast_with_cover, trend_forecast
+from stockcast.operators.forecast import daily_demand, forecast_columns, forecast_with_cover, trend_forecast
 from stockcast.operators.regression import fit_columns
 from stockcast.operators.series import demand_union, reported_series, yearly_demand
 from stockcast.sources.warehouse import Books, Warehouse, open_books
@@ -119,3 +120,24 @@ def vendor_forecast_rollup(spark: SparkSession, data_dir: Books, cfg: ForecastCo
     vendors = forecast_items(open_books(spark, data_dir), cfg).rollup("vendor_id").agg(*sums)
     trend = [f"{round_even('slope', 2)} AS slope", "predicted", "forecast_upper", "forecast_lower"]
     return trend_forecast(vendors, cfg).selectExpr("is_total", "vendor_id", "item_count", *years, *trend)
+
+
+def forecast_tracking(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whether demand so far in the forecast year runs ``above``, ``within`` or ``below`` the forecast bounds.
+
+    The bounds are spread evenly over the days up to ``as_of``, a negative one counting as no demand.
+    """
+    books, year = open_books(spark, data_dir), cfg.forecast_year
+    postings = demand_union(books.issues, books.adjustments).where(f"txn_date <= DATE '{cfg.as_of}'")
+    items = reported_series(books.item_master, yearly_demand(postings, range(cfg.first_year, year + 1)), "demand", cfg)
+    days = min(max((cfg.as_of - date(year, 1, 1)).days + 1, 0), cfg.days_per_period)
+    so_far = daily_demand(trend_forecast(items, cfg), cfg).selectExpr(
+        "item_id",
+        f"demand_{year} AS demand_to_date",
+        f"greatest(daily_lower, 0) * {days} AS expected_lower",
+        f"greatest(daily_upper, 0) * {days} AS expected_upper",
+    )
+    # Demand comes in whole units, so a slow mover that is expected to have used half of one is on track with 0 or 1.
+    pace = """CASE WHEN demand_to_date > ceil(expected_upper) THEN 'above'
+                   WHEN demand_to_date < floor(expected_lower) THEN 'below' ELSE 'within' END"""
+    return derive(so_far, pace=pace)

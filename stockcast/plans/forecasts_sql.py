@@ -2,6 +2,7 @@
 
 from stockcast.plans.shared_sql import (
     ACTIVE_YEARS,
+    AS_OF,
     DEMAND_POSTINGS,
     DEMAND_SUMS,
     DEMAND_YEARS,
@@ -49,7 +50,8 @@ FROM (SELECT *, unnest([30, 90, 180, 365]) AS days_ahead FROM ({STOCK_FORECAST})
 
 FORECAST_PREDICTION_INTERVALS = f"""
 WITH future AS (
-    SELECT item_id, x, intercept + slope * x AS centre, 1.638e0 * sqrt(sse / 3) * sqrt(1.2e0 + (x - 3) ** 2 / 10) AS margin
+    SELECT item_id, x, intercept + slope * x AS centre,
+        1.638e0 * sqrt(sse / 3) * sqrt(1.2e0 + (x - 3) ** 2 / 10) AS margin
     FROM (SELECT *, unnest([6, 7, 8]) AS x FROM ({FORECAST_FITS}))
 )
 SELECT item_id, 2016 + x AS forecast_year, centre AS predicted,
@@ -68,3 +70,15 @@ VENDOR_FORECAST_ROLLUP = f"""
 SELECT is_total, vendor_id, item_count, {DEMAND_YEARS}, slope, predicted, forecast_upper, forecast_lower
 FROM ({fitted(_VENDOR_DEMAND)})
 """
+
+FORECAST_TRACKING = f"""
+WITH this_year AS (
+    SELECT item_id, sum(qty)::BIGINT AS used FROM ({DEMAND_POSTINGS})
+    WHERE txn_date BETWEEN DATE '2022-01-01' AND {AS_OF} GROUP BY item_id
+)
+SELECT item_id, coalesce(used, 0) AS demand_to_date,
+    greatest(forecast_lower, 0) / 365 * 46 AS expected_lower, greatest(forecast_upper, 0) / 365 * 46 AS expected_upper,
+    CASE WHEN demand_to_date > ceil(expected_upper) THEN 'above'
+         WHEN demand_to_date < floor(expected_lower) THEN 'below' ELSE 'within' END AS pace
+FROM ({FORECAST_FITS}) LEFT JOIN this_year USING (item_id)
+"""

@@ -44,7 +44,8 @@ def replaying(files: str, tails: str = LEDGER_TAILS) -> str:
     """
 
 
-_SYNCED = replaying(f"SELECT ledger, max(file_name) AS file_name FROM ({LEDGER_FILES}) WHERE NOT archived GROUP BY ledger")
+_NEWEST_FILES = f"SELECT ledger, max(file_name) AS file_name FROM ({LEDGER_FILES}) WHERE NOT archived GROUP BY ledger"
+_SYNCED = replaying(_NEWEST_FILES)
 
 LEDGER_SYNC = f"{_SYNCED} SELECT * EXCLUDE (file_name) FROM appended"
 

@@ -49,4 +49,5 @@ def seasonal_shape_clusters(
 ) -> DataFrame:
     """Cluster items by the months in which they are issued, so that similar ones can share a seasonal profile."""
     shapes = materialize(seasonal_shapes(open_books(spark, data_dir).issues, cfg.years, min_rows), "shapes")
-    return cluster_shapes(shapes, clusters).select("item_id", "issue_rows", "peak_month", "cluster_id", "centre_distance")
+    clustered = cluster_shapes(shapes, clusters)
+    return clustered.select("item_id", "issue_rows", "peak_month", "cluster_id", "centre_distance")

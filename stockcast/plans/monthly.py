@@ -14,8 +14,8 @@ from stockcast.functions.formulas import derive, double, named, wide
 from stockcast.models.huber import huber_shift
 from stockcast.models.selection import best_model
 from stockcast.models.smoothing import croston, holt
-from stockcast.operators.regression import fit_moments, grouped_moments, line_total
-from stockcast.operators.series import as_series, demand_union, monthly_series, monthly_totals
+from stockcast.operators.regression import fit_moments, grouped_moments, line_total, moment_aggregates
+from stockcast.operators.series import demand_union, monthly_series, monthly_totals
 from stockcast.sources.warehouse import Books, open_books
 
 # The limits on mean interval and squared variation that separate the four demand patterns.
@@ -114,8 +114,7 @@ def robust_trend(
     Residuals beyond ``cutoff``, ``tuning`` times the residual error of the least-squares line, count
     linearly instead of by their square.
     """
-    months = monthly_totals(open_books(spark, data_dir).issues, cfg)
-    moments = grouped_moments(months, cfg.n_months, series=as_series(cfg.n_months))
+    moments = monthly_series(open_books(spark, data_dir).issues, cfg, **moment_aggregates(cfg.n_months))
     plain = derive(fit_moments(moments), cutoff=f"{double(tuning)} * residual_se")
     shifted = derive(plain, shift=huber_shift("series", "slope", "intercept", "cutoff"))
     robust = derive(shifted, slope="slope + shift.slope", intercept="intercept + shift.intercept")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
-from stockcast.functions.formulas import derive, double, named, wide
+from stockcast.functions.formulas import derive, double, having_values, named, wide
 from stockcast.operators.costing import goods_moved, last_costs, priced_lots
-from stockcast.operators.forecast import attach_stock, trend_forecast
+from stockcast.operators.forecast import AVAILABLE, attach_stock, trend_forecast
 from stockcast.operators.regression import centered_sums, grouped_moments
 from stockcast.operators.running import running_totals
 from stockcast.operators.series import item_movements, period_filter
@@ -23,7 +23,13 @@ def reorder_list(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEF
     items = attach_stock(trend_forecast(forecast_items(books, cfg), cfg), books.stock)
     orders = derive(items, order_qty="ceil(greatest(forecast_upper, 0)) - coalesce(quantity, 0)").where("order_qty > 0")
     return orders.join(last_costs(books.receipts), "item_id", "left").selectExpr(
-        "item_id", "vendor_id", "quantity", "forecast_upper", "order_qty", "last_cost", "order_qty * last_cost AS order_value"
+        "item_id",
+        "vendor_id",
+        "quantity",
+        "forecast_upper",
+        "order_qty",
+        "last_cost",
+        "order_qty * last_cost AS order_value",
     )
 
 
@@ -55,18 +61,16 @@ def vendor_spend(spark: SparkSession, data_dir: Books) -> DataFrame:
     neither a busy item nor a large vendor unbalances it.
     """
     books = open_books(spark, data_dir)
-    bought = books.receipts.where("txn_date IS NOT NULL AND qty IS NOT NULL AND actual_cost IS NOT NULL")
-    items = bought.groupBy("item_id", *named(txn_year="year(txn_date)")).agg(
-        *named(receipt_rows="count(*)", spend="sum(qty * actual_cost)")
-    )
+    priced = having_values(books.receipts, "txn_date", "qty", "actual_cost")
+    bought = derive(priced, txn_year="year(txn_date)", paid="qty * actual_cost")
+    items = bought.groupBy("item_id", "txn_year").agg(*named(receipt_rows="count(*)", spend="sum(paid)"))
     sums = named(receipt_rows="sum(receipt_rows)", item_count="count(item_id)", spend="sum(spend)")
     vendors = items.join(books.item_master, "item_id", "left").groupBy("vendor_id", "txn_year").agg(*sums)
-    one_row_per_year = F.broadcast(bought.groupBy(*named(txn_year="year(txn_date)")).agg(*named(year_spend="sum(qty * actual_cost)")))
+    one_row_per_year = F.broadcast(bought.groupBy("txn_year").agg(*named(year_spend="sum(paid)")))
     year_before = Window.partitionBy("vendor_id").orderBy("txn_year").rangeBetween(-1, -1)
     compared = derive(vendors, prior_spend=F.max("spend").over(year_before)).join(one_row_per_year, "txn_year")
-    return compared.selectExpr(
-        *vendors.columns, "try_divide(spend, year_spend) AS spend_share", "prior_spend", "spend - prior_spend AS spend_change"
-    )
+    share = "try_divide(spend, year_spend) AS spend_share"
+    return compared.selectExpr(*vendors.columns, share, "prior_spend", "spend - prior_spend AS spend_change")
 
 
 def receipt_intervals(spark: SparkSession, data_dir: Books) -> DataFrame:
@@ -127,11 +131,10 @@ def abc_classes(
     An item is in a class while the items ranked before it hold less than that class's percentage.
     """
     issues = period_filter(open_books(spark, data_dir).issues, [cfg.last_year]).where("item_id IS NOT NULL")
-    cents = issues.groupBy("item_id").agg(*named(usage_cents="sum(bigint(round(cumulative_cost * 100)))"))
+    cents = issues.groupBy("txn_year", "item_id").agg(*named(usage_cents="sum(bigint(round(cumulative_cost * 100)))"))
     usage = materialize(cents.where("usage_cents > 0"), "usage")
-    ranked = running_totals(
-        derive(usage, descending="-usage_cents"), [], ["descending", "item_id"], {"value_rank": "1", "so_far": "usage_cents"}
-    )
+    running = {"value_rank": "1", "so_far": "usage_cents"}
+    ranked = running_totals(derive(usage, descending="-usage_cents"), ["txn_year"], ["descending", "item_id"], running)
     before, whole = wide("so_far - usage_cents"), wide("whole")
     return derive(ranked, whole=usage.agg(F.sum("usage_cents")).scalar()).selectExpr(
         "item_id",
@@ -141,3 +144,23 @@ def abc_classes(
         f"""CASE WHEN {before} * 100 < {whole} * {a_percent} THEN 'A'
                  WHEN {before} * 100 < {whole} * {b_percent} THEN 'B' ELSE 'C' END AS abc_class""",
     )
+
+
+def excess_stock(
+    spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, years_of_cover: int = 2
+) -> DataFrame:
+    """Stock beyond ``years_of_cover`` at the upper forecast, and how much of it cancelling orders would avoid."""
+    books = open_books(spark, data_dir)
+    stock = books.stock.selectExpr("item_id", "on_order", f"{AVAILABLE} AS quantity")
+    items = trend_forecast(forecast_items(books, cfg), cfg).join(stock, "item_id")
+    excess = derive(items, excess_qty=f"quantity - ceil({years_of_cover} * greatest(forecast_upper, 0))")
+    costed = excess.where("excess_qty > 0").join(last_costs(books.receipts), "item_id", "left")
+    return costed.selectExpr(
+        "item_id",
+        "vendor_id",
+        "quantity",
+        "forecast_upper",
+        "excess_qty",
+        "least(excess_qty, greatest(on_order, 0)) AS cancellable_qty",
+        "excess_qty * last_cost AS excess_value",
+    )

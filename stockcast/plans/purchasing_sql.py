@@ -3,14 +3,13 @@
 from stockcast.plans.forecasts_sql import STOCK_FORECAST
 from stockcast.plans.shared_sql import AVAILABLE_STOCK, IN_HISTORY, PRICED_LOTS
 
+_LAST_COSTS = f"SELECT item_id, last(actual_cost ORDER BY txn_date, seq) AS last_cost FROM ({PRICED_LOTS}) GROUP BY ALL"
+
 REORDER_LIST = f"""
-WITH costs AS (
-    SELECT item_id, last(actual_cost ORDER BY txn_date, seq) AS last_cost FROM ({PRICED_LOTS}) GROUP BY item_id
-)
 SELECT item_id, vendor_id, quantity, forecast_upper,
     ceil(greatest(forecast_upper, 0) - coalesce(quantity, 0))::BIGINT AS order_qty,
     last_cost, order_qty * last_cost AS order_value
-FROM ({STOCK_FORECAST}) JOIN item_master USING (item_id) LEFT JOIN costs USING (item_id)
+FROM ({STOCK_FORECAST}) JOIN item_master USING (item_id) LEFT JOIN ({_LAST_COSTS}) USING (item_id)
 WHERE order_qty > 0
 """
 
@@ -43,7 +42,8 @@ LEFT JOIN years prior ON prior.vendor_id IS NOT DISTINCT FROM this.vendor_id AND
 
 RECEIPT_INTERVALS = """
 WITH deliveries AS (
-    SELECT item_id, txn_date, sum(qty) AS qty, txn_date - lag(txn_date) OVER (PARTITION BY item_id ORDER BY txn_date) AS gap
+    SELECT item_id, txn_date, sum(qty) AS qty,
+        txn_date - lag(txn_date) OVER (PARTITION BY item_id ORDER BY txn_date) AS gap
     FROM receipts WHERE item_id IS NOT NULL AND txn_date IS NOT NULL AND qty > 0 GROUP BY item_id, txn_date
 )
 SELECT item_id, count(*) AS deliveries, min(txn_date) AS first_date, max(txn_date) AS last_date,
@@ -64,7 +64,8 @@ WITH items AS (
     SELECT item_id, sum(round(cumulative_cost * 100)::BIGINT)::BIGINT AS usage_cents
     FROM issues WHERE item_id IS NOT NULL AND year(txn_date) = 2021 GROUP BY item_id HAVING usage_cents > 0
 ), ranked AS (
-    SELECT *, row_number() OVER best AS value_rank, sum(usage_cents) OVER best AS so_far, sum(usage_cents) OVER () AS whole
+    SELECT *, row_number() OVER best AS value_rank,
+        sum(usage_cents) OVER best AS so_far, sum(usage_cents) OVER () AS whole
     FROM items WINDOW best AS (ORDER BY usage_cents DESC, item_id)
 )
 SELECT item_id, usage_cents, value_rank, so_far::DOUBLE / whole::DOUBLE AS cumulative_share,
@@ -72,3 +73,12 @@ SELECT item_id, usage_cents, value_rank, so_far::DOUBLE / whole::DOUBLE AS cumul
          WHEN 100 * (so_far - usage_cents) < 95 * whole THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked
 """
+
+EXCESS_STOCK = f"""
+SELECT item_id, vendor_id, quantity, forecast_upper,
+    floor(quantity - 2 * greatest(forecast_upper, 0))::BIGINT AS excess_qty,
+    greatest(least(excess_qty, on_order), 0) AS cancellable_qty, excess_qty * last_cost AS excess_value
+FROM ({STOCK_FORECAST}) JOIN item_master USING (item_id) JOIN stock USING (item_id)
+LEFT JOIN ({_LAST_COSTS}) USING (item_id)
+WHERE excess_qty > 0
+"""

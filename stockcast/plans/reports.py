@@ -12,13 +12,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
-from stockcast.operators.forecast import forecast_columns, forecast_with_cover
-from stockcast.operators.profiles import ISSUE_SIZE_COLUMNS, issue_sizes, receipt_columns, yearly_receipts
+from stockcast.operators.forecast import attach_stock, forecast_columns, forecast_with_cover
+from stockcast.operators.profiles import (
+    ISSUE_SIZE_COLUMNS,
+    issue_sizes,
+    issue_sizes_and_demand,
+    receipt_columns,
+    yearly_receipts,
+)
 from stockcast.operators.reports import attach_profiles, purchasing_columns, vendor_filter, vendor_sections
-from stockcast.operators.series import reported_series, yearly_demand
+from stockcast.operators.series import period_average, reported_series
 from stockcast.sources.outputs import read_report, report_export
 from stockcast.sources.paths import work_folder
-from stockcast.sources.warehouse import Books, open_books
+from stockcast.sources.warehouse import Books, Warehouse, open_books
 
 ISSUES_BY_VENDOR = """
 SELECT vendor_id, sum(issue_rows) AS issue_rows, count(*) AS item_count, sum(issued_qty) AS issued_qty
@@ -45,13 +51,17 @@ def issue_size_profile(spark: SparkSession, data_dir: Books, cfg: ForecastConfig
     return issue_sizes(books.issues, books.invoices, cfg)
 
 
+def _profiled_items(books: Warehouse, cfg: ForecastConfig) -> DataFrame:
+    """The items that the reports cover, with their yearly demand, issue sizes and receipts."""
+    issued = issue_sizes_and_demand(books.issues, books.invoices, cfg)
+    items = reported_series(books.item_master, issued, "demand", cfg)
+    return attach_profiles(items, yearly_receipts(books.receipts, cfg))
+
+
 def inventory_detail(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """The full view of each active item: forecast, issue sizes, vendor and yearly receipts."""
     books = open_books(spark, data_dir)
-    issues = books.issues
-    items = reported_series(books.item_master, yearly_demand(issues, cfg.years), "demand", cfg)
-    forecast = forecast_with_cover(items, books.stock, cfg)
-    detail = attach_profiles(forecast, yearly_receipts(books.receipts, cfg), issue_sizes(issues, books.invoices, cfg), cfg)
+    detail = forecast_with_cover(_profiled_items(books, cfg), books.stock, cfg)
     vendor = ["vendor_id", "vendor_name"]
     return detail.selectExpr(*forecast_columns(cfg), *ISSUE_SIZE_COLUMNS, *vendor, *receipt_columns(cfg))
 
@@ -63,7 +73,9 @@ def vendor_report(
 
     ``vendor`` narrows it to vendor IDs with that prefix, in any case, with ``%`` and ``_`` as wildcards.
     """
-    return vendor_filter(inventory_detail(spark, data_dir, cfg), vendor).selectExpr(*purchasing_columns(cfg))
+    books = open_books(spark, data_dir)
+    items = period_average(vendor_filter(_profiled_items(books, cfg), vendor), "demand", cfg)
+    return attach_stock(items, books.stock).selectExpr(*purchasing_columns(cfg))
 
 
 def report_sections(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
-from stockcast.functions.formulas import double, named
+from stockcast.functions.formulas import derive, double, named
 from stockcast.operators.invoices import customer_listings, invoiced
 from stockcast.operators.joins import balanced_join
 from stockcast.operators.series import period_filter
@@ -58,7 +58,7 @@ def approx_busiest_items(spark: SparkSession, data_dir: Books, min_share: float
     """
     issues = open_books(spark, data_dir).issues.where("item_id IS NOT NULL AND txn_date IS NOT NULL")
     tracked, listed = round(20 / min_share), round(2 / min_share)
-    lanes = issues.selectExpr("item_id", "year(txn_date) AS txn_year", f"spark_partition_id() % {shuffle_width(spark)} AS lane")
+    lanes = derive(issues, txn_year="year(txn_date)", lane=f"spark_partition_id() % {shuffle_width(spark)}")
     partial = named(postings="count(*)", sketch=f"approx_top_k_accumulate(item_id, {tracked})")
     merged = named(year_rows="sum(postings)", sketch=f"approx_top_k_combine(sketch, {tracked})")
     years = lanes.groupBy("txn_year", "lane").agg(*partial).groupBy("txn_year").agg(*merged)

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.formulas import derive, named, total
-from stockcast.operators.balances import closing_balances, daily_movements, days_within, level_spans, stockout_runs
+from stockcast.operators.balances import (
+    closing_balances,
+    daily_movements,
+    days_within,
+    level_spans,
+    lost_demand,
+    stock_exposure,
+    stockout_runs,
+)
 from stockcast.operators.costing import goods_moved, last_costs
 from stockcast.operators.forecast import trend_forecast
 from stockcast.operators.series import active_items
@@ -41,7 +49,8 @@ def inventory_turnover(spark: SparkSession, data_dir: Books, cfg: ForecastConfig
         avg_stock=f"sum(double(greatest(level, 0)) * {days_within('since', 'until', year)}) / {days}",
     )
     items = level_spans(_movements(books, cfg), books.stock, [year]).groupBy("item_id").agg(*yearly)
-    return derive(items, turnover="try_divide(demand, avg_stock)", days_of_supply=f"IF(demand > 0, {days} * avg_stock / demand, NULL)")
+    days_of_supply = f"IF(demand > 0, {days} * avg_stock / demand, NULL)"
+    return derive(items, turnover="try_divide(demand, avg_stock)", days_of_supply=days_of_supply)
 
 
 def dead_stock(
@@ -50,11 +59,13 @@ def dead_stock(
     """Items on the shelf that have not been issued for ``min_idle_days``, or ever, with the money they tie up."""
     books = open_books(spark, data_dir)
     so_far = f"txn_date <= DATE '{cfg.as_of}'"
-    last_issues = goods_moved(books.issues).where(so_far).groupBy("item_id").agg(*named(last_issue_date="max(txn_date)"))
+    issued = goods_moved(books.issues).where(so_far)
+    last_issues = issued.groupBy("item_id").agg(*named(last_issue_date="max(txn_date)"))
     shelved = books.stock.where("on_hand > 0").select("item_id", "on_hand").join(last_issues, "item_id", "left")
     idle = derive(shelved, idle_days=f"datediff(DATE '{cfg.as_of}', last_issue_date)")
     dead = idle.where(f"idle_days IS NULL OR idle_days >= {min_idle_days}")
-    return derive(dead.join(last_costs(books.receipts.where(so_far)), "item_id", "left"), stock_value="on_hand * last_cost")
+    costed = dead.join(last_costs(books.receipts.where(so_far)), "item_id", "left")
+    return derive(costed, stock_value="on_hand * last_cost")
 
 
 def lost_demand_estimate(
@@ -62,44 +73,19 @@ def lost_demand_estimate(
 ) -> DataFrame:
     """Estimate the demand that went unmet while items were out of stock, and forecast with it added back.
 
-    A day is out of stock if it opens with none. Each year's demand rate comes from its other days, steadied
-    by ``prior_days`` of the item's long-run rate. That in turn leans on the plain average over all days for
-    an item that was hardly ever in stock, so such an item is not corrected on thin evidence. What the rate
-    implies for the days out, less what was still served on them, is the year's loss in whole units.
+    Issues understate demand when the shelf is empty, and a forecast from them keeps the item short. Days
+    out of stock are therefore filled at the rate of the days in stock, and the trend is fitted again.
     """
     books = open_books(spark, data_dir)
-    sums = {}
-    for year in cfg.years:
-        days, demand = days_within("since + 1", "until + 1", year), f"IF(year(until) = {year}, demand, 0)"
-        sums |= {
-            f"days_in_{year}": f"sum(IF(level > 0, {days}, 0))",
-            f"days_out_{year}": f"sum(IF(level > 0, 0, {days}))",
-            f"served_in_{year}": f"sum(IF(level > 0, {demand}, 0))",
-            f"demand_{year}": f"sum({demand})",
-        }
-    spans = level_spans(_movements(books, cfg), books.stock, cfg.years)
-    items = active_items(spans.groupBy("item_id").agg(*named(**sums)), cfg.columns("demand"))
-    observed = derive(
-        trend_forecast(items, cfg),
-        days_in=total(cfg.columns("days_in")),
-        days_out=total(cfg.columns("days_out")),
-        observed_demand="sum_y",
-        observed_forecast="predicted",
-    )
-    average = "observed_demand / (days_in + days_out)"
-    rated = derive(observed, rate=f"({total(cfg.columns('served_in'))} + {prior_days} * {average}) / (days_in + {prior_days})")
-
-    def loss(year: int) -> str:
-        rate = f"greatest((served_in_{year} + {prior_days} * rate) / (days_in_{year} + {prior_days}), 0)"
-        return f"bigint(rint(greatest({rate} * days_out_{year} - greatest(demand_{year} - served_in_{year}, 0), 0)))"
-
-    losses = derive(rated, **{f"lost_{year}": loss(year) for year in cfg.years})
-    corrected = derive(losses, **{f"demand_{year}": f"demand_{year} + lost_{year}" for year in cfg.years})
+    exposure = stock_exposure(level_spans(_movements(books, cfg), books.stock, cfg.years), cfg)
+    losses = lost_demand(active_items(exposure, cfg.columns("demand")), cfg, prior_days)
+    observed = derive(trend_forecast(losses, cfg), observed_demand="sum_y", observed_forecast="predicted")
+    corrected = derive(observed, **{f"demand_{year}": f"demand_{year} + lost_{year}" for year in cfg.years})
     return trend_forecast(corrected, cfg).selectExpr(
         "item_id",
-        "days_out",
+        f"{total(cfg.columns('days_out'))} AS days_out",
         "observed_demand",
-        "sum_y - observed_demand AS lost_demand",
+        f"{total(cfg.columns('lost'))} AS lost_demand",
         *cfg.columns("lost"),
         "observed_forecast",
         "predicted AS corrected_forecast",

@@ -13,6 +13,7 @@ from stockcast.operators.forecast import trend_forecast
 from stockcast.plans.forecasts import forecast_items
 from stockcast.plans.working_copy import LEDGER_EXPORTS, STOCK_EXPORTS, WorkingCopy
 from stockcast.schemas import STOCK, TABLES
+from stockcast.session import shuffle_width
 from stockcast.sources.paths import StorePath, work_folder
 from stockcast.sources.warehouse import Warehouse
 from stockcast.streaming.alerts import live_overrun_alerts
@@ -20,22 +21,27 @@ from stockcast.streaming.exports import watch_ledger_exports, watch_stock_export
 from stockcast.streaming.runner import read_feed
 from stockcast.streaming.views import live_customer_usage, live_issue_sizes, live_rolling_demand, live_stock_forecast
 
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
-def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_feed(StorePath(spark, data_dir) / f"{name}.parquet", TABLES[name])
+
+def _feed(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+    limit = None if whole_backlog else BATCH_BYTES_PER_TASK * shuffle_width(spark)
+    return read_feed(StorePath(spark, data_dir) / f"{name}.parquet", TABLES[name], limit)
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sync every waiting ledger export once into a working copy, and return the appended rows."""
     copy = WorkingCopy(spark, data_dir, work_dir)
-    watch_ledger_exports(copy.books, copy.export_folder(LEDGER_EXPORTS), copy.path / "ledger_checkpoint").awaitTermination()
+    folder = copy.export_folder(LEDGER_EXPORTS)
+    watch_ledger_exports(copy.books, folder, copy.path / "ledger_checkpoint").awaitTermination()
     return copy.loaded_postings()
 
 
 def stream_stock_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring a working copy's stock to the newest valid export, and return it with that export's name."""
     copy = WorkingCopy(spark, data_dir, work_dir)
-    watch_stock_exports(copy.books, copy.export_folder(STOCK_EXPORTS), copy.path / "stock_checkpoint").awaitTermination()
+    folder = copy.export_folder(STOCK_EXPORTS)
+    watch_stock_exports(copy.books, folder, copy.path / "stock_checkpoint").awaitTermination()
     return copy.books.scan("stock", ["file_name", *STOCK.names])
 
 
@@ -76,4 +82,6 @@ def stream_overrun_alerts(
     """One alert per item as soon as its issues in the forecast year pass the upper forecast for that year."""
     limits = trend_forecast(forecast_items(Warehouse(spark, data_dir), cfg), cfg)
     path = work_folder(spark, work_dir, "streams") / "overrun_alerts"
-    return live_overrun_alerts(_feed(spark, data_dir, "issues"), limits, cfg.last_year + cfg.horizon, path).finish()
+    # Files that were written together need not be in seq order, so they have to arrive in the same batch.
+    issues = _feed(spark, data_dir, "issues", whole_backlog=True)
+    return live_overrun_alerts(issues, limits, cfg.forecast_year, path).finish()

@@ -15,7 +15,8 @@ STREAM_STOCK_FORECAST = STOCK_FORECAST
 STREAM_ISSUE_SIZES = ISSUE_SIZE_PROFILE
 
 STREAM_CUSTOMER_USAGE = f"""
-SELECT customer_id, date_trunc('month', txn_date)::DATE AS txn_month, count(*) AS issue_rows, sum(qty)::BIGINT AS issued_qty
+SELECT customer_id, date_trunc('month', txn_date)::DATE AS txn_month,
+    count(*) AS issue_rows, sum(qty)::BIGINT AS issued_qty
 FROM ({NUMBERED_ISSUES}) JOIN (SELECT DISTINCT invoice_no, customer_id FROM invoices) USING (invoice_no)
 WHERE invoice_no > 0 AND customer_id IS NOT NULL AND txn_date IS NOT NULL AND qty IS NOT NULL GROUP BY ALL
 """

@@ -39,7 +39,9 @@ def ledger_tails(spark: SparkSession, data_dir: Books) -> DataFrame:
     return stack_ledgers({name: ledger_tail(books.scan(name)) for name in LEDGERS})
 
 
-def ledger_by_year(spark: SparkSession, data_dir: Books, ledger: str = "issues", out_dir: str | None = None) -> DataFrame:
+def ledger_by_year(
+    spark: SparkSession, data_dir: Books, ledger: str = "issues", out_dir: str | None = None
+) -> DataFrame:
     """Append a ledger's postings to a table that is filed by year, and return that table."""
     table = Table(work_folder(spark, out_dir, "ledger") / ledger, LEDGER)
     ledger_append(table, open_books(spark, data_dir).scan(ledger))
@@ -102,7 +104,7 @@ def item_profiles(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DE
     """Every item of the item master with its receipt and issue-size profiles, null where it has none."""
     books = open_books(spark, data_dir)
     receipts, sizes = yearly_receipts(books.receipts, cfg), issue_sizes(books.issues, books.invoices, cfg)
-    profiles = attach_profiles(books.item_master, receipts, sizes, cfg)
+    profiles = attach_profiles(books.item_master, receipts, sizes)
     return profiles.selectExpr("item_id", *receipt_columns(cfg), *ISSUE_SIZE_COLUMNS)
 
 
@@ -167,12 +169,14 @@ def demand_bounds(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DE
 
 def mean_demand_band(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each item's mean yearly demand with the band around it."""
-    return forecast.mean_bounds(_fit(spark, data_dir, cfg), cfg).select("item_id", "avg_demand", "mean_upper", "mean_lower")
+    band = forecast.mean_bounds(_fit(spark, data_dir, cfg), cfg)
+    return band.select("item_id", "avg_demand", "mean_upper", "mean_lower")
 
 
 def daily_rates(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each item's forecast bounds as daily rates of use."""
-    return forecast.daily_demand(demand_bounds(spark, data_dir, cfg), cfg).select("item_id", "daily_upper", "daily_lower")
+    rates = forecast.daily_demand(demand_bounds(spark, data_dir, cfg), cfg)
+    return rates.select("item_id", "daily_upper", "daily_lower")
 
 
 def stock_cover(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -12,6 +12,7 @@ from stockcast.ingest.ledgers import sync_ledgers
 from stockcast.ingest.results import LOADED, LoadResult
 from stockcast.ingest.stock import sync_stock
 from stockcast.plans.reports import report_publish
+from stockcast.session import side_by_side
 from stockcast.sources.exports import ExportFolder
 from stockcast.sources.warehouse import Books, open_books
 
@@ -43,8 +44,12 @@ def refresh(
     therefore finishes the remaining steps, and ends with the same tables and report as an unbroken run.
     """
     books, run_id = open_books(spark, warehouse), f"refresh {run_date.isoformat()}"
-    loads = sync_ledgers(books, ExportFolder(spark, ledger_folder), run_id=run_id)
-    loads.append(sync_stock(books, ExportFolder(spark, stock_folder), run_id))
+    ledger_loads, stock_load = side_by_side(
+        spark,
+        lambda: sync_ledgers(books, ExportFolder(spark, ledger_folder), run_id=run_id),
+        lambda: sync_stock(books, ExportFolder(spark, stock_folder), run_id),
+    )
+    loads = [*ledger_loads, stock_load]
     if any(load.status != LOADED for load in loads):
         return RefreshResult(loads, None)
     return RefreshResult(loads, report_publish(spark, books, cfg, out_dir, run_date, file_format))

@@ -1,10 +1,15 @@
-"""Spark session set-up. The jobs also run unchanged in a session built elsewhere."""
+"""Spark session set-up and session-level helpers. The jobs also run unchanged in a session built elsewhere."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,3 +31,16 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A DataFrame of a few facts at hand, such as one row per file, which starts no Python workers."""
+    columns = list(zip(*rows)) or [[] for _ in schema]
+    return spark.createDataFrame(pa.table(dict(zip(schema.names, columns))), schema)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Submit independent Spark actions together and return their results. All end before an error is raised."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

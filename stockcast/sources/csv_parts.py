@@ -1,0 +1,73 @@
+"""Writing a CSV file as a folder of parts that Spark can read in parallel.
+
+A quoted field may hold line breaks, so Spark's reader cannot split a file by itself. The parts of a file are
+its consecutive pieces, cut between records and named ``part-*`` in order. Each starts with a header row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from stockcast.functions.fields import ends_inside_quotes
+from stockcast.functions.formulas import derive, named
+from stockcast.schemas import INTEGER, schema_of
+from stockcast.session import local_table
+from stockcast.sources.paths import StorePath
+
+_LATER_HEADER = "(continued)"
+
+
+def write_parts(lines: DataFrame, names: Sequence[str], folder: StorePath, line_end: str = "\n") -> None:
+    """Write files into a new folder, which appears only when all of them are complete.
+
+    ``lines`` has a ``file_no`` that indexes ``names``, a ``piece`` within which no cut falls, a ``line_pos``
+    that is 0 for the header, and the ``csv_line``.
+    """
+    ordered = lines.repartitionByRange("file_no", "piece").sortWithinPartitions("file_no", "piece", "line_pos")
+    first_of_task = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
+    header = F.when(first_of_task & F.expr("piece != 0 OR line_pos != 0"), _LATER_HEADER + line_end).otherwise("")
+    draft = folder.draft()
+    ordered.select("file_no", F.concat(header, "csv_line").alias("text")).write.partitionBy("file_no").text(str(draft))
+    for number, name in enumerate(names):
+        (draft / f"file_no={number}").move_to(draft / name)
+    draft.move_to(folder)
+
+
+def split_file(file: StorePath, folder: StorePath, name: str) -> None:
+    """Copy one large CSV file into a new folder as the parts of ``name``, working on its blocks in parallel.
+
+    A block can open a part only if it starts outside a quoted field. That depends on all the text before it,
+    but each block's effect on that one bit can be summed up independently.
+    """
+    text = file.spark.read.text(file.pattern, lineSep="\n")
+    lines = text.selectExpr("_metadata.file_block_start AS block", "monotonically_increasing_id() AS id", "value")
+    blocks = _summarize_blocks(lines).orderBy("block").collect()
+    pieces = local_table(file.spark, _pieces(blocks), schema_of(block=INTEGER, piece=INTEGER, shift=INTEGER))
+    placed = lines.join(F.broadcast(pieces), "block")
+    parts = placed.selectExpr("0 AS file_no", "piece", "id + shift AS line_pos", "value AS csv_line")
+    write_parts(parts, [name], folder, "\r\n" if blocks[0].first_line.has_return else "\n")
+
+
+def _summarize_blocks(lines: DataFrame) -> DataFrame:
+    """Per block, how it leaves the quote state: ``settled`` to a value or not, then toggled ``flips`` times."""
+    marked = derive(lines, opens=ends_inside_quotes("value"), stays=ends_inside_quotes("""concat('"', value)"""))
+    effects = named(
+        first_line="min(struct(id, endswith(value, char(13)) AS has_return))",
+        last_settling="max(IF(opens = stays, struct(id, opens), NULL))",
+        toggling="collect_list(IF(opens AND NOT stays, id, NULL))",
+    )
+    flips = "size(filter(toggling, id -> id > coalesce(last_settling.id, -1))) AS flips"
+    blocks = marked.groupBy("block").agg(*effects)
+    return blocks.selectExpr("block", "first_line", "last_settling.opens AS settled", flips)
+
+
+def _pieces(blocks: Sequence[Row]) -> Iterator[tuple[int, int, int]]:
+    """Each block with the block that opens its piece, and the shift that puts its row IDs in file order."""
+    inside, piece = False, 0
+    for block, first_line, settled, flips in blocks:
+        piece = piece if inside else block
+        yield block, piece, block - first_line.id
+        inside = (inside if settled is None else settled) != bool(flips % 2)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,46 +12,59 @@ from stockcast.sources.paths import runs_locally, scratch_folder
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table at a JDBC address, reached over at most ``connections`` connections at a time.
+    """A table at a JDBC address with a unique integer ``key``, reached over at most ``connections`` at a time.
 
     ``properties`` go to Spark's JDBC source, for example ``user`` and ``password``.
     """
 
     url: str
     name: str
+    key: str = "seq"
     connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert rows in batches, creating the table from their types if it is missing.
+        """Insert the rows whose key the table lacks, creating the table from their types if it is missing.
 
-        Each task is one transaction. Give a production table a primary key on ``seq``, so that a task
-        that is run again after its commit is refused instead of doubling rows.
+        Each task commits on its own, and calling again after a stop inserts just the rest. A task that is
+        lost right after its commit inserts its rows twice unless the table has a primary key.
         """
+        self._insert(rows.limit(0))
+        stored = self._read(rows.sparkSession).select(self.key)
+        self._insert(rows.join(stored, self.key, "left_anti"))
+
+    def scan(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
+        """Read the table, whole or by column. A row that a retried task inserted twice comes back once."""
+        rows = self._read(spark)
+        columns = list(columns or rows.columns)
+        return rows.select(*dict.fromkeys([self.key, *columns])).distinct().select(*columns)
+
+    def _insert(self, rows: DataFrame) -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
         rows.write.jdbc(self.url, self.name, mode="append", properties=options)
 
-    def scan(self, spark: SparkSession, columns: Sequence[str] | None = None, split_on: str = "seq") -> DataFrame:
-        """Read the table, whole or by column, in parallel ranges of an integer column."""
+    def _read(self, spark: SparkSession) -> DataFrame:
+        """The rows within the table's present range of keys, in parallel stretches of that range."""
         options = {"fetchsize": "10000", **self.properties}
         dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        quoted = dialect.quoteIdentifier(split_on)
-        extent = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self.name}) extent"
+        key = dialect.quoteIdentifier(self.key)
+        extent = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.name}) extent"
         lowest, highest = spark.read.jdbc(self.url, extent, properties=options).first()
-        rows = spark.read.jdbc(
-            self.url, self.name, split_on, lowest or 0, (highest or 0) + 1, self.connections, properties=options
-        )
-        return rows.select(*columns) if columns else rows
+        if lowest is None:
+            return spark.read.jdbc(self.url, self.name, properties=options).limit(0)
+        rows = spark.read.jdbc(self.url, self.name, self.key, lowest, highest, self.connections, properties=options)
+        return rows.where(rows[self.key].between(lowest, highest))
 
 
 def embedded_database(spark: SparkSession) -> str:
-    """The address of a new in-memory Derby database, for trying the JDBC path without a server.
+    """The address of a new Derby database in scratch space, for trying the JDBC path without a server.
 
-    Only this process can see it, so it serves local sessions alone.
+    Only this process can open it, so it serves local sessions alone.
     """
     if not runs_locally(spark):
         raise RuntimeError("executors cannot reach an embedded database; pass the address of a shared one")
+    folder = scratch_folder(spark, "derby")
     system = getattr(spark._jvm, "java.lang.System")
     if system.getProperty("derby.stream.error.file") is None:
-        system.setProperty("derby.stream.error.file", (scratch_folder(spark, "derby") / "derby.log").absolute)
-    return f"jdbc:derby:memory:stockcast_{uuid.uuid4().hex};create=true"
+        system.setProperty("derby.stream.error.file", (folder / "derby.log").absolute)
+    return f"jdbc:derby:{(folder / 'ledgers').absolute};create=true"

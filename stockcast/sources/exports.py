@@ -1,8 +1,7 @@
 """The CSV exports of the accounting system, in a folder or packed into a table.
 
-An export is a CSV file with one header row. A quoted field may hold line breaks, so Spark cannot split such
-a file. A large export is therefore delivered as a folder of the same name whose ``part-*`` files are the
-consecutive pieces of the file, cut between records, and is read in parallel.
+An export is a CSV file with one header row, or a folder of the same name that holds the file in parts (see
+:mod:`stockcast.sources.csv_parts`). One task reads each file or part, so a large file is split first.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -26,11 +24,16 @@ from stockcast.functions.formulas import derive, named
 from stockcast.operators.parsing import CSV_DIALECT, Layout, parse_records, split_fields
 from stockcast.operators.running import running_totals
 from stockcast.schemas import INTEGER, LEDGERS, PACKED_EXPORTS, TEXT, schema_of
-from stockcast.sources.paths import StorePath, materialize
+from stockcast.session import local_table
+from stockcast.sources.csv_parts import split_file, write_parts
+from stockcast.sources.paths import StorePath, materialize, scratch_folder
 
 # An export belongs to every table whose keyword its name contains.
 KEYWORDS = {**{name: name for name in LEDGERS}, "stock": "on_hand"}
 
+# A plain file larger than this is split into parts before it is read.
+MAX_UNSPLIT_BYTES = 256 * 2**20
+
 _PART = "/part-[^/]*$"
 
 
@@ -46,12 +49,6 @@ class Exports:
     sizes: Mapping[str, int]
 
 
-def per_file(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A table of facts about files. It grows with the files, not with their records, so it can be broadcast."""
-    columns = list(zip(*rows)) or [[] for _ in schema]
-    return spark.createDataFrame(pa.table(dict(zip(schema.names, columns))), schema)
-
-
 class ExportSource(ABC):
     """Somewhere that exports wait to be loaded. A name with a ``/`` is that of an archived export."""
 
@@ -75,9 +72,10 @@ class ExportSource(ABC):
 class ExportFolder(ExportSource):
     """A folder that the accounting system delivers exports to, each whole."""
 
-    def __init__(self, spark: SparkSession, location: str | StorePath) -> None:
+    def __init__(self, spark: SparkSession, location: str | StorePath, split_above: int = MAX_UNSPLIT_BYTES) -> None:
         self.spark = spark
         self.path = StorePath(spark, location)
+        self.split_above = split_above
 
     def names(self, archived: bool = False) -> list[str]:
         return sorted(_exports_under(self.path, archived))
@@ -94,8 +92,15 @@ class ExportFolder(ExportSource):
 
     def scan(self, names: Sequence[str], layout: Layout) -> DataFrame:
         """The headers and records of the named exports as text fields, ready for ``number_records``."""
-        files = _csv_reader(self.spark.read, layout).csv([(self.path / name).pattern for name in names])
-        return _mark_complete(self._with_part(files), layout)
+        large = [name for name in names if (self.path / name).file_size() > self.split_above]
+        readable = [(self.path / name).pattern for name in names if name not in large]
+        files = _csv_reader(self.spark.read, layout).csv(readable)
+        scans = [_mark_complete(self._with_part(files), layout)]
+        for name in large:
+            parts = scratch_folder(self.spark, "split") / "parts"
+            split_file(self.path / name, parts, name)
+            scans.append(ExportFolder(self.spark, parts).scan([name], layout))
+        return reduce(DataFrame.unionByName, scans)
 
     def watch(self, keywords: Iterable[str], layout: Layout) -> DataFrame:
         """Like ``scan``, as a stream of the exports that arrive with one of the keywords in their name."""
@@ -117,7 +122,7 @@ def _exports_under(folder: StorePath, nested: bool) -> Iterator[str]:
 
 
 def _csv_reader(reader: DataFrameReader | DataStreamReader, layout: Layout) -> DataFrameReader | DataStreamReader:
-    """A positional reader. The header is read as record 0, which keeps an export without records visible."""
+    """A positional reader. Headers are read as rows, which keeps an export without records visible."""
     schema = StructType([*layout.text_schema, *schema_of(_uneven=TEXT)])
     return reader.schema(schema).options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="_uneven")
 
@@ -134,17 +139,18 @@ def number_records(scanned: DataFrame) -> Exports:
     into record numbers without a shuffle.
     """
     stored = materialize(derive(scanned, _row="monotonically_increasing_id()"), "exports")
-    parts = stored.groupBy("_part").agg(*named(first_row="min(_row)", size="count(*)")).collect()
-    lines: Counter[str] = Counter()
-    offsets = []
-    for part, first_row, size in sorted(parts, key=lambda row: (len(row[0]), row[0])):
+    parts = stored.groupBy("_part").agg(*named(header_row="min(_row)", size="count(*) - 1")).collect()
+    sizes: Counter[str] = Counter()
+    placings = []
+    for part, header_row, size in sorted(parts, key=lambda row: (len(row[0]), row[0])):
         name = re.sub(_PART, "", part)
-        offsets.append((part, name, lines[name] - first_row))
-        lines[name] += size
-    placed = per_file(scanned.sparkSession, offsets, schema_of(_part=TEXT, file_name=TEXT, _offset=INTEGER))
+        placings.append((part, name, header_row, sizes[name]))
+        sizes[name] += size
+    schema = schema_of(_part=TEXT, file_name=TEXT, _header_row=INTEGER, _before=INTEGER)
+    placed = stored.join(F.broadcast(local_table(stored.sparkSession, placings, schema)), "_part")
     fields = [name for name in stored.columns if name not in ("_part", "_row")]
-    records = stored.join(F.broadcast(placed), "_part").selectExpr("file_name", "_row + _offset AS record_no", *fields)
-    return Exports(records.where("record_no > 0"), {name: count - 1 for name, count in lines.items()})
+    record_no = "_before + _row - _header_row AS record_no"
+    return Exports(placed.where("_row > _header_row").selectExpr("file_name", record_no, *fields), dict(sizes))
 
 
 class PackedExports(ExportSource):
@@ -187,21 +193,15 @@ class PackedExports(ExportSource):
         """
         names = self.names(archived=True)
         if names and not location.exists():
-            draft = location.draft()
-            pieces = self._file_texts(names).repartitionByRange("file_no", "line_pos")
-            ordered = pieces.sortWithinPartitions("file_no", "line_pos").select("file_no", "csv_line")
-            ordered.write.partitionBy("file_no").text(str(draft))
-            for number, name in enumerate(names):
-                (draft / f"file_no={number}").move_to(draft / name)
-            draft.move_to(location)
+            write_parts(self._file_texts(names), names, location)
         return ExportFolder(self.spark, location)
 
     def _file_texts(self, names: Sequence[str]) -> DataFrame:
         """Each file's header and records. An empty record is quoted, because CSV readers skip blank lines."""
         headers = [(number, name, 0, "".join(self._files[name].headers)) for number, name in enumerate(names)]
-        files = per_file(self.spark, headers, StructType([*schema_of(file_no=INTEGER), *PACKED_EXPORTS]))
+        files = local_table(self.spark, headers, StructType([*schema_of(file_no=INTEGER), *PACKED_EXPORTS]))
         records = self.records.join(F.broadcast(files.select("file_no", "file_name")), "file_name")
-        return derive(records.unionByName(files), csv_line="""IF(csv_line = '', '""', csv_line)""")
+        return derive(records.unionByName(files), piece="line_pos", csv_line="""IF(csv_line = '', '""', csv_line)""")
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:

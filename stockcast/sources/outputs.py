@@ -22,7 +22,9 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 FILE_FORMATS = tuple(_WRITE_OPTIONS)
 
 
-def write_folder(rows: DataFrame, path: StorePath, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+def write_folder(
+    rows: DataFrame, path: StorePath, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
     """Write rows to a folder that doesn't exist yet."""
     rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*partition_by).save(str(path))
 

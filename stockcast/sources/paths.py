@@ -5,9 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar[list[StorePath] | None] = ContextVar("short_lived", default=None)
+
 
 class StorePath:
     """A ``pathlib``-like handle for the few metadata calls that jobs make outside Spark's readers."""
@@ -51,6 +56,12 @@ class StorePath:
         files, path = self._open()
         return files.exists(path)
 
+    def file_size(self) -> int:
+        """The size in bytes of the file here; 0 for a folder."""
+        files, path = self._open()
+        status = files.getFileStatus(path)
+        return status.getLen() if status.isFile() else 0
+
     def entries(self) -> dict[str, bool]:
         """The names in this folder that Spark doesn't treat as hidden, each with whether it is a folder."""
         files, path = self._open()
@@ -89,15 +100,8 @@ class StorePath:
         if not files.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
-    def make_temporary_child(self, label: str) -> StorePath:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        child = self / f"{label}-{uuid.uuid4().hex}"
-        files, path = child._open()
-        files.mkdirs(path)
-        files.deleteOnExit(path)
-        return child
-
-    def _open(self):
+    def _open(self) -> tuple:
+        """Hadoop's ``FileSystem`` and ``Path`` objects for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -119,7 +123,27 @@ def scratch_folder(spark: SparkSession, label: str) -> StorePath:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stockcast-"))
         root = context.getCheckpointDir()
-    return StorePath(spark, root).make_temporary_child(label)
+    folder = StorePath(spark, root) / f"{label}-{uuid.uuid4().hex}"
+    files, path = folder._open()
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block creates when it ends, so that a long-running stream leaves none."""
+    made: list[StorePath] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for files, path in (folder._open() for folder in made):
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
 
 
 def work_folder(spark: SparkSession, location: str | None, label: str) -> StorePath:

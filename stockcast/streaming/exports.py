@@ -17,7 +17,11 @@ from stockcast.streaming.runner import start_stream
 
 
 def watch_ledger_exports(
-    books: Warehouse, folder: ExportFolder, checkpoint: StorePath, every: str | None = None, layout: Layout = LEDGER_LAYOUT
+    books: Warehouse,
+    folder: ExportFolder,
+    checkpoint: StorePath,
+    every: str | None = None,
+    layout: Layout = LEDGER_LAYOUT,
 ) -> StreamingQuery:
     """Sync every ledger export that arrives, in name order within a batch, and archive those that load.
 

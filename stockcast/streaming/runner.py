@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stockcast.sources.paths import StorePath
+from stockcast.sources.paths import StorePath, runs_locally, short_lived_scratch
 from stockcast.sources.tables import Table
 
 # Late postings must always count, so state is never expired and belongs on disk rather than on the heap.
-# These apply unless the session sets its own values.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -24,13 +26,33 @@ STATE_SETTINGS = {
 ARROW_BATCHES_PER_COMBINE = 32
 
 
-def read_feed(path: StorePath, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files at a path: those already there, and for a folder those that arrive."""
+def read_feed(path: StorePath, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the Parquet files at a path: those already there, and for a folder those that arrive.
+
+    With ``max_batch_bytes``, a backlog is worked off in several batches, oldest files first.
+    """
     reader = path.spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only by way of a glob.
-    return reader.parquet(f"{path.pattern}{{}}")
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    # The file source takes a single file only by way of a glob, here an empty alternative.
+    return reader.parquet(path.pattern + "{}")
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just for as long as it takes a stream to copy them."""
+    defaults = dict(STATE_SETTINGS)
+    if runs_locally(spark):
+        # Streams don't coalesce partitions, and each partition opens state stores of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def start_stream(
@@ -41,17 +63,15 @@ def start_stream(
     every: str | None = None,
 ) -> StreamingQuery:
     """Run a stream until it has caught up or, given an interval such as ``"5 minutes"``, until stopped."""
-    conf = stream.sparkSession.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, STATE_SETTINGS[key])
-    try:
-        writer = stream.writeStream.foreachBatch(apply_batch).outputMode(output_mode)
-        timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            apply_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).outputMode(output_mode)
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _stream_defaults(stream.sparkSession):
         return timed.option("checkpointLocation", str(checkpoint)).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def has_batch(table: Table, batch_id: int) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.config import ForecastConfig
-from stockcast.functions.formulas import named
+from stockcast.functions.formulas import having_values, named
 from stockcast.ingest.forecasts import forecast_table, merge_demand
 from stockcast.operators.invoices import customer_listings, invoiced, weight_by_listings
 from stockcast.operators.profiles import issue_size_stats, sized_issues
@@ -41,11 +41,17 @@ class LiveTable:
 def _keep_latest(updates: DataFrame, keys: list[str], path: StorePath, every: str | None) -> LiveTable:
     """Upsert the rows of a streaming aggregate. They are totals, so a repeated batch changes nothing."""
     table = KeyedTable(path, updates.schema, keys)
-    return LiveTable(table, start_stream(updates, lambda rows, _: table.merge(rows), path / "checkpoint", "update", every))
+    query = start_stream(updates, lambda rows, _: table.merge(rows), path / "checkpoint", "update", every)
+    return LiveTable(table, query)
 
 
 def live_stock_forecast(
-    issues: DataFrame, adjustments: DataFrame, books: Warehouse, path: StorePath, cfg: ForecastConfig, every: str | None = None
+    issues: DataFrame,
+    adjustments: DataFrame,
+    books: Warehouse,
+    path: StorePath,
+    cfg: ForecastConfig,
+    every: str | None = None,
 ) -> LiveTable:
     """The stock forecast, refitted for each item whose demand a batch changes.
 
@@ -72,7 +78,7 @@ def live_issue_sizes(
 
 def live_rolling_demand(issues: DataFrame, path: StorePath, weeks: int = 4, every: str | None = None) -> LiveTable:
     """Each item's demand in windows of some weeks, one starting every Monday. Late rows correct old windows."""
-    usable = issues.where("item_id IS NOT NULL AND txn_date IS NOT NULL AND qty IS NOT NULL")
+    usable = having_values(issues, "item_id", "txn_date", "qty")
     # Windows count from Thursday 1 January 1970. Timestamps without a zone keep them on calendar days.
     window = F.window(F.col("txn_date").cast("timestamp_ntz"), f"{weeks} weeks", "1 week", "4 days")
     totals = named(issue_rows="count(*)", issued_qty="sum(qty)", largest_issue="max(qty)")
@@ -91,7 +97,7 @@ def live_customer_usage(
     each batch's matches are added to the table in the commit that notes the batch.
     """
     keys, measures = ["customer_id", "txn_month"], ["issue_rows", "issued_qty"]
-    dated = issues.where("txn_date IS NOT NULL AND qty IS NOT NULL")
+    dated = having_values(issues, "txn_date", "qty")
     lines = invoiced(dated, cfg, "trunc(txn_date, 'month') AS txn_month", "1L AS issue_rows", "qty AS issued_qty")
     usage = combine_in_tasks(lines, ["invoice_no", "txn_month"], measures)
     customers = combine_in_tasks(customer_listings(invoices), ["invoice_no", "customer_id"]).dropDuplicates()

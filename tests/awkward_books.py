@@ -13,6 +13,7 @@ from tests.support import csv_record, invoice, item, packed, posting, stock_row
 KNOWN = ["HOT", "", "a", "A", "A ", "Ø-1", "𝔸", "￮", "TST-1", "cyl-2", "XTST-3", *(f"P{n}" for n in range(90))]
 UNKNOWN = ["hot", " P1", "p2 ", "ø-1", "stray"]
 VENDORS = ["RFD1", "rfd2", "LSA0", " LSA9", "XRFD1", "acr_1", "AC%R", "", None]
+CUSTOMERS = ["C1", "c1", "C2", "C3", "C4", "HOUSE", "house", "HOUSE ", "", None]
 TEXTS = ["", " ", 'a "q", b', "two\nlines", "cr\r\nlf", "back\\", '"', "geprüft ✓ 至急", "x" * 5000, "\\N", "null"]
 EDGE_DAYS = ["2016-12-31", "2017-01-01", "2020-02-29", "2021-01-01", "2021-12-31", "2022-02-15", "2022-02-16"]
 
@@ -60,7 +61,8 @@ def _posting(rng: random.Random, nulls: bool = True) -> dict:
 def _ledger(rng: random.Random, size: int) -> list[dict]:
     rows = [_posting(rng) for _ in range(size)]
     rows += rng.choices(rows, k=size // 10) + [posting("HOT", "2021-03-03", 2, "Invoice # 7")] * (size // 3)
-    rows += [posting("P89", f"{year}-05-05", 3_000_000_000 + year**2 % 7, actual_cost=0.0) for year in range(2016, 2023)]
+    for year in range(2016, 2023):
+        rows.append(posting("P89", f"{year}-05-05", 3_000_000_000 + year**2 % 7, actual_cost=0.0))
     rng.shuffle(rows)
     return [*rows, _posting(rng, nulls=False)]
 
@@ -81,14 +83,18 @@ def _exports(rng: random.Random, name: str, tail: dict) -> dict[str, list]:
 
 
 def _stock_row(rng: random.Random, item_id: str) -> dict:
-    return stock_row(item_id, rng.choice([-4, 0, 3, 3, 40, 900]), on_order=rng.choice([0, 0, 5]), ytd_issues=rng.randint(0, 3))
+    on_hand = rng.choice([-4, 0, 3, 3, 40, 900])
+    return stock_row(item_id, on_hand, on_order=rng.choice([0, 0, 5]), ytd_issues=rng.randint(0, 3))
+
+
+def _invoice(rng: random.Random) -> dict:
+    return invoice(rng.choice([0, 7, 7, None, *rng.choices(range(400), k=26)]), rng.choice(CUSTOMERS))
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     ledgers = {name: _ledger(rng, size) for name, size in zip(LEDGERS, (3000, 900, 200))}
     ledgers["adjustments"][:0] = rng.choices(ledgers["issues"], k=60)
-    customers = ["C1", "c1", "C2", "C3", "C4", "HOUSE", "house", "HOUSE ", "", None]
     snapshots = {f"on_hand {n}.csv": [_stock_row(rng, name) for name in rng.sample(KNOWN, 90)] for n in (1, 2, 4, 7, 8)}
     snapshots["on_hand 3.csv"] = [stock_row("A"), stock_row("a"), stock_row("A")]
     snapshots["on_hand 5.csv"] = [stock_row("A", on_order=2.5), csv_record(stock_row("a"))[:9], stock_row("P1", "1e30")]
@@ -102,7 +108,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         **ledgers,
         "item_master": [item(name, rng.choice(VENDORS), rng.choice([*TEXTS, None])) for name in [*KNOWN, "idle"]],
         "stock": [_stock_row(rng, name) for name in [*KNOWN[:30], *KNOWN[36:], "stray", "idle", "unlisted"]],
-        "invoices": [invoice(rng.choice([0, 7, 7, None, *rng.choices(range(400), k=26)]), rng.choice(customers)) for _ in range(400)],
+        "invoices": [_invoice(rng) for _ in range(400)],
         "ledger_exports": packed(exports),
         "stock_exports": packed(snapshots),
     }

@@ -31,5 +31,6 @@ def test_refresh_watch_and_query(spark, make_books, tmp_path, capsys):
     assert "4321" in capsys.readouterr().out
 
     out = str(tmp_path / "result")
-    assert main(["run", "vendor_report", "--arg", "vendor=rfd", "--config", "first_year=2018", "--out", out, *books]) == 0
+    options = ["--arg", "vendor=rfd", "--config", "first_year=2018", "--out", out]
+    assert main(["run", "vendor_report", *options, *books]) == 0
     assert spark.read.parquet(out).first().demand_2022 == 4321

@@ -96,7 +96,8 @@ def test_fit_agrees_with_numpy_and_ignores_a_constant(spark, all_series):
     for place, ys in enumerate(all_series):
         fit, shifted = fits[place, 0], fits[place, 10**12]
         (slope, intercept), covariance = np.polyfit(range(1, 6), ys, 1, cov=True)
-        assert (fit.slope, fit.intercept, fit.slope_se) == pytest.approx((slope, intercept, covariance[0, 0] ** 0.5), abs=1e-6)
+        expected = slope, intercept, covariance[0, 0] ** 0.5
+        assert (fit.slope, fit.intercept, fit.slope_se) == pytest.approx(expected, abs=1e-6)
         assert (shifted.slope, shifted.slope_se, shifted.r2) == (fit.slope, fit.slope_se, fit.r2)
         assert fit.forecast_lower <= fit.predicted <= fit.forecast_upper
         assert fit.r2 is None or 0 <= fit.r2 <= 1

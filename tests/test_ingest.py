@@ -89,7 +89,8 @@ def test_stock_is_replaced_whole_or_kept(spark, make_books, inbox, export, reaso
 
 
 def test_history_is_the_same_merged_at_once_or_one_snapshot_at_a_time(spark, make_books, inbox):
-    stepwise, at_once, folder = Warehouse(spark, make_books()), Warehouse(spark, make_books()), ExportFolder(spark, inbox)
+    stepwise, at_once = Warehouse(spark, make_books()), Warehouse(spark, make_books())
+    folder = ExportFolder(spark, inbox)
     for number, figures in enumerate([{"x": 1, "y": 1}, {"x": 1}, {"x": "bad"}, {"x": 2, "y": 1}], start=1):
         write_export(inbox, f"on_hand{number}", [stock_row(*pair) for pair in figures.items()])
         extend_history(stepwise, folder)
@@ -106,7 +107,8 @@ def test_history_is_the_same_merged_at_once_or_one_snapshot_at_a_time(spark, mak
 
 def test_merging_receipts_again_changes_nothing(spark, make_books, inbox):
     books = Warehouse(spark, make_books(receipts=[A, A, B]))
-    write_export(inbox, "receipts.csv", [D, C, "cut,short", {**A, "status": 7, "actual_cost": 9.0}, {**A, "status": 8}, C])
+    newer, older = {**A, "status": 7, "actual_cost": 9.0}, {**A, "status": 8}
+    write_export(inbox, "receipts.csv", [D, C, "cut,short", newer, older, C])
     merge_receipts(books, ExportFolder(spark, inbox))
     merged = books.receipts
     merge_receipts(books, ExportFolder(spark, inbox))

@@ -26,6 +26,11 @@ def monthly(item_id: str, totals) -> list[dict]:
     return [posting(item_id, date(2017 + x // 12, x % 12 + 1, 9), int(qty)) for x, qty in enumerate(totals) if qty]
 
 
+def goods_out(data_dir: str) -> list[tuple[str, date]]:
+    rows = [(row["item_id"], row["txn_date"]) for row in read_rows(data_dir, "issues") if (row["qty"] or 0) > 0]
+    return [row for row in rows if None not in row]
+
+
 @pytest.fixture(scope="module")
 def sample(samples):
     return str(samples / "sf0.01")
@@ -67,9 +72,11 @@ def test_model_search_recognises_clean_patterns(spark, make_books):
 
 
 def test_model_search_beats_the_yearly_trend_on_a_held_out_year(spark, sample):
-    searched = auto_model_forecast(spark, sample, replace(DEFAULT_CONFIG, first_year=2016)).where("month(forecast_month) = 1")
+    until_2020 = replace(DEFAULT_CONFIG, first_year=2016)
+    searched = auto_model_forecast(spark, sample, until_2020).where("month(forecast_month) = 1")
     trend = forecast_backtest(spark, sample).where("forecast_year = 2021").join(searched.drop("predicted"), "item_id")
-    errors = trend.selectExpr("avg(abs(next_year_demand - actual))", "avg(abs(greatest(predicted, 0) - actual))").first()
+    misses = ["avg(abs(next_year_demand - actual))", "avg(abs(greatest(predicted, 0) - actual))"]
+    errors = trend.selectExpr(*misses).first()
     assert errors[0] < errors[1]
 
 
@@ -87,8 +94,8 @@ def test_pooled_model_beats_the_per_item_trend(spark, sample):
 
 def test_dormancy_risk_ranks_and_is_calibrated(spark, sample):
     rows = dormancy_risk_model(spark, sample).toPandas()
-    used = {(row["item_id"], row["txn_date"].year) for row in read_rows(sample, "issues") if row["txn_date"] and (row["qty"] or 0) > 0}
-    outcomes = {name: (name, 2021) not in used for name, year in used if year == 2020 and name is not None}
+    used = {(name, day.year) for name, day in goods_out(sample)}
+    outcomes = {name: (name, 2021) not in used for name, year in used if year == 2020}
     assert dict(zip(rows.item_id, rows.went_dormant)) == outcomes
     differences = np.subtract.outer(rows.risk[rows.went_dormant].to_numpy(), rows.risk[~rows.went_dormant].to_numpy())
     assert (np.sign(differences).mean() + 1) / 2 >= 0.7
@@ -100,8 +107,8 @@ class TestSharedModels:
     def test_the_scored_year_does_not_leak(self, spark, make_books, job, score):
         issues = awkward_tables()["issues"]
         earlier = [row for row in issues if row["txn_date"] and row["txn_date"].year < 2021]
-        with_future, without = (job(spark, make_books(issues=rows)).select("item_id", score) for rows in (issues, earlier))
-        assert_same_rows(with_future, without)
+        with_future, without = job(spark, make_books(issues=issues)), job(spark, make_books(issues=earlier))
+        assert_same_rows(with_future.select("item_id", score), without.select("item_id", score))
 
     def test_a_saved_model_scores_without_training(self, spark, sample, tmp_path, job, score):
         trained = job(spark, sample, model_dir=str(tmp_path))
@@ -116,9 +123,9 @@ class TestSharedModels:
 
 def test_shape_clusters_are_tight_and_measured_from_their_means(spark, sample):
     counts: dict[str, np.ndarray] = {}
-    for row in read_rows(sample, "issues"):
-        if row["item_id"] is not None and (row["qty"] or 0) > 0 and row["txn_date"] and 2017 <= row["txn_date"].year <= 2021:
-            counts.setdefault(row["item_id"], np.zeros(12))[row["txn_date"].month - 1] += 1
+    for name, day in goods_out(sample):
+        if 2017 <= day.year <= 2021:
+            counts.setdefault(name, np.zeros(12))[day.month - 1] += 1
     rows = seasonal_shape_clusters(spark, sample).toPandas()
     assert dict(zip(rows.item_id, rows.issue_rows)) == {name: n.sum() for name, n in counts.items() if n.sum() >= 24}
     shapes = np.array([counts[name] / counts[name].sum() for name in rows.item_id])
@@ -151,7 +158,8 @@ def test_lost_demand_recovers_what_an_empty_shelf_turned_away(spark, make_books)
                 on_hand += quarterly_supply
         stock.append(stock_row(name, on_hand))
     odd = [posting(None), posting("short", None), posting("short", qty=None), issues[2000], posting("unstocked")]
-    rows = by_key(lost_demand_estimate(spark, make_books(issues=issues + odd, receipts=receipts, stock=stock)), "item_id")
+    books = make_books(issues=issues + odd, receipts=receipts, stock=stock)
+    rows = by_key(lost_demand_estimate(spark, books), "item_id")
     assert set(rows) == set(turned_away)
     assert (rows["ample"].days_out, rows["ample"].lost_demand) == (0, 0)
     assert rows["ample"].corrected_forecast == rows["ample"].observed_forecast

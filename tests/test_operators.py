@@ -35,7 +35,7 @@ def largest_share(rows, group) -> float:
     return rows.groupBy(group).count().agg(F.max("count") / F.sum("count")).first()[0]
 
 
-@pytest.mark.parametrize("keys", [["k"], []])
+@pytest.mark.parametrize("keys", [["k"], ["k", "v"]])
 def test_running_totals_equal_a_plain_window(skewed, keys):
     so_far = Window.partitionBy(*keys).orderBy("v", "id")
     rare = "IF(id % 5000 = 0, id, NULL)"
@@ -44,7 +44,7 @@ def test_running_totals_equal_a_plain_window(skewed, keys):
 
 
 def test_a_hot_group_is_cut_into_slices(skewed):
-    assert largest_share(slice_in_order(skewed, ["k"], ["id"]).rows, SLICE) < 0.22
+    assert largest_share(slice_in_order(skewed, ["k"], ["id"]), ["k", SLICE]) < 1 / 16
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -70,8 +70,9 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, skewed, no_broadcast, fixed
     assert shares[0] > 0.5 and shares[1] < 0.25
 
 
+@pytest.mark.parametrize("max_giants", [6, 100])
 @pytest.mark.parametrize("min_baskets, min_jaccard", [(3, Fraction(0)), (1, Fraction(0)), (2, Fraction(1, 4))])
-def test_frequent_pairs_equal_brute_force(spark, min_baskets, min_jaccard):
+def test_frequent_pairs_equal_brute_force(spark, min_baskets, min_jaccard, max_giants):
     rng = random.Random(min_baskets)
     baskets = [rng.sample(range(60), rng.choice([1, 2, 3, 4, 9, 20, 45])) for _ in range(60)]
     held = Counter(str(item) for basket in baskets for item in basket)
@@ -82,7 +83,8 @@ def test_frequent_pairs_equal_brute_force(spark, min_baskets, min_jaccard):
         if both >= min_baskets and Fraction(both, held[a] + held[b] - both) >= min_jaccard
     ]
     rows = [(number, str(item)) for number, basket in enumerate(baskets) for item in basket]
-    pairs = frequent_pairs(spark.createDataFrame(rows, "basket long, item_id string"), min_baskets, min_jaccard, block_size=4)
+    members = spark.createDataFrame(rows, "basket long, item_id string")
+    pairs = frequent_pairs(members, min_baskets, min_jaccard, block_size=4, max_giants=max_giants)
     assert expected and sorted(map(tuple, pairs.collect())) == sorted(expected)
 
 

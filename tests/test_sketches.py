@@ -15,7 +15,8 @@ def books(request, samples, tmp_path_factory):
         return str(samples / "sf0.01")
     tables = awkward_tables()
     for n in range(1000, 41_000):
-        tables["issues"] += [posting(f"busy {n % 400 * (n % 3)}", qty=n, comment=f"Invoice # {n}"), posting(f"rare {n}")]
+        busy = posting(f"busy {n % 400 * (n % 3)}", qty=n, comment=f"Invoice # {n}")
+        tables["issues"] += [busy, posting(f"rare {n}")]
         tables["invoices"].append(invoice(n, f"C{n}"))
     return write_books(tmp_path_factory.mktemp("crowded"), **tables)
 
@@ -25,7 +26,8 @@ def exact(statement: str, books: str) -> list[tuple]:
 
 
 def test_quantiles_are_real_sizes_near_their_rank(spark, books):
-    sizes = dict(exact("SELECT item_id, list(qty ORDER BY qty) FROM issues WHERE item_id IS NOT NULL AND qty > 0 GROUP BY 1", books))
+    statement = "SELECT item_id, list(qty ORDER BY qty) FROM issues WHERE item_id IS NOT NULL AND qty > 0 GROUP BY 1"
+    sizes = dict(exact(statement, books))
     rows = by_key(approx_issue_size_quantiles(spark, books), "item_id")
     assert {name: row.issue_rows for name, row in rows.items()} == {name: len(values) for name, values in sizes.items()}
     for name, (_, n, *estimates) in rows.items():
@@ -43,7 +45,8 @@ def test_customer_counts_are_close(spark, books, tmp_path):
     counts = {(name, period): n for name, period, n in exact(statement, books)}
     rows = by_key(approx_item_customers(spark, books, out_dir=str(tmp_path)), "item_id", "period_name")
     assert set(rows) == set(counts) and (tmp_path / "item_customers/txn_year=2021").is_dir()
-    assert all(rows[key].customers >= 1 and abs(rows[key].customers - n) <= max(2, 0.05 * n) for key, n in counts.items())
+    for key, n in counts.items():
+        assert rows[key].customers >= 1 and abs(rows[key].customers - n) <= max(2, 0.05 * n)
 
 
 def test_busiest_items_are_all_found_and_no_quiet_one(spark, books):

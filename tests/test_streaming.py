@@ -103,7 +103,7 @@ def test_alerts_survive_batching_and_a_stop(spark, whole, tmp_path, commits_befo
     work = StorePath(spark, tmp_path)
 
     def run():
-        feed = read_feed(work / "feed", LEDGER, files_per_batch=1)
+        feed = read_feed(work / "feed", LEDGER, max_batch_bytes=1)
         return live_overrun_alerts(feed, stock_forecast(spark, whole), 2022, work / "alerts").finish()
 
     with stop_at_move(commits_before_stop), pytest.raises(StreamingQueryException, match="Stopped"):

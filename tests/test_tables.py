@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from stockcast.schemas import INTEGER, schema_of
-from stockcast.sources.paths import StorePath, scratch_folder
+from stockcast.sources.paths import StorePath, scratch_folder, short_lived_scratch
 from stockcast.sources.tables import MAX_PENDING_MERGES, KeyedTable, Table
 
 SCHEMA = schema_of(id=INTEGER, v=INTEGER)
@@ -50,6 +50,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert str(folder).startswith(root) and Path(folder.absolute).is_dir()
 
 
+def test_short_lived_scratch_removes_only_its_own_folders(spark):
+    lasting = scratch_folder(spark, "lasting")
+    with short_lived_scratch():
+        passing = scratch_folder(spark, "passing")
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
