@@ -3,9 +3,14 @@
 Each family maps the history of a batch of items, one per row, to their next twelve months. Its settings are
 tuned on the error of forecasts made from earlier points of the history, and Spark keeps the best family.
 The error is that of demand accumulated over the months ahead, since that is what stock has to cover.
+
+A few years of lumpy demand are little to choose by, and the best of many candidates is often just the
+luckiest. Two guards keep the search honest: one-off spikes are trimmed first, and a slow, general-purpose
+baseline stands unless a candidate beats it clearly.
 """
 
 import sys
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
@@ -18,6 +23,16 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AHEAD = np.arange(1, 13)
+# A month counts for at most this many times the item's third-largest, so a peak that recurs is left alone.
+SPIKE_LIMIT = 2
+# The share of the baseline's error that a candidate must get down to.
+CLEAR_WIN = 0.6
+
+
+def _trim_spikes(history: np.ndarray) -> np.ndarray:
+    largest = np.sort(history, axis=1)[:, -3:]
+    limit = SPIKE_LIMIT * np.where(largest > 0, largest, np.inf).min(axis=1, keepdims=True)
+    return np.asfortranarray(np.clip(history, -limit, limit))
 
 
 def moving_average(history: np.ndarray, months: int) -> np.ndarray:
@@ -57,24 +72,30 @@ def intermittent(history: np.ndarray, alpha: float, beta: float) -> np.ndarray:
     return np.repeat((size * chance)[:, None], 12, axis=1)
 
 
-# The families, simplest first, with the values tried for each setting. The simpler one wins a tie.
+def baseline(history: np.ndarray, alpha: float, beta: float) -> np.ndarray:
+    """Exponential smoothing with fixed, slow weights: seldom the best for an item and seldom far off."""
+    return exponential_smoothing(history, alpha, beta)
+
+
+# The families, with the values tried for each setting. The earlier one wins a tie.
 FAMILIES = {
     moving_average: {"months": (12, 24, 36)},
     exponential_smoothing: {"alpha": (0.05, 0.1, 0.2, 0.3), "beta": (0.0, 0.1)},
     intermittent: {"alpha": (0.05, 0.2), "beta": (0.05, 0.1, 0.2)},
     seasonal_profile: {"months": (12, 24), "strength": (0.5, 1.0)},
     linear_trend: {"months": (24, 48)},
+    baseline: {"alpha": (0.05,), "beta": (0.1,)},
 }
 
 
-def _tuned(family, n_months: int) -> Column:
+def _tuned(family: Callable, n_months: int) -> Column:
     """Per item, the family's least validation error, the settings that reach it and their forecast."""
     grid = [dict(zip(FAMILIES[family], values)) for values in product(*FAMILIES[family].values())]
     labels = [", ".join(f"{name}={value}" for name, value in settings.items()) for settings in grid]
     origins = range(24, n_months - 11, 6)
 
     def tune(series: pa.Array) -> pa.Array:
-        demand = np.asfortranarray(series.flatten().to_numpy().reshape(len(series), n_months))
+        demand = _trim_spikes(series.flatten().to_numpy().reshape(len(series), n_months))
 
         def forecasts(origin: int) -> np.ndarray:
             return np.maximum([family(demand[:, :origin], **settings) for settings in grid], 0)
@@ -92,17 +113,21 @@ def _tuned(family, n_months: int) -> Column:
 
 def best_model(series: DataFrame, n_months: int) -> DataFrame:
     """Per item of ``(item_id, series)``: the winning model, its errors and its twelve-month ``forecast``."""
-    names = [family.__name__ for family in FAMILIES]
+    if n_months < 36:
+        raise ValueError("validation needs at least 36 months of history")
     tuned = series.select("item_id", *[_tuned(family, n_months).alias(family.__name__) for family in FAMILIES])
-    entries = [
-        f"struct({name}.error, {rank} AS rank, '{name}' AS family, {name} AS fit)" for rank, name in enumerate(names)
-    ]
-    return tuned.withColumn("best", F.expr(f"least({', '.join(entries)})")).selectExpr(
+
+    def entry(rank: int, family: Callable) -> str:
+        name, handicap = family.__name__, CLEAR_WIN if family is baseline else 1
+        return f"struct({name}.error * {handicap} AS score, {rank} AS rank, '{name}' AS family, {name} AS fit)"
+
+    entries = ", ".join(entry(rank, family) for rank, family in enumerate(FAMILIES))
+    return tuned.withColumn("best", F.expr(f"least({entries})")).selectExpr(
         "item_id",
         "best.family AS model_family",
         "best.fit.settings AS model_settings",
-        "best.error AS validation_error",
-        "moving_average.error AS baseline_error",
+        "best.fit.error AS validation_error",
+        "baseline.error AS baseline_error",
         "best.fit.total AS next_year_demand",
         "best.fit.forecast",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named, total
 from stockcast.operators.series import period_filter
+from stockcast.session import side_by_side
 
 _MONTHS = range(12)
 
@@ -23,12 +25,17 @@ def seasonal_shapes(issues: DataFrame, years: Sequence[int], min_rows: int) -> D
     return derive(shapes.where(f"issue_rows >= {min_rows}"), peak_month="int(array_position(shape, array_max(shape)))")
 
 
-def cluster_shapes(shapes: DataFrame, clusters: int, seed: int = 7) -> DataFrame:
-    """Add a k-means ``cluster_id`` and the ``centre_distance`` to the mean shape of the cluster's items."""
+def cluster_shapes(shapes: DataFrame, clusters: int, starts: int = 3) -> DataFrame:
+    """Add a k-means ``cluster_id`` and the ``centre_distance`` to the mean shape of the cluster's items.
+
+    K-means can settle in a poor optimum, so it is run from several starts and the tightest result is kept.
+    """
     if shapes.select("shape").distinct().limit(2).count() < 2:
         return derive(shapes, cluster_id="0", centre_distance="0D")
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    assigned = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(vectors).transform(vectors)
+    runs = [KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_id") for seed in range(starts)]
+    models = side_by_side(shapes.sparkSession, *[partial(run.fit, vectors) for run in runs])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     means = ", ".join(f"avg(shape[{month}])" for month in _MONTHS)
     centres = assigned.groupBy("cluster_id").agg(*named(centre=f"array({means})"))
     distance = f"sqrt{total([f'pow(shape[{month}] - centre[{month}], 2)' for month in _MONTHS])}"

@@ -125,7 +125,7 @@ def auto_model_forecast(spark: SparkSession, data_dir: Books, cfg: ForecastConfi
     """Tune several model families on each item's history and forecast next year's months with the best.
 
     Demand is issues and adjustments together, repeats counted once. ``validation_error`` is the winner's
-    error on months that it had not seen; ``baseline_error`` is that of the best plain moving average.
+    error on months that it had not seen; ``baseline_error`` is that of the model that applies by default.
     """
     books = open_books(spark, data_dir)
     chosen = best_model(monthly_series(demand_union(books.issues, books.adjustments), cfg), cfg.n_months)

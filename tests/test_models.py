@@ -71,7 +71,9 @@ def test_model_search_recognises_clean_patterns(spark, make_books):
         assert (months[0].model_family, months[0].next_year_demand) == (family, pytest.approx(sum(forecast)))
 
 
-def test_model_search_beats_the_yearly_trend_on_a_held_out_year(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_model_search_beats_the_yearly_trend_on_a_held_out_year(spark, samples, scale):
+    sample = str(samples / scale)
     until_2020 = replace(DEFAULT_CONFIG, first_year=2016)
     searched = auto_model_forecast(spark, sample, until_2020).where("month(forecast_month) = 1")
     trend = forecast_backtest(spark, sample).where("forecast_year = 2021").join(searched.drop("predicted"), "item_id")
