@@ -8,13 +8,14 @@ both sides come straight from a shuffle, which is not so when one side is an agg
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.session import shuffle_width
+from stockcast.functions.formulas import having_values
+from stockcast.schemas import INTEGER, schema_of
+from stockcast.session import local_table, shuffle_width
 
 HOT_KEY_SAMPLE = 0.02
 # Salts are hashed to tasks, so each is kept well under a task's share in case several land together.
@@ -27,17 +28,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key with more than one task's share of a sample, its hash and the salts that it needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each ``_key`` with more than one task's share of a sample, and the ``_salts`` it needs; None if there is none.
 
     Fewer keys than there are tasks can be that large, which bounds the result.
     """
-    tasks = shuffle_width(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(tasks + 1)
+    spark = rows.sparkSession
+    tasks = shuffle_width(spark)
+    sample = rows.select(F.struct(*keys).alias("_key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    largest = sample.rollup("_key").count().orderBy(F.desc("count"), "_key").limit(tasks + 1)
     counts = dict(largest.collect())
     share = counts.pop(None, 0) / tasks
-    return {key: math.ceil(SALTS_PER_SHARE * count / share) for key, count in counts.items() if count > share}
+    hot = [(key, math.ceil(SALTS_PER_SHARE * count / share)) for key, count in counts.items() if count > share]
+    return local_table(spark, hot, schema_of(_key=sample.schema["_key"].dataType, _salts=INTEGER)) if hot else None
 
 
 def balanced_join(
@@ -56,7 +59,7 @@ def balanced_join(
 
     Args:
         left: The side that may have hot keys. Select only the columns needed first.
-        right: The side that is looked up. Its keys have the same types as those of ``left``.
+        right: The side that is looked up.
         keys: Columns to join on.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         right_repeats: Whether ``right`` can have hot keys too; for ``inner`` and ``left`` joins.
@@ -68,34 +71,34 @@ def balanced_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 
+    right = having_values(right, *keys)
     hot_left = hot_keys(left if left_profile is None else left_profile, keys)
-    hot_right = hot_keys(right, keys) if right_repeats else {}
+    hot_right = hot_keys(right, keys) if right_repeats else None
     salts = []
-    if hot_left:
+    if hot_left is not None:
         salts.append("_left_salt")
         left, right = _deal(left, keys, hot_left, "_left_salt"), _repeat(right, keys, hot_left, "_left_salt")
-    if not hot_right:
+    if hot_right is None:
         return left.join(right, keys + salts, how).drop(*salts)
 
     salts.append("_right_salt")
     right = _deal(right, keys, hot_right, "_right_salt").withColumn("_matched", F.lit(True))
     joined = _repeat(left, keys, hot_right, "_right_salt").join(right, keys + salts, how)
-    # A key that is hot on the right has matches, so a repeated left row that met none is not an outer row.
+    # A key that is hot on the right is not null and has matches, so a repeat that met none is no outer row.
     return joined.where("_right_salt = 0 OR _matched").drop("_matched", *salts)
 
 
-def _with_salt_count(rows: DataFrame, keys: list[str], hot: Mapping[int, int]) -> DataFrame:
-    counts = rows.sparkSession.createDataFrame(pa.table({"_key": list(hot), "_salts": list(hot.values())}))
-    return rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(counts), "_key", "left").drop("_key")
+def _with_salt_count(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    return rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left").drop("_key")
 
 
-def _deal(rows: DataFrame, keys: list[str], hot: Mapping[int, int], salt: str) -> DataFrame:
+def _deal(rows: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
     """Give each row of a hot key one salt from 1 up, and other rows 0. A retried task deals the same way."""
     draw = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts") + 1
     return _with_salt_count(rows, keys, hot).withColumn(salt, F.coalesce(draw, F.lit(0))).drop("_salts")
 
 
-def _repeat(rows: DataFrame, keys: list[str], hot: Mapping[int, int], salt: str) -> DataFrame:
+def _repeat(rows: DataFrame, keys: list[str], hot: DataFrame, salt: str) -> DataFrame:
     """Repeat each row of a hot key once per salt, and give other rows salt 0."""
     every_salt = F.expr("explode(coalesce(sequence(1L, _salts), array(0L)))")
     return _with_salt_count(rows, keys, hot).withColumn(salt, every_salt).drop("_salts")

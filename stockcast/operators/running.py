@@ -45,7 +45,7 @@ def _sample_cuts(placed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int
     """
     spark = placed.sparkSession
     wanted = SAMPLED_ROWS_PER_SLICE * SLICES_PER_TASK * shuffle_width(spark)
-    sample = placed.select(*keys, "_place").sample(min(1.0, wanted / max(placed.count(), 1)), seed=0)
+    sample = placed.select(*keys, "_place").sample(fraction=min(1.0, wanted / max(placed.count(), 1)), seed=0)
     every_nth = f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {SAMPLED_ROWS_PER_SLICE} = 0)"
     cuts = sample.groupBy(*keys).agg(*named(_cuts=every_nth)).where("size(_cuts) > 0").toArrow()
     return spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]), default=0)

@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SETTINGS = {
@@ -36,7 +37,7 @@ def shuffle_width(spark: SparkSession) -> int:
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few facts at hand, such as one row per file, which starts no Python workers."""
     columns = list(zip(*rows)) or [[] for _ in schema]
-    return spark.createDataFrame(pa.table(dict(zip(schema.names, columns))), schema)
+    return spark.createDataFrame(pa.table(dict(zip(schema.names, columns)), to_arrow_schema(schema)), schema)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

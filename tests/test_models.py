@@ -63,7 +63,7 @@ def test_model_search_recognises_clean_patterns(spark, make_books):
         "steady": ("moving_average", [7] * 12),
         "rising": ("linear_trend", 2 * np.arange(61, 73)),
         "seasonal": ("seasonal_profile", season),
-        "returned": ("moving_average", [0] * 12),
+        "returned": ("baseline", [0] * 12),
     }
     for name, (family, forecast) in expected.items():
         months = [rows[name, date(2022, month, 1)] for month in range(1, 13)]

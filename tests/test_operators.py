@@ -54,10 +54,10 @@ def test_balanced_join_equals_a_plain_join(spark, skewed, no_broadcast, how):
     assert_same_rows(balanced_join(left, right, ["k"], how), left.join(right, ["k"], how))
 
 
-@pytest.mark.parametrize("hot_on_the_left", [0, 1])
-def test_balanced_outer_join_with_hot_keys_on_both_sides(spark, no_broadcast, hot_on_the_left):
+@pytest.mark.parametrize("hot_on_the_left, hot_on_the_right", [(0, 0), (1, 0), ("NULL", "NULL")])
+def test_balanced_outer_join_with_hot_keys_on_both_sides(spark, no_broadcast, hot_on_the_left, hot_on_the_right):
     left = spark.range(600).selectExpr(f"IF(id % 3 = 0, {hot_on_the_left}, id - 1) AS k", "id AS v")
-    right = spark.range(600).selectExpr("IF(id % 2 = 0, 0, id) AS k", "id % 4 AS w")
+    right = spark.range(600).selectExpr(f"IF(id % 2 = 0, {hot_on_the_right}, id) AS k", "id % 4 AS w")
     assert_same_rows(balanced_join(left, right, ["k"], "left", right_repeats=True), left.join(right, ["k"], "left"))
 
 
