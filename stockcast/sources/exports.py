@@ -108,6 +108,13 @@ class ExportFolder(ExportSource):
         files = self._with_part(reader.csv(f"{self.path.pattern}/*{{{','.join(keywords)}}}*"))
         return _mark_complete(files.where(F.col("_part").rlike(f"^[^/]+($|{_PART})")), layout)
 
+    def read_arrivals(self, batch: DataFrame, layout: Layout) -> Exports:
+        """Like ``read``, for the exports in one micro-batch of ``watch``."""
+        exports = number_records(parse_records(batch, layout))
+        if any((self.path / name).looks_like_glob for name in exports.sizes):
+            return self.read(sorted(exports.sizes), layout)
+        return exports
+
     def _with_part(self, files: DataFrame) -> DataFrame:
         path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
         return files.withColumn("_part", F.substring_index(path, f"{self.path.absolute}/", -1))

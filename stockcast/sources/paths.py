@@ -37,6 +37,11 @@ class StorePath:
         """The path as a glob that matches only itself, since Spark's readers treat every path as a glob."""
         return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._location)
 
+    @property
+    def looks_like_glob(self) -> bool:
+        """Whether the path has glob characters. One such file makes Spark's file stream read its batch twice."""
+        return self.pattern != self._location
+
     @property
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme or host."""

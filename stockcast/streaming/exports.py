@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stockcast.ingest.ledgers import append_exports
 from stockcast.ingest.results import committed_results, settle
 from stockcast.ingest.stock import snapshot_replace
-from stockcast.operators.parsing import LEDGER_LAYOUT, STOCK_LAYOUT, Layout, parse_records
+from stockcast.operators.parsing import LEDGER_LAYOUT, STOCK_LAYOUT, Layout
 from stockcast.schemas import LEDGERS
-from stockcast.sources.exports import KEYWORDS, ExportFolder, number_records
+from stockcast.sources.exports import KEYWORDS, ExportFolder
 from stockcast.sources.paths import StorePath
 from stockcast.sources.warehouse import Warehouse
 from stockcast.streaming.runner import start_stream
@@ -30,7 +30,7 @@ def watch_ledger_exports(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        exports, run_id = number_records(batch), f"{checkpoint} batch {batch_id}"
+        exports, run_id = folder.read_arrivals(batch, layout), f"{checkpoint} batch {batch_id}"
         tables = {ledger: books.table(ledger) for ledger in LEDGERS}
         results = [result for table in tables.values() for result in committed_results(table, run_id)]
         done = {(result.table, result.file_name) for result in results}
@@ -44,7 +44,7 @@ def watch_ledger_exports(
         settle(books, folder, results)
 
     arrivals = folder.watch([KEYWORDS[ledger] for ledger in LEDGERS], layout)
-    return start_stream(parse_records(arrivals, layout), load, checkpoint, every=every)
+    return start_stream(arrivals, load, checkpoint, every=every)
 
 
 def watch_stock_exports(
@@ -56,8 +56,8 @@ def watch_stock_exports(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        results = snapshot_replace(books.table("stock"), number_records(batch), f"{checkpoint} batch {batch_id}")
-        settle(books, folder, results)
+        exports = folder.read_arrivals(batch, STOCK_LAYOUT)
+        settle(books, folder, snapshot_replace(books.table("stock"), exports, f"{checkpoint} batch {batch_id}"))
 
     arrivals = folder.watch([KEYWORDS["stock"]], STOCK_LAYOUT)
-    return start_stream(parse_records(arrivals, STOCK_LAYOUT), load, checkpoint, every=every)
+    return start_stream(arrivals, load, checkpoint, every=every)

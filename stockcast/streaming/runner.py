@@ -31,6 +31,8 @@ def read_feed(path: StorePath, schema: StructType, max_batch_bytes: int | None =
 
     With ``max_batch_bytes``, a backlog is worked off in several batches, oldest files first.
     """
+    if path.looks_like_glob:
+        raise ValueError(f"a stream would count rows twice under a path with glob characters: {path}")
     reader = path.spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

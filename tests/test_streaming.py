@@ -149,3 +149,13 @@ def test_stock_stays_at_the_newest_valid_snapshot(spark, make_books, tmp_path):
         assert [row.on_hand for row in books.stock.collect()] == [expected]
         forget_last_commit(tmp_path)
     assert [path.name for path in inbox.glob("*.csv")] == ["on_hand_9.csv"]
+
+
+def test_glob_characters_in_a_name_repeat_no_record(spark, make_books, tmp_path):
+    books, inbox = Warehouse(spark, make_books()), tmp_path / "exports"
+    write_export(inbox, "on_hand_1 [old].csv", [stock_row("A", 1)])
+    write_export(inbox, "on_hand_2.csv", [stock_row("A", 2)])
+    watch_stock_exports(books, ExportFolder(spark, inbox), books.changes / "checkpoint").awaitTermination()
+    assert [row.on_hand for row in books.stock.collect()] == [2]
+    with pytest.raises(ValueError, match="glob"):
+        read_feed(StorePath(spark, tmp_path / "feed [1]"), LEDGER)
