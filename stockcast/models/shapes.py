@@ -30,10 +30,12 @@ def cluster_shapes(shapes: DataFrame, clusters: int, starts: int = 3) -> DataFra
 
     K-means can settle in a poor optimum, so it is run from several starts and the tightest result is kept.
     """
-    if shapes.select("shape").distinct().limit(2).count() < 2:
+    # MLlib fails unless its initial draws find k distinct shapes, hence this limit and one step per cluster.
+    k = shapes.select("shape").distinct().limit(clusters).count()
+    if k < 2:
         return derive(shapes, cluster_id="0", centre_distance="0D")
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    runs = [KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_id") for seed in range(starts)]
+    runs = [KMeans(k=k, initSteps=k, seed=seed, tol=1e-3, predictionCol="cluster_id") for seed in range(starts)]
     models = side_by_side(shapes.sparkSession, *[partial(run.fit, vectors) for run in runs])
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     means = ", ".join(f"avg(shape[{month}])" for month in _MONTHS)

@@ -49,12 +49,9 @@ def frequent_pairs(
     items = materialize(sized.groupBy("item_id").agg(*named(baskets="count(*)", giants=giants)), "basket-items")
 
     needed = f"greatest({min_baskets}, (baskets * {share} + {whole - 1}) DIV {whole})"
-    ranked = items.selectExpr("item_id", "baskets", "posexplode(giants) AS (larger, giant)")
-    not_set_aside = ranked.where(f"larger >= {needed} - 1").selectExpr("giant.*", "item_id", "0 AS met")
     other_large = sized.where("size IS NOT NULL AND giant IS NULL").selectExpr("size", "basket", "item_id", "1 AS met")
-    meetings = _pairs_in_one_row(sized.where("size IS NULL")).union(
-        _pairs_by_blocks(not_set_aside.union(other_large), block_size)
-    )
+    in_large = _not_set_aside(items, needed).unionByName(other_large)
+    meetings = _pairs_in_one_row(sized.where("size IS NULL")).union(_pairs_by_blocks(in_large, block_size))
 
     pairs = meetings.groupBy("item_a", "item_b").agg(*named(met="sum(met)"))
     for side in "ab":
@@ -75,6 +72,17 @@ def _with_basket_sizes(members: DataFrame, block_size: int, max_giants: int) ->
     return balanced_join(members, large, ["basket"], "left").join(F.broadcast(giants), "basket", "left")
 
 
+def _not_set_aside(items: DataFrame, needed: str) -> DataFrame:
+    """What is left of the giants once each item has set its ``needed`` - 1 largest aside.
+
+    Their pairs are candidates only, and so count as having ``met`` 0 times.
+    """
+    ranked = items.selectExpr("item_id", "baskets", "posexplode(giants.basket) AS (larger_ones, basket)")
+    left = ranked.where(f"larger_ones >= {needed} - 1").selectExpr("basket", "item_id", "0 AS met")
+    one_row_per_giant = F.broadcast(left.groupBy("basket").agg(*named(size="count(*)")))
+    return left.join(one_row_per_giant, "basket")
+
+
 def _pairs_in_one_row(members: DataFrame) -> DataFrame:
     lists = members.groupBy("basket").agg(*named(items=_ITEM_LIST))
     firsts = lists.selectExpr("items", "posexplode(items) AS (place, item_a)")

@@ -70,7 +70,7 @@ class ExportSource(ABC):
 
 
 class ExportFolder(ExportSource):
-    """A folder that the accounting system delivers exports to, each whole."""
+    """A folder that the accounting system delivers exports to, each whole. An empty file is no export."""
 
     def __init__(self, spark: SparkSession, location: str | StorePath, split_above: int = MAX_UNSPLIT_BYTES) -> None:
         self.spark = spark
@@ -82,7 +82,9 @@ class ExportFolder(ExportSource):
 
     def read(self, names: Sequence[str], layout: Layout) -> Exports:
         exports = number_records(parse_records(self.scan(names, layout), layout))
-        return Exports(exports.records, {name: exports.sizes.get(name, 0) for name in names})
+        if unread := set(names) - set(exports.sizes):
+            raise ValueError(f"no header row was found in {sorted(unread)}")
+        return exports
 
     def archive(self, name: str) -> None:
         """Move an export under ``archive``, unless it has gone already. Nothing there is overwritten."""
@@ -122,10 +124,15 @@ class ExportFolder(ExportSource):
 
 def _exports_under(folder: StorePath, nested: bool) -> Iterator[str]:
     for name, is_folder in folder.entries().items():
-        if not is_folder or any(entry.startswith("part-") for entry in (folder / name).entries()):
+        entry = folder / name
+        if _holds_parts(entry) if is_folder else entry.file_size() > 0:
             yield name
-        elif nested:
-            yield from (f"{name}/{inner}" for inner in _exports_under(folder / name, nested))
+        elif is_folder and nested:
+            yield from (f"{name}/{inner}" for inner in _exports_under(entry, nested))
+
+
+def _holds_parts(folder: StorePath) -> bool:
+    return any(name.startswith("part-") for name in folder.entries())
 
 
 def _csv_reader(reader: DataFrameReader | DataStreamReader, layout: Layout) -> DataFrameReader | DataStreamReader:

@@ -88,6 +88,13 @@ def test_stock_is_replaced_whole_or_kept(spark, make_books, inbox, export, reaso
     assert dict(books.scan("stock", ["item_id", "on_hand"]).collect()) == after
 
 
+def test_an_empty_file_does_not_wipe_the_stock(spark, make_books, inbox):
+    books = Warehouse(spark, make_books(stock=[stock_row("old")]))
+    inbox.mkdir()
+    (inbox / "on_hand_1.csv").touch()
+    assert (sync_stock(books, ExportFolder(spark, inbox)).status, books.stock.count()) == ("missing", 1)
+
+
 def test_history_is_the_same_merged_at_once_or_one_snapshot_at_a_time(spark, make_books, inbox):
     stepwise, at_once = Warehouse(spark, make_books()), Warehouse(spark, make_books())
     folder = ExportFolder(spark, inbox)

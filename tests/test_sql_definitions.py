@@ -1,8 +1,9 @@
-"""Every job that has a SQL definition returns what that definition says."""
+"""Every job returns what its SQL definition says, on sample, awkward and empty books."""
 
 import importlib
 import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,33 +19,44 @@ def definition(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-DEFINED = [name for name in JOBS if definition(name)]
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    rows = JOBS[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
-    assert_same_rows(rows, run_sql(definition(name), data_dir))
-
-
 @pytest.fixture(scope="module")
-def awkward_books(tmp_path_factory):
-    return write_books(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def folders(samples, tmp_path_factory):
+    return {
+        "sample": str(samples / "sf0.01"),
+        "awkward": write_books(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_books(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_books(spark, samples, name):
-    check(spark, name, str(samples / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_books_without_broadcasts(spark, awkward_books, no_broadcast, name):
-    check(spark, name, awkward_books)
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The result of each selected case. Several run at a time, since one small job leaves most cores idle."""
+
+    def run(books: str, name: str):
+        session = spark.newSession()
+        if books == "awkward":
+            # Joins then take the path that they take when neither side is small.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = JOBS[name](session, folders[books])
+        return rows, rows.toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["books"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if definition(name)])
+@pytest.mark.parametrize("books", ["sample", "awkward", "empty"])
+def test_job_matches_its_definition(runs, folders, books, name):
+    rows, result = runs[books, name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+    assert_same_rows(result, run_sql(definition(name), folders[books]))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_books(spark, make_books, name):
-    if name in DEFINED:
-        check(spark, name, make_books())
-    else:
-        assert JOBS[name](spark, make_books()).collect() == []
+@pytest.mark.parametrize("name", [name for name in JOBS if not definition(name)])
+@pytest.mark.parametrize("books", ["awkward", "empty"])
+def test_job_without_a_definition_has_rows_unless_the_books_are_empty(runs, books, name):
+    _, result = runs[books, name].result()
+    assert (result.num_rows == 0) == (books == "empty")
+    assert not any(column.null_count for column in result.columns)
