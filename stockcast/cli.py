@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from stockcast.catalog import jobs
 from stockcast.config import ForecastConfig
+from stockcast.operators.parsing import LEDGER_LAYOUT, STOCK_LAYOUT
+from stockcast.plans.working_copy import LEDGER_EXPORTS, STOCK_EXPORTS
 from stockcast.refresh import refresh
 from stockcast.session import build_session
 from stockcast.sources.exports import ExportFolder
@@ -74,15 +76,27 @@ def _watch(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     books = Warehouse(spark, options.warehouse)
     checkpoints = books.changes / "checkpoints"
-    watch_ledger_exports(books, ExportFolder(spark, options.ledger_exports), checkpoints / "ledgers", options.every)
-    watch_stock_exports(books, ExportFolder(spark, options.stock_exports), checkpoints / "stock", options.every)
-    running = spark.streams.active
-    spark.streams.awaitAnyTermination()
-    for query in running:
+    ledgers, stock = ExportFolder(spark, options.ledger_exports), ExportFolder(spark, options.stock_exports)
+    queries = [
+        watch_ledger_exports(books, ledgers, checkpoints / "ledgers", options.every),
+        watch_stock_exports(books, stock, checkpoints / "stock", options.every),
+    ]
+    if options.every:
+        # Streams that are meant to run on end only by failing, and either failure should end the command.
+        spark.streams.awaitAnyTermination()
+    for query in queries:
         query.awaitTermination()
     return 0
 
 
+def _pack(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    warehouse = StorePath(spark, options.warehouse)
+    ExportFolder(spark, options.ledger_exports).pack(warehouse / f"{LEDGER_EXPORTS}.parquet", LEDGER_LAYOUT)
+    ExportFolder(spark, options.stock_exports).pack(warehouse / f"{STOCK_EXPORTS}.parquet", STOCK_LAYOUT)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     books, config, result, file_format, exports = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
@@ -113,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     watch = command("watch", _watch, "load every export once as it arrives", books, exports)
     watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+    command("pack", _pack, "copy the export folders into the warehouse, to check or rehearse loads", books, exports)
     return parser
 
 

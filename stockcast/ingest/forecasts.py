@@ -49,7 +49,7 @@ def update_forecast(books: Warehouse, forecasts: KeyedTable, cfg: ForecastConfig
     ledgers = {name: books.scan(name) for name in DEMAND_LEDGERS}
     newest = dict(stack_ledgers(ledgers).groupBy("ledger").agg(F.max("seq")).collect())
     seen = forecasts.notes.get("newest_seq")
-    if seen == newest:
+    if seen is not None and all(name in seen and seen[name] >= seq for name, seq in newest.items()):
         return
     demand = {name: item_movements(period_filter(ledger, cfg.years)) for name, ledger in ledgers.items()}
     if seen is not None:

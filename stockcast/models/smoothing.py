@@ -15,14 +15,11 @@ def holt(series: str, alpha: float, beta: float) -> Column:
     """
 
     def update(state: Column, demand: Column) -> Column:
-        miss = demand - (state.level + state.trend)
-        return F.struct(
-            *named(
-                level=state.level + state.trend + alpha * miss,
-                trend=state.trend + alpha * beta * miss,
-                squared_misses=state.squared_misses + miss * miss,
-            )
-        )
+        expected = state.level + state.trend
+        level = alpha * demand + (1 - alpha) * expected
+        trend = beta * (level - state.level) + (1 - beta) * state.trend
+        squared_misses = state.squared_misses + (demand - expected) ** 2
+        return F.struct(*named(level=level, trend=trend, squared_misses=squared_misses))
 
     first_year = f"aggregate(slice({series}, 1, 12), 0D, (total, demand) -> total + demand) / 12"
     return F.aggregate(series, F.struct(*named(level=first_year, trend="0D", squared_misses="0D")), update)
@@ -36,12 +33,8 @@ def croston(demands: str, alpha: float) -> Column:
 
     def update(state: Column, demand: Column) -> Column:
         weight = F.when(state.x == 0, 1.0).otherwise(alpha)
-        return F.struct(
-            *named(
-                size=state.size + weight * (demand.y - state.size),
-                gap=state.gap + weight * (demand.x - state.x - state.gap),
-                x=demand.x,
-            )
-        )
+        size = (1 - weight) * state.size + weight * demand.y
+        gap = (1 - weight) * state.gap + weight * (demand.x - state.x)
+        return F.struct(*named(size=size, gap=gap, x=demand.x))
 
     return F.aggregate(demands, F.struct(*named(size="0D", gap="0D", x="0")), update)

@@ -45,8 +45,7 @@ def frequent_pairs(
     """
     share, whole = min_jaccard.numerator, min_jaccard.denominator
     sized = _with_basket_sizes(members, block_size, max_giants)
-    giants = "sort_array(collect_list(IF(giant, struct(size, basket), NULL)), false)"
-    items = materialize(sized.groupBy("item_id").agg(*named(baskets="count(*)", giants=giants)), "basket-items")
+    items = materialize(_item_facts(members, sized), "basket-items")
 
     needed = f"greatest({min_baskets}, (baskets * {share} + {whole - 1}) DIV {whole})"
     other_large = sized.where("size IS NOT NULL AND giant IS NULL").selectExpr("size", "basket", "item_id", "1 AS met")
@@ -56,7 +55,7 @@ def frequent_pairs(
     pairs = meetings.groupBy("item_a", "item_b").agg(*named(met="sum(met)"))
     for side in "ab":
         key = f"item_id AS item_{side}"
-        facts = items.selectExpr(key, f"baskets AS baskets_{side}", f"giants.basket AS giants_{side}")
+        facts = items.selectExpr(key, f"baskets AS baskets_{side}", f"giants AS giants_{side}")
         pairs = balanced_join(pairs, facts, [f"item_{side}"], left_profile=members.selectExpr(key))
     both = "met + size(array_intersect(giants_a, giants_b)) AS baskets_both"
     return pairs.selectExpr("item_a", "item_b", both, "baskets_a", "baskets_b").where(
@@ -72,12 +71,20 @@ def _with_basket_sizes(members: DataFrame, block_size: int, max_giants: int) ->
     return balanced_join(members, large, ["basket"], "left").join(F.broadcast(giants), "basket", "left")
 
 
+def _item_facts(members: DataFrame, sized: DataFrame) -> DataFrame:
+    """Per item, its number of ``baskets`` and the list of ``giants`` among them, largest first."""
+    counts = members.groupBy("item_id").agg(*named(baskets="count(*)"))
+    largest_first = named(giants="sort_array(collect_list(struct(size, basket)), false).basket")
+    lists = sized.where("giant").groupBy("item_id").agg(*largest_first)
+    return derive(counts.join(lists, "item_id", "left"), giants="coalesce(giants, array())")
+
+
 def _not_set_aside(items: DataFrame, needed: str) -> DataFrame:
     """What is left of the giants once each item has set its ``needed`` - 1 largest aside.
 
     Their pairs are candidates only, and so count as having ``met`` 0 times.
     """
-    ranked = items.selectExpr("item_id", "baskets", "posexplode(giants.basket) AS (larger_ones, basket)")
+    ranked = items.selectExpr("item_id", "baskets", "posexplode(giants) AS (larger_ones, basket)")
     left = ranked.where(f"larger_ones >= {needed} - 1").selectExpr("basket", "item_id", "0 AS met")
     one_row_per_giant = F.broadcast(left.groupBy("basket").agg(*named(size="count(*)")))
     return left.join(one_row_per_giant, "basket")

@@ -12,8 +12,8 @@ from stockcast.functions import fields
 from stockcast.functions.formulas import Formula, derive
 from stockcast.schemas import DAY, INTEGER, NUMBER, POSTING, STOCK, TEXT, schema_of
 
-# Quotes are doubled inside a quoted field, so a backslash is ordinary text.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+# Quotes are doubled inside a quoted field, so a backslash is ordinary text. Spaces belong to the field.
+CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 TOO_FEW_FIELDS = "too_few_fields"
 

@@ -17,7 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column operation triples the time it takes to build a plan.
+    # A refresh generates more classes than the default cache holds, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

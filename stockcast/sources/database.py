@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.sources.paths import runs_locally, scratch_folder
+from stockcast.sources.paths import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def embedded_database(spark: SparkSession) -> str:
 
     Only this process can open it, so it serves local sessions alone.
     """
-    if not runs_locally(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("executors cannot reach an embedded database; pass the address of a shared one")
     folder = scratch_folder(spark, "derby")
     system = getattr(spark._jvm, "java.lang.System")

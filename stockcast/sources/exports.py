@@ -26,6 +26,7 @@ from stockcast.operators.running import running_totals
 from stockcast.schemas import INTEGER, LEDGERS, PACKED_EXPORTS, TEXT, schema_of
 from stockcast.session import local_table
 from stockcast.sources.csv_parts import split_file, write_parts
+from stockcast.sources.outputs import publish_folder
 from stockcast.sources.paths import StorePath, materialize, scratch_folder
 
 # An export belongs to every table whose keyword its name contains.
@@ -81,7 +82,7 @@ class ExportFolder(ExportSource):
         return sorted(_exports_under(self.path, archived))
 
     def read(self, names: Sequence[str], layout: Layout) -> Exports:
-        exports = number_records(parse_records(self.scan(names, layout), layout))
+        exports = _typed_exports(self.scan(names, layout), layout)
         if unread := set(names) - set(exports.sizes):
             raise ValueError(f"no header row was found in {sorted(unread)}")
         return exports
@@ -104,6 +105,17 @@ class ExportFolder(ExportSource):
             scans.append(ExportFolder(self.spark, parts).scan([name], layout))
         return reduce(DataFrame.unionByName, scans)
 
+    def pack(self, target: StorePath, layout: Layout) -> None:
+        """Publish all exports as the table that ``PackedExports`` reads, on which the export checks run.
+
+        A record keeps its fields and its number. Only needless quotes may differ from the file.
+        """
+        exports = number_records(self.scan(self.names(archived=True), layout))
+        rewritten = F.to_csv(F.struct(*layout.schema.names), CSV_DIALECT)
+        records = exports.records.select("file_name", "record_no", F.coalesce("uneven_text", rewritten))
+        headers = [(name, 0, ",".join(layout.schema.names)) for name in exports.sizes]
+        publish_folder(local_table(self.spark, headers, PACKED_EXPORTS).union(records), target)
+
     def watch(self, keywords: Iterable[str], layout: Layout) -> DataFrame:
         """Like ``scan``, as a stream of the exports that arrive with one of the keywords in their name."""
         reader = _csv_reader(self.spark.readStream, layout).option("maxFileAge", "36500d")
@@ -112,7 +124,7 @@ class ExportFolder(ExportSource):
 
     def read_arrivals(self, batch: DataFrame, layout: Layout) -> Exports:
         """Like ``read``, for the exports in one micro-batch of ``watch``."""
-        exports = number_records(parse_records(batch, layout))
+        exports = _typed_exports(batch, layout)
         if any((self.path / name).looks_like_glob for name in exports.sizes):
             return self.read(sorted(exports.sizes), layout)
         return exports
@@ -137,13 +149,18 @@ def _holds_parts(folder: StorePath) -> bool:
 
 def _csv_reader(reader: DataFrameReader | DataStreamReader, layout: Layout) -> DataFrameReader | DataStreamReader:
     """A positional reader. Headers are read as rows, which keeps an export without records visible."""
-    schema = StructType([*layout.text_schema, *schema_of(_uneven=TEXT)])
-    return reader.schema(schema).options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="_uneven")
+    schema = StructType([*layout.text_schema, *schema_of(uneven_text=TEXT)])
+    return reader.schema(schema).options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="uneven_text")
 
 
 def _mark_complete(files: DataFrame, layout: Layout) -> DataFrame:
-    complete = f"_uneven IS NULL OR {has_fields('_uneven', len(layout.schema))}"
-    return derive(files, complete=complete).drop("_uneven")
+    """Add ``complete``. The reader gives the ``uneven_text`` of records with too few or too many fields."""
+    complete = f"uneven_text IS NULL OR {has_fields('uneven_text', len(layout.schema))}"
+    return derive(files, complete=complete)
+
+
+def _typed_exports(scanned: DataFrame, layout: Layout) -> Exports:
+    return number_records(parse_records(scanned.drop("uneven_text"), layout))
 
 
 def number_records(scanned: DataFrame) -> Exports:

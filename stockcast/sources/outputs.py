@@ -15,7 +15,7 @@ from stockcast.sources.paths import StorePath
 
 # In CSV a null is an empty field and an empty text is "". The reader keeps the two apart only if its
 # marker for null is some other text.
-_CSV = {**CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {**CSV_DIALECT, "header": True}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 

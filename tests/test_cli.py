@@ -11,6 +11,18 @@ def test_list_describes_each_job(capsys):
     assert "Fit a trend to each item's yearly demand" in capsys.readouterr().out
 
 
+def test_packed_folders_can_be_checked(spark, make_books, tmp_path, capsys):
+    books = ["--warehouse", make_books()]
+    # The damaged records are made up for the test.
+    write_export(tmp_path / "ledgers", "issues_1.csv", [posting(), "cut,short"])
+    write_export(tmp_path / "stock", "on_hand_1.csv", [stock_row("A", on_order="tbd")])
+    folders = ["--ledger-exports", str(tmp_path / "ledgers"), "--stock-exports", str(tmp_path / "stock")]
+    assert main(["pack", *books, *folders]) == 0
+    assert main(["run", "export_rejects", *books]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "issues_1.csv|2|too_few_fields|cut,short" in shown and "on_hand_1.csv|1|on_order|A,0,tbd" in shown
+
+
 def test_refresh_watch_and_query(spark, make_books, tmp_path, capsys):
     inbox, reports = tmp_path / "exports", tmp_path / "reports"
     books = ["--warehouse", make_books(item_master=[item("A", "RFD1")])]

@@ -57,7 +57,8 @@ def test_packed_and_unpacked_exports_give_back_the_same_rows(small_tasks, tmp_pa
     folder = source.unpack(StorePath(small_tasks, tmp_path / "files"))
     assert len(list(tmp_path.glob("files/old/issues.csv/part-*"))) > 20
     assert (folder.names(), folder.names(archived=True)) == ([], ["old/issues.csv"])
-    for exports in (source, folder):
+    folder.pack(StorePath(small_tasks, tmp_path / "repacked"), LEDGER_LAYOUT)
+    for exports in (source, folder, PackedExports(small_tasks, tmp_path / "repacked")):
         assert read_back(exports.read(["old/issues.csv"], LEDGER_LAYOUT)) == rows
 
 
