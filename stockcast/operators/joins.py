@@ -63,7 +63,7 @@ def balanced_join(
         keys: Columns to join on.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         right_repeats: Whether ``right`` can have hot keys too; for ``inner`` and ``left`` joins.
-        left_profile: Rows in which to look for the hot keys, when ``left`` is a stream.
+        left_profile: Rows in which to look for the hot keys, when ``left`` is a stream or costly to compute.
     """
     if how not in (("inner", "left") if right_repeats else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"cannot balance a {how} join")

@@ -20,6 +20,7 @@ from tests.awkward_books import awkward_tables
 from tests.support import assert_same_rows, by_key, posting, read_rows, stock_row
 
 X = np.arange(1, 61)
+ODD_ROWS = [posting(None), posting("odd", None), posting("odd", qty=None), posting("odd", qty=0)]
 
 
 def monthly(item_id: str, totals) -> list[dict]:
@@ -57,7 +58,7 @@ def test_robust_trend_keeps_a_perfect_line_and_resists_a_spike(spark, make_books
 def test_model_search_recognises_clean_patterns(spark, make_books):
     season = [0, 0, 5, 20, 40, 60, 60, 40, 20, 5, 0, 0]
     patterns = {"steady": [7] * 60, "rising": 2 * X, "seasonal": season * 5, "returned": [-3] * 60}
-    books = make_books(issues=[row for name, totals in patterns.items() for row in monthly(name, totals)])
+    books = make_books(issues=[row for name, totals in patterns.items() for row in monthly(name, totals)] + ODD_ROWS)
     rows = by_key(auto_model_forecast(spark, books), "item_id", "forecast_month")
     expected = {
         "steady": ("moving_average", [7] * 12),
@@ -104,6 +105,17 @@ def test_dormancy_risk_ranks_and_is_calibrated(spark, sample):
     assert rows.risk.between(0, 1).all() and abs(rows.risk.mean() - rows.went_dormant.mean()) <= 0.1
 
 
+def test_shared_models_learn_a_planted_life_cycle(spark, make_books):
+    # Staples go out every month. One-offs go out once, in February of some year, and never again.
+    staples = [row for n in range(1, 21) for row in monthly(f"staple {n}", [n] * 60)]
+    one_offs = [posting(f"one-off {year} {n}", f"{year}-02-01", n) for year in range(2017, 2021) for n in range(1, 21)]
+    books = make_books(issues=staples + one_offs + ODD_ROWS)
+    risks, forecasts = dormancy_risk_model(spark, books).collect(), pooled_demand_model(spark, books).collect()
+    assert (len(risks), len(forecasts)) == (40, 100)
+    assert [row.risk for row in risks] == pytest.approx([float(row.went_dormant) for row in risks], abs=0.05)
+    assert [row.predicted for row in forecasts] == pytest.approx([row.actual for row in forecasts], rel=0.1, abs=0.1)
+
+
 @pytest.mark.parametrize("job, score", [(pooled_demand_model, "predicted"), (dormancy_risk_model, "risk")])
 class TestSharedModels:
     def test_the_scored_year_does_not_leak(self, spark, make_books, job, score):
@@ -137,6 +149,15 @@ def test_shape_clusters_are_tight_and_measured_from_their_means(spark, sample):
     assert (rows.centre_distance**2).sum() <= 0.65 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
+def test_planted_seasons_become_the_clusters(spark, make_books):
+    peaks = {f"{month} {n}": month for month in (1, 3, 6, 9, 12) for n in range(4)}
+    issues = [posting(name, date(2020, month, 1)) for name, month in peaks.items() for _ in range(24)]
+    issues += [posting(name, date(2019, 1 + place % 12, 1)) for place, name in enumerate(peaks)]
+    rows = seasonal_shape_clusters(spark, make_books(issues=issues + ODD_ROWS * 24)).collect()
+    assert {row.item_id: row.peak_month for row in rows} == peaks
+    assert len({row.cluster_id for row in rows}) == len({(row.cluster_id, row.peak_month) for row in rows}) == 5
+
+
 @pytest.mark.parametrize("names", ["a", "abc"])
 def test_equal_shapes_share_a_cluster(spark, make_books, names):
     books = make_books(issues=[row for name in names for row in monthly(name, [1] * 24)])
