@@ -24,21 +24,34 @@ class Warehouse:
 
     Naming a separate ``changes`` folder gives a working copy: it starts from the datasets in ``location``
     without copying a byte, and its loads leave ``location`` as it is.
+
+    ``external`` supplies tables that live elsewhere, such as in a database or a catalog, as DataFrames with
+    the usual columns. Jobs read them like any other table, but exports cannot be loaded into them.
     """
 
-    def __init__(self, spark: SparkSession, location: str | StorePath, changes: str | StorePath | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | StorePath,
+        changes: str | StorePath | None = None,
+        external: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.location = StorePath(spark, location)
         self.changes = StorePath(spark, changes or location)
+        self._external = external or {}
 
     def table(self, name: str) -> Table:
         """A handle for changing a table. Loaded rows carry the ``file_name`` of their export."""
+        if name in self._external:
+            raise ValueError(f"{name} is kept outside the warehouse and cannot be changed through it")
         schema = StructType([*TABLES[name], *schema_of(file_name=TEXT)])
         return Table(self.changes / f"{name}.changes", schema, base=self.location / f"{name}.parquet")
 
     def scan(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows of a table, whole or by column."""
-        return self.table(name).read().selectExpr(*(columns or TABLES[name].names))
+        rows = self._external[name] if name in self._external else self.table(name).read()
+        return rows.selectExpr(*(columns or TABLES[name].names))
 
     @property
     def issues(self) -> DataFrame:

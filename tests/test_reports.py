@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from stockcast import Warehouse
 from stockcast.plans.customers import issue_customers
 from stockcast.plans.loads import database_ledger_copy, demand_ledger
 from stockcast.plans.reports import adhoc_sql, inventory_detail, issue_size_profile, report_publish, vendor_report
@@ -89,9 +90,18 @@ def test_adhoc_sql_binds_parameters(spark, vendor_books):
     assert adhoc_sql(spark, vendor_books, statement=statement, parameters={"vendor": "R.D'"}).first().item_id == "6"
 
 
-def test_database_table_takes_further_appends_and_reads_by_column(spark, make_books):
+def test_database_table_takes_only_new_rows_and_reads_by_column(spark, make_books):
     url = embedded_database(spark)
     database_ledger_copy(spark, make_books(receipts=[posting("A", seq=-5)]), url, "goods_in")
-    database_ledger_copy(spark, make_books(receipts=[posting("B ", seq=10**12)]), url, "goods_in")
+    database_ledger_copy(spark, make_books(receipts=[posting("A", seq=-5), posting("B ", seq=10**12)]), url, "goods_in")
     rows = DatabaseTable(url, "goods_in").scan(spark, ["item_id", "seq"]).collect()
     assert sorted(map(tuple, rows)) == [("A", -5), ("B ", 10**12)]
+
+
+def test_a_report_can_read_a_ledger_from_a_database(spark, make_books):
+    url = embedded_database(spark)
+    issues = database_ledger_copy(spark, make_books(issues=[posting(qty=7)]), url, "issues", ledger="issues")
+    books = Warehouse(spark, make_books(item_master=[item("A")]), external={"issues": issues})
+    assert vendor_report(spark, books).first().demand_2021 == 7
+    with pytest.raises(ValueError, match="outside the warehouse"):
+        books.table("issues")
