@@ -44,7 +44,8 @@ def update_forecast(books: Warehouse, forecasts: KeyedTable, cfg: ForecastConfig
     """Bring a stored forecast up to date with the postings appended since it was last updated.
 
     The table notes the newest ``seq`` that it has seen of each ledger. Only items with later postings in
-    the history are computed again, and a second call with nothing new does nothing.
+    the history are computed again, and a second call with nothing new does nothing. A rebuilt ledger is
+    numbered afresh and so needs a new forecast table.
     """
     ledgers = {name: books.scan(name) for name in DEMAND_LEDGERS}
     newest = dict(stack_ledgers(ledgers).groupBy("ledger").agg(F.max("seq")).collect())
@@ -57,3 +58,8 @@ def update_forecast(books: Warehouse, forecasts: KeyedTable, cfg: ForecastConfig
         touched = materialize(stack_ledgers(arrived).select("item_id").distinct(), "touched-items")
         demand = {name: balanced_join(rows, touched, ["item_id"], "left_semi") for name, rows in demand.items()}
     merge_demand(forecasts, yearly_demand(demand_union(**demand), cfg.years), books, cfg, {"newest_seq": newest})
+
+
+def update_cover(books: Warehouse, forecasts: KeyedTable, cfg: ForecastConfig) -> None:
+    """Bring a stored forecast's quantities and days of stock up to a new snapshot, without reading a ledger."""
+    merge_demand(forecasts, forecasts.read().select("item_id", *cfg.columns("demand")), books, cfg)

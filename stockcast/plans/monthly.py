@@ -37,23 +37,23 @@ def seasonal_forecast(spark: SparkSession, data_dir: Books, cfg: ForecastConfig
     """Forecast each month of next year from one slope and twelve calendar-month constants.
 
     Every calendar month occurs once a year, so least squares has a closed form: the slope comes from the
-    years alone, and each month's line passes through the mean of that month.
+    years alone, and each month's line passes through the mean of that month. The sums stay integers, scaled
+    by a common denominator, until the last step.
     """
     n = cfg.n_periods
+    scale = 48 * n * (n * n - 1)
     months = monthly_totals(open_books(spark, data_dir).issues, cfg)
     by_calendar_month = ", ".join(f"sum(IF((x - 1) % 12 = {month}, y, 0))" for month in range(12))
-    sums = named(
-        slope=f"sum((2 * ((x - 1) DIV 12) - {n - 1}) * y) / {24 * n * (n * n - 1)}",
-        month_sums=f"array({by_calendar_month})",
-        sum_y="sum(y)",
-    )
-    fits = months.groupBy("item_id").agg(*sums).selectExpr("*", "posexplode(month_sums) AS (place, month_sum)")
-    return fits.selectExpr(
+    half_years_from_middle = f"(2 * ((x - 1) DIV 12) - {n - 1})"
+    sums = named(half_slope=f"sum({half_years_from_middle} * y)", sum_y="sum(y)", sums=f"array({by_calendar_month})")
+    fits = months.groupBy("item_id").agg(*sums).selectExpr("*", "posexplode(sums) AS (place, month_sum)")
+    means = derive(fits, month_mean=f"month_sum * {scale // n}", overall_mean=f"sum_y * {scale // (12 * n)}")
+    return means.selectExpr(
         "item_id",
         f"make_date({cfg.last_year + 1}, place + 1, 1) AS forecast_month",
-        "slope",
-        f"(12 * month_sum - sum_y) / {12 * n} - slope * (place - 5.5D) AS seasonal_effect",
-        f"month_sum / {n} + {6 * (n + 1)} * slope AS predicted",
+        f"2 * half_slope / {scale} AS slope",
+        f"(month_mean - overall_mean - half_slope * (2 * place - 11)) / {scale} AS seasonal_effect",
+        f"(month_mean + half_slope * {12 * (n + 1)}) / {scale} AS predicted",
     )
 
 

@@ -33,12 +33,14 @@ SEASONAL_FORECAST = f"""
         5 * sum(x * y) - sum(x) * sum(y) AS xy, 5 * sum(x * x) - sum(x) * sum(x) AS xx
     FROM points GROUP BY ALL
 ), fits AS (
-    SELECT *, (sum(xy) OVER item)::DOUBLE / (sum(xx) OVER item)::DOUBLE AS slope FROM calendar
-    WINDOW item AS (PARTITION BY item_id)
-), constants AS (SELECT *, (sum_y::DOUBLE - slope * sum_x::DOUBLE) / 5 AS constant FROM fits)
-SELECT item_id, make_date(2022, m, 1) AS forecast_month, slope,
-    constant - avg(constant) OVER (PARTITION BY item_id) AS seasonal_effect, slope * (60 + m) + constant AS predicted
-FROM constants
+    SELECT *, sum(xy) OVER item AS rise, sum(xx) OVER item AS run, sum_y * run - rise * sum_x AS scaled_constant
+    FROM calendar WINDOW item AS (PARTITION BY item_id)
+)
+SELECT item_id, make_date(2022, m, 1) AS forecast_month, rise::DOUBLE / run::DOUBLE AS slope,
+    (12 * scaled_constant - sum(scaled_constant) OVER (PARTITION BY item_id))::DOUBLE / (60 * run)::DOUBLE
+        AS seasonal_effect,
+    (5 * rise * (60 + m) + scaled_constant)::DOUBLE / (5 * run)::DOUBLE AS predicted
+FROM fits
 """
 
 DEMAND_PATTERNS = f"""

@@ -6,7 +6,7 @@ import pytest
 
 from stockcast import Warehouse
 from stockcast.config import DEFAULT_CONFIG
-from stockcast.ingest.forecasts import forecast_table, update_forecast
+from stockcast.ingest.forecasts import forecast_table, update_cover, update_forecast
 from stockcast.ingest.ledgers import rebuild_ledgers, sync_ledgers
 from stockcast.ingest.receipts import merge_receipts, receipt_quarantine
 from stockcast.ingest.results import load_log
@@ -139,6 +139,11 @@ def test_stored_forecast_follows_inserts_updates_and_deletes(spark, make_books,
     assert dict(forecasts.read().select("item_id", "demand_2021").collect()) == {"B": 6, "C": 1, "D": 1}
     assert_same_rows(forecasts.read(), stock_forecast(spark, books))
 
+    write_export(inbox, "on_hand.csv", [stock_row("D", 30)])
+    sync_stock(books, ExportFolder(spark, inbox))
+    update_cover(books, forecasts, DEFAULT_CONFIG)
+    assert_same_rows(forecasts.read(), stock_forecast(spark, books))
+
 
 @pytest.fixture
 def run_refresh(spark, make_books, inbox, tmp_path):
