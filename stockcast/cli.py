@@ -56,7 +56,11 @@ def _run(options: argparse.Namespace) -> int:
     arguments = dict(options.arg)
     if options.config:
         arguments["cfg"] = ForecastConfig(**dict(options.config))
-    return _deliver(jobs()[options.job](build_session(options.master), options.warehouse, **arguments), options)
+    job = jobs()[options.job]
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(set(arguments) - set(accepted)):
+        raise SystemExit(f"{options.job} doesn't take {unknown}; its arguments are {accepted}")
+    return _deliver(job(build_session(options.master), options.warehouse, **arguments), options)
 
 
 def _sql(options: argparse.Namespace) -> int:

@@ -51,6 +51,8 @@ class ForecastConfig:
             raise ValueError("a trend with a standard error needs n_periods of at least 3")
         if self.n_periods != 5 and (self.t_trend == FIVE_YEAR_T_TREND or self.t_mean == FIVE_YEAR_T_MEAN):
             raise ValueError(f"pass t_trend and t_mean for {self.n_periods - 2} degrees of freedom")
+        if isinstance(self.excluded_prefixes, str):
+            raise ValueError("excluded_prefixes is a sequence of prefixes, not one text")
         if self.invoice_start < 1 or not 1 <= self.invoice_length <= 18:
             raise ValueError("invoice_start counts from 1, and invoice_length must be 1 to 18 to fit a bigint")
 

@@ -41,7 +41,7 @@ def item_kits(
     data_dir: Books,
     cfg: ForecastConfig = DEFAULT_CONFIG,
     min_baskets: int = 3,
-    min_share: Fraction = Fraction(1, 5),
+    min_share: float = 0.2,
 ) -> DataFrame:
     """Group items into kits whose stock can be planned as one, each named after its least item ID.
 
@@ -49,7 +49,7 @@ def item_kits(
     either. A kit is everything connected by links, through chains of any length.
     """
     members = _invoice_baskets(open_books(spark, data_dir).issues, cfg)
-    pairs = frequent_pairs(members, min_baskets, min_share)
+    pairs = frequent_pairs(members, min_baskets, Fraction(str(min_share)))
     links = materialize(pairs.selectExpr("item_a AS a", "item_b AS b"), "links")
     labels = connected_components(links)
     kits = labels.groupBy("component").agg(*named(kit_id="min(node)", kit_size="count(*)"))

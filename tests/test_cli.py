@@ -2,6 +2,8 @@
 
 import csv
 
+import pytest
+
 from stockcast.cli import main
 from tests.support import item, posting, stock_row, write_export
 
@@ -11,6 +13,11 @@ def test_list_describes_each_job(capsys):
     assert "Fit a trend to each item's yearly demand" in capsys.readouterr().out
 
 
+def test_an_unknown_argument_is_named():
+    with pytest.raises(SystemExit, match="doesn't take .'vender'."):
+        main(["run", "vendor_report", "--warehouse", "books", "--arg", "vender=RFD"])
+
+
 def test_packed_folders_can_be_checked(spark, make_books, tmp_path, capsys):
     books = ["--warehouse", make_books()]
     # The damaged records are made up for the test.

@@ -81,7 +81,9 @@ def test_another_history_and_horizon(spark, make_books):
     assert {(row.forecast_year, row.predicted, row.actual) for row in replayed} == {(2002, 12, 12), (2003, 14, 14)}
 
 
-@pytest.mark.parametrize("fields", [{"n_periods": 2}, {"n_periods": 6}, {"invoice_length": 19}])
+@pytest.mark.parametrize(
+    "fields", [{"n_periods": 2}, {"n_periods": 6}, {"invoice_length": 19}, {"excluded_prefixes": "TST"}]
+)
 def test_unusable_settings_are_refused(fields):
     with pytest.raises(ValueError):
         ForecastConfig(**fields)
