@@ -73,7 +73,8 @@ def whole_patterns(value: str, start: int, ranks: Mapping[str, int]) -> Iterator
         lowered = written.lower()
         word = lowered if lowered in ranks else lowered.translate(_LETTER_FOR)
         if word in ranks:
-            case_bits = 0 if written == lowered else 1 if written in (written.upper(), written.capitalize()) else len(word)
+            usual_cases = {written.upper(): 1, written.capitalize(): 1, lowered: 0}
+            case_bits = usual_cases.get(written, len(word))
             yield "word", end, math.log2(ranks[word]) + case_bits + sum(a != b for a, b in zip(lowered, word))
     for date, bits in _DATES if value[start].isdigit() else ():
         if found := date.match(value, start):
@@ -88,7 +89,7 @@ def running_patterns(value: str, place: int) -> Iterator[tuple[tuple[str, int],
 
     for period in range(1, min(place, LONGEST_PERIOD) + 1):
         if char == value[place - period]:
-            yield ("repeat", period), 2 + math.log2(period), 0.25
+            yield ("repeat", period), 4 + math.log2(period), 0.0
 
     if char in _KEYS:
         move, last_move = _move(value, place), _move(value, place - 1)

@@ -35,9 +35,12 @@ COMMON_WORDS = (
     "false", "redacted", "placeholder", "dummy", "sample", "required", "optional", "hidden", "unknown", "todo",
 )
 
-_ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 # Each kind that is found by form, with the fewest characters that its group must have.
-_FORMS = (("assign", _ASSIGN, 6), ("access", re.compile("(AKIA[A-Z0-9]+)"), 20), ("hex", re.compile("([0-9a-f]{24,})"), 24))
+_FORMS = (
+    ("assign", re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 6),
+    ("access", re.compile("(AKIA[A-Z0-9]+)"), 20),
+    ("hex", re.compile("([0-9a-f]{24,})"), 24),
+)
 
 _NAMES = "pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[ _-]?key"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<>]*[^\s"'<>.,;:)]))"""
@@ -66,7 +69,8 @@ def corpus_dictionary(docs: DataFrame, size: int = 30_000, min_count: int = 5, t
         for batch in batches:
             for part in slices(batch["text"], 8 << 20):
                 words = split_words(batch["text"][part])
-                uses, letters = np.bincount(words.codes, minlength=len(words.vocabulary)), pc.utf8_length(words.vocabulary)
+                uses = np.bincount(words.codes, minlength=len(words.vocabulary))
+                letters = pc.utf8_length(words.vocabulary)
                 fits = pc.and_(pc.greater_equal(letters, SHORTEST_WORD), pc.less_equal(letters, LONGEST_WORD))
                 counts = pa.record_batch({"word": words.vocabulary, "uses": uses})
                 yield counts.filter(pc.and_(fits, pc.utf8_is_alpha(words.vocabulary)))
@@ -76,7 +80,9 @@ def corpus_dictionary(docs: DataFrame, size: int = 30_000, min_count: int = 5, t
     return frequent.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].to_pylist()
 
 
-def scan_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = 36.0, text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = 36.0, text: str = "text"
+) -> DataFrame:
     """Add each text's ``secrets``, ordered by ``start`` and then by ``kind`` as in ``KINDS``.
 
     A span covers the secret value, without the name before it, in code points from 0 with ``end`` exclusive. Spans
@@ -95,8 +101,10 @@ def scan_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_bits: floa
 
 
 def _scan(texts: pa.Array, ranks: Mapping[str, int], min_bits: float) -> pa.Array:
-    suspect = pc.if_else(pc.match_substring_regex(texts, _ANY_SIGN), texts, None).to_pylist()
-    return pa.array([_secrets_in(text, ranks, min_bits) if text else [] for text in suspect], _SECRETS)
+    found = [[] for _ in range(len(texts))]
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
+        found[row] = _secrets_in(texts[row].as_py(), ranks, min_bits)
+    return pa.array(found, _SECRETS)
 
 
 def _secrets_in(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
