@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stockcast.llm.arrays import bounds_of, flat_bytes
+from stockcast.llm.arrays import bounds_of, flat_bytes, run_heads
 from stockcast.llm.words import code_points
 
 # Cyrillic and Greek letters that look like Latin ones, under the Latin letter.
@@ -19,7 +19,7 @@ HOMOGLYPHS = {
     "a": "аАαΑ", "b": "ВΒ", "c": "сС", "d": "ԁ", "e": "еЕεΕ", "h": "һНΗ", "i": "іІιΙ", "j": "јЈ", "k": "кКκΚ",
     "m": "МΜ", "n": "Ν", "o": "оОοΟ", "p": "рРρΡ", "s": "ѕЅ", "t": "ТτΤ", "w": "ԝ", "x": "хХχΧ", "y": "уУΥ", "z": "Ζ",
 }
-# Digits and signs that are written for letters. A sign counts as one only before another letter or digit.
+# Digits and signs that are written for letters.
 DIGIT_LETTERS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SIGN_LETTERS = {"!": "i", "$": "s", "@": "a"}
 
@@ -55,12 +55,8 @@ def fold(texts: pa.Array) -> Folded:
     table[present] = [_fold_character(chr(point)) for point in present]
     points = table[written]
 
-    # Signs are still spaces here, so one before another sign stays a space.
-    for sign, letter in SIGN_LETTERS.items():
-        places = np.flatnonzero(written == ord(sign))
-        inside = (table[written[places + 1]] > _SPACE) & ((sign == "$") | (table[written[places - 1]] > _SPACE))
-        points[places[inside]] = ord(letter)
     points, starts = _without(points, starts, points == _INVISIBLE)
+    _resolve_signs(points)
     spaces = points == _SPACE
     surplus = spaces & np.roll(spaces, 1)
     surplus[starts] = False
@@ -106,7 +102,21 @@ def _fold_character(char: str) -> int:
         return _INVISIBLE
     plain = unicodedata.normalize("NFKC", char)
     plain = (plain if len(plain) == 1 else char).lower()[0]
-    return ord(_LATIN.get(plain, plain)) if unicodedata.category(plain)[0] in "LMN" else _SPACE
+    in_words = plain in SIGN_LETTERS or unicodedata.category(plain)[0] in "LMN"
+    return ord(_LATIN.get(plain, plain)) if in_words else _SPACE
+
+
+def _resolve_signs(points: np.ndarray) -> None:
+    """Turn signs into letters inside a word, and a ``$`` also where it opens one. The rest become spaces."""
+    places = np.flatnonzero((points > _SPACE) & (points <= ord(max(SIGN_LETTERS))))
+    places = places[np.isin(points[places], [ord(sign) for sign in SIGN_LETTERS])]
+    signs, opens = points[places], run_heads(places - np.arange(len(places)))
+    run = np.cumsum(opens) - 1
+    first, last = places[opens][run], places[np.roll(opens, -1)][run]
+    is_letter = (points[last + 1] > _SPACE) & ((points[first - 1] > _SPACE) | (places == last) & (signs == ord("$")))
+    points[places] = _SPACE
+    for sign, letter in SIGN_LETTERS.items():
+        points[places[is_letter & (signs == ord(sign))]] = ord(letter)
 
 
 def _without(points: np.ndarray, starts: np.ndarray, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

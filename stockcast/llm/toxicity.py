@@ -43,14 +43,16 @@ BIAS = -4.0
 TYPICAL_WORDS = 100
 LENGTH_POWER = 0.75
 STEM_LETTERS = range(4, 9)
+# A new term needs this many toxic texts, and must be this many times denser there than in clean ones.
 MIN_TEXTS = 3
+MIN_LIFT = 12
 SPARSITY = 0.3
 FIT_STEPS = 400
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of toxicity are ``bias`` plus the ``weights`` of all matches outside ``exceptions``, scaled for length."""
+    """The log-odds are ``bias`` plus the ``weights`` of all matches outside ``exceptions``, scaled for length."""
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT))
     exceptions: tuple[str, ...] = HARMLESS_PHRASES
@@ -63,7 +65,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), text: str = "t
     matcher, weights, bias = Matcher(terms, lexicon.exceptions), np.array(list(lexicon.weights.values())), lexicon.bias
 
     def score(texts: pa.Array) -> pa.Array:
-        owner, term, density = _densities(matcher, fold(texts))
+        owner, term, density = _unpacked(_hit_lists(matcher, texts))
         chance = _sigmoid(bias + np.bincount(owner, density * weights[term], len(texts)))
         return struct_of(score=chance, terms=lists_of(pa.array(terms, pa.string()).take(term), owner, len(texts)))
 
@@ -75,7 +77,7 @@ def fit_lexicon(
     labels: DataFrame,
     base: Lexicon = Lexicon(),
     docs_per_label: int = 10_000,
-    max_terms: int = 1000,
+    max_terms: int = 2000,
     *,
     key: str = "doc_id",
     text: str = "text",
@@ -102,38 +104,58 @@ def fit_lexicon(
     if len(sampled) < 2:
         return base
 
-    counts = _count_texts(examples, _words_and_stems, sampled)
-    telling = counts.where(f"toxic >= {MIN_TEXTS} AND lift > 8").orderBy(F.expr("-toxic * ln(lift)"), "term")
-    terms = list(dict.fromkeys([*base.weights, *(row.term for row in telling.take(max_terms))]))
+    counts = _count_terms(examples, _words_and_stems, sampled)
+    telling = counts.where(f"toxic_texts >= {MIN_TEXTS} AND lift > {MIN_LIFT}")
+    best_first = telling.orderBy(F.expr("-toxic * ln(lift)"), F.desc("term"))
+    terms = _without_overlaps(list(base.weights), [row.term for row in best_first.take(max_terms)])
 
-    counts = _count_texts(examples, partial(_neighbour_phrases, Matcher(terms, base.exceptions)), sampled)
-    harmless = counts.where(f"clean >= {MIN_TEXTS} AND toxic * {sampled[0]}L < clean * {sampled[1]}L")
-    exceptions = (*base.exceptions, *(row.term for row in harmless.orderBy(F.desc("clean"), "term").take(max_terms)))
+    counts = _count_terms(examples, partial(_neighbour_phrases, Matcher(terms, base.exceptions)), sampled)
+    harmless = counts.where(f"clean_texts >= {MIN_TEXTS} AND lift < 1").orderBy(F.desc("clean"), "term")
+    exceptions = (*base.exceptions, *(row.term for row in harmless.take(max_terms)))
 
     hits = text_function(partial(_hit_lists, Matcher(terms, exceptions)), "array<struct<term: long, density: double>>")
     table = examples.select("label", F.xxhash64("text").alias("order"), hits("text").alias("hits")).toArrow()
     # Each label weighs what it does among all labelled rows, whatever part of it was sampled.
     stands_for = np.array([max(labelled[label] / docs_per_label, 1) for label in (0, 1)])
+    fit = partial(_fit_weights, table.sort_by("order"), stands_for / stands_for.min(), base.bias)
+    # The first fit finds the terms that are needed. In the second they are as bad as an insult unless shown not to be.
     prior = np.array([base.weights.get(term, 0.0) for term in terms])
-    weights, bias = _fit_weights(table.sort_by("order"), stands_for / stands_for.min(), prior, base.bias)
+    prior[(prior == 0) & (fit(prior, np.ones(len(terms), bool))[0] > 0)] = INSULT_WEIGHT
+    weights, bias = fit(prior, prior > 0)
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, exceptions, bias)
 
 
-def _count_texts(examples: DataFrame, terms_of: Callable, sampled: Mapping[int, int]) -> DataFrame:
-    """For each ``term``, the ``toxic`` and ``clean`` texts that have it, and the ``lift`` of the first share over the second."""
+def _count_terms(examples: DataFrame, terms_of: Callable, sampled: Mapping[int, int]) -> DataFrame:
+    """For each ``term``, the ``toxic_texts`` and ``clean_texts`` that have it, and how much: ``toxic`` and ``clean``.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                labels = batch["label"][part].to_numpy()
-                for terms, owner, term in terms_of(fold(batch["text"][part])):
-                    owner, term = np.divmod(np.unique(owner * len(terms) + term), max(len(terms), 1))
-                    clean, toxic = (np.bincount(term[labels[owner] == label], minlength=len(terms)) for label in (0, 1))
-                    yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+    A text adds the term's density in thousandths, up to one. ``lift`` is the ratio of the two means per text.
+    """
 
-    counts = examples.mapInArrow(count, "term string, toxic long, clean long").where("term IS NOT NULL")
-    counts = counts.groupBy("term").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-    return counts.withColumn("lift", (F.col("toxic") / sampled[1]) / ((F.col("clean") + 1) / (sampled[0] + 1)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            folded = fold(part["text"])
+            for terms, *uses in terms_of(folded):
+                owner, term, density = _densities(*uses, folded)
+                sums = {"term": terms}
+                for label, name in enumerate(("clean", "toxic")):
+                    own = part["label"].to_numpy()[owner] == label
+                    thousandths = np.bincount(term[own], np.ceil(1000 * np.minimum(density[own], 1)), len(terms))
+                    sums |= {name: thousandths.astype(int), f"{name}_texts": np.bincount(term[own], None, len(terms))}
+                yield pa.record_batch(sums)
+
+    counts = examples.mapInArrow(count, "term string, clean long, clean_texts long, toxic long, toxic_texts long")
+    counts = counts.where("term IS NOT NULL").groupBy("term").agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+    return counts.withColumn("lift", (F.col("toxic") / sampled[1]) / ((F.col("clean") + 500) / sampled[0]))
+
+
+def _without_overlaps(terms: list[str], candidates: list[str]) -> list[str]:
+    """Add the candidates in order, except those that match a word that an earlier term matches."""
+    patterns = [term[:-1] if term.endswith("*") else f"{term} " for term in terms + candidates]
+    kept = list(range(len(terms)))
+    for number, pattern in enumerate(patterns[len(terms) :], len(terms)):
+        if not any(pattern.startswith(patterns[other]) or patterns[other].startswith(pattern) for other in kept):
+            kept.append(number)
+    return [(terms + candidates)[number] for number in kept]
 
 
 def _words_and_stems(folded: Folded) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -153,7 +175,8 @@ def _neighbour_phrases(matcher: Matcher, folded: Folded) -> Iterator[tuple[pa.Ar
     owners, phrases, text = [], [], folded.text
     for owner, _, first, last in zip(*(column.tolist() for column in matcher.hits(folded))):
         end = text.index(" ", last)
-        for start, stop in (text.rfind(" ", folded.bounds[owner], first), end), (first, text.find(" ", end + 1, folded.bounds[owner + 1])):
+        earlier, later = text.rfind(" ", folded.bounds[owner], first), text.find(" ", end + 1, folded.bounds[owner + 1])
+        for start, stop in (earlier, end), (first, later):
             if min(start, stop) >= 0:
                 owners.append(owner)
                 phrases.append(text[start + 1 : stop])
@@ -161,29 +184,35 @@ def _neighbour_phrases(matcher: Matcher, folded: Folded) -> Iterator[tuple[pa.Ar
     yield encoded.dictionary, np.array(owners, np.int64), encoded.indices.to_numpy()
 
 
-def _densities(matcher: Matcher, folded: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text and term that it has, in that order, with the number of matches scaled for the text's length."""
-    hits = matcher.hits(folded)
-    pairs, counts = np.unique(hits.text * matcher.n_terms + hits.term, return_counts=True)
-    owner, term = np.divmod(pairs, max(matcher.n_terms, 1))
-    return owner, term, counts / ((folded.n_words[owner] / TYPICAL_WORDS + 1) / 2) ** LENGTH_POWER
+def _densities(owner: np.ndarray, term: np.ndarray, folded: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the text and term of each use: each pair once, in order, with its uses scaled for the text's length."""
+    pairs, uses = np.unique(owner << 32 | term, return_counts=True)
+    owner, term = np.divmod(pairs, 2**32)
+    return owner, term, uses / ((folded.n_words[owner] / TYPICAL_WORDS + 1) / 2) ** LENGTH_POWER
 
 
-def _hit_lists(matcher: Matcher, texts: pa.Array) -> pa.Array:
-    owner, term, density = _densities(matcher, fold(texts))
+def _hit_lists(matcher: Matcher, texts: pa.Array) -> pa.ListArray:
+    """For each text, the number of each ``term`` in it and its ``density``."""
+    folded = fold(texts)
+    owner, term, density = _densities(*matcher.hits(folded)[:2], folded)
     return lists_of(struct_of(term=term, density=density), owner, len(texts))
 
 
-def _fit_weights(table: pa.Table, label_weights: np.ndarray, prior: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-    """Logistic regression with weights of at least 0, by proximal steps that are scaled for each term.
+def _unpacked(hits: pa.ListArray) -> tuple[np.ndarray, ...]:
+    return owners_of(hits.offsets.to_numpy()), *(column.to_numpy() for column in hits.flatten().flatten())
+
+
+def _fit_weights(
+    table: pa.Table, label_weights: np.ndarray, bias: float, prior: np.ndarray, allowed: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on the ``allowed`` terms, with weights of at least 0, by proximal steps scaled for each.
 
-    Leaving the prior has a linear cost, so a word that merely keeps company with toxic ones gets no weight.
+    Leaving the prior has a linear cost, so a word that merely keeps company with toxic ones gains no weight.
     """
-    labels, hits = table["label"].to_numpy(), table["hits"].combine_chunks()
-    owner = np.append(owners_of(hits.offsets.to_numpy()), np.arange(len(labels)))
-    term, density = (column.to_numpy() for column in hits.flatten().flatten())
+    labels, (owner, term, density) = table["label"].to_numpy(), _unpacked(table["hits"].combine_chunks())
     # The bias is one more term, which every text has.
-    term, density = np.append(term, np.full(len(labels), len(prior))), np.append(density, np.ones(len(labels)))
+    owner, density = np.append(owner, np.arange(len(labels))), np.append(density * allowed[term], np.ones(len(labels)))
+    term = np.append(term, np.full(len(labels), len(prior)))
     prior, floor = np.append(prior, bias), np.append(np.zeros(len(prior)), -np.inf)
     weights, squares = prior.copy(), np.zeros(len(prior))
     for step in range(FIT_STEPS):
