@@ -109,7 +109,8 @@ class WordCrf:
 
 def fit_crf(texts: Words, labels: np.ndarray, n_labels: int, seed: int = 0) -> WordCrf:
     """Maximise the likelihood by AdaGrad, on sequences spliced from texts that each have one label and some words."""
-    model = WordCrf(np.zeros((n_labels, 2**FEATURE_BITS)), np.zeros((n_labels, n_labels)), *_lexicon(texts, labels, n_labels))
+    lexicon = _lexicon(texts, labels, n_labels)
+    model = WordCrf(np.zeros((n_labels, 2**FEATURE_BITS)), np.zeros((n_labels, n_labels)), *lexicon)
     squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
     random = np.random.default_rng(seed)
     for _ in range(STEPS):
@@ -167,7 +168,7 @@ def _lexicon(texts: Words, labels: np.ndarray, n_labels: int) -> tuple[np.ndarra
     known = np.flatnonzero(uses.sum(axis=0) >= LEXICON_TEXTS)
     rates = uses[:, known] / np.maximum(uses.sum(axis=1, keepdims=True), 1)
     entries = mix(5 * rates.argmax(axis=0) + (4 * rates.max(axis=0) / rates.sum(axis=0)).astype(np.int64))
-    # An entry for no word keeps the lexicon from being empty.
-    hashes, entries = np.append(_word_hashes(*_marked(texts.vocabulary))[known], np.uint64(0)), np.append(entries, np.uint64(0))
+    hashes = _word_hashes(*_marked(texts.vocabulary))[known]
     order = np.argsort(hashes)
-    return hashes[order], entries[order]
+    # An entry for no word keeps the lexicon from being empty.
+    return np.insert(hashes[order], 0, 0), np.insert(entries[order], 0, 0)

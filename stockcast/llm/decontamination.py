@@ -43,7 +43,7 @@ class LeakSearch:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch(), text: str = "text", into: str = "leaks"
 ) -> DataFrame:
-    """Add each text's ``leaks``: for every item found in it, the ``item_id`` and the place and ``edits`` of the best match.
+    """Add each text's ``leaks``: for each item in it, the ``item_id`` and the place and ``edits`` of its best match.
 
     Words are split at white space and compared by their letters and digits, in any case; they count from 0. Every
     leak is verified by its exact edit distance. Null items are empty, and an item listed twice counts once.

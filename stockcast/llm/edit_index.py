@@ -4,7 +4,8 @@ The CGK embedding walks over a window, writes down the current word, and moves o
 and the word decide. Walks over similar windows fall back into step after an edit, so a small edit distance becomes
 a small Hamming distance. A few sampled coordinates of an embedding make a hash key, and independent repetitions
 raise the chance that a match shares one. See Chakraborty, Goldenberg and Koucký, "Streaming algorithms for
-embedding and computing edit distance in the low distance regime", STOC 2016, and Zhang and Zhang, "EmbedJoin", KDD 2017.
+embedding and computing edit distance in the low distance regime", STOC 2016, and Zhang and Zhang, "EmbedJoin:
+efficient edit similarity joins via embeddings", KDD 2017.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN = 0
 
 
-def embedding_keys(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, repetitions: int) -> np.ndarray:
+def embedding_keys(
+    symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, repetitions: int
+) -> np.ndarray:
     """A hash of the sampled coordinates of the embedding of each window, with one row per repetition."""
     steps, rounds = 2 * width, np.arange(repetitions)
     sampled = mix(np.arange(repetitions * SAMPLED_COORDINATES)).reshape(repetitions, -1) % np.uint64(steps)
@@ -121,8 +124,7 @@ class EditIndex:
         symbols = (pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy() + 1)[words.codes]
         best = {}
         for text, item, first, end in self._regions(symbols, words.bounds):
-            wanted = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
-            region = symbols[first:end].tolist()
+            wanted, region = self._words(item), symbols[first:end].tolist()
             edits, stop = closest_match(wanted, region)
             if edits <= self.edits[item]:
                 size = closest_match(wanted[::-1], region[:stop][::-1])[1]
@@ -148,6 +150,9 @@ class EditIndex:
         first, end = np.maximum(start - size, bounds[text]), np.minimum(start + 2 * size, bounds[text + 1])
         return zip(text[opens], item[opens], first[opens], end[np.roll(opens, -1)])
 
+    def _words(self, item: int) -> list[int]:
+        return self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
+
     def _trigrams(self, symbols: np.ndarray) -> np.ndarray:
         """A hash of the three words from each position on."""
         padded = np.append(symbols, [_UNKNOWN, _UNKNOWN]).astype(np.uint64)
@@ -157,7 +162,8 @@ class EditIndex:
     def _table(self, items: np.ndarray, recall: float) -> _Table:
         width, starts = int(self.lengths[items].min()), self.bounds[items]
         repetitions = self._repetitions(items, width, recall)
-        keys = np.hstack([self._item_keys(part, width, repetitions) for part in np.split(starts, range(256, len(starts), 256))])
+        parts = np.array_split(starts, min(math.ceil(len(starts) * width * repetitions / 2**22), len(starts)))
+        keys = np.hstack([self._item_keys(part, width, repetitions) for part in parts])
         order = np.argsort(keys.ravel())
         return _Table(width, int(self.edits[items].max()), repetitions, keys.ravel()[order], items[order % len(items)])
 
@@ -170,12 +176,13 @@ class EditIndex:
         """The fewest with which copies that use up all their edits, at random places, are found often enough."""
         random = np.random.default_rng(width)
         tried = random.choice(items, TRIALS)
-        copies = [_edited(self.symbols[self.bounds[i] : self.bounds[i + 1]], self.edits[i], random)[:width] for i in tried]
+        copies = [_edited(self._words(item), self.edits[item], random)[:width] for item in tried]
         bounds = bounds_of(np.array([len(copy) for copy in copies]))
         repetitions = 64
         while repetitions <= MAX_REPETITIONS:
             keys = embedding_keys(np.concatenate(copies), bounds[:-1], bounds[1:], width, repetitions)
-            found = np.logical_or.accumulate(keys == self._item_keys(self.bounds[tried], width, repetitions)).mean(axis=1)
+            collide = keys == self._item_keys(self.bounds[tried], width, repetitions)
+            found = np.logical_or.accumulate(collide).mean(axis=1)
             if found[-1] >= recall:
                 return int(np.searchsorted(found, recall)) + 1
             repetitions *= 2
@@ -194,9 +201,9 @@ def _possible_windows(shared: np.ndarray, bounds: np.ndarray, table: _Table) ->
     return starts[enough], np.minimum(starts + table.width, text_ends)[enough]
 
 
-def _edited(symbols: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+def _edited(symbols: Sequence[int], edits: int, random: np.random.Generator) -> np.ndarray:
     """A copy with words replaced, inserted and deleted."""
-    copy = symbols.tolist()
+    copy = list(symbols)
     for place in sorted(random.choice(len(copy), edits, replace=False), reverse=True):
         copy[place : place + 1] = ([_UNKNOWN], [_UNKNOWN, copy[place]], [])[random.integers(3)]
     return np.array(copy)

@@ -138,7 +138,8 @@ def _copies(docs: DataFrame, weighting: Weighting, size: Column, mix: Mix) -> Da
     undecided = rated.select("source", "id", "size", *named(mass="size * (rate - floor(rate))", node=leaf))
     winners = _round_up(undecided.where("mass > 0"), targets.agg(F.max("leaves")).first()[0] or 1, mix.fan_in, mix.seed)
     decided = look_up(rated, derive(winners, extra="1"), {"source": F.col("source"), "id": F.col("id")})
-    return decided.selectExpr("source", "id", "source_size", "target", "int(floor(rate)) + coalesce(extra, 0) AS copies")
+    copies = "int(floor(rate)) + coalesce(extra, 0) AS copies"
+    return decided.selectExpr("source", "id", "source_size", "target", copies)
 
 
 def _round_up(undecided: DataFrame, nodes: int, fan_in: int, seed: int) -> DataFrame:
@@ -162,7 +163,7 @@ def _round_up(undecided: DataFrame, nodes: int, fan_in: int, seed: int) -> DataF
 def _meetings() -> str:
     """Fold a node's ``members`` into those that ``won``, the one ``held`` over and the ``mass`` that it expects to add.
 
-    In a meeting, one side takes as much of the pooled mass as it can hold, with the chance that keeps both expectations.
+    One side of a meeting takes all the pooled mass that it can hold, with the chance that keeps both expectations.
     """
     pooled = "(so_far.mass + next.mass)"
     most, least = f"least(so_far.held.size, {pooled})", f"greatest(0, {pooled} - next.size)"

@@ -169,7 +169,8 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, search: CollisionSearch, exclude_own: bool) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(block) and len(shard):
-        directions = np.random.default_rng(search.seed).standard_normal((search.projections, block["length"][0].as_py()))
+        length = block["length"][0].as_py()
+        directions = np.random.default_rng(search.seed).standard_normal((search.projections, length))
         queries, index = _Points(block, directions), _Index(_Points(shard, directions), search.threshold)
         for query, query_id in enumerate(queries.ids):
             ids, scores = index.search(queries, query, k, (index.points.ids == query_id) & exclude_own)

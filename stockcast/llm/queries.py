@@ -17,7 +17,7 @@ from stockcast.llm.mixing import Mix, cyclic_weights, plan_mix, word_count
 from stockcast.llm.neighbours import nearest_neighbours
 from stockcast.llm.repeats import remove_repeats
 from stockcast.llm.sampling import held_out
-from stockcast.llm.secret_scan import corpus_dictionary, scan_secrets
+from stockcast.llm.secret_scan import KINDS, corpus_dictionary, scan_secrets
 from stockcast.llm.sharding import ShardTree, assign_shards
 from stockcast.llm.simhash import near_duplicate_classes
 from stockcast.llm.toxicity import fit_lexicon, score_toxicity
@@ -120,7 +120,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({secrets}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     docs = read_table(spark, data_dir, "documents")
-    counts = {f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in ("assign", "access", "hex")}
+    counts = {f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))" for kind in KINDS[:-1]}
     by_form = listed("filter(secrets, s -> s.kind != 'credential')")
     found = scan_secrets(docs, corpus_dictionary(docs))
     return found.select("doc_id", *named(**counts, base_sha256=f"sha2({by_form}, 256)", spans=listed("secrets")))

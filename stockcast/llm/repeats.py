@@ -25,7 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import named
-from stockcast.llm.arrays import binary_array, bounds_of, flat_bytes, owners_of, ranges, run_heads, slices
+from stockcast.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    lists_of,
+    owners_of,
+    ranges,
+    run_heads,
+    slices,
+    struct_of,
+)
 from stockcast.llm.frames import attach, bytes_of, id_of, look_up, materialize_and_free, spare_name
 from stockcast.llm.passages import cut_passages
 from stockcast.llm.suffix_array import MAX_TEXT_BYTES, Run, common_prefixes, merge_runs, suffix_array
@@ -127,7 +137,8 @@ def _merge_shards(windows: DataFrame, length: int) -> DataFrame:
         merged = merge_runs([Run(strings[first:last], places[first:last]) for first, last in pairwise(cuts)])
         return part.select([*_PLACE, "stop"]).take(merged.places)
 
-    return windows.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(parts))).groupBy("part").applyInArrow(merge, _RANGE)
+    dealt = windows.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(parts)))
+    return dealt.groupBy("part").applyInArrow(merge, _RANGE)
 
 
 def _passages(texts: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
@@ -151,7 +162,7 @@ def _distinct_passages(texts: pa.RecordBatch, length: int) -> pa.RecordBatch:
 def _located(texts: pa.RecordBatch, text: np.ndarray, offset: np.ndarray, windows: np.ndarray | int) -> dict:
     """The columns of ranges that lie at offsets within some rows of the texts."""
     start = texts["start"].to_numpy()[text] + offset
-    return {"id": texts["id"].take(text), "variant": texts["variant"].take(text), "start": start, "stop": start + windows}
+    return {name: texts[name].take(text) for name in ("id", "variant")} | {"start": start, "stop": start + windows}
 
 
 def _gaps(fresh: pa.Array, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,7 +221,6 @@ def _cut(texts: pa.Array, fresh: pa.Array, length: int) -> pa.Array:
 
     edges = np.concatenate([[0], (bounds[text, None] + np.stack([first, end], axis=1)).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    spans = np.searchsorted(text, np.arange(len(bounds)))
-    kept = binary_array(data[stays], bounds - bounds_of(end - first)[spans])
-    removed = pa.ListArray.from_arrays(spans.astype(np.int32), pa.StructArray.from_arrays([first, end], ["start", "end"]))
-    return pa.StructArray.from_arrays([kept, removed], ["kept", "removed"])
+    gone_before = bounds_of(end - first)[np.searchsorted(text, np.arange(len(bounds)))]
+    removed = lists_of(struct_of(start=first, end=end), text, len(texts))
+    return struct_of(kept=binary_array(data[stays], bounds - gone_before), removed=removed)

@@ -91,7 +91,7 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_size: int = 2048, cel
         F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(cells)) + table * cells
         for table, mask in enumerate(_cell_masks(radius, cells))
     ]
-    placed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("cell"), F.bit_count("fingerprint").alias("ones"))
+    placed = prints.select("fingerprint", *named(cell=F.explode(F.array(*keys)), ones="bit_count(fingerprint)"))
     layers = materialize(placed.groupBy("cell", "ones").agg(*named(tiles=f"ceil(count(*) / {tile_size})")), "layers")
 
     dealt = look_up(placed, layers, {"cell": F.col("cell"), "ones": F.col("ones")})
@@ -129,8 +129,8 @@ def _cell_masks(radius: int, cells: int) -> list[int]:
 def _tile_pairs(layers: DataFrame, radius: int) -> DataFrame:
     """Each ``tile`` with itself and, once, with every ``other`` of its cell whose population count is within reach."""
     reaching = layers.selectExpr("cell", "ones", "tiles", f"explode(sequence(ones, ones + {radius})) AS other_ones")
-    near = reaching.join(layers.selectExpr("cell", "ones AS other_ones", "tiles AS other_tiles"), ["cell", "other_ones"])
-    firsts = derive(near, number="explode(sequence(0, tiles - 1))")
+    reached = layers.selectExpr("cell", "ones AS other_ones", "tiles AS other_tiles")
+    firsts = derive(reaching.join(reached, ["cell", "other_ones"]), number="explode(sequence(0, tiles - 1))")
     firsts = derive(firsts, tile="struct(cell, ones, number)").repartition("tile")
     pairs = derive(firsts, number="explode(sequence(IF(ones = other_ones, number, 0), other_tiles - 1))")
     return pairs.selectExpr("tile", "struct(cell, other_ones AS ones, number) AS other")

@@ -95,5 +95,5 @@ def merge_runs(runs: Sequence[Run]) -> Run:
     seen = left.strings.take(slots, mode="clip") == right.strings
     places = left.places.copy()
     np.minimum.at(places, slots[seen], right.places[seen])
-    new = np.flatnonzero(~seen)
-    return Run(np.insert(left.strings, slots[new], right.strings[new]), np.insert(places, slots[new], right.places[new]))
+    gaps = slots[~seen]
+    return Run(np.insert(left.strings, gaps, right.strings[~seen]), np.insert(places, gaps, right.places[~seen]))
