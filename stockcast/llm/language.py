@@ -22,7 +22,6 @@ from stockcast.llm.sampling import sample_per_label
 from stockcast.llm.words import NOT_LETTERS, split_words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 _RESULT = "lang_pred string, score double, lang_spans array<struct<lang: string, first_word: long, n_words: long>>"
 
 
@@ -68,7 +67,7 @@ def fit_languages(
 
     Args:
         docs: The labelled texts. Leave out any that the model is to be judged on.
-        docs_per_language: The most documents that are sampled for one language.
+        docs_per_language: The sample has at most this many documents for each language.
         excerpt_chars: The most characters that are learned from one of them, from a random place in it.
         key: The column whose hash draws the sample. It is not a feature.
         text: The column with the text.
@@ -77,8 +76,6 @@ def fit_languages(
     rows = docs.select(*named(id=F.col(key), label=F.col(lang).cast("string"), text=text_of(text)))
     skipped = uniform(F.lit("excerpt"), F.col("id")) * F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     excerpts = rows.withColumn("text", F.substring("text", skipped.cast("int") + 1, excerpt_chars))
-    if rows.select("label").dropna().distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")
     sample = sample_per_label(excerpts, docs_per_language).toArrow()
     sample = sample.filter(pc.match_substring_regex(sample["text"], r"\pL"))
     if not len(sample):

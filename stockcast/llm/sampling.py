@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.frames import look_up, uniform
 from stockcast.sources.paths import materialize
 
+MAX_LABELS = 256
+
 
 def held_out(key: str = "doc_id", folds: int = 5) -> Column:
     """Whether the CRC-32 of the key as text is a multiple of ``folds``; false for null."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == 0, F.lit(False))
 
 
-def sample_per_label(rows: DataFrame, limit: int) -> DataFrame:
-    """For each ``label`` but null, the ``limit`` rows whose ``id`` has the least hash, or all if there are fewer.
+def sample_per_label(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows of each ``label`` but null, drawn by a hash of their ``id``; all of a label that has fewer.
 
-    Labels are counted first, so that only a little more than the sample is ever shuffled.
+    The whole sample never has more than ``size`` rows for each label. Only the sample is shuffled.
     """
     rows = rows.where("label IS NOT NULL")
-    counted = look_up(rows, materialize(rows.groupBy("label").count(), "labels"), {"label": F.col("label")})
-    draw = uniform(F.col("id"))
-    likely = counted.where(draw * F.col("count") < 1.5 * limit + 100)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, *rows.columns))
-    return likely.withColumn("place", place).where(F.col("place") <= limit).select(*rows.columns)
+    counts = materialize(rows.groupBy("label").count(), "labels")
+    if (n_labels := counts.count()) > MAX_LABELS:
+        raise ValueError(f"cannot learn {n_labels} labels; the most is {MAX_LABELS}")
+    place = uniform(F.col("id")) * F.col("count")
+    drawn = look_up(rows, counts, {"label": F.col("label")}).where(place < size)
+    return drawn.orderBy(place, *rows.columns).limit(size * n_labels).select(*rows.columns)

@@ -90,7 +90,7 @@ def fit_lexicon(
         labels: The key and a label of 0 or 1 for some of them; other labels are ignored. Leave out any rows that the
             lexicon is to be judged on.
         base: The lexicon to start from. Its weights change only as far as the labels speak against them.
-        docs_per_label: The most texts that are sampled for each label.
+        docs_per_label: The sample has at most twice this many texts, about half for each label.
         max_terms: The most terms, and the most exceptions, that are added.
         key: The column that links labels to texts and draws the sample. It is not a feature.
         text: The column of ``docs`` with the text.

@@ -96,9 +96,12 @@ def test_filter_rejects_texts_without_words_or_a_main_language(spark, model):
     assert {(row.lang_pred, row.score) for row in identify_languages(docs, unlearned).collect()} == {("und", 0)}
 
 
-def test_the_sample_is_bounded_per_label_and_keeps_rare_labels_whole(spark):
+def test_the_sample_is_bounded_and_keeps_rare_labels_whole(spark):
     rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 3 THEN 'rare' WHEN id > 9 THEN 'common' END AS label")
-    assert dict(sample_per_label(rows, 40).groupBy("label").count().collect()) == {"rare": 3, "common": 40}
+    sizes = dict(sample_per_label(rows, 400).groupBy("label").count().collect())
+    assert sizes == {"rare": 3, "common": pytest.approx(400, rel=0.15)}
+    drawn = sample_per_label(rows.where("label = 'common'"), 400).first().id
+    assert sample_per_label(rows.withColumn("id", F.lit(drawn).cast("long")), 400).count() == 2 * 400
 
 
 def test_query_is_accurate_on_held_out_documents(spark, corpus, stored):
