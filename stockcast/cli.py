@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.catalog import jobs
 from stockcast.config import ForecastConfig
@@ -19,7 +19,7 @@ from stockcast.plans.working_copy import LEDGER_EXPORTS, STOCK_EXPORTS
 from stockcast.refresh import refresh
 from stockcast.session import build_session
 from stockcast.sources.exports import ExportFolder
-from stockcast.sources.outputs import FILE_FORMATS, write_folder
+from stockcast.sources.outputs import FILE_FORMATS, report_folder, write_folder
 from stockcast.sources.paths import StorePath
 from stockcast.sources.warehouse import Warehouse
 from stockcast.streaming.exports import watch_ledger_exports, watch_stock_exports
@@ -71,16 +71,23 @@ def _sql(options: argparse.Namespace) -> int:
 def _refresh(options: argparse.Namespace) -> int:
     folders = options.ledger_exports, options.stock_exports, options.warehouse, options.out
     cfg = ForecastConfig(**dict(options.config))
-    run = refresh(build_session(options.master), *folders, options.run_date, cfg, options.format)
-    print("report withheld" if run.report is None else f"report for {options.run_date} published in {options.out}")
-    return int(run.report is None)
+    spark = build_session(options.master)
+    if refresh(spark, *folders, options.run_date, cfg, options.format, options.encoding).report is None:
+        print("report withheld")
+        return 1
+    print(f"report published in {report_folder(StorePath(spark, options.out), options.run_date)}")
+    return 0
+
+
+def _export_folders(spark: SparkSession, options: argparse.Namespace) -> list[ExportFolder]:
+    return [ExportFolder(spark, path, options.encoding) for path in (options.ledger_exports, options.stock_exports)]
 
 
 def _watch(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     books = Warehouse(spark, options.warehouse)
     checkpoints = books.changes / "checkpoints"
-    ledgers, stock = ExportFolder(spark, options.ledger_exports), ExportFolder(spark, options.stock_exports)
+    ledgers, stock = _export_folders(spark, options)
     queries = [
         watch_ledger_exports(books, ledgers, checkpoints / "ledgers", options.every),
         watch_stock_exports(books, stock, checkpoints / "stock", options.every),
@@ -96,8 +103,9 @@ def _watch(options: argparse.Namespace) -> int:
 def _pack(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     warehouse = StorePath(spark, options.warehouse)
-    ExportFolder(spark, options.ledger_exports).pack(warehouse / f"{LEDGER_EXPORTS}.parquet", LEDGER_LAYOUT)
-    ExportFolder(spark, options.stock_exports).pack(warehouse / f"{STOCK_EXPORTS}.parquet", STOCK_LAYOUT)
+    ledgers, stock = _export_folders(spark, options)
+    ledgers.pack(warehouse / f"{LEDGER_EXPORTS}.parquet", LEDGER_LAYOUT)
+    stock.pack(warehouse / f"{STOCK_EXPORTS}.parquet", STOCK_LAYOUT)
     return 0
 
 
@@ -113,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     file_format.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     exports.add_argument("--ledger-exports", required=True, help="folder of the ledgers' CSV exports")
     exports.add_argument("--stock-exports", required=True, help="folder of the stock CSV exports")
+    exports.add_argument("--encoding", default="utf-8", help="encoding of the exports, such as windows-1252")
 
     parser = argparse.ArgumentParser(prog="stockcast", description=__doc__)
     commands = parser.add_subparsers(required=True)

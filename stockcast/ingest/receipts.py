@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive
+from stockcast.ingest.results import REFUSED, LoadResult, record_results
 from stockcast.operators.joins import balanced_join
 from stockcast.operators.parsing import LEDGER_LAYOUT, Layout
+from stockcast.operators.series import period_filter
 from stockcast.schemas import INTEGER, POSTING, POSTING_IDENTITY, TEXT, schema_of
 from stockcast.sources.exports import KEYWORDS, ExportSource
 from stockcast.sources.paths import materialize
-from stockcast.sources.tables import KeyedTable
+from stockcast.sources.tables import KeyedTable, YearlyTable
 from stockcast.sources.warehouse import Warehouse
 
 _REFRESHED = ["status", "remaining_qty"]
@@ -28,21 +30,29 @@ def merge_receipts(books: Warehouse, source: ExportSource, layout: Layout = LEDG
 
     Of records with the same identity the topmost wins. Stored rows with that identity take its status and
     remaining quantity; without any, it is inserted after the stored rows. Merging again changes no row.
+    The date is part of the identity, so only the years that the export touches are read and written.
     """
-    name = source.newest(KEYWORDS["receipts"])
+    receipts, name = books.table("receipts"), source.newest(KEYWORDS["receipts"])
+    if not isinstance(receipts, YearlyTable):
+        raise ValueError("receipts can be merged only where the warehouse stores them itself")
     if name is None:
         return
     export = source.read([name], layout)
+    if name in export.unreadable:
+        record_results(books, [LoadResult("receipts", name, REFUSED, export.unreadable[name])])
+        return
     quarantine = receipt_quarantine(books)
     quarantine.merge(export.records.where("fault IS NOT NULL").select(*quarantine.schema.names))
 
-    receipts = books.table("receipts")
-    stored = receipts.read()
     winners = materialize(_topmost(export.records.where("fault IS NULL")), "receipt-updates")
+    years = sorted(winners.selectExpr("collect_set(year(txn_date))").first()[0])
+    if not years:
+        return
+    stored = period_filter(receipts.read(), years).where(F.col("txn_year").isin(years)).drop("txn_year")
     unseen = winners.join(stored.select(*POSTING_IDENTITY).distinct(), POSTING_IDENTITY, "left_anti")
-    next_seq = F.coalesce(stored.agg(F.max("seq")).scalar(), F.lit(0)) + 1
+    next_seq = F.coalesce(receipts.read().agg(F.max("seq")).scalar(), F.lit(0)) + 1
     inserted = unseen.withColumn("seq", next_seq + export.sizes[name] - F.col("record_no"))
-    receipts.replace(_refresh(stored, winners).unionByName(inserted.select(*stored.columns)))
+    receipts.replace_years(_refresh(stored, winners).unionByName(inserted.select(*stored.columns)), years)
 
 
 def _topmost(records: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.config import ForecastConfig
-from stockcast.functions.text import starts_with_any
 
 
 def attach_profiles(items: DataFrame, *profiles: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def purchasing_columns(cfg: ForecastConfig) -> list[str]:
 
 
 def _supplied_by(prefix: str) -> Column:
-    return starts_with_any("vendor_id", [prefix]) if prefix else F.lit(True)
+    return F.col("vendor_id").ilike(prefix.replace("\\", "\\\\") + "%") if prefix else F.lit(True)
 
 
 def vendor_filter(rows: DataFrame, prefix: str = "") -> DataFrame:

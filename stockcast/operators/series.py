@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stockcast.config import ForecastConfig
 from stockcast.functions.formulas import derive, named, rounded_ratio, total
 from stockcast.functions.text import starts_with_any
-from stockcast.schemas import POSTING
+from stockcast.schemas import NUMBER, POSTING
 
 
 def demand_union(issues: DataFrame, adjustments: DataFrame) -> DataFrame:
@@ -21,6 +22,12 @@ def demand_union(issues: DataFrame, adjustments: DataFrame) -> DataFrame:
     return issues.selectExpr(*POSTING.names).union(adjustments.selectExpr(*POSTING.names)).distinct()
 
 
+def posting_digest() -> Column:
+    """32 bytes that postings share if they are equal in all but ``seq``. Adding zero turns ``-0.0`` into ``0.0``."""
+    values = [F.col(field.name) + 0.0 if field.dataType == NUMBER else F.col(field.name) for field in POSTING]
+    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
+
+
 def period_filter(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
     """The postings of a run of calendar years, labelled with ``txn_year``.
 

@@ -23,7 +23,7 @@ from stockcast.sources.warehouse import Books, Warehouse, open_books
 
 
 def _billed_issues(books: Warehouse, cfg: ForecastConfig) -> DataFrame:
-    issues = period_filter(item_movements(books.issues), cfg.years)
+    issues = period_filter(item_movements(books.scan("issues", years=cfg.years)), cfg.years)
     return attach_billed_customer(invoiced(issues, cfg, "item_id", "txn_year", "qty"), books.invoices)
 
 

@@ -22,7 +22,7 @@ from stockcast.sources.warehouse import Books, Warehouse, open_books
 
 def demand_totals(books: Warehouse, cfg: ForecastConfig) -> DataFrame:
     """Yearly demand of every item ID that has any, known or not."""
-    return yearly_demand(demand_union(books.issues, books.adjustments), cfg.years)
+    return yearly_demand(books.demand(cfg.years), cfg.years)
 
 
 def forecast_items(books: Warehouse, cfg: ForecastConfig) -> DataFrame:

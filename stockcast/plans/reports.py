@@ -41,7 +41,8 @@ GROUP BY vendor_id
 def receipt_profile(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Quantity received and number of receipts per year, with their means, for items with a net receipt."""
     books = open_books(spark, data_dir)
-    profile = reported_series(books.item_master, yearly_receipts(books.receipts, cfg), "received", cfg)
+    received = yearly_receipts(books.scan("receipts", years=cfg.years), cfg)
+    profile = reported_series(books.item_master, received, "received", cfg)
     return profile.selectExpr("item_id", *receipt_columns(cfg))
 
 
@@ -55,7 +56,7 @@ def _profiled_items(books: Warehouse, cfg: ForecastConfig) -> DataFrame:
     """The items that the reports cover, with their yearly demand, issue sizes and receipts."""
     issued = issue_sizes_and_demand(books.issues, books.invoices, cfg)
     items = reported_series(books.item_master, issued, "demand", cfg)
-    return attach_profiles(items, yearly_receipts(books.receipts, cfg))
+    return attach_profiles(items, yearly_receipts(books.scan("receipts", years=cfg.years), cfg))
 
 
 def inventory_detail(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -35,7 +35,7 @@ def approx_item_customers(
     are sketched before the join, so that a number listed for very many customers multiplies no rows.
     """
     books = open_books(spark, data_dir)
-    issues = period_filter(books.issues.where("item_id IS NOT NULL AND qty > 0"), cfg.years)
+    issues = period_filter(books.scan("issues", years=cfg.years).where("item_id IS NOT NULL AND qty > 0"), cfg.years)
     per_invoice = customer_listings(books.invoices).groupBy("invoice_no").agg(
         *named(sketch=f"hll_sketch_agg(xxhash64(customer_id), {HLL_LOG_REGISTERS})")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.schemas import LEDGERS, POSTING
-from stockcast.sources.exports import ExportFolder, PackedExports
+from stockcast.sources.exports import KEYWORDS, ExportFolder, PackedExports
 from stockcast.sources.paths import StorePath, work_folder
 from stockcast.sources.warehouse import Warehouse, stack_ledgers
 
@@ -30,9 +30,16 @@ class WorkingCopy:
         self.path = work_folder(spark, work_dir, "working-copy")
         self.books = Warehouse(spark, data_dir, changes=self.path / "tables")
 
-    def export_folder(self, name: str) -> ExportFolder:
-        """The copy's own folder of CSV files, which loads may archive from."""
-        return packed_exports(self.spark, self.data_dir, name).unpack(self.path / name)
+    def export_folder(self, name: str, archived: bool = False) -> ExportFolder:
+        """The copy's own folder of the waiting CSV files, which loads may archive from; or of all files."""
+        packed = packed_exports(self.spark, self.data_dir, name)
+        return packed.unpack(self.path / name, packed.names(archived))
+
+    def newest_exports(self, name: str) -> ExportFolder:
+        """Like ``export_folder``, with only the newest file of each table, which is all that a sync would read."""
+        packed = packed_exports(self.spark, self.data_dir, name)
+        newest = {packed.newest(keyword) for keyword in KEYWORDS.values()} - {None}
+        return packed.unpack(self.path / f"newest_{name}", sorted(newest))
 
     def loaded_postings(self) -> DataFrame:
         """The rows that loads wrote to the ledgers, numbered from 1 in each by their consecutive ``seq``."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
+from stockcast.functions.formulas import round_even
 from stockcast.ingest.ledgers import ledger_append
 from stockcast.operators import forecast, regression, series
 from stockcast.operators.anchors import ledger_count, ledger_tail
@@ -18,7 +19,7 @@ from stockcast.operators.reports import attach_profiles, vendor_filter
 from stockcast.plans.forecasts import demand_totals, forecast_items
 from stockcast.schemas import LEDGER, LEDGERS
 from stockcast.sources.paths import work_folder
-from stockcast.sources.tables import Table
+from stockcast.sources.tables import YearlyTable
 from stockcast.sources.warehouse import Books, open_books, stack_ledgers
 
 
@@ -43,9 +44,9 @@ def ledger_by_year(
     spark: SparkSession, data_dir: Books, ledger: str = "issues", out_dir: str | None = None
 ) -> DataFrame:
     """Append a ledger's postings to a table that is filed by year, and return that table."""
-    table = Table(work_folder(spark, out_dir, "ledger") / ledger, LEDGER)
+    table = YearlyTable(work_folder(spark, out_dir, "ledger") / ledger, LEDGER)
     ledger_append(table, open_books(spark, data_dir).scan(ledger))
-    return table.read()
+    return table.read().drop("txn_year")
 
 
 def demand_postings(spark: SparkSession, data_dir: Books) -> DataFrame:
@@ -56,7 +57,7 @@ def demand_postings(spark: SparkSession, data_dir: Books) -> DataFrame:
 
 def issues_in_history(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """The issues dated within the history, each with its year."""
-    return series.period_filter(open_books(spark, data_dir).issues, cfg.years)
+    return series.period_filter(open_books(spark, data_dir).scan("issues", years=cfg.years), cfg.years)
 
 
 def quoted_invoices(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -71,7 +72,7 @@ def demand_per_year(spark: SparkSession, data_dir: Books, cfg: ForecastConfig =
 
 def receipts_per_year(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Quantity received and number of receipts with one row per item ID and year."""
-    return series.period_receipts(open_books(spark, data_dir).receipts, cfg.years)
+    return series.period_receipts(open_books(spark, data_dir).scan("receipts", years=cfg.years), cfg.years)
 
 
 def demand_by_item(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -157,8 +158,8 @@ def slope_errors(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEF
 
 
 def trend_quality(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each item's total and residual sum of squares, and the unrounded R² that follows from them."""
-    return _fit(spark, data_dir, cfg).select("item_id", "ss_yy", "sse", "r2")
+    """Each item's total and residual sum of squares, and the R² that follows from them, to 4 places."""
+    return _fit(spark, data_dir, cfg).selectExpr("item_id", "ss_yy", "sse", f"{round_even('r2', 4)} AS r2")
 
 
 def demand_bounds(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -76,7 +76,9 @@ TREND_RESIDUALS = f"SELECT item_id, sse, residual_se FROM ({REGRESSION_DIAGNOSTI
 
 SLOPE_ERRORS = f"SELECT item_id, slope, se AS slope_se FROM ({FORECAST_FITS})"
 
-TREND_QUALITY = f"SELECT item_id, spread::DOUBLE / 5 AS ss_yy, sse, explained AS r2 FROM ({FORECAST_FITS})"
+TREND_QUALITY = f"""
+SELECT item_id, spread::DOUBLE / 5 AS ss_yy, sse, {shared_sql.rounded("explained", 4)} AS r2 FROM ({FORECAST_FITS})
+"""
 
 DEMAND_BOUNDS = f"SELECT item_id, predicted, forecast_upper, forecast_lower FROM ({FORECAST_FITS})"
 

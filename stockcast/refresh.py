@@ -34,10 +34,11 @@ def refresh(
     run_date: date,
     cfg: ForecastConfig = DEFAULT_CONFIG,
     file_format: str = "parquet",
+    encoding: str = "utf-8",
 ) -> RefreshResult:
     """Sync the three ledgers, replace the stock snapshot and publish the report under ``run_date``.
 
-    Each export is validated before it changes a table and archived afterwards. If any of the four is
+    Each export is read in ``encoding``, validated before it changes a table and archived afterwards. If one is
     missing or refused, the others still load but nothing is published, since the report would mix dates.
 
     Every table commits the run date together with its rows. Running the same date again after a stop
@@ -46,8 +47,8 @@ def refresh(
     books, run_id = open_books(spark, warehouse), f"refresh {run_date.isoformat()}"
     ledger_loads, stock_load = side_by_side(
         spark,
-        lambda: sync_ledgers(books, ExportFolder(spark, ledger_folder), run_id=run_id),
-        lambda: sync_stock(books, ExportFolder(spark, stock_folder), run_id),
+        lambda: sync_ledgers(books, ExportFolder(spark, ledger_folder, encoding), run_id=run_id),
+        lambda: sync_stock(books, ExportFolder(spark, stock_folder, encoding), run_id),
     )
     loads = [*ledger_loads, stock_load]
     if any(load.status != LOADED for load in loads):

@@ -1,59 +1,157 @@
-"""Ledgers in a relational database, over JDBC."""
+"""Ledgers and stock in a relational database, over JDBC."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stockcast.sources.paths import scratch_folder
+from stockcast.sources.paths import StorePath, materialize, runs_locally, scratch_folder
+from stockcast.sources.tables import Notes, Table
+
+STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table at a JDBC address with a unique integer ``key``, reached over at most ``connections`` at a time.
-
-    ``properties`` go to Spark's JDBC source, for example ``user`` and ``password``.
+    """A table at a JDBC address, reached over at most ``connections`` at a time.
+
+    Tasks write to a staging table, and one transaction then makes the change, so it happens whole or not at all.
+    A table that is missing is created from the types of the first rows.
+
+    Attributes:
+        url: The JDBC address.
+        name: The table, as the database's SQL names it.
+        key: An integer column without nulls, by whose range reads are divided.
+        unique: Whether the key identifies a row. It is then the primary key of a new table.
+        connections: The most tasks that read or write at a time.
+        properties: For Spark's JDBC source, for example ``user`` and ``password``.
     """
 
     url: str
     name: str
     key: str = "seq"
+    unique: bool = True
     connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame) -> None:
-        """Insert the rows whose key the table lacks, creating the table from their types if it is missing.
-
-        Each task commits on its own, and calling again after a stop inserts just the rest. A task that is
-        lost right after its commit inserts its rows twice unless the table has a primary key.
+        """Insert rows. With a unique key, those that the table has already are left out, so a repeat adds nothing."""
+        self._create(rows)
+        if self.unique:
+            first = rows.agg(F.min(self.key)).first()[0]
+            stored = self.scan(rows.sparkSession, [self.key]).where(F.col(self.key) >= first)
+            rows = rows.join(stored, self.key, "left_anti")
+        with self._staged(rows) as insert:
+            self._transact(rows.sparkSession, insert)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, which keeps its name, columns and types."""
+        self._create(rows)
+        with self._staged(rows) as insert:
+            self._transact(rows.sparkSession, f"DELETE FROM {self.name}", insert)
+
+    def scan(self, spark: SparkSession, columns: Sequence[str] | None = None, newest_only: bool = False) -> DataFrame:
+        """The rows in the table's present range of keys, in parallel stretches, or just those with the greatest."""
+        key = self._quoted(spark, self.key)
+        lowest, highest = self._ask(spark, f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.name}")
+        lowest, highest = (highest if newest_only else lowest) or 0, highest or 0
+        options = {"fetchsize": "10000", **self.properties}
+        rows = spark.read.jdbc(self.url, self.name, self.key, lowest, highest, self.connections, properties=options)
+        return rows.where(F.col(self.key).between(lowest, highest)).select(*(columns or rows.columns))
+
+    def _create(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        with self._connection(spark) as connection:
+            options = self._jvm_options(spark)
+            if _jdbc_class(spark, "JdbcUtils").tableExists(connection, options):
+                return
+        never_null = rows.withColumn(self.key, F.coalesce(self.key, F.lit(0)))
+        never_null.limit(0).write.jdbc(self.url, self.name, properties=dict(self.properties))
+        if self.unique:
+            self._transact(spark, f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._quoted(spark, self.key)})")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Hold rows in a table of their own for the length of a block, which gets the statement that inserts them.
+
+        A task that is lost right after its commit writes its rows twice. The count shows it, and staging starts over.
         """
-        self._insert(rows.limit(0))
-        stored = self._read(rows.sparkSession).select(self.key)
-        self._insert(rows.join(stored, self.key, "left_anti"))
+        spark, rows = rows.sparkSession, materialize(rows, "staged")
+        columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"staging_{uuid.uuid4().hex[:20]}"
+            rows.limit(0).write.jdbc(self.url, staging, properties=options)
+            try:
+                rows.write.jdbc(self.url, staging, mode="append", properties=options)
+                if self._ask(spark, f"SELECT COUNT(*) AS staged FROM {staging}")[0] == rows.count():
+                    yield f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+                    return
+            finally:
+                self._transact(spark, f"DROP TABLE {staging}")
+        raise RuntimeError(f"the rows for {self.name} were staged with repeats {STAGING_ATTEMPTS} times")
+
+    def _ask(self, spark: SparkSession, query: str) -> Row:
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.properties)).first()
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connection(self, spark: SparkSession) -> closing:
+        """A connection that is opened the way Spark's JDBC source opens its own."""
+        return closing(self._dialect(spark).createConnectionFactory(self._jvm_options(spark)).apply(-1))
+
+    def _jvm_options(self, spark: SparkSession):
+        options = spark._jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": self.name})
+        return _jdbc_class(spark, "JdbcOptionsInWrite")(options)
+
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return self._dialect(spark).quoteIdentifier(column)
+
+
+class TableInDatabase(Table):
+    """A warehouse table whose rows are in a database. Its notes stay at ``path``, and follow each change.
+
+    A load that is stopped between the two is offered its export again, and then finds that nothing is left to do.
+    """
 
-    def scan(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
-        """Read the table, whole or by column. A row that a retried task inserted twice comes back once."""
-        rows = self._read(spark)
-        columns = list(columns or rows.columns)
-        return rows.select(*dict.fromkeys([self.key, *columns])).distinct().select(*columns)
+    def __init__(self, path: StorePath, schema: StructType, rows: DatabaseTable) -> None:
+        super().__init__(path, schema)
+        self._rows = rows
 
-    def _insert(self, rows: DataFrame) -> None:
-        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        rows.write.jdbc(self.url, self.name, mode="append", properties=options)
+    def read(self) -> DataFrame:
+        return self._rows.scan(self.spark, self.schema.names)
 
-    def _read(self, spark: SparkSession) -> DataFrame:
-        """The rows within the table's present range of keys, in parallel stretches of that range."""
-        options = {"fetchsize": "10000", **self.properties}
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        key = dialect.quoteIdentifier(self.key)
-        extent = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.name}) extent"
-        lowest, highest = spark.read.jdbc(self.url, extent, properties=options).first()
-        if lowest is None:
-            return spark.read.jdbc(self.url, self.name, properties=options).limit(0)
-        rows = spark.read.jdbc(self.url, self.name, self.key, lowest, highest, self.connections, properties=options)
-        return rows.where(rows[self.key].between(lowest, highest))
+    def latest(self) -> DataFrame:
+        return self._rows.scan(self.spark, self.schema.names, newest_only=True)
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        self._rows.append(rows.select(*self.schema.names))
+        self._publish(notes)
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        self._rows.replace(rows.select(*self.schema.names))
+        self._publish(notes, rewrites=self.commit.rewrites + 1)
+
+
+def _jdbc_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
 
 
 def embedded_database(spark: SparkSession) -> str:
@@ -61,10 +159,15 @@ def embedded_database(spark: SparkSession) -> str:
 
     Only this process can open it, so it serves local sessions alone.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError("executors cannot reach an embedded database; pass the address of a shared one")
     folder = scratch_folder(spark, "derby")
     system = getattr(spark._jvm, "java.lang.System")
     if system.getProperty("derby.stream.error.file") is None:
         system.setProperty("derby.stream.error.file", (folder / "derby.log").absolute)
     return f"jdbc:derby:{(folder / 'ledgers').absolute};create=true"
+
+
+def default_database(spark: SparkSession) -> str:
+    """The address in the setting ``spark.stockcast.jdbc.url``, or else that of a new embedded database."""
+    return spark.conf.get("spark.stockcast.jdbc.url", None) or embedded_database(spark)

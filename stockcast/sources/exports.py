@@ -1,53 +1,48 @@
 """The CSV exports of the accounting system, in a folder or packed into a table.
 
 An export is a CSV file with one header row, or a folder of the same name that holds the file in parts (see
-:mod:`stockcast.sources.csv_parts`). One task reads each file or part, so a large file is split first.
+:mod:`stockcast.sources.csv_files`).
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from stockcast.functions.fields import has_fields
 from stockcast.functions.formulas import derive, named
-from stockcast.operators.parsing import CSV_DIALECT, Layout, parse_records, split_fields
+from stockcast.operators.parsing import Layout, parse_records, split_fields
 from stockcast.operators.running import running_totals
 from stockcast.schemas import INTEGER, LEDGERS, PACKED_EXPORTS, TEXT, schema_of
 from stockcast.session import local_table
-from stockcast.sources.csv_parts import split_file, write_parts
+from stockcast.sources.csv_files import read_csv_text, with_file_name, write_parts
 from stockcast.sources.outputs import publish_folder
-from stockcast.sources.paths import StorePath, materialize, scratch_folder
+from stockcast.sources.paths import StorePath, materialize
+from stockcast.sources.tables import Table
 
 # An export belongs to every table whose keyword its name contains.
 KEYWORDS = {**{name: name for name in LEDGERS}, "stock": "on_hand"}
 
-# A plain file larger than this is split into parts before it is read.
-MAX_UNSPLIT_BYTES = 256 * 2**20
-
-_PART = "/part-[^/]*$"
-
 
 @dataclass(frozen=True)
 class Exports:
     """The records of some exports, with ``file_name`` and ``record_no``, and each export's record count.
 
     ``record_no`` counts from 1 below the header. The records are a stored copy, so what is validated is
-    what gets loaded, and the files can be archived meanwhile.
+    what gets loaded, and the files can be archived meanwhile. An export that is ``unreadable`` has a reason
+    there instead of any records.
     """
 
     records: DataFrame
     sizes: Mapping[str, int]
+    unreadable: Mapping[str, str] = field(default_factory=dict)
 
 
 class ExportSource(ABC):
@@ -71,21 +66,21 @@ class ExportSource(ABC):
 
 
 class ExportFolder(ExportSource):
-    """A folder that the accounting system delivers exports to, each whole. An empty file is no export."""
+    """A folder that the accounting system delivers exports to, each whole. An empty file is no export.
 
-    def __init__(self, spark: SparkSession, location: str | StorePath, split_above: int = MAX_UNSPLIT_BYTES) -> None:
+    ``encoding`` is UTF-8 or a single-byte code page such as Windows-1252.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | StorePath, encoding: str = "utf-8") -> None:
         self.spark = spark
         self.path = StorePath(spark, location)
-        self.split_above = split_above
+        self.encoding = encoding
 
     def names(self, archived: bool = False) -> list[str]:
         return sorted(_exports_under(self.path, archived))
 
     def read(self, names: Sequence[str], layout: Layout) -> Exports:
-        exports = _typed_exports(self.scan(names, layout), layout)
-        if unread := set(names) - set(exports.sizes):
-            raise ValueError(f"no header row was found in {sorted(unread)}")
-        return exports
+        return self.scan(names, lambda lines: parse_lines(lines, layout).drop("csv_line"))
 
     def archive(self, name: str) -> None:
         """Move an export under ``archive``, unless it has gone already. Nothing there is overwritten."""
@@ -93,45 +88,39 @@ class ExportFolder(ExportSource):
         if export.exists():
             export.move_to(archive / uuid.uuid4().hex / name if (archive / name).exists() else archive / name)
 
-    def scan(self, names: Sequence[str], layout: Layout) -> DataFrame:
-        """The headers and records of the named exports as text fields, ready for ``number_records``."""
-        large = [name for name in names if (self.path / name).file_size() > self.split_above]
-        readable = [(self.path / name).pattern for name in names if name not in large]
-        files = _csv_reader(self.spark.read, layout).csv(readable)
-        scans = [_mark_complete(self._with_part(files), layout)]
-        for name in large:
-            parts = scratch_folder(self.spark, "split") / "parts"
-            split_file(self.path / name, parts, name)
-            scans.append(ExportFolder(self.spark, parts).scan([name], layout))
-        return reduce(DataFrame.unionByName, scans)
+    def scan(self, names: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> Exports:
+        """Each record of the named exports as its ``csv_line``, or as what ``prepare`` makes of that.
 
-    def pack(self, target: StorePath, layout: Layout) -> None:
-        """Publish all exports as the table that ``PackedExports`` reads, on which the export checks run.
-
-        A record keeps its fields and its number. Only needless quotes may differ from the file.
+        Records are counted within pieces, and one offset per piece turns those counts into record numbers.
         """
-        exports = number_records(self.scan(self.names(archived=True), layout))
-        rewritten = F.to_csv(F.struct(*layout.schema.names), CSV_DIALECT)
-        records = exports.records.select("file_name", "record_no", F.coalesce("uneven_text", rewritten))
-        headers = [(name, 0, ",".join(layout.schema.names)) for name in exports.sizes]
-        publish_folder(local_table(self.spark, headers, PACKED_EXPORTS).union(records), target)
+        text = read_csv_text(self.path, names, self.encoding)
+        stored = materialize(prepare(text.records), "exports")
+        lines: Counter[str] = Counter()
+        placings = []
+        for piece, size in sorted(stored.groupBy("_piece").count().collect()):
+            name = text.pieces[piece]
+            placings.append((piece, name, lines[name] - 1))
+            lines[name] += size
+        offsets = local_table(self.spark, placings, schema_of(_piece=INTEGER, file_name=TEXT, _offset=INTEGER))
+        columns = ["file_name", "_offset + _row AS record_no", *stored.drop("_piece", "_row").columns]
+        records = stored.join(F.broadcast(offsets), "_piece").selectExpr(*columns).where("record_no > 0")
+        headless = {name: "the file has no header row" for name in names if not lines[name]}
+        return Exports(records, {name: max(lines[name] - 1, 0) for name in names}, headless | text.undecodable)
 
-    def watch(self, keywords: Iterable[str], layout: Layout) -> DataFrame:
-        """Like ``scan``, as a stream of the exports that arrive with one of the keywords in their name."""
-        reader = _csv_reader(self.spark.readStream, layout).option("maxFileAge", "36500d")
-        files = self._with_part(reader.csv(f"{self.path.pattern}/*{{{','.join(keywords)}}}*"))
-        return _mark_complete(files.where(F.col("_part").rlike(f"^[^/]+($|{_PART})")), layout)
-
-    def read_arrivals(self, batch: DataFrame, layout: Layout) -> Exports:
-        """Like ``read``, for the exports in one micro-batch of ``watch``."""
-        exports = _typed_exports(batch, layout)
-        if any((self.path / name).looks_like_glob for name in exports.sizes):
-            return self.read(sorted(exports.sizes), layout)
-        return exports
+    def pack(self, target: StorePath, layout: Layout) -> None:
+        """Publish all exports as the table that ``PackedExports`` reads at ``target``, for the export checks."""
+        exports = self.scan(self.names(archived=True))
+        if exports.unreadable:
+            raise ValueError(f"some exports cannot be read: {exports.unreadable}")
+        headers = [(name, 0, ",".join(layout.schema.names)) for name in exports.sizes]
+        publish_folder(local_table(self.spark, headers, PACKED_EXPORTS).union(exports.records), _packings(target))
 
-    def _with_part(self, files: DataFrame) -> DataFrame:
-        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        return files.withColumn("_part", F.substring_index(path, f"{self.path.absolute}/", -1))
+    def watch(self, keywords: Iterable[str]) -> DataFrame:
+        """A stream of the ``name`` of each export that arrives with one of the keywords in it. It opens no file."""
+        reader = self.spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+        reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+        files = reader.load(f"{self.path.pattern}/*{{{','.join(keywords)}}}*").selectExpr("_metadata.file_path AS path")
+        return with_file_name(files, self.path).select("name").where("NOT contains(name, '/')")
 
 
 def _exports_under(folder: StorePath, nested: bool) -> Iterator[str]:
@@ -147,41 +136,9 @@ def _holds_parts(folder: StorePath) -> bool:
     return any(name.startswith("part-") for name in folder.entries())
 
 
-def _csv_reader(reader: DataFrameReader | DataStreamReader, layout: Layout) -> DataFrameReader | DataStreamReader:
-    """A positional reader. Headers are read as rows, which keeps an export without records visible."""
-    schema = StructType([*layout.text_schema, *schema_of(uneven_text=TEXT)])
-    return reader.schema(schema).options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="uneven_text")
-
-
-def _mark_complete(files: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``complete``. The reader gives the ``uneven_text`` of records with too few or too many fields."""
-    complete = f"uneven_text IS NULL OR {has_fields('uneven_text', len(layout.schema))}"
-    return derive(files, complete=complete)
-
-
-def _typed_exports(scanned: DataFrame, layout: Layout) -> Exports:
-    return number_records(parse_records(scanned.drop("uneven_text"), layout))
-
-
-def number_records(scanned: DataFrame) -> Exports:
-    """Store scanned records, number them within their export and drop the headers.
-
-    One task reads each part, so row IDs are consecutive within it, and one offset per part turns them
-    into record numbers without a shuffle.
-    """
-    stored = materialize(derive(scanned, _row="monotonically_increasing_id()"), "exports")
-    parts = stored.groupBy("_part").agg(*named(header_row="min(_row)", size="count(*) - 1")).collect()
-    sizes: Counter[str] = Counter()
-    placings = []
-    for part, header_row, size in sorted(parts, key=lambda row: (len(row[0]), row[0])):
-        name = re.sub(_PART, "", part)
-        placings.append((part, name, header_row, sizes[name]))
-        sizes[name] += size
-    schema = schema_of(_part=TEXT, file_name=TEXT, _header_row=INTEGER, _before=INTEGER)
-    placed = stored.join(F.broadcast(local_table(stored.sparkSession, placings, schema)), "_part")
-    fields = [name for name in stored.columns if name not in ("_part", "_row")]
-    record_no = "_before + _row - _header_row AS record_no"
-    return Exports(placed.where("_row > _header_row").selectExpr("file_name", record_no, *fields), dict(sizes))
+def _packings(dataset: StorePath) -> StorePath:
+    """Where later packings of a folder are committed, since a stored dataset is never modified."""
+    return dataset.sibling(f"{dataset.name.removesuffix('.parquet')}.changes")
 
 
 class PackedExports(ExportSource):
@@ -189,7 +146,8 @@ class PackedExports(ExportSource):
 
     def __init__(self, spark: SparkSession, location: str | StorePath) -> None:
         self.spark = spark
-        self.lines = spark.read.schema(PACKED_EXPORTS).parquet(StorePath(spark, location).pattern)
+        base = StorePath(spark, location)
+        self.lines = Table(_packings(base), PACKED_EXPORTS, base).read()
 
     @property
     def records(self) -> DataFrame:
@@ -217,22 +175,23 @@ class PackedExports(ExportSource):
     def archive(self, name: str) -> None:
         """Do nothing: the packed table is an archive already."""
 
-    def unpack(self, location: StorePath) -> ExportFolder:
-        """Write the exports out as CSV files in a new folder, in parallel parts, and return that folder.
+    def unpack(self, location: StorePath, names: Sequence[str] | None = None) -> ExportFolder:
+        """Write the named exports, or all, as CSV files in a new folder, in parallel parts, and return that folder.
 
         A folder that exists already is taken to be the result of an earlier call and is left as it is.
         """
-        names = self.names(archived=True)
+        names = self.names(archived=True) if names is None else names
         if names and not location.exists():
-            write_parts(self._file_texts(names), names, location)
+            write_parts(self.file_lines(names), names, location)
         return ExportFolder(self.spark, location)
 
-    def _file_texts(self, names: Sequence[str]) -> DataFrame:
-        """Each file's header and records. An empty record is quoted, because CSV readers skip blank lines."""
+    def file_lines(self, names: Sequence[str]) -> DataFrame:
+        """Each named file's header and records, by ``file_no``. An empty record is quoted: a blank line is none."""
         headers = [(number, name, 0, "".join(self._files[name].headers)) for number, name in enumerate(names)]
         files = local_table(self.spark, headers, StructType([*schema_of(file_no=INTEGER), *PACKED_EXPORTS]))
-        records = self.records.join(F.broadcast(files.select("file_no", "file_name")), "file_name")
-        return derive(records.unionByName(files), piece="line_pos", csv_line="""IF(csv_line = '', '""', csv_line)""")
+        chosen = self.records.where(F.col("file_name").isin(list(names)))
+        records = chosen.join(F.broadcast(files.select("file_no", "file_name")), "file_name")
+        return derive(records.unionByName(files), csv_line="""IF(csv_line IN ('', char(13)), '""', csv_line)""")
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:

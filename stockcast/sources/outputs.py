@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from stockcast.operators.parsing import CSV_DIALECT
 from stockcast.sources.paths import StorePath
+from stockcast.sources.tables import Table
 
 # In CSV a null is an empty field and an empty text is "". The reader keeps the two apart only if its
 # marker for null is some other text.
@@ -31,29 +31,37 @@ def write_folder(
 
 def publish_folder(
     rows: DataFrame, target: StorePath, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> None:
-    """Write rows out of sight and then put them in the place of ``target``, so that no reader sees a part.
+) -> StorePath:
+    """Write rows as a new edition under ``target``, commit it as the current one, and return its folder.
 
-    An earlier edition is kept beside the target under ``_previous``, which Spark's readers pass over.
+    No data is moved, so wherever a run is stopped, ``published`` gives the old edition or the new one, whole.
     """
-    draft = target.draft()
-    write_folder(rows, draft, partition_by, file_format)
-    if target.exists():
-        target.move_to(target.sibling("_previous") / uuid.uuid4().hex / target.name)
-    draft.move_to(target)
+    editions = Table(target, rows.schema)
+    editions.replace_with(lambda folder: write_folder(rows, folder, partition_by, file_format))
+    return editions.folders[0]
+
+
+def published(target: StorePath) -> StorePath:
+    """The folder of the current edition under ``target``. A plain dataset is its own only edition."""
+    return next(iter(Table(target, StructType()).folders), target)
 
 
 def report_export(sections: DataFrame, folder: StorePath, run_date: date, file_format: str = "parquet") -> None:
-    """Publish a report as ``run_date=<date>/section=<name>``, replacing that date and no other."""
+    """Publish a report under ``run_date=<date>``, in folders ``section=<name>``, replacing that date and no other."""
     publish_folder(sections, _dated(folder, run_date), ["section"], file_format)
 
 
+def report_folder(folder: StorePath, run_date: date) -> StorePath:
+    """The folder that holds the sections of the current report of one date."""
+    return published(_dated(folder, run_date))
+
+
 def read_report(
     folder: StorePath, run_date: date, file_format: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
     """The report of one date. A filter on ``section`` reads only that section's files."""
     reader = folder.spark.read.options(**_READ_OPTIONS[file_format])
-    report = reader.load(_dated(folder, run_date).pattern, format=file_format, schema=schema)
+    report = reader.load(report_folder(folder, run_date).pattern, format=file_format, schema=schema)
     return report.select(F.lit(run_date).alias("run_date"), "section", *report.drop("section").columns)
 
 

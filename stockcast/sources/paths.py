@@ -67,6 +67,16 @@ class StorePath:
         status = files.getFileStatus(path)
         return status.getLen() if status.isFile() else 0
 
+    def stamp(self) -> str:
+        """The time of the last change here and the size, which differ once a file is written again."""
+        files, path = self._open()
+        return f"{files.getFileStatus(path).getModificationTime()}-{files.getContentSummary(path).getLength()}"
+
+    def make_folder(self) -> None:
+        """Create a folder here, unless there is one."""
+        files, path = self._open()
+        files.mkdirs(path)
+
     def entries(self) -> dict[str, bool]:
         """The names in this folder that Spark doesn't treat as hidden, each with whether it is a folder."""
         files, path = self._open()
@@ -112,8 +122,8 @@ class StorePath:
 
 
 def runs_locally(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session's tasks run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> StorePath:

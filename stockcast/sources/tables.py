@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from stockcast.functions.formulas import Formula, as_column
-from stockcast.schemas import INTEGER, schema_of
+from stockcast.schemas import INTEGER, TEXT, schema_of
 from stockcast.sources.paths import StorePath
 
 Notes = Mapping[str, Any]
@@ -29,12 +29,16 @@ MAX_PENDING_MERGES = 8
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. ``notes`` let a job record its progress in the same step as its rows."""
+    """One state of a table. ``notes`` let a job record its progress in the same step as its rows.
+
+    ``rewrites`` counts the commits so far that did more than add rows.
+    """
 
     number: int = 0
     on_base: bool = True
     folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    rewrites: int = 0
 
 
 class Table:
@@ -57,47 +61,102 @@ class Table:
         """The latest value of everything that writers have noted."""
         return self.commit.notes
 
+    @property
+    def base(self) -> StorePath | None:
+        """The dataset with the opening rows, unless they have all been replaced."""
+        return self._base if self.commit.on_base else None
+
+    @property
+    def folders(self) -> list[StorePath]:
+        """The folders of the rows that were written since."""
+        return [self.path / "data" / name for name in self.commit.folders]
+
     def read(self) -> DataFrame:
         """The rows of the table."""
-        if self._base is None or not self.commit.on_base:
+        if self.base is None:
             return self.written()
-        opening = self.spark.read.schema(self.schema).parquet(self._base.pattern).selectExpr(*self.schema.names)
+        opening = self.still_current(self.spark.read.schema(self.schema).parquet(self.base.pattern))
         return opening.unionByName(self.written()) if self.commit.folders else opening
 
+    def latest(self) -> DataFrame:
+        """Rows among which the most recently stored one is."""
+        return self.read()
+
     def written(self) -> DataFrame:
         """The rows of the table that don't come from its base."""
         return self._scan(self.commit.folders, self.schema)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()) -> None:
+    def still_current(self, opening: DataFrame) -> DataFrame:
+        """Those rows of the base that belong to the table."""
+        return opening.selectExpr(*self.schema.names)
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
-        self._publish(self.commit.on_base, [*self.commit.folders, self._write(rows, partition_by)], notes)
+        self._publish(notes, folders=[*self.commit.folders, *self._write(rows)])
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._publish(False, [self._write(rows, partition_by)], notes)
+        self._publish(notes, on_base=False, folders=self._write(rows), rewrites=self.commit.rewrites + 1)
+
+    def replace_with(self, write: Callable[[StorePath], None]) -> None:
+        """Make the whole table of the files, in any format, that a function writes to a new folder."""
+        write(folder := self._new_folder())
+        self._publish(None, on_base=False, folders=[folder.name], rewrites=self.commit.rewrites + 1)
 
     def annotate(self, notes: Notes) -> None:
         """Record notes without changing any row."""
-        self._publish(self.commit.on_base, self.commit.folders, notes)
+        self._publish(notes)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses. They stay until a retention policy clears them."""
-        unused = set((self.path / "data").entries()) - set(self.commit.folders)
+        unused = set((self.path / "data").entries()) - {name.partition("/")[0] for name in self.commit.folders}
         return [str(self.path / "data" / name) for name in sorted(unused)]
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(str(self.path / "data" / name))
-        return name
+    def _new_folder(self) -> StorePath:
+        return self.path / "data" / f"change={uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        rows.write.parquet(str(folder := self._new_folder()))
+        return [folder.name]
 
-    def _publish(self, on_base: bool, folders: Sequence[str], notes: Notes | None) -> None:
-        commit = Commit(self.commit.number + 1, on_base, folders, {**self.notes, **(notes or {})})
+    def _publish(self, notes: Notes | None, **changes: Any) -> None:
+        commit = replace(self.commit, number=self.commit.number + 1, notes={**self.notes, **(notes or {})}, **changes)
         (self.path / "commits" / f"{commit.number:010d}.json").create(json.dumps(asdict(commit)))
         self.commit = commit
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[(self.path / "data" / name).pattern for name in folders])
+        data = self.path / "data"
+        reader = self.spark.read.schema(StructType([*schema, *schema_of(change=TEXT)]))
+        if folders:
+            reader = reader.option("basePath", str(data))
+        return reader.parquet(*[(data / name).pattern for name in folders]).select(*schema.names)
+
+
+class YearlyTable(Table):
+    """A table of postings that is filed by the ``txn_year`` of their ``txn_date``.
+
+    Its rows have that column too, and a filter on it skips the folders of other years.
+    """
+
+    def written(self) -> DataFrame:
+        return self._scan(self.commit.folders, StructType([*self.schema, *schema_of(txn_year=IntegerType())]))
+
+    def still_current(self, opening: DataFrame) -> DataFrame:
+        dated = opening.selectExpr(*self.schema.names, "year(txn_date) AS txn_year")
+        years = self.notes.get("rewritten_years")
+        return dated.where(F.col("txn_year").isNull() | ~F.col("txn_year").isin(years)) if years else dated
+
+    def replace_years(self, rows: DataFrame, years: Collection[int]) -> None:
+        """Make ``rows`` all that the table has in some years, without touching the others."""
+        gone = tuple(f"/txn_year={year}" for year in years)
+        folders = [name for name in self.commit.folders if not name.endswith(gone)] + self._write(rows)
+        notes = {"rewritten_years": sorted({*self.notes.get("rewritten_years", ()), *years})}
+        self._publish(notes, folders=folders, rewrites=self.commit.rewrites + 1)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        dated = rows.withColumn("txn_year", F.year("txn_date")).hint("rebalance", "txn_year")
+        dated.write.partitionBy("txn_year").parquet(str(folder := self._new_folder()))
+        return [f"{folder.name}/{year}" for year in sorted(folder.entries())]
 
 
 class KeyedTable(Table):

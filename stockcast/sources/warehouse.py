@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockcast.operators.series import demand_union, period_filter
 from stockcast.schemas import LEDGERS, TABLES, TEXT, schema_of
+from stockcast.sources.database import DatabaseTable, TableInDatabase
 from stockcast.sources.paths import StorePath
-from stockcast.sources.tables import Table
+from stockcast.sources.tables import Table, YearlyTable
 
 
 class Warehouse:
@@ -25,8 +27,8 @@ class Warehouse:
     Naming a separate ``changes`` folder gives a working copy: it starts from the datasets in ``location``
     without copying a byte, and its loads leave ``location`` as it is.
 
-    ``external`` supplies tables that live elsewhere, such as in a database or a catalog, as DataFrames with
-    the usual columns. Jobs read them like any other table, but exports cannot be loaded into them.
+    ``external`` supplies tables that live elsewhere, with the usual columns. Jobs read them like any other table.
+    Exports can be loaded into a ``DatabaseTable``, but not into a DataFrame.
     """
 
     def __init__(
@@ -34,7 +36,7 @@ class Warehouse:
         spark: SparkSession,
         location: str | StorePath,
         changes: str | StorePath | None = None,
-        external: Mapping[str, DataFrame] | None = None,
+        external: Mapping[str, DataFrame | DatabaseTable] | None = None,
     ) -> None:
         self.spark = spark
         self.location = StorePath(spark, location)
@@ -43,15 +45,19 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A handle for changing a table. Loaded rows carry the ``file_name`` of their export."""
-        if name in self._external:
+        path, external = self.changes / f"{name}.changes", self._external.get(name)
+        if isinstance(external, DatabaseTable):
+            return TableInDatabase(path, TABLES[name], external)
+        if external is not None:
             raise ValueError(f"{name} is kept outside the warehouse and cannot be changed through it")
         schema = StructType([*TABLES[name], *schema_of(file_name=TEXT)])
-        return Table(self.changes / f"{name}.changes", schema, base=self.location / f"{name}.parquet")
+        return (YearlyTable if name in LEDGERS else Table)(path, schema, base=self.location / f"{name}.parquet")
 
-    def scan(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows of a table, whole or by column."""
-        rows = self._external[name] if name in self._external else self.table(name).read()
-        return rows.selectExpr(*(columns or TABLES[name].names))
+    def scan(self, name: str, columns: Sequence[str] | None = None, years: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of a table, whole or by column. For a run of ``years``, a ledger skips all others' files."""
+        external = self._external.get(name)
+        rows = external if isinstance(external, DataFrame) else self.table(name).read()
+        return (period_filter(rows, years) if years else rows).selectExpr(*(columns or TABLES[name].names))
 
     @property
     def issues(self) -> DataFrame:
@@ -88,6 +94,10 @@ class Warehouse:
         """All three ledgers together, told apart by a ``ledger`` column."""
         return stack_ledgers({name: self.scan(name) for name in LEDGERS})
 
+    def demand(self, years: Sequence[int]) -> DataFrame:
+        """The issues and adjustments of a run of years, counting postings that are equal in all but ``seq`` once."""
+        return demand_union(self.scan("issues", years=years), self.scan("adjustments", years=years))
+
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a SQL query in which the six tables go by their names and ``:name`` marks a parameter.
 

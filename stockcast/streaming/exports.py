@@ -1,12 +1,20 @@
-"""Loading exports as they arrive. The checkpoint sees to it that each is offered once."""
+"""Loading exports as they arrive.
+
+The stream only notices files, and its checkpoint sees to it that each is offered once. They are then read like any
+other export, by as many tasks as their size calls for. A refused export that has been corrected under the same name
+is offered again at the next start or arrival.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.ingest.ledgers import append_exports
-from stockcast.ingest.results import committed_results, settle
+from stockcast.ingest.results import REFUSED, LoadResult, committed_results, settle
 from stockcast.ingest.stock import snapshot_replace
 from stockcast.operators.parsing import LEDGER_LAYOUT, STOCK_LAYOUT, Layout
 from stockcast.schemas import LEDGERS
@@ -29,22 +37,20 @@ def watch_ledger_exports(
     that has committed is not loaded twice, and only the logging and archiving are finished.
     """
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        exports, run_id = folder.read_arrivals(batch, layout), f"{checkpoint} batch {batch_id}"
+    def load(names: Sequence[str], run_id: str) -> list[LoadResult]:
         tables = {ledger: books.table(ledger) for ledger in LEDGERS}
         results = [result for table in tables.values() for result in committed_results(table, run_id)]
         done = {(result.table, result.file_name) for result in results}
         offered: dict[str, list[str]] = {}
-        for name in sorted(exports.sizes):
+        for name in names:
             for ledger in LEDGERS:
                 if KEYWORDS[ledger] in name and (ledger, name) not in done:
                     offered.setdefault(ledger, []).append(name)
         if offered:
-            results += append_exports(tables, exports, offered, run_id)
-        settle(books, folder, results)
+            results += append_exports(tables, folder.read(names, layout), offered, run_id)
+        return results
 
-    arrivals = folder.watch([KEYWORDS[ledger] for ledger in LEDGERS], layout)
-    return start_stream(arrivals, load, checkpoint, every=every)
+    return _watch(books, folder, LEDGERS, load, checkpoint, every)
 
 
 def watch_stock_exports(
@@ -55,9 +61,39 @@ def watch_stock_exports(
     The table notes which export it holds, so neither a late file nor a restart takes it back.
     """
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        exports = folder.read_arrivals(batch, STOCK_LAYOUT)
-        settle(books, folder, snapshot_replace(books.table("stock"), exports, f"{checkpoint} batch {batch_id}"))
+    def load(names: Sequence[str], run_id: str) -> list[LoadResult]:
+        return snapshot_replace(books.table("stock"), folder.read(names, STOCK_LAYOUT), run_id) if names else []
+
+    return _watch(books, folder, ["stock"], load, checkpoint, every)
+
+
+def _watch(
+    books: Warehouse,
+    folder: ExportFolder,
+    tables: Sequence[str],
+    load: Callable[[Sequence[str], str], list[LoadResult]],
+    checkpoint: StorePath,
+    every: str | None,
+) -> StreamingQuery:
+    """Catch up with what is waiting and then, given an interval, go on watching."""
+    # For each refused export, a folder with one empty file per version that was refused.
+    refusals = checkpoint / "refused"
+
+    def offer(arrived: set[str], run_id: str) -> None:
+        wanted = arrived | set(refusals.entries())
+        versions = {name: refusals / name / (folder.path / name).stamp() for name in folder.names() if name in wanted}
+        results = load([name for name, version in versions.items() if not version.exists()], run_id)
+        settle(books, folder, results)
+        for name in {result.file_name for result in results if result.status == REFUSED} & set(versions):
+            if not versions[name].exists():
+                versions[name].create("")
+
+    def on_arrival(batch: DataFrame, batch_id: int) -> None:
+        offer({row.name for row in batch.distinct().collect()}, f"{checkpoint} batch {batch_id}")
 
-    arrivals = folder.watch([KEYWORDS["stock"]], STOCK_LAYOUT)
-    return start_stream(arrivals, load, checkpoint, every=every)
+    arrivals = folder.watch([KEYWORDS[table] for table in tables])
+    query = start_stream(arrivals, on_arrival, checkpoint)
+    # A batch that was stopped halfway must be finished before a corrected export may change the tables.
+    query.awaitTermination()
+    offer(set(), f"{checkpoint} correction {uuid.uuid4().hex}")
+    return start_stream(arrivals, on_arrival, checkpoint, every=every) if every else query

@@ -63,9 +63,10 @@ def packed(files: dict[str, list]) -> list[dict]:
     ]
 
 
-def write_export(folder: Path, name: str, records: list, line_end="\n") -> None:
+def write_export(folder: Path, name: str, records: list, line_end="\n", encoding="utf-8") -> None:
     (folder / name).parent.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes("".join(csv_record(record) + line_end for record in ["header", *records]).encode())
+    text = "".join(csv_record(record) + line_end for record in ["header", *records])
+    (folder / name).write_bytes(text.encode(encoding))
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:

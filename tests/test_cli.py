@@ -1,6 +1,7 @@
 """The command line, from exports to a published report."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -41,11 +42,11 @@ def test_refresh_watch_and_query(spark, make_books, tmp_path, capsys):
 
     write_export(inbox, "on_hand_1.csv", [stock_row("A", 9)])
     assert main(refresh) == 0
-    [part] = reports.glob("run_date=2022-03-31/section=Inv_RFD/*.csv")
+    [part] = Path(capsys.readouterr().out.split()[-1]).glob("section=Inv_RFD/*.csv")
     assert [(row["quantity"], row["demand_2021"]) for row in csv.DictReader(part.open())] == [("9", "5")]
 
-    write_export(inbox, "issues_2.csv", [posting(day="2022-04-01", qty=4321), posting(qty=5)])
-    assert main(["watch", *exports]) == 0
+    write_export(inbox, "issues_2.csv", [posting("A", "2022-04-01", 4321, "geprüft"), posting(qty=5)], "\n", "cp1252")
+    assert main(["watch", *exports, "--encoding", "windows-1252"]) == 0
     assert main(["sql", "SELECT qty FROM issues WHERE txn_date > :day", "--arg", "day=2022-01-01", *books]) == 0
     assert "4321" in capsys.readouterr().out
 

@@ -6,6 +6,7 @@ import pytest
 
 from stockcast.operators.parsing import LEDGER_LAYOUT, Layout
 from stockcast.schemas import POSTING
+from stockcast.sources.csv_files import read_csv_text
 from stockcast.sources.exports import ExportFolder, PackedExports
 from stockcast.sources.paths import StorePath
 from tests.support import csv_record, packed, posting, write_export, write_rows
@@ -28,8 +29,9 @@ def read_back(exports) -> list[dict]:
 
 @pytest.fixture
 def small_tasks(spark):
-    """A session whose tasks take a few kilobytes each."""
+    """A session whose tasks take a few kilobytes each, and write several files each."""
     session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "20")
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     session.conf.set("spark.sql.shuffle.partitions", "60")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -37,17 +39,16 @@ def small_tasks(spark):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_between_records(small_tasks, tmp_path, line_end):
-    rows = hostile_postings(1500, ['"', ",", "\n", "\n", "é", "\\", " ", csv_record(posting())])
+def test_a_large_file_is_split_between_records(spark, small_tasks, tmp_path, line_end):
+    rows = hostile_postings(1500, ['"', ",", "\n", "\n", "\r\n", "\r", "é", "\\", " ", csv_record(posting())])
     records: list = list(rows)
     for place in range(0, len(rows), 7):
         rows[place], records[place] = posting(comment='5" pipe'), csv_record(posting()) + '5" pipe'
     rows[700] = records[700] = posting(comment="longer than a block\n" * 400)
     write_export(tmp_path, "issues.csv", records, line_end)
-    folder = ExportFolder(small_tasks, tmp_path, split_above=10_000)
-    assert folder.scan(["issues.csv"], LEDGER_LAYOUT).select("_part").distinct().count() > 20
-    assert read_back(folder.read(["issues.csv"], LEDGER_LAYOUT)) == rows
-    assert read_back(ExportFolder(small_tasks, tmp_path).read(["issues.csv"], LEDGER_LAYOUT)) == rows
+    assert len(read_csv_text(StorePath(small_tasks, tmp_path), ["issues.csv"], "utf-8").pieces) > 20
+    for session in (small_tasks, spark):
+        assert read_back(ExportFolder(session, tmp_path).read(["issues.csv"], LEDGER_LAYOUT)) == rows
 
 
 def test_packed_and_unpacked_exports_give_back_the_same_rows(small_tasks, tmp_path):
@@ -77,3 +78,22 @@ def test_another_date_format(spark, tmp_path):
         ("2022-01-31", None),
         ("None", "txn_date"),
     ]
+
+
+def test_blank_lines_are_no_records_and_the_last_line_needs_no_end(spark, tmp_path):
+    rows = [posting(comment="a\n\n\r\nb"), posting(comment="last")]
+    (tmp_path / "issues.csv").write_bytes(("\ufeffheader\r\n\r\n" + "\n\n".join(map(csv_record, rows))).encode())
+    assert read_back(ExportFolder(spark, tmp_path).read(["issues.csv"], LEDGER_LAYOUT)) == rows
+
+
+@pytest.mark.parametrize("encoding, text", [("windows-1252", "geprüft – 5 €"), ("cp1251", "счёт"), ("latin-1", "ñ")])
+def test_other_encodings(spark, tmp_path, encoding, text):
+    rows = [posting(text, comment=f"{text},\r\n{text}")]
+    write_export(tmp_path, "issues.csv", rows, "\r\n", encoding)
+    assert read_back(ExportFolder(spark, tmp_path, encoding).read(["issues.csv"], LEDGER_LAYOUT)) == rows
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "cp037"])
+def test_an_encoding_that_cannot_be_split_into_lines_is_refused(spark, tmp_path, encoding):
+    with pytest.raises(ValueError, match="single-byte"):
+        ExportFolder(spark, tmp_path, encoding).read([], LEDGER_LAYOUT)

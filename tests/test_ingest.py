@@ -1,5 +1,6 @@
 """Loading plain CSV files into a warehouse in place. Corrupt records here are made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -14,7 +15,7 @@ from stockcast.ingest.stock import extend_history, history_table, sync_stock
 from stockcast.plans.forecasts import stock_forecast
 from stockcast.refresh import refresh
 from stockcast.sources.exports import ExportFolder
-from tests.support import Stopped, assert_same_rows, item, posting, stock_row, stop_at_move, write_export
+from tests.support import Stopped, assert_same_rows, item, physical_plan, posting, stock_row, stop_at_move, write_export
 
 A, B, C, D = (posting(name) for name in "ABCD")
 
@@ -88,6 +89,25 @@ def test_stock_is_replaced_whole_or_kept(spark, make_books, inbox, export, reaso
     assert dict(books.scan("stock", ["item_id", "on_hand"]).collect()) == after
 
 
+@pytest.mark.parametrize("encoding, damage", [("utf-8", b"\xfc"), ("windows-1252", b"\x81")])
+def test_a_file_that_is_not_valid_in_its_encoding_is_refused(spark, make_books, inbox, encoding, damage):
+    books, folder = Warehouse(spark, make_books(stock=[stock_row("old")])), ExportFolder(spark, inbox, encoding)
+    for name, record in {"issues.csv": A, "receipts.csv": B, "on_hand.csv": stock_row("A")}.items():
+        write_export(inbox, name, [record])
+        (inbox / name).write_bytes((inbox / name).read_bytes().replace(b"A", damage))
+    results = [*sync_ledgers(books, folder, ["issues", "receipts"]), sync_stock(books, folder)]
+    refusal = f"the file is not valid {encoding}"
+    assert [result.reason for result in results] == [refusal, None, refusal]
+    assert (ledger_items(books), ledger_items(books, "receipts"), books.stock.first().item_id) == ("", "B", "old")
+
+
+def test_a_tail_with_a_windows_line_break_is_found_again(spark, make_books, inbox):
+    tail = posting("A", comment="x\r\ny")
+    books = Warehouse(spark, make_books(issues=[tail]))
+    write_export(inbox, "issues.csv", [B, tail], line_end="\r\n")
+    assert [result.rows for result in sync_ledgers(books, ExportFolder(spark, inbox), ["issues"])] == [1]
+
+
 def test_an_empty_file_does_not_wipe_the_stock(spark, make_books, inbox):
     books = Warehouse(spark, make_books(stock=[stock_row("old")]))
     inbox.mkdir()
@@ -125,6 +145,26 @@ def test_merging_receipts_again_changes_nothing(spark, make_books, inbox):
     assert [row[:3] for row in receipt_quarantine(books).read().collect()] == [("receipts.csv", 3, "too_few_fields")]
 
 
+def test_a_merge_rewrites_only_the_years_that_it_touches(spark, make_books, inbox):
+    old, undated = posting("C", "2019-01-01"), posting("D", None)
+    books = Warehouse(spark, make_books(receipts=[A, old, undated]))
+    written = []
+    for number, record in enumerate([{**old, "status": 7}, {**A, "status": 8}, {**A, "status": 9}]):
+        write_export(inbox, f"receipts_{number}.csv", [record])
+        merge_receipts(books, ExportFolder(spark, inbox))
+        written.append({folder.name: str(folder) for folder in books.table("receipts").folders})
+    assert [sorted(folders) for folders in written[:2]] == [["txn_year=2019"], ["txn_year=2019", "txn_year=2021"]]
+    assert len({folders["txn_year=2019"] for folders in written}) == 1
+    assert sorted(map(tuple, books.scan("receipts", ["item_id", "status"]).collect())) == [("A", 9), ("C", 7), ("D", 1)]
+
+
+def test_a_forecast_skips_the_folders_of_other_years(spark, make_books, inbox):
+    books = Warehouse(spark, make_books())
+    write_export(inbox, "issues.csv", [A, posting(day="2012-01-01")])
+    sync_ledgers(books, ExportFolder(spark, inbox), ["issues"])
+    assert re.search(r"PartitionFilters: .*txn_year#\d+ >= 2017", physical_plan(stock_forecast(spark, books)))
+
+
 def test_stored_forecast_follows_inserts_updates_and_deletes(spark, make_books, inbox):
     books = Warehouse(spark, make_books(issues=[D, A, B], item_master=[item(name) for name in "ABCD"]))
     forecasts = forecast_table(books.changes / "forecast", DEFAULT_CONFIG)

@@ -1,15 +1,15 @@
-"""Profiles, vendor selection, publication, ad hoc SQL and the database copy."""
+"""Profiles, vendor selection, publication and ad hoc SQL."""
 
 from datetime import date
 
 import pytest
 
-from stockcast import Warehouse
 from stockcast.plans.customers import issue_customers
-from stockcast.plans.loads import database_ledger_copy, demand_ledger
+from stockcast.plans.loads import demand_ledger
 from stockcast.plans.reports import adhoc_sql, inventory_detail, issue_size_profile, report_publish, vendor_report
-from stockcast.sources.database import DatabaseTable, embedded_database
-from tests.support import by_key, invoice, item, posting
+from stockcast.sources.outputs import published, read_report, report_folder
+from stockcast.sources.paths import StorePath
+from tests.support import Stopped, by_key, invoice, item, posting, stop_at_move
 
 
 def test_invoice_numbers_in_comments(spark, make_books):
@@ -62,19 +62,37 @@ def test_vendor_prefix(spark, vendor_books, prefix, items):
     assert set(by_key(vendor_report(spark, vendor_books, vendor=prefix), "item_id")) == set(items)
 
 
+@pytest.mark.parametrize("prefix, items", [("öst", "1"), ("a\\", "2")])
+def test_vendor_prefix_beyond_ascii_letters(spark, make_books, prefix, items):
+    books = make_books(issues=[posting("1"), posting("2")], item_master=[item("1", "ÖST1"), item("2", "A\\B")])
+    assert set(by_key(vendor_report(spark, books, vendor=prefix), "item_id")) == set(items)
+
+
 def test_publishing_again_replaces_that_date_only(spark, vendor_books, make_books, tmp_path):
     out, monday, tuesday = str(tmp_path / "reports"), date(2022, 3, 7), date(2022, 3, 8)
     for day in (monday, tuesday):
         report_publish(spark, vendor_books, out_dir=out, run_date=day)
     report_publish(spark, make_books(issues=[posting()], item_master=[item("A")]), out_dir=out, run_date=tuesday)
-    counts = spark.read.parquet(out).groupBy("run_date", "section").count().collect()
+    first, second = (read_report(StorePath(spark, out), day) for day in (monday, tuesday))
+    counts = first.union(second).groupBy("run_date", "section").count().collect()
     assert {tuple(row) for row in counts} == {
         (monday, "Inv_All", 6),
         (monday, "Inv_RFD", 2),
         (monday, "Inv_LSA", 1),
         (tuesday, "Inv_All", 1),
     }
-    assert spark.read.parquet(f"{out}/run_date={monday}/section=Inv_LSA").first().item_id == "3"
+    assert spark.read.parquet(f"{report_folder(StorePath(spark, out), monday)}/section=Inv_LSA").first().item_id == "3"
+
+
+def test_a_stopped_republish_leaves_the_old_report(spark, vendor_books, make_books, tmp_path):
+    out, day = str(tmp_path / "reports"), date(2022, 3, 7)
+    other = make_books(issues=[posting()], item_master=[item("A")])
+    report_publish(spark, vendor_books, out_dir=out, run_date=day)
+    with stop_at_move(0), pytest.raises(Stopped):
+        report_publish(spark, other, out_dir=out, run_date=day)
+    assert read_report(StorePath(spark, out), day).count() == 9
+    with stop_at_move(1):
+        assert report_publish(spark, other, out_dir=out, run_date=day).count() == 1
 
 
 def test_demand_ledger_is_filed_by_year_and_replaced_by_a_rerun(spark, make_books, tmp_path):
@@ -82,26 +100,9 @@ def test_demand_ledger_is_filed_by_year_and_replaced_by_a_rerun(spark, make_book
     for _ in range(2):
         rows = demand_ledger(spark, books, str(tmp_path / "out")).select("txn_year", "copies").collect()
         assert {tuple(row) for row in rows} == {(2021, 2), (None, 1)} and len(rows) == 2
-    assert (tmp_path / "out/demand/txn_year=2021").is_dir()
+    assert (published(StorePath(spark, tmp_path / "out/demand")) / "txn_year=2021").exists()
 
 
 def test_adhoc_sql_binds_parameters(spark, vendor_books):
     statement = "SELECT item_id FROM item_master WHERE vendor_id = :vendor"
     assert adhoc_sql(spark, vendor_books, statement=statement, parameters={"vendor": "R.D'"}).first().item_id == "6"
-
-
-def test_database_table_takes_only_new_rows_and_reads_by_column(spark, make_books):
-    url = embedded_database(spark)
-    database_ledger_copy(spark, make_books(receipts=[posting("A", seq=-5)]), url, "goods_in")
-    database_ledger_copy(spark, make_books(receipts=[posting("A", seq=-5), posting("B ", seq=10**12)]), url, "goods_in")
-    rows = DatabaseTable(url, "goods_in").scan(spark, ["item_id", "seq"]).collect()
-    assert sorted(map(tuple, rows)) == [("A", -5), ("B ", 10**12)]
-
-
-def test_a_report_can_read_a_ledger_from_a_database(spark, make_books):
-    url = embedded_database(spark)
-    issues = database_ledger_copy(spark, make_books(issues=[posting(qty=7)]), url, "issues", ledger="issues")
-    books = Warehouse(spark, make_books(item_master=[item("A")]), external={"issues": issues})
-    assert vendor_report(spark, books).first().demand_2021 == 7
-    with pytest.raises(ValueError, match="outside the warehouse"):
-        books.table("issues")
