@@ -1,11 +1,9 @@
-"""Exact counts of the item pairs that share enough baskets, without pairing up the members of giant ones.
+"""Exact counts of the item pairs that share enough baskets, without pairing up all members of large ones.
 
-A basket of n items holds n²/2 pairs, and a stray number quoted on many issues makes a giant basket, nearly
-all of whose pairs meet nowhere else. So the giants produce no pairs of their own. Each item carries the list
-of the giants that hold it, and a pair found elsewhere gets the giants it shares by comparing two lists.
-
-Pairs that meet only in giants are found by prefix filtering, as in set-similarity joins: a pair that must
-share t baskets still shares one after each item has set its t - 1 largest aside.
+A basket of n items holds n²/2 pairs, and a stray number quoted on many issues makes a large basket, nearly all of
+whose pairs meet nowhere else. So large baskets are prefix-filtered, as in set-similarity joins: a pair that must
+share t baskets still shares one after each item has set its t - 1 largest aside. What is left of them only suggests
+pairs. The large baskets that a pair really shares are then counted by a join to the memberships.
 """
 
 from __future__ import annotations
@@ -13,26 +11,21 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named
 from stockcast.operators.joins import balanced_join
+from stockcast.operators.running import running_totals
 from stockcast.sources.paths import materialize
 
 # Baskets up to this size are paired within one row. Larger ones are split into blocks of about this size.
 BLOCK_SIZE = 64
-# At most this many of the larger baskets are giants, which bounds the lists. Any others are paired by blocks.
-MAX_GIANTS = 4096
 
 _ITEM_LIST = "sort_array(collect_list(item_id))"
+_PAIR = ["item_a", "item_b"]
 
 
 def frequent_pairs(
-    members: DataFrame,
-    min_baskets: int,
-    min_jaccard: Fraction = Fraction(0),
-    block_size: int = BLOCK_SIZE,
-    max_giants: int = MAX_GIANTS,
+    members: DataFrame, min_baskets: int, min_jaccard: Fraction = Fraction(0), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Every pair ``item_a < item_b`` that meets both limits, with ``baskets_both``, ``baskets_a`` and ``baskets_b``.
 
@@ -41,53 +34,51 @@ def frequent_pairs(
         min_baskets: The fewest baskets that a pair must share.
         min_jaccard: The least share of the baskets holding either item that must hold both.
         block_size: See ``BLOCK_SIZE``. It divides the work and has no effect on the result.
-        max_giants: See ``MAX_GIANTS``. It has no effect on the result either.
     """
     share, whole = min_jaccard.numerator, min_jaccard.denominator
-    sized = _with_basket_sizes(members, block_size, max_giants)
-    items = materialize(_item_facts(members, sized), "basket-items")
 
-    needed = f"greatest({min_baskets}, (baskets * {share} + {whole - 1}) DIV {whole})"
-    other_large = sized.where("size IS NOT NULL AND giant IS NULL").selectExpr("size", "basket", "item_id", "1 AS met")
-    in_large = _not_set_aside(items, needed).unionByName(other_large)
-    meetings = _pairs_in_one_row(sized.where("size IS NULL")).union(_pairs_by_blocks(in_large, block_size))
+    def enough(both: str) -> str:
+        return f"{both} >= {min_baskets} AND ({both}) * {whole + share} >= (baskets_a + baskets_b) * {share}"
 
-    pairs = meetings.groupBy("item_a", "item_b").agg(*named(met="sum(met)"))
+    counts = members.groupBy("item_id").agg(*named(baskets="count(*)")).where(f"baskets >= {min_baskets}")
+    sized = _with_sizes(materialize(balanced_join(members, counts, ["item_id"]), "frequent-members"), block_size)
+    in_large = materialize(sized.where("size IS NOT NULL"), "large-members")
+    items = sized.groupBy("item_id").agg(*named(baskets="count(*)", large="count(size)"))
+
+    needed = f"greatest({min_baskets}, (baskets * {share} + {whole - 1}) DIV {whole})"
+    suggested = _pairs_by_blocks(_not_set_aside(in_large, needed), block_size)
+    pairs = _pairs_in_one_row(sized.where("size IS NULL")).union(suggested).groupBy(*_PAIR).agg(*named(met="sum(met)"))
+    items = materialize(items, "basket-items")
     for side in "ab":
         key = f"item_id AS item_{side}"
-        facts = items.selectExpr(key, f"baskets AS baskets_{side}", f"giants AS giants_{side}")
+        facts = items.selectExpr(key, f"baskets AS baskets_{side}", f"large AS large_{side}")
         pairs = balanced_join(pairs, facts, [f"item_{side}"], left_profile=members.selectExpr(key))
-    both = "met + size(array_intersect(giants_a, giants_b)) AS baskets_both"
-    return pairs.selectExpr("item_a", "item_b", both, "baskets_a", "baskets_b").where(
-        f"baskets_both >= {min_baskets} AND baskets_both * {whole + share} >= (baskets_a + baskets_b) * {share}"
-    )
+    possible = materialize(pairs.where(enough("met + least(large_a, large_b)")), "possible-pairs")
+    counted = possible.join(_shared_large(possible, in_large), _PAIR, "left")
+    both = "met + coalesce(shared, 0) AS baskets_both"
+    return counted.selectExpr(*_PAIR, both, "baskets_a", "baskets_b").where(enough("baskets_both"))
 
 
-def _with_basket_sizes(members: DataFrame, block_size: int, max_giants: int) -> DataFrame:
-    """Add the ``size`` of the basket if it is larger than a block, and ``giant`` if it is one; else nulls."""
-    sizes = members.groupBy("basket").agg(*named(size="count(*)"))
-    large = materialize(sizes.where(f"size > {block_size}"), "large-baskets")
-    giants = large.orderBy(F.desc("size"), "basket").limit(max_giants).selectExpr("basket", "true AS giant")
-    return balanced_join(members, large, ["basket"], "left").join(F.broadcast(giants), "basket", "left")
+def _with_sizes(members: DataFrame, above: int) -> DataFrame:
+    """Add the ``size`` of each member's basket if it is above a limit; else null."""
+    sizes = members.groupBy("basket").agg(*named(size="count(*)")).where(f"size > {above}")
+    return balanced_join(members, materialize(sizes, "basket-sizes"), ["basket"], "left")
 
 
-def _item_facts(members: DataFrame, sized: DataFrame) -> DataFrame:
-    """Per item, its number of ``baskets`` and the list of ``giants`` among them, largest first."""
-    counts = members.groupBy("item_id").agg(*named(baskets="count(*)"))
-    largest_first = named(giants="sort_array(collect_list(struct(size, basket)), false).basket")
-    lists = sized.where("giant").groupBy("item_id").agg(*largest_first)
-    return derive(counts.join(lists, "item_id", "left"), giants="coalesce(giants, array())")
+def _not_set_aside(in_large: DataFrame, needed: str) -> DataFrame:
+    """What is left of the large baskets, sized anew, once each item has set its ``needed`` - 1 largest aside."""
+    ranked = running_totals(derive(in_large, smallness="-size"), ["item_id"], ["smallness", "basket"], {"place": "1"})
+    left = materialize(ranked.where(f"place >= {needed}").select("basket", "item_id"), "prefixes")
+    return _with_sizes(left, 1).where("size IS NOT NULL")
 
 
-def _not_set_aside(items: DataFrame, needed: str) -> DataFrame:
-    """What is left of the giants once each item has set its ``needed`` - 1 largest aside.
-
-    Their pairs are candidates only, and so count as having ``met`` 0 times.
-    """
-    ranked = items.selectExpr("item_id", "baskets", "posexplode(giants) AS (larger_ones, basket)")
-    left = ranked.where(f"larger_ones >= {needed} - 1").selectExpr("basket", "item_id", "0 AS met")
-    one_row_per_giant = F.broadcast(left.groupBy("basket").agg(*named(size="count(*)")))
-    return left.join(one_row_per_giant, "basket")
+def _shared_large(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+    """How many large baskets are ``shared`` by each pair, going through those of the item that is in fewer."""
+    ends = "IF(large_a <= large_b, item_a, item_b) AS item_id", "IF(large_a <= large_b, item_b, item_a) AS other"
+    probes = pairs.where("least(large_a, large_b) > 0").selectExpr(*_PAIR, *ends)
+    held = balanced_join(probes, in_large.select("item_id", "basket"), ["item_id"], right_repeats=True)
+    both = held.join(in_large.selectExpr("item_id AS other", "basket"), ["other", "basket"], "left_semi")
+    return both.groupBy(*_PAIR).agg(*named(shared="count(*)"))
 
 
 def _pairs_in_one_row(members: DataFrame) -> DataFrame:
@@ -97,11 +88,14 @@ def _pairs_in_one_row(members: DataFrame) -> DataFrame:
 
 
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """The pairs of large baskets, with every combination of two blocks as a unit of work of its own."""
+    """The pairs of large baskets, with every combination of two blocks as a unit of work of its own.
+
+    They are only suggestions, and so count as having ``met`` 0 times.
+    """
     blocks = derive(derive(members, blocks=f"ceil(size / {block_size})"), block="pmod(xxhash64(item_id), blocks)")
-    lists = blocks.groupBy("basket", "met", "blocks", "block").agg(*named(items=_ITEM_LIST))
-    lower = lists.selectExpr("basket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items", "met")
+    lists = blocks.groupBy("basket", "blocks", "block").agg(*named(items=_ITEM_LIST))
+    lower = lists.selectExpr("basket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items")
     upper = lists.selectExpr("basket", "explode(sequence(0L, block)) AS low", "block AS high", "items AS others")
     cells = lower.join(upper.hint("merge"), ["basket", "low", "high"])
     pairs = derive(derive(cells, one="explode(items)"), other="explode(others)").where("low < high OR one < other")
-    return pairs.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "met")
+    return pairs.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b", "0 AS met")

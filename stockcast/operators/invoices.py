@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from stockcast.config import ForecastConfig
 from stockcast.functions.formulas import derive, named
 from stockcast.functions.text import leading_number
-from stockcast.operators.joins import balanced_join
+from stockcast.operators.joins import balanced_join, sparse_lookup
 
 
 def extract_invoice_no(issues: DataFrame, cfg: ForecastConfig) -> DataFrame:
@@ -41,8 +41,7 @@ def weight_by_listings(issues: DataFrame, invoices: DataFrame, profile: DataFram
     change a weight, so only they are looked up. For a stream of issues, ``profile`` holds typical ones.
     """
     repeated = listing_counts(invoices).where("listings > 1")
-    linked = balanced_join(issues, repeated, ["invoice_no"], "left", left_profile=profile)
-    return derive(linked, weight="coalesce(listings, 1)")
+    return derive(sparse_lookup(issues, repeated, "invoice_no", profile), weight="coalesce(listings, 1)")
 
 
 def customer_listings(invoices: DataFrame) -> DataFrame:

@@ -13,13 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.functions.formulas import having_values
+from stockcast.functions.formulas import derive, having_values, named
 from stockcast.schemas import INTEGER, schema_of
 from stockcast.session import local_table, shuffle_width
+from stockcast.sources.paths import materialize
 
 HOT_KEY_SAMPLE = 0.02
 # Salts are hashed to tasks, so each is kept well under a task's share in case several land together.
 SALTS_PER_SHARE = 8
+# The most 64-bit words in a broadcast Bloom filter. With more keys it lets more rows through, but loses none.
+MAX_FILTER_WORDS = 2**22
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -88,6 +91,36 @@ def balanced_join(
     return joined.where("_right_salt = 0 OR _matched").drop("_matched", *salts)
 
 
+def sparse_lookup(left: DataFrame, right: DataFrame, key: str, left_profile: DataFrame | None = None) -> DataFrame:
+    """A left join in which few left rows find a match, without shuffling the ones that don't.
+
+    Spark's estimate for a computed side is often far too high, so ``right`` is stored to learn its real size. If it
+    is still too large to broadcast, a Bloom filter of its keys is, and only the left rows that pass it are joined.
+    A stream on the left always gets the stored side, and needs a ``left_profile`` in which to look for hot keys.
+    """
+    if left.isStreaming or not fits_broadcast(right):
+        right = materialize(right, "lookup")
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key, "left")
+
+    hashed = f"xxhash64({key})"
+    word = f"pmod({hashed}, {min(right.count() // 2, MAX_FILTER_WORDS - 1) | 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in (40, 46, 52, 58))
+    words = materialize(right.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")), "filter")
+
+    def sifted(rows: DataFrame, passing: bool) -> DataFrame:
+        probed = derive(rows, _word=word).join(F.broadcast(words), "_word", "left")
+        passes = f"{key} IS NOT NULL AND (~coalesce(_bits, 0) & ({bits})) = 0"
+        return probed.where(f"({passes}) = {passing}").select(*rows.columns)
+
+    if left.isStreaming:
+        joined = balanced_join(sifted(left, True), right, [key], "left", left_profile=sifted(left_profile, True))
+    else:
+        # Both sides come straight from a shuffle, so adaptive execution splits the partitions of hot keys.
+        joined = sifted(left, True).join(right, key, "left")
+    return joined.unionByName(sifted(left, False), allowMissingColumns=True)
+
+
 def _with_salt_count(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     return rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left").drop("_key")
 

@@ -22,13 +22,13 @@ SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 24
 
 
-def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> DataFrame:
     """Cut large groups into slices that are each a fraction of a task's share of the rows.
 
     Adds a ``_slice`` number that never falls as the order rises, and whether the group ``_is_cut`` at all.
     """
     placed = rows.withColumn("_place", F.struct(*order))
-    cuts, most_cuts = _sample_cuts(placed, keys)
+    cuts, most_cuts = _sample_cuts(placed, keys, rows.count() if at_most is None else at_most)
     sliced = derive(placed.join(F.broadcast(cuts), list(keys), "left"), _is_cut="_cuts IS NOT NULL", **{SLICE: "0"})
     # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
     for power in reversed(range(most_cuts.bit_length())):
@@ -37,7 +37,7 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return sliced.drop("_place", "_cuts")
 
 
-def _sample_cuts(placed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+def _sample_cuts(placed: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame, int]:
     """The ordered ``_cuts`` of each large group, and the most that one has.
 
     The sample's size, and with it the number of cuts, follows the number of tasks and not of rows. The cuts
@@ -45,7 +45,7 @@ def _sample_cuts(placed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int
     """
     spark = placed.sparkSession
     wanted = SAMPLED_ROWS_PER_SLICE * SLICES_PER_TASK * shuffle_width(spark)
-    sample = placed.select(*keys, "_place").sample(fraction=min(1.0, wanted / max(placed.count(), 1)), seed=0)
+    sample = placed.select(*keys, "_place").sample(fraction=min(1.0, wanted / max(count, 1)), seed=0)
     every_nth = f"filter(sort_array(collect_list(_place)), (place, i) -> (i + 1) % {SAMPLED_ROWS_PER_SLICE} = 0)"
     cuts = sample.groupBy(*keys).agg(*named(_cuts=every_nth)).where("size(_cuts) > 0").toArrow()
     return spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]), default=0)
@@ -57,6 +57,7 @@ def running_totals(
     order: Sequence[str],
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add, per group and up to each row, the sum or maximum of each named formula.
 
@@ -67,11 +68,12 @@ def running_totals(
         sums: Formulas to add up; never null.
         maxima: Formulas whose maximum is kept. Nulls are skipped, so a struct that starts with a rising
             value carries its latest occurrence forward.
+        at_most: A close upper bound on the number of rows, which saves counting them.
     """
     sums, maxima = sums or {}, maxima or {}
     function = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
     aggregates = {name: F.expr(f"{function[name]}({formula})") for name, formula in {**sums, **maxima}.items()}
-    sliced = slice_in_order(rows, keys, order)
+    sliced = slice_in_order(rows, keys, order, at_most)
 
     within_slice = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = derive(sliced, **{name: aggregate.over(within_slice) for name, aggregate in aggregates.items()})

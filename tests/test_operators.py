@@ -4,14 +4,16 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stockcast.operators import baskets
 from stockcast.operators.baskets import frequent_pairs
 from stockcast.operators.components import connected_components
-from stockcast.operators.joins import balanced_join
+from stockcast.operators.joins import balanced_join, sparse_lookup
 from stockcast.operators.running import SLICE, running_totals, slice_in_order
 from tests.support import assert_same_rows
 
@@ -61,6 +63,16 @@ def test_balanced_outer_join_with_hot_keys_on_both_sides(spark, no_broadcast, ho
     assert_same_rows(balanced_join(left, right, ["k"], "left", right_repeats=True), left.join(right, ["k"], "left"))
 
 
+def test_sparse_lookup_equals_a_plain_join_and_shuffles_few_rows(spark, skewed, no_broadcast):
+    left = skewed.selectExpr("nullif(id, 5) AS k", "v")
+    right = spark.range(0, ROWS, 100).selectExpr("nullif(id DIV 200 * 200, 400) AS k", "id AS w")
+    with mock.patch.object(type(left), "join", autospec=True, side_effect=type(left).join) as join:
+        joined = sparse_lookup(left, right, "k")
+    assert_same_rows(joined, left.join(right, "k", "left"))
+    [shuffled] = [call.args[0] for call in join.call_args_list if call.args[2] == "k"]
+    assert shuffled.count() < 0.02 * ROWS
+
+
 def test_a_hot_key_is_joined_by_several_tasks(spark, skewed, no_broadcast, fixed_partitions):
     lookup = spark.range(997).selectExpr("id AS k", "id AS w")
     shares = [
@@ -70,21 +82,21 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, skewed, no_broadcast, fixed
     assert shares[0] > 0.5 and shares[1] < 0.25
 
 
-@pytest.mark.parametrize("max_giants", [6, 100])
+@pytest.mark.parametrize("block_size", [4, 19])
 @pytest.mark.parametrize("min_baskets, min_jaccard", [(3, Fraction(0)), (1, Fraction(0)), (2, Fraction(1, 4))])
-def test_frequent_pairs_equal_brute_force(spark, min_baskets, min_jaccard, max_giants):
+def test_frequent_pairs_equal_brute_force(spark, min_baskets, min_jaccard, block_size):
     rng = random.Random(min_baskets)
-    baskets = [rng.sample(range(60), rng.choice([1, 2, 3, 4, 9, 20, 45])) for _ in range(60)]
-    held = Counter(str(item) for basket in baskets for item in basket)
-    met = Counter(pair for basket in baskets for pair in combinations(sorted(map(str, basket)), 2))
+    drawn = [rng.sample(range(60), rng.choice([1, 2, 3, 4, 9, 20, 45])) for _ in range(60)]
+    held = Counter(str(item) for basket in drawn for item in basket)
+    met = Counter(pair for basket in drawn for pair in combinations(sorted(map(str, basket)), 2))
     expected = [
         (a, b, both, held[a], held[b])
         for (a, b), both in met.items()
         if both >= min_baskets and Fraction(both, held[a] + held[b] - both) >= min_jaccard
     ]
-    rows = [(number, str(item)) for number, basket in enumerate(baskets) for item in basket]
+    rows = [(number, str(item)) for number, basket in enumerate(drawn) for item in basket]
     members = spark.createDataFrame(rows, "basket long, item_id string")
-    pairs = frequent_pairs(members, min_baskets, min_jaccard, block_size=4, max_giants=max_giants)
+    pairs = frequent_pairs(members, min_baskets, min_jaccard, block_size)
     assert expected and sorted(map(tuple, pairs.collect())) == sorted(expected)
 
 
@@ -95,6 +107,15 @@ def test_giant_baskets_are_not_paired_up(spark):
     assert list(map(tuple, frequent_pairs(members, 3).collect())) == [("5", "6", 3, 3, 3)]
 
 
+def test_any_number_of_large_baskets_is_not_paired_up(spark):
+    # 5,000 baskets hold 25 million pairs. Each item is in two of them and in a small one, where it meets one other.
+    large = spark.range(500_000).selectExpr("id DIV 200 * 2 + id % 2 AS basket", "string(id DIV 2) AS item_id")
+    small = spark.range(250_000).selectExpr("-1 - id DIV 2 AS basket", "string(id) AS item_id")
+    with mock.patch.object(baskets, "_pairs_by_blocks", wraps=baskets._pairs_by_blocks) as paired:
+        assert frequent_pairs(large.union(small), 3).count() == 125_000
+    assert paired.call_args.args[0].isEmpty()
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(150)] + [(1000, 1000 + n) for n in range(1, 50)] + [(2000, 2001)]
     labels = connected_components(spark.createDataFrame(edges, "a long, b long"))

@@ -4,8 +4,8 @@ import pytest
 
 from stockcast.plans.customers import top_customers_per_item
 from stockcast.plans.forecasts import stock_forecast
-from stockcast.plans.reports import vendor_report
-from tests.support import physical_plan
+from stockcast.plans.reports import issue_size_profile, vendor_report
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -27,5 +27,15 @@ def test_purchasing_report_reads_no_costs_and_fits_no_line(spark, sample):
     assert "actual_cost" not in plan and "SQRT" not in plan
 
 
+def test_issues_are_sifted_before_they_are_exchanged_by_invoice(spark, sample):
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    profile = issue_size_profile(tight, sample)
+    steps = profile._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchanged = [steps[place + 1 :][:3] for place, step in enumerate(steps) if "hashpartitioning(invoice_no" in step]
+    assert ["_bits" in "".join(below) for below in exchanged if "qty" in below[0]] == [True]
+    assert_same_rows(profile, issue_size_profile(spark, sample))
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 3, Partial" in physical_plan(top_customers_per_item(spark, sample))
