@@ -1,7 +1,7 @@
 """The streaming jobs, each run until it has caught up and returned as its table then stands.
 
-Tables and checkpoints go to ``work_dir``. Calling a job again with the same folder takes in only the files
-that have arrived since. To keep a job running, start it from :mod:`stockcast.streaming` with an interval.
+Tables and checkpoints go to ``work_dir``. Calling a job again with the same folder takes in only the files and
+loads that are new. To keep a job running, start it from :mod:`stockcast.streaming` with an interval.
 """
 
 from __future__ import annotations
@@ -12,21 +12,21 @@ from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.operators.forecast import trend_forecast
 from stockcast.plans.forecasts import forecast_items
 from stockcast.plans.working_copy import LEDGER_EXPORTS, STOCK_EXPORTS, WorkingCopy
-from stockcast.schemas import STOCK, TABLES
+from stockcast.schemas import STOCK
 from stockcast.session import shuffle_width
 from stockcast.sources.paths import StorePath, work_folder
 from stockcast.sources.warehouse import Warehouse
 from stockcast.streaming.alerts import live_overrun_alerts
 from stockcast.streaming.exports import watch_ledger_exports, watch_stock_exports
-from stockcast.streaming.runner import read_feed
+from stockcast.streaming.feeds import TableFeed
 from stockcast.streaming.views import live_customer_usage, live_issue_sizes, live_rolling_demand, live_stock_forecast
 
 BATCH_BYTES_PER_TASK = 128 * 2**20
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
-    limit = None if whole_backlog else BATCH_BYTES_PER_TASK * shuffle_width(spark)
-    return read_feed(StorePath(spark, data_dir) / f"{name}.parquet", TABLES[name], limit)
+def _feed(books: Warehouse, name: str, path: StorePath, whole_backlog: bool = False) -> DataFrame:
+    limit = None if whole_backlog else BATCH_BYTES_PER_TASK * shuffle_width(books.spark)
+    return TableFeed(books, name, path / "feeds" / name).stream(limit)
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -49,39 +49,39 @@ def stream_stock_forecast(
     spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG, work_dir: str | None = None
 ) -> DataFrame:
     """The stock forecast, kept current from the streams of issues and adjustments."""
-    feeds = _feed(spark, data_dir, "issues"), _feed(spark, data_dir, "adjustments")
-    path = work_folder(spark, work_dir, "streams") / "stock_forecast"
-    return live_stock_forecast(*feeds, Warehouse(spark, data_dir), path, cfg).finish()
+    books, path = Warehouse(spark, data_dir), work_folder(spark, work_dir, "streams") / "stock_forecast"
+    feeds = _feed(books, "issues", path), _feed(books, "adjustments", path)
+    return live_stock_forecast(*feeds, books, path, cfg).finish()
 
 
 def stream_issue_sizes(
     spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG, work_dir: str | None = None
 ) -> DataFrame:
     """The issue-size profile, kept current from the stream of issues."""
-    path = work_folder(spark, work_dir, "streams") / "issue_sizes"
-    return live_issue_sizes(_feed(spark, data_dir, "issues"), Warehouse(spark, data_dir), path, cfg).finish()
+    books, path = Warehouse(spark, data_dir), work_folder(spark, work_dir, "streams") / "issue_sizes"
+    return live_issue_sizes(_feed(books, "issues", path), books, path, cfg).finish()
 
 
 def stream_customer_usage(
     spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG, work_dir: str | None = None
 ) -> DataFrame:
     """Monthly usage per customer, kept current from the streams of issues and invoices."""
-    feeds = _feed(spark, data_dir, "issues"), _feed(spark, data_dir, "invoices")
-    return live_customer_usage(*feeds, work_folder(spark, work_dir, "streams") / "customer_usage", cfg).finish()
+    books, path = Warehouse(spark, data_dir), work_folder(spark, work_dir, "streams") / "customer_usage"
+    return live_customer_usage(_feed(books, "issues", path), _feed(books, "invoices", path), books, path, cfg).finish()
 
 
 def stream_rolling_demand(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Demand over four-week windows that advance weekly, an early sign of change between yearly forecasts."""
     path = work_folder(spark, work_dir, "streams") / "rolling_demand"
-    return live_rolling_demand(_feed(spark, data_dir, "issues"), path).finish()
+    return live_rolling_demand(_feed(Warehouse(spark, data_dir), "issues", path), path).finish()
 
 
 def stream_overrun_alerts(
     spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT_CONFIG, work_dir: str | None = None
 ) -> DataFrame:
     """One alert per item as soon as its issues in the forecast year pass the upper forecast for that year."""
-    limits = trend_forecast(forecast_items(Warehouse(spark, data_dir), cfg), cfg)
-    path = work_folder(spark, work_dir, "streams") / "overrun_alerts"
+    books, path = Warehouse(spark, data_dir), work_folder(spark, work_dir, "streams") / "overrun_alerts"
+    limits = trend_forecast(forecast_items(books, cfg), cfg)
     # Files that were written together need not be in seq order, so they have to arrive in the same batch.
-    issues = _feed(spark, data_dir, "issues", whole_backlog=True)
+    issues = _feed(books, "issues", path, whole_backlog=True)
     return live_overrun_alerts(issues, limits, cfg.forecast_year, path).finish()

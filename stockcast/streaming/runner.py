@@ -26,8 +26,10 @@ STATE_SETTINGS = {
 ARROW_BATCHES_PER_COMBINE = 32
 
 
-def read_feed(path: StorePath, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
-    """A stream of the Parquet files at a path: those already there, and for a folder those that arrive.
+def read_feed(
+    path: StorePath, schema: StructType, max_batch_bytes: int | None = None, in_subfolders: bool = False
+) -> DataFrame:
+    """A stream of the Parquet files at a path, or one level below: those already there, and those that arrive.
 
     With ``max_batch_bytes``, a backlog is worked off in several batches, oldest files first.
     """
@@ -37,7 +39,7 @@ def read_feed(path: StorePath, schema: StructType, max_batch_bytes: int | None =
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # The file source takes a single file only by way of a glob, here an empty alternative.
-    return reader.parquet(path.pattern + "{}")
+    return reader.parquet(path.pattern + ("/*" if in_subfolders else "{}"))
 
 
 @contextmanager

@@ -7,18 +7,20 @@ checkpoint inside the folder of the table that it maintains, and starting it aga
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.config import ForecastConfig
-from stockcast.functions.formulas import having_values, named
+from stockcast.functions.formulas import derive, having_values, named
 from stockcast.ingest.forecasts import forecast_table, merge_demand
 from stockcast.operators.invoices import customer_listings, invoiced, weight_by_listings
+from stockcast.operators.joins import hot_keys
 from stockcast.operators.profiles import issue_size_stats, sized_issues
-from stockcast.operators.series import item_movements, period_filter, yearly_demand
-from stockcast.schemas import DAY, INTEGER, POSTING, TEXT, schema_of
+from stockcast.operators.series import item_movements, period_filter, period_pivot, posting_digest
+from stockcast.schemas import DAY, INTEGER, TEXT, schema_of
 from stockcast.sources.paths import StorePath, materialize
 from stockcast.sources.tables import KeyedTable, Table
 from stockcast.sources.warehouse import Warehouse
@@ -59,7 +61,8 @@ def live_stock_forecast(
     return to 0 is deleted. The item master and stock are read from ``books``.
     """
     postings = period_filter(item_movements(issues.unionByName(adjustments)), cfg.years)
-    totals = yearly_demand(combine_in_tasks(postings, POSTING.names).dropDuplicates(), cfg.years)
+    narrow = combine_in_tasks(derive(postings, digest=posting_digest()), ["digest", "item_id", "txn_year", "qty"])
+    totals = period_pivot(narrow.dropDuplicates(["digest"]), cfg.years, {"demand": "qty"})
     table = forecast_table(path, cfg)
 
     def refit(changed: DataFrame, _: int) -> None:
@@ -89,12 +92,18 @@ def live_rolling_demand(issues: DataFrame, path: StorePath, weeks: int = 4, ever
 
 
 def live_customer_usage(
-    issues: DataFrame, invoices: DataFrame, path: StorePath, cfg: ForecastConfig, every: str | None = None
+    issues: DataFrame,
+    invoices: DataFrame,
+    books: Warehouse,
+    path: StorePath,
+    cfg: ForecastConfig,
+    every: str | None = None,
 ) -> LiveTable:
     """Monthly usage per customer from a join of two streams, whichever side of a match arrives first.
 
     An issue counts once for each distinct customer of its invoice. The join yields every match once, and
-    each batch's matches are added to the table in the commit that notes the batch.
+    each batch's matches are added to the table in the commit that notes the batch. ``books`` shows at the first
+    start which invoice numbers are hot. Each of those is spread over a grid of state keys, by month and by customer.
     """
     keys, measures = ["customer_id", "txn_month"], ["issue_rows", "issued_qty"]
     dated = having_values(issues, "txn_date", "qty")
@@ -111,4 +120,27 @@ def live_customer_usage(
             touched = table.read().join(gains, keys, "left_semi")
             table.merge(touched.unionByName(gains).groupBy(*keys).agg(*sums), notes={"batch_id": batch_id})
 
-    return LiveTable(table, start_stream(usage.join(customers, "invoice_no"), add, path / "checkpoint", every=every))
+    hot = _hot_invoices(books, path / "hot_invoices", cfg)
+    usage = _on_grid(usage, hot, "txn_month", along="grid_row", across="grid_column")
+    customers = _on_grid(customers, hot, "customer_id", along="grid_column", across="grid_row")
+    matches = usage.join(customers, ["invoice_no", "grid_row", "grid_column"])
+    return LiveTable(table, start_stream(matches, add, path / "checkpoint", every=every))
+
+
+def _hot_invoices(books: Warehouse, path: StorePath, cfg: ForecastConfig) -> DataFrame:
+    """The hot numbers, fewer than two per task, with the ``side`` of their grid. State keys outlast a restart."""
+    table = Table(path, schema_of(invoice_no=INTEGER, side=INTEGER))
+    if not table.commit.number:
+        stored = invoiced(books.issues, cfg), customer_listings(books.invoices)
+        sides = [hot_keys(rows, ["invoice_no"]) for rows in stored]
+        found = [hot.selectExpr("_key.invoice_no", "ceil(sqrt(_salts)) AS side") for hot in sides if hot is not None]
+        table.replace(reduce(DataFrame.union, found, table.read()).groupBy("invoice_no").agg(*named(side="max(side)")))
+    return table.read()
+
+
+def _on_grid(rows: DataFrame, hot: DataFrame, value: str, along: str, across: str) -> DataFrame:
+    """Give each row one place ``along`` its number's grid by a value, and repeat it for each place ``across``."""
+    sized = derive(rows.join(F.broadcast(hot), "invoice_no", "left"), side="coalesce(side, 1)")
+    return sized.selectExpr(
+        *rows.columns, f"pmod(xxhash64({value}), side) AS {along}", f"explode(sequence(0, side - 1)) AS {across}"
+    )

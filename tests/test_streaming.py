@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from stockcast import Warehouse
 from stockcast.config import DEFAULT_CONFIG
+from stockcast.ingest.ledgers import rebuild_ledgers, sync_ledgers
+from stockcast.ingest.results import load_log
 from stockcast.plans import streams, streams_sql
 from stockcast.plans.forecasts import stock_forecast
 from stockcast.schemas import LEDGER
@@ -16,11 +18,14 @@ from stockcast.sources.exports import ExportFolder
 from stockcast.sources.paths import StorePath
 from stockcast.streaming.alerts import live_overrun_alerts
 from stockcast.streaming.exports import watch_ledger_exports, watch_stock_exports
+from stockcast.streaming.feeds import TableFeed
 from stockcast.streaming.runner import read_feed
-from stockcast.streaming.views import live_stock_forecast
+from stockcast.streaming.views import live_rolling_demand, live_stock_forecast
 from tests.awkward_books import awkward_tables
 from tests.support import (
+    Stopped,
     assert_same_rows,
+    invoice,
     item,
     posting,
     read_rows,
@@ -70,6 +75,77 @@ def test_shuffled_deliveries_with_repeated_batches(spark, whole, tmp_path, job,
     assert_same_rows(result, run_sql(getattr(streams_sql, job.__name__.upper()), whole))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_stock_forecast,
+        streams.stream_issue_sizes,
+        streams.stream_customer_usage,
+        streams.stream_rolling_demand,
+        streams.stream_overrun_alerts,
+    ],
+)
+def test_loaded_rows_count_once_and_uncommitted_ones_never(spark, make_books, tmp_path, job):
+    days = ["2021-06-01", "2021-07-01", "2022-01-03", "2022-01-04"]
+    issues = [posting("A", day, qty, "Invoice # 7") for day, qty in zip(days, [1, 50, 40, 60])]
+    others = dict(item_master=[item("A")], invoices=[invoice(7, "C")])
+    location, inbox = make_books(issues=issues[:1], **others), tmp_path / "exports"
+    for count in (3, 4):
+        write_export(inbox, f"issues_{count}.csv", issues[:count][::-1])
+        with stop_at_move(0), pytest.raises(Stopped):
+            sync_ledgers(Warehouse(spark, location), ExportFolder(spark, inbox), ["issues"])
+        sync_ledgers(Warehouse(spark, location), ExportFolder(spark, inbox), ["issues"])
+        result = job(spark, location, work_dir=str(tmp_path / "work"))
+        forget_last_commit(tmp_path / "work")
+    at_once = make_books(issues=[{**row, "seq": seq} for seq, row in enumerate(issues, 10)], **others)
+    expected = run_sql(getattr(streams_sql, job.__name__.upper()), at_once)
+    assert expected.num_rows
+    assert_same_rows(result, expected)
+
+
+def test_a_rebuilt_ledger_needs_a_new_stream_which_reads_none_of_the_old_rows(spark, make_books, tmp_path):
+    location, inbox = make_books(issues=[A]), tmp_path / "exports"
+    streams.stream_issue_sizes(spark, location, work_dir=str(tmp_path / "old"))
+    for record in (B, C):
+        write_export(inbox, "issues.csv", [record])
+        rebuild_ledgers(Warehouse(spark, location), ExportFolder(spark, inbox))
+    with pytest.raises(RuntimeError, match="rewritten"):
+        streams.stream_issue_sizes(spark, location, work_dir=str(tmp_path / "old"))
+    assert [row.item_id for row in streams.stream_issue_sizes(spark, location).collect()] == ["C"]
+
+
+def test_a_running_stream_follows_loads(spark, make_books, tmp_path):
+    books, work = Warehouse(spark, make_books(issues=[A])), StorePath(spark, tmp_path)
+    feed = TableFeed(books, "issues", work / "feed")
+    live = live_rolling_demand(feed.stream(), work / "demand", weeks=1, every="200 milliseconds")
+    following = feed.follow("200 milliseconds")
+    try:
+        write_export(tmp_path / "exports", "issues.csv", [B, A])
+        sync_ledgers(books, ExportFolder(spark, tmp_path / "exports"), ["issues"])
+        for query in (following, following, live.query, live.query):
+            query.processAllAvailable()
+        assert dict(live.table.read().select("item_id", "issue_rows").collect()) == {"A": 1, "B": 1}
+    finally:
+        following.stop()
+        live.query.stop()
+
+
+def test_postings_that_differ_in_the_sign_of_a_zero_are_one(spark, make_books):
+    issues = [posting(qty=5, unit_price=price) for price in (0.0, -0.0, None)]
+    issues += [posting(qty=100, comment=comment) for comment in (None, "null")]
+    books = make_books(issues=issues, item_master=[item("A")])
+    assert streams.stream_stock_forecast(spark, books).first().demand_2021 == 210
+
+
+def test_a_hot_invoice_number_is_spread_over_state_keys(spark, make_books, tmp_path):
+    issues = [posting(day=f"2021-{n % 12 + 1:02}-01", comment=f"Invoice # {n if n % 2 else 8}") for n in range(900)]
+    books = make_books(issues=issues, invoices=[invoice(n if n % 3 else 8, f"C{n % 50}") for n in range(900)])
+    usage = streams.stream_customer_usage(spark, books, work_dir=str(tmp_path / "work"))
+    assert_same_rows(usage, run_sql(streams_sql.STREAM_CUSTOMER_USAGE, books))
+    state = spark.read.load(f"{tmp_path}/work/customer_usage/checkpoint", "statestore", joinSide="left")
+    assert state.where("value.invoice_no = 8").select("key").distinct().count() > 8
+
+
 def test_rolling_windows_ignore_the_time_zone(spark, whole):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
@@ -141,6 +217,17 @@ def test_ledger_exports_load_once_across_a_stop(spark, make_books, tmp_path, mov
     assert run() == list("ABCAAD")
 
 
+def test_a_corrected_export_is_offered_again_and_an_unchanged_one_is_not(spark, make_books, tmp_path):
+    books, inbox = Warehouse(spark, make_books(issues=[A])), tmp_path / "exports"
+    write_export(inbox, "issues_1.csv", [C])
+    for correction in (None, None, [C, B, A], None):
+        if correction:
+            write_export(inbox, "issues_1.csv", correction)
+        watch_ledger_exports(books, ExportFolder(spark, inbox), books.changes / "checkpoint").awaitTermination()
+    assert [row.status for row in load_log(books).orderBy("logged_at").collect()] == ["refused", "loaded"]
+    assert books.issues.count() == 3
+
+
 def test_stock_stays_at_the_newest_valid_snapshot(spark, make_books, tmp_path):
     books, inbox = Warehouse(spark, make_books(stock=[stock_row("A", 0)])), tmp_path / "exports"
     for number, on_hand, expected in [(9, "bad", 0), (2, 2, 2), (1, 1, 2), (3, 3, 3)]:
