@@ -24,14 +24,14 @@ def _fit_unit_cutoff(residuals: np.ndarray) -> np.ndarray:
     moving = np.flatnonzero(np.abs(residuals).max(axis=1) > 1)
     for _ in range(MAX_STEPS):
         if not moving.size:
-            break
+            return lines
         misses = residuals[moving] - np.einsum("ri,xi->rx", lines[moving], design)
         weights = 1 / np.maximum(np.abs(misses), 1)
         pull = np.einsum("rx,xi->ri", weights * misses, design)
         step = np.linalg.solve(np.einsum("rx,xij->rij", weights, products), pull[..., None])[..., 0]
         lines[moving] += step
         moving = moving[np.abs(step * design[-1]).sum(axis=1) > TOLERANCE]
-    return lines
+    raise ArithmeticError(f"the Huber fit of {len(moving)} items did not converge in {MAX_STEPS} steps")
 
 
 def _shift(series: pa.Array, slope: pa.Array, intercept: pa.Array, cutoff: pa.Array) -> pa.Array:

@@ -6,22 +6,22 @@ what was known at the end of the year before, and what then happened. MLlib does
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named
-from stockcast.operators.series import any_nonzero, item_movements, period_filter
+from stockcast.operators.series import any_nonzero, item_movements
 from stockcast.sources.paths import StorePath
 
+logger = logging.getLogger(__name__)
+
 HISTORY_YEARS = 5
-TRAINING_YEARS = 3
 
 # Demand in the years before the target year, oldest first.
 HISTORY = [f"demand_{lag}" for lag in range(HISTORY_YEARS, 0, -1)]
@@ -42,14 +42,13 @@ _VOLUME = [
 
 
 def item_years(issues: DataFrame, target_year: int) -> DataFrame:
-    """One example per item and ``year``, for the target year and the training years before it.
+    """One example per item and ``year``, for the target year and all years before it.
 
     Columns with the suffix ``_0`` describe the year itself and are outcomes. All others come from the
     years before it, the suffix saying how many.
     """
-    first_target = target_year - TRAINING_YEARS
-    postings = period_filter(item_movements(issues), range(first_target - HISTORY_YEARS, target_year + 1))
-    yearly = postings.groupBy("item_id", "txn_year").agg(
+    postings = item_movements(issues).where(f"txn_date < DATE '{target_year + 1}-01-01'")
+    yearly = derive(postings, txn_year="year(txn_date)").groupBy("item_id", "txn_year").agg(
         *named(
             demand="sum(qty)",
             issues="count_if(qty > 0)",
@@ -68,32 +67,27 @@ def item_years(issues: DataFrame, target_year: int) -> DataFrame:
         idle_days=f"least(datediff(make_date(year, 1, 1), max(IF(lag > 0, last_issue, NULL))), {365 * len(_RECENT)})",
         log_size="ln(coalesce(avg(IF(lag > 0, smallest, NULL)), 1))",
     )
-    return lagged.where(f"year BETWEEN {first_target} AND {target_year}").groupBy("item_id", "year").agg(*features)
-
-
-def load_or_train(path: StorePath, train: Callable[[], PipelineModel]) -> PipelineModel:
-    """The model saved at ``path``; if there is none, train one and save it there whole."""
-    if path.exists():
-        return PipelineModel.load(str(path))
-    model = train()
-    draft = path.draft()
-    model.save(str(draft))
-    draft.move_to(path)
-    return model
+    return lagged.where(f"year <= {target_year}").groupBy("item_id", "year").agg(*features)
 
 
 def _score_year(
     examples: DataFrame, features: list[str], year: int, estimator: Estimator, untrained: str, path: StorePath
 ) -> DataFrame:
-    """Score one year's examples with a model of the years before, or by a fixed formula if there are none."""
-    vectors = examples.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    """Score one year's examples with the model saved at ``path``, or train one on the years before and save it whole.
 
-    def train() -> PipelineModel:
-        past = vectors.where(f"year < {year}").select("features", "label")
-        fallback = SQLTransformer(statement=f"SELECT *, {untrained} AS prediction FROM __THIS__")
-        return Pipeline(stages=[fallback if past.isEmpty() else estimator]).fit(past)
-
-    return load_or_train(path, train).transform(vectors.where(f"year = {year}"))
+    If no earlier year has an example, a fixed formula stands in, with a warning, and nothing is saved.
+    """
+    vectors = examples.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    past, present = vectors.where(f"year < {year}").select("features", "label"), vectors.where(f"year = {year}")
+    if path.exists():
+        return PipelineModel.load(str(path)).transform(present)
+    if past.isEmpty():
+        logger.warning("no year before %d has an example to train on; scoring by %s instead", year, untrained)
+        return derive(present, prediction=untrained)
+    model, draft = Pipeline(stages=[estimator]).fit(past), path.draft()
+    model.save(str(draft))
+    draft.move_to(path)
+    return model.transform(present)
 
 
 def predict_demand(examples: DataFrame, year: int, model_path: StorePath) -> DataFrame:

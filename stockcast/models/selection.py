@@ -2,11 +2,11 @@
 
 Each family maps the history of a batch of items, one per row, to their next twelve months. Its settings are
 tuned on the error of forecasts made from earlier points of the history, and Spark keeps the best family.
-The error is that of demand accumulated over the months ahead, since that is what stock has to cover.
+The error is the mean absolute one of demand accumulated over the months ahead, which is what stock has to cover.
 
 A few years of lumpy demand are little to choose by, and the best of many candidates is often just the
-luckiest. Two guards keep the search honest: one-off spikes are trimmed first, and a slow, general-purpose
-baseline stands unless a candidate beats it clearly.
+luckiest. So cautious candidates compete on equal terms: a blend of several families, and each family fitted
+without one-off spikes. All are scored against real demand, and the least error wins.
 """
 
 import sys
@@ -23,16 +23,6 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AHEAD = np.arange(1, 13)
-# A month counts for at most this many times the item's third-largest, so a peak that recurs is left alone.
-SPIKE_LIMIT = 2
-# The share of the baseline's error that a candidate must get down to.
-CLEAR_WIN = 0.6
-
-
-def _trim_spikes(history: np.ndarray) -> np.ndarray:
-    largest = np.sort(history, axis=1)[:, -3:]
-    limit = SPIKE_LIMIT * np.where(largest > 0, largest, np.inf).min(axis=1, keepdims=True)
-    return np.asfortranarray(np.clip(history, -limit, limit))
 
 
 def moving_average(history: np.ndarray, months: int) -> np.ndarray:
@@ -72,6 +62,12 @@ def intermittent(history: np.ndarray, alpha: float, beta: float) -> np.ndarray:
     return np.repeat((size * chance)[:, None], 12, axis=1)
 
 
+def blend(history: np.ndarray, months: int) -> np.ndarray:
+    """The mean of a short and a long average, a smoothed forecast and a line, whose errors partly cancel."""
+    parts = moving_average(history, 12), moving_average(history, months), exponential_smoothing(history, 0.1, 0.1)
+    return np.mean([*parts, np.maximum(linear_trend(history, 2 * months), 0)], axis=0)
+
+
 def baseline(history: np.ndarray, alpha: float, beta: float) -> np.ndarray:
     """Exponential smoothing with fixed, slow weights: seldom the best for an item and seldom far off."""
     return exponential_smoothing(history, alpha, beta)
@@ -84,26 +80,44 @@ FAMILIES = {
     intermittent: {"alpha": (0.05, 0.2), "beta": (0.05, 0.1, 0.2)},
     seasonal_profile: {"months": (12, 24), "strength": (0.5, 1.0)},
     linear_trend: {"months": (24, 48)},
+    blend: {"months": (24,)},
     baseline: {"alpha": (0.05,), "beta": (0.1,)},
 }
 
 
+def _without_spikes(history: np.ndarray) -> np.ndarray:
+    """Each month cut to twice the third-largest or twice a neighbour, so a peak that recurs or lasts is left alone."""
+    largest, padded = np.sort(history, axis=1)[:, -3:], np.pad(history, ((0, 0), (1, 1)))
+    usual = np.where(largest > 0, largest, np.inf).min(axis=1, keepdims=True)
+    limit = 2 * np.maximum(usual, np.maximum(padded[:, :-2], padded[:, 2:]))
+    return np.asfortranarray(np.clip(history, -limit, limit))
+
+
+def candidates(family: Callable, history: np.ndarray) -> dict[str, np.ndarray]:
+    """The forecast of each of a family's settings by its description, from nothing but the given history."""
+    grid = [dict(zip(FAMILIES[family], values)) for values in product(*FAMILIES[family].values())]
+    forecasts = {}
+    for (spikes, known), settings in product([("cut", _without_spikes(history)), ("kept", history)], grid):
+        label = ", ".join(f"{name}={value}" for name, value in {**settings, "spikes": spikes}.items())
+        forecasts[label] = np.maximum(family(known, **settings), 0)
+    return forecasts
+
+
 def _tuned(family: Callable, n_months: int) -> Column:
     """Per item, the family's least validation error, the settings that reach it and their forecast."""
-    grid = [dict(zip(FAMILIES[family], values)) for values in product(*FAMILIES[family].values())]
-    labels = [", ".join(f"{name}={value}" for name, value in settings.items()) for settings in grid]
     origins = range(24, n_months - 11, 6)
 
     def tune(series: pa.Array) -> pa.Array:
-        demand = _trim_spikes(series.flatten().to_numpy().reshape(len(series), n_months))
+        demand = np.asfortranarray(series.flatten().to_numpy().reshape(len(series), n_months))
 
-        def forecasts(origin: int) -> np.ndarray:
-            return np.maximum([family(demand[:, :origin], **settings) for settings in grid], 0)
+        def errors_from(origin: int) -> np.ndarray:
+            misses = np.array([*candidates(family, demand[:, :origin]).values()]) - demand[:, origin : origin + 12]
+            return np.abs(np.cumsum(misses, axis=2)).mean(axis=2)
 
-        shortfalls = (np.cumsum(forecasts(origin) - demand[:, origin : origin + 12], axis=2) for origin in origins)
-        errors = np.sqrt(sum((shortfall**2).mean(axis=2) for shortfall in shortfalls) / len(origins))
+        errors = np.mean([errors_from(origin) for origin in origins], axis=0)
+        labels, forecasts = zip(*candidates(family, demand).items())
         best = errors.argmin(axis=0)
-        forecast = forecasts(n_months)[best, np.arange(len(best))]
+        forecast = np.array(forecasts)[best, np.arange(len(best))]
         months = pa.ListArray.from_arrays(np.arange(0, forecast.size + 1, 12), forecast.ravel())
         columns = [errors.min(axis=0), pa.array(labels).take(best), forecast.sum(axis=1), months]
         return pa.StructArray.from_arrays(columns, ["error", "settings", "total", "forecast"])
@@ -118,8 +132,8 @@ def best_model(series: DataFrame, n_months: int) -> DataFrame:
     tuned = series.select("item_id", *[_tuned(family, n_months).alias(family.__name__) for family in FAMILIES])
 
     def entry(rank: int, family: Callable) -> str:
-        name, handicap = family.__name__, CLEAR_WIN if family is baseline else 1
-        return f"struct({name}.error * {handicap} AS score, {rank} AS rank, '{name}' AS family, {name} AS fit)"
+        name = family.__name__
+        return f"struct({name}.error AS error, {rank} AS rank, '{name}' AS family, {name} AS fit)"
 
     entries = ", ".join(entry(rank, family) for rank, family in enumerate(FAMILIES))
     return tuned.withColumn("best", F.expr(f"least({entries})")).selectExpr(

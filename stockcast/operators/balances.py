@@ -48,18 +48,21 @@ def stockout_runs(balances: DataFrame) -> DataFrame:
     return empty.groupBy("item_id", "restocked_date").agg(*extremes)
 
 
-def level_spans(movements: DataFrame, stock: DataFrame, years: Sequence[int]) -> DataFrame:
+def level_spans(movements: DataFrame, stock: DataFrame, years: Sequence[int], from_launch: bool = False) -> DataFrame:
     """Cover a run of years, for every stock item, with spans of days that close at one ``level``.
 
     A span runs from ``since`` up to but not including ``until``, the day of the item's next movement, whose
     ``demand`` it carries. Spans can reach outside the years; ``days_within`` clips them.
+
+    With ``from_launch``, an item's spans begin with its first movement ever, and that day counts as one in stock.
     """
     eve = f"DATE '{years[0] - 1}-12-31'"
-    balances = closing_balances(movements.where(f"txn_date > {eve}"), stock, "left")
+    balances = closing_balances(movements if from_launch else movements.where(f"txn_date > {eve}"), stock, "left")
     newest_first = Window.partitionBy("item_id").orderBy(F.desc("txn_date"))
     linked = derive(balances, previous=F.lead("txn_date").over(newest_first), place=F.row_number().over(newest_first))
-    before_movement = f"""named_struct('since', coalesce(previous, {eve}), 'until', txn_date,
-                                       'level', closing_qty - net_qty, 'demand', demand)"""
+    launch = f"{from_launch} AND previous IS NULL"
+    since, level = f"IF({launch}, txn_date - 1, coalesce(previous, {eve}))", f"IF({launch}, 1, closing_qty - net_qty)"
+    before_movement = f"named_struct('since', {since}, 'until', txn_date, 'level', {level}, 'demand', demand)"
     after_last = f"""named_struct('since', coalesce(txn_date, {eve}), 'until', IF(place = 1, DATE '9999-01-01', NULL),
                                   'level', closing_qty, 'demand', 0L)"""
     return linked.selectExpr("item_id", f"inline(array({before_movement}, {after_last}))").where("until IS NOT NULL")

@@ -15,7 +15,7 @@ from stockcast.models.huber import huber_shift
 from stockcast.models.selection import best_model
 from stockcast.models.smoothing import croston, holt
 from stockcast.operators.regression import fit_moments, grouped_moments, line_total, moment_aggregates
-from stockcast.operators.series import demand_union, monthly_series, monthly_totals
+from stockcast.operators.series import monthly_series, monthly_totals
 from stockcast.sources.warehouse import Books, open_books
 
 # The limits on mean interval and squared variation that separate the four demand patterns.
@@ -23,13 +23,17 @@ REGULAR_INTERVAL = Fraction("1.32")
 STEADY_CV2 = Fraction("0.49")
 
 
+def _issues(spark: SparkSession, data_dir: Books, cfg: ForecastConfig) -> DataFrame:
+    return open_books(spark, data_dir).scan("issues", years=cfg.years)
+
+
 def _next_year(cfg: ForecastConfig) -> str:
     return f"{line_total(cfg.n_months + 1, cfg.n_months + 12)} AS next_year_demand"
 
 
 def monthly_trend(spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """A least-squares line through each item's monthly totals, and its sum over the next twelve months."""
-    fit = fit_moments(grouped_moments(monthly_totals(open_books(spark, data_dir).issues, cfg), cfg.n_months))
+    fit = fit_moments(grouped_moments(monthly_totals(_issues(spark, data_dir, cfg), cfg), cfg.n_months))
     return fit.selectExpr("item_id", "points AS active_months", "slope", "intercept", "r2", "slope_se", _next_year(cfg))
 
 
@@ -42,7 +46,7 @@ def seasonal_forecast(spark: SparkSession, data_dir: Books, cfg: ForecastConfig
     """
     n = cfg.n_periods
     scale = 48 * n * (n * n - 1)
-    months = monthly_totals(open_books(spark, data_dir).issues, cfg)
+    months = monthly_totals(_issues(spark, data_dir, cfg), cfg)
     by_calendar_month = ", ".join(f"sum(IF((x - 1) % 12 = {month}, y, 0))" for month in range(12))
     half_years_from_middle = f"(2 * ((x - 1) DIV 12) - {n - 1})"
     sums = named(half_slope=f"sum({half_years_from_middle} * y)", sum_y="sum(y)", sums=f"array({by_calendar_month})")
@@ -63,7 +67,7 @@ def demand_patterns(spark: SparkSession, data_dir: Books, cfg: ForecastConfig =
     The classes cross how often an item has a month of demand with how much those months vary in size.
     Both limits are tested in integers, so an item exactly on one never falls on the wrong side.
     """
-    months = monthly_totals(open_books(spark, data_dir).issues, cfg).where("y > 0")
+    months = monthly_totals(_issues(spark, data_dir, cfg), cfg).where("y > 0")
     squared_sum = f"{wide('sum_y')} * sum_y"
     sums = derive(grouped_moments(months, cfg.n_months), spread=f"points * sum_yy - {squared_sum}", scale=squared_sum)
     regular = f"n * {REGULAR_INTERVAL.denominator} < points * {REGULAR_INTERVAL.numerator}"
@@ -81,7 +85,7 @@ def smoothed_forecast(
     spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, alpha: float = 0.2, beta: float = 0.1
 ) -> DataFrame:
     """Forecast from an exponentially smoothed level and trend, which weigh recent months more than a line does."""
-    series = monthly_series(open_books(spark, data_dir).issues, cfg)
+    series = monthly_series(_issues(spark, data_dir, cfg), cfg)
     return derive(series, fit=holt("series", alpha, beta)).selectExpr(
         "item_id",
         "fit.level AS final_level",
@@ -95,7 +99,7 @@ def intermittent_forecast(
     spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, alpha: float = 0.1
 ) -> DataFrame:
     """Forecast slow movers by smoothing the size of their demands and the gaps between them separately."""
-    months = monthly_totals(open_books(spark, data_dir).issues, cfg).where("y > 0")
+    months = monthly_totals(_issues(spark, data_dir, cfg), cfg).where("y > 0")
     demands = months.groupBy("item_id").agg(*named(demands="sort_array(collect_list(struct(x, y)))"))
     return derive(demands, fit=croston("demands", alpha)).selectExpr(
         "item_id",
@@ -114,7 +118,7 @@ def robust_trend(
     Residuals beyond ``cutoff``, ``tuning`` times the residual error of the least-squares line, count
     linearly instead of by their square.
     """
-    moments = monthly_series(open_books(spark, data_dir).issues, cfg, **moment_aggregates(cfg.n_months))
+    moments = monthly_series(_issues(spark, data_dir, cfg), cfg, **moment_aggregates(cfg.n_months))
     plain = derive(fit_moments(moments), cutoff=f"{double(tuning)} * residual_se")
     shifted = derive(plain, shift=huber_shift("series", "slope", "intercept", "cutoff"))
     robust = derive(shifted, slope="slope + shift.slope", intercept="intercept + shift.intercept")
@@ -125,10 +129,10 @@ def auto_model_forecast(spark: SparkSession, data_dir: Books, cfg: ForecastConfi
     """Tune several model families on each item's history and forecast next year's months with the best.
 
     Demand is issues and adjustments together, repeats counted once. ``validation_error`` is the winner's
-    error on months that it had not seen; ``baseline_error`` is that of the model that applies by default.
+    error on the real demand of months that it had not seen, and no candidate's is less. ``baseline_error`` is that of
+    slow, untuned smoothing.
     """
-    books = open_books(spark, data_dir)
-    chosen = best_model(monthly_series(demand_union(books.issues, books.adjustments), cfg), cfg.n_months)
+    chosen = best_model(monthly_series(open_books(spark, data_dir).demand(cfg.years), cfg), cfg.n_months)
     return chosen.selectExpr("*", "posexplode(forecast) AS (place, predicted)").selectExpr(
         "item_id",
         f"make_date({cfg.last_year + 1}, place + 1, 1) AS forecast_month",

@@ -74,10 +74,11 @@ def lost_demand_estimate(
     """Estimate the demand that went unmet while items were out of stock, and forecast with it added back.
 
     Issues understate demand when the shelf is empty, and a forecast from them keeps the item short. Days
-    out of stock are therefore filled at the rate of the days in stock, and the trend is fitted again.
+    out of stock are therefore filled at the rate of the days in stock, and the trend is fitted again. No item
+    loses demand before its first movement.
     """
     books = open_books(spark, data_dir)
-    exposure = stock_exposure(level_spans(_movements(books, cfg), books.stock, cfg.years), cfg)
+    exposure = stock_exposure(level_spans(_movements(books, cfg), books.stock, cfg.years, from_launch=True), cfg)
     losses = lost_demand(active_items(exposure, cfg.columns("demand")), cfg, prior_days)
     observed = derive(trend_forecast(losses, cfg), observed_demand="sum_y", observed_forecast="predicted")
     corrected = derive(observed, **{f"demand_{year}": f"demand_{year} + lost_{year}" for year in cfg.years})

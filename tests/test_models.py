@@ -11,6 +11,8 @@ from pyspark.ml import Pipeline
 
 from stockcast import Warehouse
 from stockcast.config import DEFAULT_CONFIG
+from stockcast.models import huber
+from stockcast.models.selection import FAMILIES, candidates
 from stockcast.operators.series import monthly_series
 from stockcast.plans.backtests import forecast_backtest
 from stockcast.plans.models import dormancy_risk_model, pooled_demand_model, seasonal_shape_clusters
@@ -42,7 +44,7 @@ def test_robust_trend_is_a_minimum_of_the_huber_loss(spark, sample, make_books):
         series = monthly_series(Warehouse(spark, books).issues, DEFAULT_CONFIG)
         for row in robust_trend(spark, books).join(series, "item_id", "full").collect():
             plain = row.series - np.polyval(np.polyfit(X, row.series, 1), X)
-            assert row.cutoff == pytest.approx(1.345 * np.sqrt((plain**2).sum() / 58), abs=1e-9)
+            assert row.cutoff == pytest.approx(1.345 * np.sqrt((plain**2).sum() / 58), rel=1e-9, abs=1e-9)
             # The loss is convex, so a vanishing gradient proves the minimum.
             pull = np.clip(row.series - (row.intercept + row.slope * X), -row.cutoff, row.cutoff)
             assert (pull.sum(), pull @ X / 60) == pytest.approx((0, 0), abs=1e-9 * (1 + row.cutoff))
@@ -55,6 +57,29 @@ def test_robust_trend_keeps_a_perfect_line_and_resists_a_spike(spark, make_books
     assert 0 < rows["spike"].slope < np.polyfit(X, 10 + 1000 * (X == 60), 1)[0] / 4
 
 
+def test_a_huber_fit_that_has_not_converged_is_not_returned():
+    with mock.patch.object(huber, "MAX_STEPS", 2), pytest.raises(ArithmeticError, match="converge"):
+        huber._fit_unit_cutoff(np.random.default_rng(0).standard_cauchy((3, 60)))
+
+
+def test_model_search_picks_the_least_error_on_real_demand(spark, make_books):
+    rng = np.random.default_rng(0)
+    patterns = {str(n): rng.poisson(n, 60) * rng.choice([0, 1, 40], 60, p=[0.3, 0.67, 0.03]) for n in range(1, 9)}
+    patterns["surge"] = np.array([1] * 58 + [500] * 2)
+    books = make_books(issues=[row for name, totals in patterns.items() for row in monthly(name, totals)])
+    rows = by_key(auto_model_forecast(spark, books).where("month(forecast_month) = 1"), "item_id")
+
+    def least_error(demand, family) -> float:
+        made = {origin: [*candidates(family, demand[None, :origin] * 1.0).values()] for origin in range(24, 49, 6)}
+        misses = [np.cumsum(forecasts - demand[origin:][:12], axis=2) for origin, forecasts in made.items()]
+        return np.abs(misses).mean(axis=(0, 2, 3)).min()
+
+    for name, demand in patterns.items():
+        errors = {family.__name__: least_error(demand, family) for family in FAMILIES}
+        assert rows[name].validation_error == pytest.approx(min(errors.values())) == errors[rows[name].model_family]
+    assert rows["surge"].validation_error == pytest.approx((499 + 998) / 60) and rows["surge"].next_year_demand > 500
+
+
 def test_model_search_recognises_clean_patterns(spark, make_books):
     season = [0, 0, 5, 20, 40, 60, 60, 40, 20, 5, 0, 0]
     patterns = {"steady": [7] * 60, "rising": 2 * X, "seasonal": season * 5, "returned": [-3] * 60}
@@ -64,7 +89,7 @@ def test_model_search_recognises_clean_patterns(spark, make_books):
         "steady": ("moving_average", [7] * 12),
         "rising": ("linear_trend", 2 * np.arange(61, 73)),
         "seasonal": ("seasonal_profile", season),
-        "returned": ("baseline", [0] * 12),
+        "returned": ("moving_average", [0] * 12),
     }
     for name, (family, forecast) in expected.items():
         months = [rows[name, date(2022, month, 1)] for month in range(1, 13)]
@@ -129,10 +154,11 @@ class TestSharedModels:
         with mock.patch.object(Pipeline, "fit", side_effect=AssertionError("trained again")):
             assert_same_rows(job(spark, sample, model_dir=str(tmp_path)), trained)
 
-    @pytest.mark.parametrize("years", [[2020], [2019, 2020]])
-    def test_too_little_history_still_gives_a_score(self, spark, make_books, job, score, years):
-        row = job(spark, make_books(issues=[posting(day=f"{year}-05-05") for year in years])).first()
-        assert 0 <= row[score] <= 1 + 1e-9
+    @pytest.mark.parametrize("years", [[2020], [2019, 2020], [2005, 2020]])
+    def test_any_earlier_year_trains_and_a_stand_in_is_not_saved(self, spark, make_books, tmp_path, job, score, years):
+        books = make_books(issues=[posting(day=f"{year}-05-05") for year in years])
+        assert 0 <= job(spark, books, model_dir=str(tmp_path / "models")).first()[score] <= 1 + 1e-9
+        assert (tmp_path / "models").exists() == (len(years) > 1)
 
 
 def test_shape_clusters_are_tight_and_measured_from_their_means(spark, sample):
@@ -190,3 +216,13 @@ def test_lost_demand_recovers_what_an_empty_shelf_turned_away(spark, make_books)
         assert rows[name].lost_demand == pytest.approx(turned_away[name], rel=0.1)
         assert rows[name].corrected_forecast == pytest.approx(3 * 365, rel=0.15)
         assert rows[name].observed_forecast < 0.75 * 3 * 365
+
+
+def test_no_demand_is_lost_before_an_item_first_moves(spark, make_books):
+    issues = [posting(name, date(2021, 1, 2) + timedelta(n)) for name in ("new", "old") for n in range(364)]
+    receipts = [posting(name, "2021-01-01", 400) for name in ("new", "old")]
+    # The old item sold out in 2015, so it really was out of stock from 2017 to 2020.
+    issues.append(posting("old", "2015-03-01", 9))
+    books = make_books(issues=issues, receipts=receipts, stock=[stock_row("new", 36), stock_row("old", 36)])
+    rows = by_key(lost_demand_estimate(spark, books), "item_id")
+    assert (rows["new"].days_out, rows["new"].lost_demand, rows["old"].days_out) == (0, 0, 1462)
