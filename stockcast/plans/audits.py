@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.config import DEFAULT_CONFIG, ForecastConfig
@@ -12,9 +12,11 @@ from stockcast.functions.formulas import derive, named
 from stockcast.functions.text import folded_id
 from stockcast.operators.anchors import ledger_count, ledger_tail
 from stockcast.operators.joins import balanced_join
+from stockcast.operators.repairs import sole_spellings
 from stockcast.operators.running import running_totals
 from stockcast.operators.series import item_movements, period_filter
 from stockcast.schemas import LEDGERS, POSTING, POSTING_IDENTITY
+from stockcast.sources.paths import materialize
 from stockcast.sources.warehouse import Books, open_books, stack_ledgers
 
 
@@ -98,9 +100,10 @@ def ledger_quality_audit(spark: SparkSession, data_dir: Books) -> DataFrame:
 
 def backdated_postings(spark: SparkSession, data_dir: Books) -> DataFrame:
     """Postings stored after later-dated ones, flagging those that changed a year already left behind."""
-    postings = open_books(spark, data_dir).postings.where("txn_date IS NOT NULL")
-    dated = postings.select("ledger", "seq", "item_id", "txn_date", "qty")
-    reached = running_totals(dated, ["ledger"], ["seq"], maxima={"reached_date": "txn_date"})
+    postings = open_books(spark, data_dir).postings
+    dated = postings.where("txn_date IS NOT NULL").select("ledger", "seq", "item_id", "txn_date", "qty")
+    # A count without a filter comes from the footers of the files.
+    reached = running_totals(dated, ["ledger"], ["seq"], maxima={"reached_date": "txn_date"}, at_most=postings.count())
     return reached.where("txn_date < reached_date").selectExpr(
         *dated.columns,
         "reached_date",
@@ -134,9 +137,10 @@ def unusual_issues(spark: SparkSession, data_dir: Books, factor: int = 10) -> Da
     The median is read off each item's histogram of sizes, so its issues are never gathered in one place.
     """
     issues = open_books(spark, data_dir).issues.where("item_id IS NOT NULL AND qty > 0")
-    histogram = issues.groupBy("item_id", "qty").agg(*named(copies="count(*)"))
-    item = Window.partitionBy("item_id")
-    placed = derive(histogram, reach=F.sum("copies").over(item.orderBy("qty")), n=F.sum("copies").over(item))
+    histogram = materialize(issues.groupBy("item_id", "qty").agg(*named(copies="count(*)")), "issue-sizes")
+    reached = running_totals(histogram, ["item_id"], ["qty"], sums={"reach": "copies"})
+    counts = histogram.groupBy("item_id").agg(*named(n="sum(copies)"))
+    placed = balanced_join(reached, counts, ["item_id"], left_profile=histogram)
     usual = placed.groupBy("item_id").agg(
         *named(
             median_qty="min(IF(2 * reach >= n, qty, NULL)) / 2 + min(IF(2 * reach > n, qty, NULL)) / 2",
@@ -168,7 +172,5 @@ def item_id_corrections(spark: SparkSession, data_dir: Books) -> DataFrame:
     books = open_books(spark, data_dir)
     activity = named(postings="count(*)", issued_qty="coalesce(sum(IF(ledger = 'issues', qty, 0)), 0)")
     used = derive(books.postings.groupBy("item_id").agg(*activity), folded=folded_id("item_id"))
-    spellings = books.item_master.groupBy(folded_id("item_id").alias("folded"))
-    unambiguous = spellings.agg(*named(suggested_id="min(item_id)", items="count(*)")).where("items = 1")
-    mistyped = used.join(unambiguous, "folded").where("item_id != suggested_id")
+    mistyped = used.join(sole_spellings(books.item_master), "folded").where("item_id != suggested_id")
     return mistyped.select("item_id", "suggested_id", "postings", "issued_qty")

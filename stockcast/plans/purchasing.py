@@ -11,8 +11,8 @@ from stockcast.operators.costing import goods_moved, last_costs, priced_lots
 from stockcast.operators.forecast import AVAILABLE, attach_stock, trend_forecast
 from stockcast.operators.regression import centered_sums, grouped_moments
 from stockcast.operators.running import running_totals
-from stockcast.operators.series import item_movements, period_filter
-from stockcast.plans.forecasts import forecast_items
+from stockcast.operators.series import exclude_prefixes, item_movements, period_filter, zero_filled_series
+from stockcast.plans.forecasts import demand_totals, forecast_items
 from stockcast.sources.paths import materialize
 from stockcast.sources.warehouse import Books, open_books
 
@@ -45,7 +45,7 @@ def safety_stock_levels(
     The default ``service_factor`` covers the demand of a lead time in 95% of cases.
     """
     books = open_books(spark, data_dir)
-    issues = period_filter(item_movements(books.issues), [cfg.last_year])
+    issues = period_filter(item_movements(books.scan("issues", years=[cfg.last_year])), [cfg.last_year])
     days = issues.groupBy("item_id", *named(x="dayofyear(txn_date)")).agg(*named(y="sum(qty)")).where("y != 0")
     sums = centered_sums(grouped_moments(days, cfg.days_in_last_year))
     daily = sums.selectExpr("item_id", "sum_y / n AS daily_mean", "sqrt(ss_yy / n) AS daily_sd")
@@ -98,7 +98,7 @@ def purchase_cost_trend(
     Every receipt is one point. Points are summed per day, and costs are measured from the item's cheapest
     day, so that a constant cost has a slope of 0 and not a rounding residue.
     """
-    lots = period_filter(priced_lots(open_books(spark, data_dir).receipts), cfg.years)
+    lots = period_filter(priced_lots(open_books(spark, data_dir).scan("receipts", years=cfg.years)), cfg.years)
     days = lots.groupBy("item_id", *named(x=f"datediff(txn_date, DATE '{cfg.last_year + 1}-07-01')")).agg(
         *named(w="count(*)", cost="least(greatest(avg(actual_cost), min(actual_cost)), max(actual_cost))")
     )
@@ -130,7 +130,7 @@ def abc_classes(
 
     An item is in a class while the items ranked before it hold less than that class's percentage.
     """
-    issues = period_filter(open_books(spark, data_dir).issues, [cfg.last_year]).where("item_id IS NOT NULL")
+    issues = open_books(spark, data_dir).scan("issues", years=[cfg.last_year]).where("item_id IS NOT NULL")
     cents = issues.groupBy("txn_year", "item_id").agg(*named(usage_cents="sum(bigint(round(cumulative_cost * 100)))"))
     usage = materialize(cents.where("usage_cents > 0"), "usage")
     running = {"value_rank": "1", "so_far": "usage_cents"}
@@ -149,10 +149,14 @@ def abc_classes(
 def excess_stock(
     spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, years_of_cover: int = 2
 ) -> DataFrame:
-    """Stock beyond ``years_of_cover`` at the upper forecast, and how much of it cancelling orders would avoid."""
+    """Stock beyond ``years_of_cover`` at the upper forecast, and how much of it cancelling orders would avoid.
+
+    An item without any demand in the history has a forecast of 0, so all of its stock is excess.
+    """
     books = open_books(spark, data_dir)
     stock = books.stock.selectExpr("item_id", "on_order", f"{AVAILABLE} AS quantity")
-    items = trend_forecast(forecast_items(books, cfg), cfg).join(stock, "item_id")
+    demand = zero_filled_series(exclude_prefixes(books.item_master, cfg.excluded_prefixes), demand_totals(books, cfg))
+    items = trend_forecast(demand, cfg).join(stock, "item_id")
     excess = derive(items, excess_qty=f"quantity - ceil({years_of_cover} * greatest(forecast_upper, 0))")
     costed = excess.where("excess_qty > 0").join(last_costs(books.receipts), "item_id", "left")
     return costed.selectExpr(

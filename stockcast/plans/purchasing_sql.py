@@ -1,7 +1,7 @@
 """The results of :mod:`stockcast.plans.purchasing`, stated in DuckDB SQL."""
 
 from stockcast.plans.forecasts_sql import STOCK_FORECAST
-from stockcast.plans.shared_sql import AVAILABLE_STOCK, IN_HISTORY, PRICED_LOTS
+from stockcast.plans.shared_sql import AVAILABLE_STOCK, EXCLUDED, IN_HISTORY, PRICED_LOTS
 
 _LAST_COSTS = f"SELECT item_id, last(actual_cost ORDER BY txn_date, seq) AS last_cost FROM ({PRICED_LOTS}) GROUP BY ALL"
 
@@ -78,7 +78,11 @@ EXCESS_STOCK = f"""
 SELECT item_id, vendor_id, quantity, forecast_upper,
     floor(quantity - 2 * greatest(forecast_upper, 0))::BIGINT AS excess_qty,
     greatest(least(excess_qty, on_order), 0) AS cancellable_qty, excess_qty * last_cost AS excess_value
-FROM ({STOCK_FORECAST}) JOIN item_master USING (item_id) JOIN stock USING (item_id)
-LEFT JOIN ({_LAST_COSTS}) USING (item_id)
+FROM (
+    SELECT item_id, vendor_id, on_order, on_hand + on_order - committed_qty AS quantity,
+        coalesce(forecast_upper, 0) AS forecast_upper
+    FROM item_master JOIN stock USING (item_id) LEFT JOIN ({STOCK_FORECAST}) USING (item_id)
+    WHERE NOT {EXCLUDED}
+) LEFT JOIN ({_LAST_COSTS}) USING (item_id)
 WHERE excess_qty > 0
 """
