@@ -19,10 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stockcast.llm.arrays import bounds_of, lists_of, mix, ranges, run_heads, struct_of
+from stockcast.llm.arrays import bounds_of, lists_of, mix, owners_of, ranges, run_heads, struct_of
 from stockcast.llm.words import split_words
 
-# Items within this ratio of length share one width of window, that of the shortest.
+# Walks drift apart over many edits, so a longer item is indexed as several sections. In any match, one of them has no
+# more than its share of the edits. All other items are one section.
+LONGEST_SECTION = 96
+# Sections within this ratio of length share one width of window, that of the shortest.
 LENGTH_RATIO = 1.25
 SAMPLED_COORDINATES = 4
 TRIALS = 400
@@ -38,16 +41,16 @@ def embedding_keys(
     symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, repetitions: int
 ) -> np.ndarray:
     """A hash of the sampled coordinates of the embedding of each window, with one row per repetition."""
-    steps, rounds = 2 * width, np.arange(repetitions)
+    steps, numbers = 2 * width, np.arange(repetitions)
     sampled = mix(np.arange(repetitions * SAMPLED_COORDINATES)).reshape(repetitions, -1) % np.uint64(steps)
     is_sampled = np.zeros((steps, repetitions), bool)
-    is_sampled[sampled, rounds[:, None]] = True
+    is_sampled[sampled, numbers[:, None]] = True
     symbols = np.concatenate([symbols, np.zeros(steps, symbols.dtype)]).astype(np.uint64)
-    rows = len(symbols) * rounds[:, None]
-    places, keys = rows + starts, np.repeat(mix(rounds)[:, None], len(starts), axis=1)
+    rows = len(symbols) * numbers[:, None]
+    places, keys = rows + starts, np.repeat(mix(numbers)[:, None], len(starts), axis=1)
     for step in range(steps):
         if step % 64 == 0:
-            coins = mix(symbols ^ mix(rounds << 32 | step)[:, None]).view(np.int64).ravel()
+            coins = mix(symbols ^ mix(numbers << 32 | step)[:, None]).view(np.int64).ravel()
         sampling = np.flatnonzero(is_sampled[step])
         at = places[sampling] - rows[sampling]
         keys[sampling] = (keys[sampling] + symbols[at] * (at < ends)) * _SCRAMBLE
@@ -78,16 +81,16 @@ def closest_match(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class _Table:
-    """The sorted ``keys`` of the ``items`` that share a ``width``, of which the longest allows ``edits``."""
+    """The sorted ``keys`` of the ``sections`` that share a ``width``, of which the longest allows ``edits``."""
 
     width: int
     edits: int
     repetitions: int
     keys: np.ndarray
-    items: np.ndarray
+    sections: np.ndarray
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The item and the start of each window that shares a key with it, one pair per column."""
+        """The section and the start of each window that shares a key with it, one pair per column."""
         # Only the words that some window covers are handed on, as each gets coins for every repetition.
         covered = np.unique(ranges(starts, ends - starts))
         firsts = np.searchsorted(covered, starts)
@@ -95,7 +98,7 @@ class _Table:
         low = np.searchsorted(self.keys, keys)
         hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
         counts = np.searchsorted(self.keys, keys[hits], side="right") - low[hits]
-        pairs = self.items[ranges(low[hits], counts)] * len(symbols) + np.repeat(starts[hits % len(starts)], counts)
+        pairs = self.sections[ranges(low[hits], counts)] * len(symbols) + np.repeat(starts[hits % len(starts)], counts)
         return np.stack(np.divmod(np.unique(pairs), len(symbols)))
 
 
@@ -105,17 +108,20 @@ class EditIndex:
     def __init__(self, ids: pa.Array, texts: pa.Array, max_edit_rate: float, recall: float, min_words: int) -> None:
         words = split_words(texts)
         self.ids, self.vocabulary, self.bounds = ids, words.vocabulary, words.bounds
-        self.symbols, self.lengths = words.codes + 1, np.diff(words.bounds)
-        self.edits = (self.lengths * max_edit_rate + 1e-9).astype(np.int64)
+        self.symbols, self.lengths, self.max_edit_rate = words.codes + 1, np.diff(words.bounds), max_edit_rate
         self.trigram_bits = min((64 * len(self.symbols) + 1).bit_length(), MAX_TRIGRAM_BITS)
         self.has_trigram = np.zeros(2**self.trigram_bits, bool)
         self.has_trigram[self._trigrams(self.symbols)] = True
 
+        counts = np.where(self.lengths >= min_words, -(-self.lengths // LONGEST_SECTION), 0)
+        self.section_items = item = owners_of(bounds_of(counts))
+        number = ranges(np.zeros_like(counts), counts)
+        self.section_offsets, ends = (place * self.lengths[item] // counts[item] for place in (number, number + 1))
+        sizes, left = ends - self.section_offsets, np.arange(len(item))
         self.tables = []
-        left = np.flatnonzero(self.lengths >= min_words)
         while len(left):
-            alike = self.lengths[left] < LENGTH_RATIO * self.lengths[left].min()
-            self.tables.append(self._table(left[alike], recall))
+            alike = sizes[left] < LENGTH_RATIO * sizes[left].min()
+            self.tables.append(self._table(left[alike], sizes[left[alike]], recall))
             left = left[~alike]
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -124,9 +130,10 @@ class EditIndex:
         symbols = (pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy() + 1)[words.codes]
         best = {}
         for text, item, first, end in self._regions(symbols, words.bounds):
-            wanted, region = self._words(item), symbols[first:end].tolist()
+            wanted = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
+            region = symbols[first:end].tolist()
             edits, stop = closest_match(wanted, region)
-            if edits <= self.edits[item]:
+            if edits <= self._edits(len(wanted)):
                 size = closest_match(wanted[::-1], region[:stop][::-1])[1]
                 match = (edits, first + stop - size - words.bounds[text], size)
                 best[text, item] = min(best.get((text, item), match), match)
@@ -144,14 +151,17 @@ class EditIndex:
             at_once = math.ceil(WALKS_AT_ONCE / table.repetitions)
             for first in range(0, len(starts), at_once):
                 pairs.append(table.collisions(symbols, starts[first : first + at_once], ends[first : first + at_once]))
-        item, start = np.unique(np.hstack(pairs), axis=1)
-        text, size = np.searchsorted(bounds, start, side="right") - 1, self.lengths[item]
+        section, start = np.hstack(pairs)
+        text = np.searchsorted(bounds, start, side="right") - 1
+        found = [text, self.section_items[section], start - self.section_offsets[section]]
+        text, item, start = np.unique(found, axis=1)
+        size = self.lengths[item]
         opens = run_heads(item, text) | (start - np.roll(start, 1) > 3 * size)
         first, end = np.maximum(start - size, bounds[text]), np.minimum(start + 2 * size, bounds[text + 1])
         return zip(text[opens], item[opens], first[opens], end[np.roll(opens, -1)])
 
-    def _words(self, item: int) -> list[int]:
-        return self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
+    def _edits(self, length: int) -> int:
+        return int(length * self.max_edit_rate + 1e-9)
 
     def _trigrams(self, symbols: np.ndarray) -> np.ndarray:
         """A hash of the three words from each position on."""
@@ -159,29 +169,29 @@ class EditIndex:
         hashes = ((padded[:-2] * _SCRAMBLE + padded[1:-1]) * _SCRAMBLE + padded[2:]) * _SCRAMBLE
         return (hashes >> np.uint64(64 - self.trigram_bits)).view(np.int64)
 
-    def _table(self, items: np.ndarray, recall: float) -> _Table:
-        width, starts = int(self.lengths[items].min()), self.bounds[items]
-        repetitions = self._repetitions(items, width, recall)
-        parts = np.array_split(starts, min(math.ceil(len(starts) * width * repetitions / 2**22), len(starts)))
-        keys = np.hstack([self._item_keys(part, width, repetitions) for part in parts])
-        order = np.argsort(keys.ravel())
-        return _Table(width, int(self.edits[items].max()), repetitions, keys.ravel()[order], items[order % len(items)])
+    def _table(self, sections: np.ndarray, sizes: np.ndarray, recall: float) -> _Table:
+        width, starts = int(sizes.min()), self.bounds[self.section_items[sections]] + self.section_offsets[sections]
+        repetitions = self._repetitions(starts, sizes, recall)
+        parts = np.array_split(starts, math.ceil(len(starts) * repetitions / WALKS_AT_ONCE))
+        keys = np.hstack([self._section_keys(part, width, repetitions) for part in parts]).ravel()
+        order = np.argsort(keys)
+        return _Table(width, self._edits(sizes.max()), repetitions, keys[order], sections[order % len(sections)])
 
-    def _item_keys(self, starts: np.ndarray, width: int, repetitions: int) -> np.ndarray:
+    def _section_keys(self, starts: np.ndarray, width: int, repetitions: int) -> np.ndarray:
         firsts = width * np.arange(len(starts))
         symbols = self.symbols[ranges(starts, np.full(len(starts), width))]
         return embedding_keys(symbols, firsts, firsts + width, width, repetitions)
 
-    def _repetitions(self, items: np.ndarray, width: int, recall: float) -> int:
+    def _repetitions(self, starts: np.ndarray, sizes: np.ndarray, recall: float) -> int:
         """The fewest with which copies that use up all their edits, at random places, are found often enough."""
-        random = np.random.default_rng(width)
-        tried = random.choice(items, TRIALS)
-        copies = [_edited(self._words(item), self.edits[item], random)[:width] for item in tried]
+        random = np.random.default_rng(width := int(sizes.min()))
+        starts, sizes = random.choice(np.stack([starts, sizes]), TRIALS, axis=1)
+        copies = [_edited(self.symbols[at : at + n], self._edits(n), random)[:width] for at, n in zip(starts, sizes)]
         bounds = bounds_of(np.array([len(copy) for copy in copies]))
         repetitions = 64
         while repetitions <= MAX_REPETITIONS:
             keys = embedding_keys(np.concatenate(copies), bounds[:-1], bounds[1:], width, repetitions)
-            collide = keys == self._item_keys(self.bounds[tried], width, repetitions)
+            collide = keys == self._section_keys(starts, width, repetitions)
             found = np.logical_or.accumulate(collide).mean(axis=1)
             if found[-1] >= recall:
                 return int(np.searchsorted(found, recall)) + 1
@@ -201,9 +211,9 @@ def _possible_windows(shared: np.ndarray, bounds: np.ndarray, table: _Table) ->
     return starts[enough], np.minimum(starts + table.width, text_ends)[enough]
 
 
-def _edited(symbols: Sequence[int], edits: int, random: np.random.Generator) -> np.ndarray:
+def _edited(symbols: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     """A copy with words replaced, inserted and deleted."""
-    copy = list(symbols)
+    copy = symbols.tolist()
     for place in sorted(random.choice(len(copy), edits, replace=False), reverse=True):
         copy[place : place + 1] = ([_UNKNOWN], [_UNKNOWN, copy[place]], [])[random.integers(3)]
     return np.array(copy)

@@ -67,6 +67,15 @@ def test_edited_leaks_are_found_at_the_target_recall_with_exact_distances():
             assert match["edits"] == min(least_distances(wanted, words)) == min(least_distances(wanted, span))
 
 
+def test_a_very_long_item_is_found_edited_or_without_its_opening_but_not_in_part():
+    item = prose("essay", 5000)
+    words = item.split()
+    texts = [f"{prose(1, 99)} {edited(item, 950, random.Random(0))}", " ".join(words[900:]), " ".join(words[1100:])]
+    found = EditIndex(pa.array([7]), pa.array([item]), 0.2, 0.95, 6).search(pa.array(texts)).to_pylist()
+    assert list(map(len, found)) == [1, 1, 0]
+    assert found[1] == [{"item_id": 7, "first_word": 0, "n_words": 4100, "edits": 900}]
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 7000])
 def test_verbatim_leaks_are_always_found_and_nothing_else(spark, index_bytes):
     first, last = ITEMS[30].split()[:34], ITEMS[30].split()[34:]
