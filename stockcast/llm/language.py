@@ -55,25 +55,18 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame,
-    docs_per_language: int = 1000,
-    excerpt_chars: int = 1000,
-    *,
-    key: str = "doc_id",
-    text: str = "text",
-    lang: str = "lang",
+    docs: DataFrame, docs_per_language: int = 1000, excerpt_chars: int = 1000, text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
-    """Learn the languages of the rows that have one, from a sample of bounded size. Reruns give the same model.
+    """Learn the languages of the rows that have one, from a bounded sample that their texts alone decide.
 
     Args:
         docs: The labelled texts. Leave out any that the model is to be judged on.
         docs_per_language: The sample has at most this many documents for each language.
         excerpt_chars: The most characters that are learned from one of them, from a random place in it.
-        key: The column whose hash draws the sample. It is not a feature.
         text: The column with the text.
         lang: The column with its language.
     """
-    rows = docs.select(*named(id=F.col(key), label=F.col(lang).cast("string"), text=text_of(text)))
+    rows = docs.select(*named(id=F.xxhash64(text_of(text)), label=F.col(lang).cast("string"), text=text_of(text)))
     skipped = uniform(F.lit("excerpt"), F.col("id")) * F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     excerpts = rows.withColumn("text", F.substring("text", skipped.cast("int") + 1, excerpt_chars))
     sample = sample_per_label(excerpts, docs_per_language).toArrow()

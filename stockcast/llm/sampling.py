@@ -19,12 +19,12 @@ def held_out(key: str = "doc_id", folds: int = 5) -> Column:
 def sample_per_label(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` rows of each ``label`` but null, drawn by a hash of their ``id``; all of a label that has fewer.
 
-    The whole sample never has more than ``size`` rows for each label. Only the sample is shuffled.
+    Equal rows count once, and the whole sample never has more than ``size`` rows for each label.
     """
     rows = rows.where("label IS NOT NULL")
     counts = materialize(rows.groupBy("label").count(), "labels")
     if (n_labels := counts.count()) > MAX_LABELS:
         raise ValueError(f"cannot learn {n_labels} labels; the most is {MAX_LABELS}")
     place = uniform(F.col("id")) * F.col("count")
-    drawn = look_up(rows, counts, {"label": F.col("label")}).where(place < size)
+    drawn = look_up(rows, counts, {"label": F.col("label")}).where(place < size).distinct()
     return drawn.orderBy(place, *rows.columns).limit(size * n_labels).select(*rows.columns)

@@ -101,7 +101,8 @@ def test_the_sample_is_bounded_and_keeps_rare_labels_whole(spark):
     sizes = dict(sample_per_label(rows, 400).groupBy("label").count().collect())
     assert sizes == {"rare": 3, "common": pytest.approx(400, rel=0.15)}
     drawn = sample_per_label(rows.where("label = 'common'"), 400).first().id
-    assert sample_per_label(rows.withColumn("id", F.lit(drawn).cast("long")), 400).count() == 2 * 400
+    one_id = rows.selectExpr(f"{drawn}L AS id", "label", "id AS other")
+    assert [sample_per_label(same, 400).count() for same in (one_id, one_id.drop("other"))] == [2 * 400, 2]
 
 
 def test_query_is_accurate_on_held_out_documents(spark, corpus, stored):
