@@ -7,6 +7,9 @@ They all treat odd input alike, unless their own description says more:
 * Rows that repeat are all returned, with equal results. A null ID is an ID like any other and sorts last.
 * An empty table gives an empty result with the usual columns.
 * Other columns pass through. One that has the name of a result column is replaced by it.
+
+Intermediate tables are written under ``spark.checkpoint.dir``, so they survive the loss of an executor. Joins on a key
+that can be hot leave it to adaptive execution, which is on by default, to split that key's partition.
 """
 
 import sys

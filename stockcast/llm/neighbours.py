@@ -41,7 +41,7 @@ class CollisionSearch:
     projections: int = 96
     recall: float = 0.97
     shard_size: int = 8192
-    block_size: int = 2048
+    block_size: int = 8192
     seed: int = 0
 
     def __post_init__(self) -> None:

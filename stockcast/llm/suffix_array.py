@@ -24,7 +24,7 @@ class Run(NamedTuple):
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of some bytes, in ascending order of the suffixes.
 
-    The first round sorts by as many symbols as fit in an integer. Each later one doubles the depth, and sorts only
+    The first pass sorts by as many symbols as fit in an integer. Each later one doubles the depth, and sorts only
     the groups that are still tied. See Larsson and Sadakane, "Faster suffix sorting", TCS 2007.
     """
     size = len(text)

@@ -160,7 +160,7 @@ def _without_overlaps(terms: list[str], candidates: list[str]) -> list[str]:
 
 def _words_and_stems(folded: Folded) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Terms, and the text and term of each use: first of whole words, then of stems of each length."""
-    words = split_words(pa.array([folded.text]))
+    words = split_words(pa.array([folded.text]), ignored=" ")
     owner = np.repeat(np.arange(len(folded.n_words)), folded.n_words)
     yield words.vocabulary, owner, words.codes
     letters = pc.utf8_length(words.vocabulary)
