@@ -10,7 +10,7 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNDEFINED = "�"
+_UNDEFINED = "\ufffd"
 
 
 def code_page(encoding: str) -> dict[str, str] | None:

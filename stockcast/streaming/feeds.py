@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockcast.schemas import TABLES
+from stockcast.sources.database import TableInDatabase
 from stockcast.sources.paths import StorePath
 from stockcast.sources.tables import Table
 from stockcast.sources.warehouse import Warehouse
@@ -20,6 +21,8 @@ class TableFeed:
     """The feed of one table to one consumer. ``path`` must last as long as that consumer's checkpoint."""
 
     def __init__(self, books: Warehouse, name: str, path: StorePath) -> None:
+        if isinstance(books.table(name), TableInDatabase):
+            raise ValueError(f"{name} is kept in a database, which cannot be read as a stream")
         self.books = books
         self.name = name
         self.path = path
