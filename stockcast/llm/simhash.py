@@ -70,12 +70,13 @@ def drop_near_duplicates(
     prints = materialize(docs.select(*named(**identity, fingerprint=simhash(text, shingle_words))), "fingerprints")
     classes = _with_least(prints, F.struct(*identity), radius, **tiling)
     stays = spare_name(docs, "stays")
-    keepers = classes.where(F.struct(*identity) == F.col("least")).select(*identity, F.col("least").alias(stays))
-    marked = look_up(docs, materialize(keepers.distinct(), "keepers"), identity)
-    return marked.where(F.col(stays).isNotNull()).dropDuplicates([stays]).drop(stays)
+    keepers = materialize(classes.where(F.struct(*identity) == F.col("least")).groupBy(*identity).count(), "keepers")
+    kept = look_up(docs, keepers.select(*identity, F.struct(*identity).alias(stays)), identity).dropna(subset=[stays])
+    # Telling apart rows that are equal in key and text takes another shuffle of the texts.
+    return (kept if keepers.where("count > 1").isEmpty() else kept.dropDuplicates([stays])).drop(stays)
 
 
-def fingerprint_links(prints: DataFrame, radius: int, tile_size: int = 2048, cell_size: int = 32_768) -> DataFrame:
+def fingerprint_links(prints: DataFrame, radius: int, tile_size: int = 2048, cell_size: int = 8192) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly what the links between the given fingerprints connect.
 
     Args:
@@ -118,9 +119,9 @@ def _cell_masks(radius: int, cells: int) -> list[int]:
 
     def share_compared(agreeing: int) -> float:
         blocks = radius + agreeing
-        return math.comb(blocks, agreeing) / min(cells, 2 ** (64 * agreeing / max(blocks, 1)))
+        return math.comb(blocks, agreeing) / min(cells, 2 ** (64 * agreeing / blocks))
 
-    agreeing = min(range(65 - radius), key=share_compared)
+    agreeing = min(range(1, 65 - radius), key=share_compared)
     count = radius + agreeing
     blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, agreeing)]
