@@ -130,7 +130,8 @@ def abc_classes(
 
     An item is in a class while the items ranked before it hold less than that class's percentage.
     """
-    issues = open_books(spark, data_dir).scan("issues", years=[cfg.last_year]).where("item_id IS NOT NULL")
+    columns = ["txn_year", "item_id", "cumulative_cost"]
+    issues = open_books(spark, data_dir).scan("issues", columns, [cfg.last_year]).where("item_id IS NOT NULL")
     cents = issues.groupBy("txn_year", "item_id").agg(*named(usage_cents="sum(bigint(round(cumulative_cost * 100)))"))
     usage = materialize(cents.where("usage_cents > 0"), "usage")
     running = {"value_rank": "1", "so_far": "usage_cents"}

@@ -41,10 +41,9 @@ def approx_item_customers(
     )
     billed = balanced_join(invoiced(issues, cfg, "item_id", "txn_year"), per_invoice, ["invoice_no"])
     sketches = billed.groupBy("item_id", "txn_year").agg(*named(sketch="hll_union_agg(sketch)"))
-    target = work_folder(spark, out_dir, "sketches") / "item_customers"
-    publish_folder(sketches, target, ["txn_year"])
+    edition = publish_folder(sketches, work_folder(spark, out_dir, "sketches") / "item_customers", ["txn_year"])
 
-    stored = spark.read.schema(sketches.schema).parquet(target.pattern)
+    stored = spark.read.schema(sketches.schema).parquet(edition.pattern)
     yearly = stored.selectExpr("item_id", "string(txn_year) AS period_name", "sketch")
     overall = stored.groupBy("item_id").agg(*named(period_name="'all'", sketch="hll_union_agg(sketch)"))
     return yearly.union(overall).selectExpr("item_id", "period_name", "hll_sketch_estimate(sketch) AS customers")

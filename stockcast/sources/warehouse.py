@@ -54,7 +54,10 @@ class Warehouse:
         return (YearlyTable if name in LEDGERS else Table)(path, schema, base=self.location / f"{name}.parquet")
 
     def scan(self, name: str, columns: Sequence[str] | None = None, years: Sequence[int] | None = None) -> DataFrame:
-        """The current rows of a table, whole or by column. For a run of ``years``, a ledger skips all others' files."""
+        """The current rows of a table, whole or by column.
+
+        Given a run of ``years``, a ledger skips the files of all others, and ``txn_year`` can be one of the columns.
+        """
         external = self._external.get(name)
         rows = external if isinstance(external, DataFrame) else self.table(name).read()
         return (period_filter(rows, years) if years else rows).selectExpr(*(columns or TABLES[name].names))

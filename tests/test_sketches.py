@@ -44,7 +44,7 @@ def test_customer_counts_are_close(spark, books, tmp_path):
         GROUP BY item_id, ROLLUP (txn_year)"""
     counts = {(name, period): n for name, period, n in exact(statement, books)}
     rows = by_key(approx_item_customers(spark, books, out_dir=str(tmp_path)), "item_id", "period_name")
-    assert set(rows) == set(counts) and (tmp_path / "item_customers/txn_year=2021").is_dir()
+    assert set(rows) == set(counts) and any(tmp_path.glob("item_customers/data/*/txn_year=2021"))
     for key, n in counts.items():
         assert rows[key].customers >= 1 and abs(rows[key].customers - n) <= max(2, 0.05 * n)
 
