@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named
 from stockcast.llm.frames import attach, look_up, lower_ascii, text_of
+from stockcast.session import shuffle_width
 from stockcast.sources.paths import materialize
 
 VERDICTS = ("allow", "block")
@@ -59,14 +60,17 @@ class UrlModel:
 
     def score(self, urls: DataFrame) -> DataFrame:
         """For each distinct ``url``, its ``digest``, its ``score`` and its ``block_probability``."""
-        steps = urls.select("url").distinct().select(_digest(F.col("url")).alias("digest"), _grams(self.order))
+        # A URL is few bytes but much work, so the number of tasks is not left to follow the size of the shuffle.
+        spread = urls.select("url").distinct().repartition(shuffle_width(urls.sparkSession), _digest(F.col("url")))
+        distinct = spread.withColumn("digest", _digest(F.col("url")))
+        steps = distinct.select("digest", _grams(self.order))
         chance = dict.fromkeys(VERDICTS, F.lit(UNSEEN_CHARACTER))
         strings = F.broadcast(self.strings)
         for length in range(self.order + 1):
             start = self.order + 1 - length
-            for role, end in (("context", length), ("gram", length + 1)):
-                name = f"{role}{length}"
-                steps = steps.join(strings.alias(name), F.substring("gram", start, end) == F.col(f"{name}.string"), "left")
+            for role, size in (("context", length), ("gram", length + 1)):
+                name, wanted = f"{role}{length}", F.substring("gram", start, size)
+                steps = steps.join(strings.alias(name), wanted == F.col(f"{name}.string"), "left")
             for verdict in VERDICTS:
                 mass = F.coalesce(f"gram{length}.{verdict}_mass", F.lit(0.0))
                 chance[verdict] = mass + F.coalesce(f"context{length}.{verdict}_escape", F.lit(1.0)) * chance[verdict]
@@ -107,7 +111,8 @@ def fit_url_model(examples: DataFrame, order: int = 4, min_share: float = 1e-5)
     """
     if order < 0 or not 2 * (order + 1) <= min_share * MAX_MODEL_ROWS:
         raise ValueError(f"order and min_share must allow for a model of at most {MAX_MODEL_ROWS} rows")
-    examples = examples.where(F.col("verdict").isin(*VERDICTS)).select(text_of("url").alias("url"), "verdict").distinct()
+    decided = examples.where(F.col("verdict").isin(*VERDICTS))
+    examples = decided.select(text_of("url").alias("url"), "verdict").distinct()
     left_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
 
     counts = materialize(_count_strings(examples.where(~left_out), order), "url-counts")
@@ -118,8 +123,10 @@ def fit_url_model(examples: DataFrame, order: int = 4, min_share: float = 1e-5)
     return _calibrate(model, examples.where(left_out))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None, url: str = "url") -> DataFrame:
-    """Add the columns of :func:`apply_rules`, the model's ``score`` and ``block_probability``, and a ``verdict`` for all.
+def filter_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None, url: str = "url"
+) -> DataFrame:
+    """Like :func:`apply_rules`, with the model's ``score`` and ``block_probability``, and a ``verdict`` for all.
 
     A rule's verdict stands. Any other URL, a null or empty one too, is blocked if that is likelier than not.
     Without a ``model``, one is fitted to the URLs that the rules decide.
@@ -127,7 +134,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | No
     urls = pages.select(text_of(url).alias("url"))
     model = model or fit_url_model(apply_rules(urls, rules))
     scored = look_up(pages, materialize(model.score(urls), "url-scores"), {"digest": _digest(text_of(url))})
-    return derive(apply_rules(scored, rules, url), verdict="coalesce(verdict, IF(block_probability > 0.5, 'block', 'allow'))")
+    by_model = "IF(block_probability > 0.5, 'block', 'allow')"
+    return derive(apply_rules(scored, rules, url), verdict=f"coalesce(verdict, {by_model})")
 
 
 def _digest(url: Column) -> Column:
@@ -145,7 +153,7 @@ def _count_strings(examples: DataFrame, order: int) -> DataFrame:
     """How often each ``string`` of up to ``order + 1`` characters ends at a position, per verdict."""
     longest = examples.select("verdict", _grams(order)).groupBy("gram")
     longest = longest.agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
-    endings = longest.selectExpr(f"explode(transform(sequence(1, {order + 1}), n -> right(gram, n))) AS string", *VERDICTS)
+    endings = derive(longest, string=f"explode(transform(sequence(1, {order + 1}), n -> right(gram, n)))")
     return endings.groupBy("string").agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
 
 
