@@ -65,9 +65,9 @@ def test_other_columns_pass_through_and_an_empty_table_has_the_same_columns(clut
     operator, added = OPERATORS[name][0], OPERATORS[name][1].split()
     others = [column for column in cluttered.columns if column.lower() not in added]
     result, empty = operator(cluttered), operator(cluttered.where("doc_id < 0"))
-    rows = result.collect()
+    rows, given = result.collect(), cluttered.select(others).collect()
     assert sorted(result.columns) == sorted(others + added)
-    assert rows and {tuple(row[column] for column in others) for row in rows} <= set(cluttered.select(others).collect())
+    assert rows and all(tuple(row[column] for column in others) in given for row in rows)
     assert all(row[column] != "own" for row in rows for column in added)
     assert empty.collect() == [] and empty.dtypes == result.dtypes
 
