@@ -45,6 +45,9 @@ from stockcast.session import shuffle_width
 _RANGE = "id long, variant int, start long, stop long"
 _PLACE = ["id", "variant", "start"]
 _EARLIEST_FIRST = [(name, "ascending") for name in _PLACE]
+# What a task holds at once: the windows of one stretch, the passages of some stretches, and a part of the runs.
+STRETCH_WINDOWS = 8192
+PASSAGE_BYTES = 64 << 20
 MERGE_BYTES = 16 << 20
 
 
@@ -71,7 +74,8 @@ def remove_repeats(
     texts = docs.select(*named(**identity, start=F.lit(0).cast("long"), bytes=bytes_of(text)))
 
     unshared = materialize_and_free(_per_document(_unshared_passages(texts, min_bytes)), "unshared")
-    passages = _shared_passages(texts.join(unshared, ["id", "variant"], "left"), min_bytes)
+    stretches = _other_stretches(texts.join(unshared, ["id", "variant"], "left"), min_bytes)
+    passages = _shared_passages(materialize_and_free(stretches, "stretches"), min_bytes)
     in_shards = passages.repartitionByRange("anchor", F.xxhash64("bytes")).sortWithinPartitions("anchor")
     search = partial(_search_shards, length=min_bytes, shard_bytes=shard_bytes)
     firsts = in_shards.mapInArrow(search, f"{_RANGE}, window binary, shard long, rank long")
@@ -110,16 +114,25 @@ def _per_document(found: DataFrame) -> DataFrame:
     return edges.selectExpr("id", "variant", f"zip_with({starts}, {stops}, (start, stop) -> (start, stop)) AS fresh")
 
 
-def _shared_passages(marked: DataFrame, length: int) -> DataFrame:
-    """The distinct passages outside the ``fresh`` ranges, each with its ``anchor``, ``bytes`` and earliest place."""
+def _other_stretches(marked: DataFrame, length: int) -> DataFrame:
+    """The parts of the texts whose windows are not in ``fresh`` ranges, as texts of their own that have a ``start``."""
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_stretches(batch[part], length) for batch in batches for part in slices(batch["bytes"]))
+
+    return marked.mapInArrow(stretches, f"{_RANGE}, bytes binary")
+
+
+def _shared_passages(stretches: DataFrame, length: int) -> DataFrame:
+    """The distinct passages of the stretches, each with its ``anchor``, ``bytes`` and earliest place."""
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Passages overlap, and in a text of one repeated byte there is one for each window.
-            for part in slices(batch["bytes"], MERGE_BYTES * 4 // length):
-                yield _distinct_passages(_stretches(batch[part], length).sort_by(_EARLIEST_FIRST), length)
+            for part in slices(batch["bytes"], PASSAGE_BYTES // length):
+                yield _distinct_passages(batch[part].sort_by(_EARLIEST_FIRST), length)
 
-    found = marked.mapInArrow(passages, f"{_RANGE}, anchor long, bytes binary")
+    found = stretches.mapInArrow(passages, f"{_RANGE}, anchor long, bytes binary")
     return found.groupBy("anchor", "bytes").agg(F.min(F.struct(*_PLACE)).alias("at")).select("anchor", "bytes", "at.*")
 
 
@@ -152,9 +165,8 @@ def _passages(texts: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, np.nd
 def _distinct_passages(texts: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The first of each passage, with its bytes."""
     found, data, starts = _passages(texts, length)
-    ends = starts + found["stop"].to_numpy() - found["start"].to_numpy() + length - 1
-    whole = data.tobytes()
-    encoded = pc.dictionary_encode(pa.array([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()))
+    sizes = found["stop"].to_numpy() - found["start"].to_numpy() + length - 1
+    encoded = pc.dictionary_encode(_parts(data, starts, sizes))
     firsts = run_heads(np.maximum.accumulate(encoded.indices.to_numpy()))
     return found.filter(firsts).append_column("bytes", encoded.dictionary)
 
@@ -175,11 +187,19 @@ def _gaps(fresh: pa.Array, sizes: np.ndarray, length: int) -> tuple[np.ndarray,
 
 
 def _stretches(texts: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The parts of the texts whose windows are not known to be fresh, as texts of their own."""
     data, bounds = flat_bytes(texts["bytes"])
     text, first, end = _gaps(texts["fresh"], np.diff(bounds), length)
-    parts = binary_array(data[ranges(bounds[text] + first, end - first)], bounds_of(end - first))
-    return pa.record_batch({**_located(texts, text, first, 0), "bytes": parts})
+    # A long stretch is cut into overlapping pieces, so that the passages of any one of them fit in memory.
+    pieces = (end - first - length) // STRETCH_WINDOWS + 1
+    first = np.repeat(first, pieces) + STRETCH_WINDOWS * ranges(np.zeros_like(pieces), pieces)
+    text, end = np.repeat(text, pieces), np.minimum(np.repeat(end, pieces), first + STRETCH_WINDOWS + length - 1)
+    parts = _parts(data, bounds[text] + first, end - first)
+    return pa.record_batch({**_located(texts, text, first, end - first - length + 1), "bytes": parts})
+
+
+def _parts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    whole = data.tobytes()
+    return pa.array([whole[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
