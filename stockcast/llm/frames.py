@@ -68,6 +68,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> Da
     return joined.withColumns({name: F.col(holder)[name] for name in values}).drop(holder, *names.values())
 
 
+def look_up_each(docs: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Like :func:`look_up`, for a narrow table with a row per document.
+
+    Such a table grows with the corpus, so it is never broadcast. Hashing it by partition spares sorting the texts.
+    """
+    return look_up(docs, table.hint("shuffle_hash"), keys)
+
+
 def materialize_and_free(rows: DataFrame, label: str) -> DataFrame:
     """Materialize rows, and have Spark drop the shuffle files behind them at once, as nothing can need them again."""
     conf = rows.sparkSession.conf

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named
-from stockcast.llm.frames import look_up, spare_name, uniform
+from stockcast.llm.frames import look_up, look_up_each, spare_name, uniform
 from stockcast.sources.paths import materialize
 
 # Adds a ``weight`` to a table that has one row per ``source``.
@@ -115,14 +115,14 @@ def plan_mix(docs: DataFrame, weighting: Weighting, size: Column, mix: Mix = Mix
         size: Each document's size, such as :func:`word_count`. Null and negative sizes count as 0.
         mix: The other settings.
     """
-    return look_up(docs, materialize(_copies(docs, weighting, size, mix), "copies"), mix.identity)
+    return look_up_each(docs, materialize(_copies(docs, weighting, size, mix), "copies"), mix.identity)
 
 
 def take_mix(docs: DataFrame, weighting: Weighting, size: Column, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: each row, with its own columns, as often as :func:`plan_mix` says."""
     copies = spare_name(docs, "copies")
     taken = _copies(docs, weighting, size, mix).where("copies > 0").select(*mix.identity, F.col("copies").alias(copies))
-    planned = look_up(docs, materialize(taken, "copies"), mix.identity)
+    planned = look_up_each(docs, materialize(taken, "copies"), mix.identity)
     return planned.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import derive, named
 from stockcast.llm.arrays import text_function
-from stockcast.llm.frames import bytes_of, id_of, look_up, spare_name
+from stockcast.llm.frames import bytes_of, id_of, look_up, look_up_each, spare_name
 from stockcast.operators.components import connected_components
 from stockcast.session import shuffle_width
 from stockcast.sources.paths import materialize
@@ -71,7 +71,8 @@ def drop_near_duplicates(
     classes = _with_least(prints, F.struct(*identity), radius, **tiling)
     stays = spare_name(docs, "stays")
     keepers = materialize(classes.where(F.struct(*identity) == F.col("least")).groupBy(*identity).count(), "keepers")
-    kept = look_up(docs, keepers.select(*identity, F.struct(*identity).alias(stays)), identity).dropna(subset=[stays])
+    marks = keepers.select(*identity, F.struct(*identity).alias(stays))
+    kept = look_up_each(docs, marks, identity).where(F.col(stays).isNotNull())
     # Telling apart rows that are equal in key and text takes another shuffle of the texts.
     return (kept if keepers.where("count > 1").isEmpty() else kept.dropDuplicates([stays])).drop(stays)
 
