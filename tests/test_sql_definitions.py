@@ -12,6 +12,15 @@ from tests.awkward_books import awkward_tables
 from tests.support import assert_same_rows, physical_plan, run_sql, write_books
 
 JOBS = jobs()
+CSV_JOBS = [
+    "ledger_sync",
+    "stock_snapshot_replace",
+    "refresh_and_publish",
+    "ledger_export_parse",
+    "ledger_export_fields",
+    "stream_ledger_ingest",
+    "stream_stock_ingest",
+]
 
 
 def definition(name: str) -> str | None:
@@ -23,6 +32,7 @@ def definition(name: str) -> str | None:
 def folders(samples, tmp_path_factory):
     return {
         "sample": str(samples / "sf0.01"),
+        "small files": str(samples / "sf0.001"),
         "awkward": write_books(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_books(tmp_path_factory.mktemp("empty")),
     }
@@ -37,6 +47,8 @@ def runs(request, spark, folders):
         if books == "awkward":
             # Joins then take the path that they take when neither side is small.
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        if books == "small files":
+            session.conf.set("spark.sql.files.maxRecordsPerFile", "25")
         rows = JOBS[name](session, folders[books])
         return rows, rows.toArrow()
 
@@ -54,6 +66,12 @@ def test_job_matches_its_definition(runs, folders, books, name):
     assert_same_rows(result, run_sql(definition(name), folders[books]))
 
 
+@pytest.mark.parametrize("name", CSV_JOBS)
+@pytest.mark.parametrize("books", ["small files"])
+def test_no_record_is_lost_when_tasks_write_several_files(runs, folders, books, name):
+    assert_same_rows(runs[books, name].result()[1], run_sql(definition(name), folders[books]))
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if not definition(name)])
 @pytest.mark.parametrize("books", ["awkward", "empty"])
 def test_job_without_a_definition_has_rows_unless_the_books_are_empty(runs, books, name):

@@ -228,6 +228,21 @@ def test_a_corrected_export_is_offered_again_and_an_unchanged_one_is_not(spark,
     assert books.issues.count() == 3
 
 
+def test_a_running_watch_loads_a_new_export_together_with_a_corrected_one(spark, make_books, tmp_path):
+    books, inbox = Warehouse(spark, make_books(issues=[A])), tmp_path / "exports"
+    write_export(inbox, "issues_1.csv", [B])
+    query = watch_ledger_exports(books, ExportFolder(spark, inbox), books.changes / "checkpoint", "200 milliseconds")
+    try:
+        write_export(inbox, "issues_1.csv", [B, A])
+        write_export(tmp_path, "next.csv", [C, B])
+        (tmp_path / "next.csv").rename(inbox / "issues_2.csv")
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert books.issues.count() == 3
+    finally:
+        query.stop()
+
+
 def test_stock_stays_at_the_newest_valid_snapshot(spark, make_books, tmp_path):
     books, inbox = Warehouse(spark, make_books(stock=[stock_row("A", 0)])), tmp_path / "exports"
     for number, on_hand, expected in [(9, "bad", 0), (2, 2, 2), (1, 1, 2), (3, 3, 3)]:

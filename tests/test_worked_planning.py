@@ -63,6 +63,12 @@ def test_prediction_intervals(spark, make_books):
     assert_rows(forecasts.forecast_prediction_intervals(spark, books), *expected)
 
 
+def test_goodness_of_fit_has_four_places(spark, make_books):
+    # Of a total sum of squares of 17.2, the line explains 12.1.
+    books = make_books(issues=yearly("A", [1, 0, 4, 3, 5]), item_master=[item("A")])
+    assert_rows(worksheets.trend_quality(spark, books), ("A", 17.2, 5.1, 0.7035))
+
+
 def test_vendor_rollup(spark, books):
     figures = (2, 43, 48, 53, 58, 63, 5, 68, 68, 68)
     assert_rows(forecasts.vendor_forecast_rollup(spark, books), (False, "V1", *figures), (True, None, *figures))
