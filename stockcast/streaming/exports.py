@@ -2,7 +2,7 @@
 
 The stream only notices files, and its checkpoint sees to it that each is offered once. They are then read like any
 other export, by as many tasks as their size calls for. A refused export that has been corrected under the same name
-is offered again at the next start or arrival.
+is offered again at the next start or arrival. Both functions return once all that was waiting has been offered.
 """
 
 from __future__ import annotations
