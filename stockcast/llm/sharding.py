@@ -16,12 +16,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcast.functions.formulas import derive, named
 from stockcast.llm.frames import spare_name, uniform
 from stockcast.session import shuffle_width
+from stockcast.sources.paths import StorePath, materialize
 
 _LEVEL = "array<array<struct<name: string, weight: double, next: int>>>"
 # Blocks are hashed to tasks, so there are several per task to even out the ones that land together.
 BLOCKS_PER_TASK = 8
+# A block of up to this many rows is not worth dividing, whatever its share.
+UNSPLIT_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -96,28 +100,67 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     Slots follow a hash of the key, which shuffles each shard. They are numbered within blocks of that hash and
-    offset by the sizes of earlier blocks, so no task sees a whole shard. The key should be nearly unique: rows
-    with equal keys, or null keys, share a shard and take neighbouring slots in the order of a hash of their values.
+    offset by the sizes of earlier blocks, so no task sees a whole shard. Rows with equal keys, or null keys, share
+    a shard and take neighbouring slots in the order of a hash of their values. A block that such rows swell beyond
+    one task's share is numbered in parts, with the same result.
 
     Args:
-        rows: Read twice, the first time for the key alone.
+        rows: Read for the key alone and then whole; once more if a block is crowded.
         tree: The shards and their weights.
         key: The column that alone decides the shard.
     """
-    shard, order, block, offset = (spare_name(rows, stem) for stem in ("shard", "order", "block", "offset"))
-    bits = max(1, (BLOCKS_PER_TASK * shuffle_width(rows.sparkSession) // len(tree.shards)).bit_length())
+    stems = ("shard", "order", "content", "block", "part", "offset")
+    shard, order, content, block, part, offset = (spare_name(rows, stem) for stem in stems)
+    tasks = shuffle_width(rows.sparkSession)
+    bits = max(1, (BLOCKS_PER_TASK * tasks // len(tree.shards)).bit_length())
     placed = rows.withColumns({shard: tree.shard_of(F.col(key)), order: F.xxhash64(F.col(key).cast("string"))})
-    placed = placed.withColumn(block, F.shiftright(order, 64 - bits))
-
-    earlier = Window.partitionBy(shard).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy(shard, block).count()
-    offsets = sizes.select(shard, block, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(offset))
-    within = Window.partitionBy(shard, block).orderBy(order, _content_hash(rows))
-    # There is one offset per block, and the number of blocks follows the tasks and shards, not the rows.
-    numbered = placed.join(F.broadcast(offsets), [shard, block], "left").withColumns(
+    placed = placed.withColumns({content: _content_hash(rows), block: F.shiftright(order, 64 - bits), part: F.lit(0)})
+
+    # The number of blocks and parts follows the tasks and shards, not the rows, which bounds both broadcasts.
+    sizes = materialize(placed.groupBy(shard, block, part).count(), "blocks")
+    share = max((sizes.agg(F.sum("count")).first()[0] or 0) / tasks, UNSPLIT_ROWS)
+    crowded = sizes.where(F.col("count") > share).select(shard, block)
+    if not crowded.isEmpty():
+        crowded = F.broadcast(crowded)
+        parts = _in_parts(placed.join(crowded, [shard, block], "left_semi"), [shard, order, content], part)
+        placed = placed.join(crowded, [shard, block], "left_anti").unionByName(parts)
+        sizes = sizes.join(crowded, [shard, block], "left_anti").unionByName(parts.groupBy(shard, block, part).count())
+
+    earlier = Window.partitionBy(shard).orderBy(block, part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(shard, block, part, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(offset))
+    within = Window.partitionBy(shard, block, part).orderBy(order, content)
+    numbered = placed.join(F.broadcast(offsets), [shard, block, part], "left").withColumns(
         {"shard": F.col(shard), "slot": F.col(offset) + F.row_number().over(within) - 1}
     )
-    return numbered.drop(shard, order, block, offset)
+    return numbered.drop(shard, order, content, block, part, offset)
+
+
+def write_shards(
+    rows: DataFrame, tree: ShardTree, folder: str, key: str = "doc_id", chunk_rows: int = 100_000
+) -> DataFrame:
+    """Write the rows as Parquet under ``shard=<n>/chunk=<m>``, in slot order, and return the list of files.
+
+    A chunk is ``chunk_rows`` consecutive slots, so many tasks write one shard. The folder must be new. The list has
+    each ``file`` with its ``shard``, ``chunk``, ``first_slot`` and ``n_rows``; a shard without rows has no file.
+    """
+    if chunk_rows < 1:
+        raise ValueError("a chunk has at least one row")
+    chunked = derive(assign_shards(rows, tree, key), chunk=f"slot DIV {chunk_rows}")
+    ordered = chunked.repartition("shard", "chunk").sortWithinPartitions("shard", "chunk", "slot")
+    ordered.write.partitionBy("shard", "chunk").parquet(folder)
+    spark = rows.sparkSession
+    stored = spark.read.schema("slot long, shard int, chunk long").parquet(StorePath(spark, folder).pattern)
+    files = stored.groupBy(*named(file="_metadata.file_path"), "shard", "chunk")
+    return files.agg(*named(first_slot="min(slot)", n_rows="count(*)"))
+
+
+def _in_parts(rows: DataFrame, order: list[str], part: str) -> DataFrame:
+    """Cut rows into ranges of about equal size, numbered by ``part`` in the given order. Ties are divided too."""
+    row = spare_name(rows, "row")
+    # Row numbers are stored before they steer a shuffle, so that a retried task sends each row the same way.
+    told_apart = materialize(rows.withColumn(row, F.monotonically_increasing_id()), "crowded")
+    ranged = told_apart.repartitionByRange(shuffle_width(rows.sparkSession), *order, row).drop(row)
+    return materialize(ranged.withColumn(part, F.spark_partition_id()), "parts")
 
 
 def _content_hash(rows: DataFrame) -> Column:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stockcast.llm import mixing, url_filter
+from stockcast.llm import mixing, sharding, url_filter
 from stockcast.llm.decontamination import drop_contaminated, find_leaks
 from stockcast.llm.language import fit_languages, identify_languages, keep_identified
 from stockcast.llm.neighbours import nearest_neighbours
@@ -24,7 +24,7 @@ CLASHING = """
     ID variant start stop bytes fresh _fresh kept removed anchor fingerprint least content component_id _stays
     shard Slot _shard _order _block _offset count size weight copies _copies target source_size label place host path
     rule verdict digest gram score block_probability lang_pred lang_spans _language leaks _leaks secrets terms
-    _result _found _found_ _key_id _key_source _key_digest vector length block rank query_id
+    _result _found _found_ _key_id _key_source _key_digest vector length block rank query_id _part _content
 """.split()
 
 
@@ -89,7 +89,7 @@ def test_bytes_that_are_not_utf8_do_no_harm(cluttered, name):
 @pytest.mark.parametrize("name", ["shards", "mix", "urls"])
 def test_no_python_runs_in_tasks(cluttered, monkeypatch, name):
     plans = []
-    for module in (mixing, url_filter):
+    for module in (mixing, sharding, url_filter):
         monkeypatch.setattr(module, "materialize", lambda rows, label: plans.append(rows) or materialize(rows, label))
     plans.append(OPERATORS[name][0](cluttered))
     assert not any(re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", physical_plan(p)) for p in plans)

@@ -3,11 +3,13 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stockcast.llm import sharding
 from stockcast.llm.queries import shard_assignment
-from stockcast.llm.sharding import Shard, ShardTree, assign_shards
+from stockcast.llm.sharding import Shard, ShardTree, assign_shards, write_shards
 from tests.llm.support import ODD_ROWS, odd_documents
 
 KEYS = 60_000
@@ -60,6 +62,34 @@ def test_slots_do_not_depend_on_partitioning(spark):
     assert_gapless(first)
 
 
+@pytest.mark.parametrize("hot_key, hot_text", [("NULL", "string(id)"), ("7", "'the same'")])
+def test_a_hot_key_is_numbered_by_many_tasks_with_the_same_result(spark, monkeypatch, hot_key, hot_text):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "31")
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = f"IF(id % 2 = 0, {hot_key}, id) AS doc_id", f"IF(id % 2 = 0, {hot_text}, '') AS `a.text`", "1 AS count"
+    rows = wide.range(0, 12_000, 1, 3).selectExpr(*columns)
+    placed = assign_shards(rows, ShardTree.regular(4)).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 2000
+    assert_gapless(placed)
+    monkeypatch.setattr(sharding, "UNSPLIT_ROWS", 12_000)
+    undivided = assign_shards(rows, ShardTree.regular(4)).collect()
+    assert Counter(row[:-1] for row in placed) == Counter(map(tuple, undivided))
+
+
+def test_written_files_hold_every_row_once_in_slot_order(spark, tmp_path):
+    rows, tree = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text"), ShardTree.regular(3)
+    files = write_shards(rows, tree, str(tmp_path / "shards"), chunk_rows=70).collect()
+    found = []
+    for file in files:
+        stored = pq.ParquetFile(file.file.removeprefix("file:")).read().to_pylist()
+        assert file.first_slot == 70 * file.chunk and file.n_rows <= 70
+        assert [row["slot"] for row in stored] == list(range(file.first_slot, file.first_slot + file.n_rows))
+        found += [(row["doc_id"], row["text"], file.shard, row["slot"]) for row in stored]
+    assert sorted(found) == sorted(map(tuple, assign_shards(rows, tree).collect()))
+    assert write_shards(rows.limit(0), tree, str(tmp_path / "empty")).collect() == []
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumn("tags.of.row", F.create_map(F.lit("k"), "lang"))
     placed = assign_shards(docs, ShardTree.regular(4)).collect()
