@@ -97,16 +97,15 @@ class Mix:
         if not 0 <= self.share < math.inf or self.max_copies < 1 or self.fan_in < 2:
             raise ValueError("share must be at least 0, max_copies at least 1 and fan_in at least 2")
 
-    @property
-    def identity(self) -> dict[str, Column]:
-        """What tells one document from another."""
-        return {"source": F.col(self.source), "id": F.col(self.key)}
+    def identity(self, size: Column) -> Column:
+        """What tells the documents of a source apart: the ``key`` and, as keys can repeat or be null, the ``size``."""
+        return F.struct(*named(key=F.col(self.key), size=F.greatest(size.cast("long"), F.lit(0))))
 
 
 def plan_mix(docs: DataFrame, weighting: Weighting, size: Column, mix: Mix = Mix()) -> DataFrame:
     """Add the number of ``copies`` of each document in the mix, with its source's ``source_size`` and ``target``.
 
-    Null is a source like any other. Rows equal in key and source are rounded together, as one document. A
+    Null is a source like any other. Rows equal in source, key and size are rounded together, as one document. A
     document of size 0 gets the whole number of copies that its source gives to all, and a source of size 0 gives none.
 
     Args:
@@ -115,20 +114,27 @@ def plan_mix(docs: DataFrame, weighting: Weighting, size: Column, mix: Mix = Mix
         size: Each document's size, such as :func:`word_count`. Null and negative sizes count as 0.
         mix: The other settings.
     """
-    return look_up_each(docs, materialize(_copies(docs, weighting, size, mix), "copies"), mix.identity)
+    return _with_plan(docs, _copies(docs, weighting, size, mix), size, mix)
 
 
 def take_mix(docs: DataFrame, weighting: Weighting, size: Column, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: each row, with its own columns, as often as :func:`plan_mix` says."""
     copies = spare_name(docs, "copies")
-    taken = _copies(docs, weighting, size, mix).where("copies > 0").select(*mix.identity, F.col("copies").alias(copies))
-    planned = look_up_each(docs, materialize(taken, "copies"), mix.identity)
+    taken = _copies(docs, weighting, size, mix).where("copies > 0")
+    planned = _with_plan(docs, taken.select("source", "id", F.col("copies").alias(copies)), size, mix)
     return planned.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
+def _with_plan(docs: DataFrame, plan: DataFrame, size: Column, mix: Mix) -> DataFrame:
+    """Add the other columns of the plan's row for each document's ``source`` and ``id``."""
+    identity = spare_name(docs, "identity")
+    keys = {"source": F.col(mix.source), "id": F.col(identity)}
+    return look_up_each(docs.withColumn(identity, mix.identity(size)), materialize(plan, "copies"), keys).drop(identity)
+
+
 def _copies(docs: DataFrame, weighting: Weighting, size: Column, mix: Mix) -> DataFrame:
-    sized = docs.select(*named(**mix.identity, size=F.greatest(size.cast("long"), F.lit(0))))
-    units = materialize(sized.groupBy("source", "id").agg(F.sum("size").alias("size")), "sizes")
+    sized = docs.select(*named(source=F.col(mix.source), id=mix.identity(size)))
+    units = materialize(sized.groupBy("source", "id").agg(F.sum("id.size").alias("size")), "sizes")
     sources = units.groupBy("source").agg(*named(source_size="sum(size)", leaves=f"ceil(count(*) / {mix.fan_in})"))
     targets = source_targets(materialize(weighting(sources), "weights"), mix.share, mix.max_copies)
 

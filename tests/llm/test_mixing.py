@@ -65,6 +65,14 @@ def test_each_document_keeps_its_chance_whatever_its_size(spark):
     assert [mean for _, mean in planned.groupBy("size").avg("copies").collect()] == pytest.approx([1.3] * 6, abs=0.025)
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "7"])
+def test_documents_that_share_a_key_are_rounded_apart(spark, hot_key):
+    docs = spark.range(900).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS doc_id", "'web' AS source", "id AS size")
+    mixed = take_mix(docs, fixed_weights({"web": 1}), F.col("size"), Mix(share=0.2)).collect()
+    assert abs(sum(row.size for row in mixed) - 0.2 * sum(range(900))) < 900
+    assert 30 < sum(row.size % 3 == 0 for row in mixed) < 90
+
+
 def test_odd_rows(spark):
     docs, weights = odd_documents(spark), cyclic_weights([1, 2, 3])
     planned = plan_mix(docs.withColumn("size", word_count("text")), weights, F.col("size")).collect()
