@@ -25,6 +25,8 @@ from stockcast.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, cheapest_segme
 from stockcast.llm.words import split_words
 
 KINDS = ("assign", "access", "hex", "credential")
+MIN_BITS = 36.0
+MASK = "<secret>"
 
 # Well-known passwords and the words of placeholders, roughly the most common first.
 COMMON_WORDS = (
@@ -81,7 +83,7 @@ def corpus_dictionary(docs: DataFrame, size: int = 30_000, min_count: int = 5, t
 
 
 def scan_secrets(
-    docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = 36.0, text: str = "text"
+    docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = MIN_BITS, text: str = "text"
 ) -> DataFrame:
     """Add each text's ``secrets``, ordered by ``start`` and then by ``kind`` as in ``KINDS``.
 
@@ -95,9 +97,32 @@ def scan_secrets(
         min_bits: The least cost of a credential.
         text: The column with the text.
     """
-    ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *dictionary]), 1)}
-    scan = text_function(partial(_scan, ranks=ranks, min_bits=min_bits), from_arrow_type(_SECRETS).simpleString())
-    return docs.withColumn("secrets", scan(text_of(text)))
+    scan = partial(_scan, ranks=_ranks(dictionary), min_bits=min_bits)
+    return docs.withColumn("secrets", text_function(scan, from_arrow_type(_SECRETS).simpleString())(text_of(text)))
+
+
+def mask_secrets(
+    docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = MIN_BITS, text: str = "text"
+) -> DataFrame:
+    """Put ``MASK`` in place of all that :func:`scan_secrets` finds, once for spans that overlap. Null stays null."""
+    mask = text_function(partial(_mask, ranks=_ranks(dictionary), min_bits=min_bits), "string")
+    return docs.withColumn(text, F.when(F.col(text).isNotNull(), mask(text_of(text))))
+
+
+def _ranks(dictionary: Sequence[str]) -> dict[str, int]:
+    return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *dictionary]), 1)}
+
+
+def _mask(texts: pa.Array, ranks: Mapping[str, int], min_bits: float) -> pa.Array:
+    masked = []
+    for text, secrets in zip(texts.to_pylist(), _scan(texts, ranks, min_bits).to_pylist()):
+        kept, covered = [], 0
+        for secret in secrets:
+            if secret["start"] >= covered:
+                kept.append(text[covered : secret["start"]])
+            covered = max(covered, secret["end"])
+        masked.append(MASK.join([*kept, text[covered:]]))
+    return pa.array(masked, pa.string())
 
 
 def _scan(texts: pa.Array, ranks: Mapping[str, int], min_bits: float) -> pa.Array:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from stockcast.llm.guess_cost import SEGMENT_BITS, cheapest_segments, running_patterns, whole_patterns
 from stockcast.llm.queries import secret_spans
-from stockcast.llm.secret_scan import corpus_dictionary, scan_secrets
+from stockcast.llm.secret_scan import corpus_dictionary, mask_secrets, scan_secrets
 from tests.llm.support import ODD_ROWS, by_id, documents, prose
 
 RANKS = {"password": 1, "summer": 20, "horse": 900}
@@ -105,6 +105,17 @@ def test_odd_rows(spark):
     assert found == [(50, kind, len(text) - 20_000, len(text)) for kind in ("assign", "hex")]
 
 
+def test_masking_removes_every_span_and_nothing_else(spark):
+    masked = {
+        f"é😀 token={ACCESS_KEY} and {'0a' * 12}": "é😀 token=<secret> and <secret>",
+        f"the passphrase is 'qZ7#w {'1b' * 12} Lk9&vT', keep it": "the passphrase is '<secret>', keep it",
+        "the password is required": "the password is required",
+        "": "",
+        None: None,
+    }
+    assert by_id(mask_secrets(documents(spark, list(masked))), "text") == dict(enumerate(masked.values()))
+
+
 def test_query(spark, corpus, stored):
     rows = {row.doc_id: row for row in secret_spans(spark, corpus).collect()}
     for document in stored(corpus, "documents"):
