@@ -19,11 +19,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.functions.formulas import named
+from stockcast.llm.arrays import ranges
 
 # A window reaches this many radii to each side, where a collision says most about a vector at about that radius.
 REACH = 1.4
 FIRST_RADIUS = 1 / 16
 GROWTH = math.sqrt(2)
+# Fewer collisions than this say too little about a distance to choose the next radius by.
+FEWEST_COLLISIONS = 8
+# Counting one entry that enters a window costs about as much as testing this many places against the window's ends.
+ENTRY_COST = 40
 
 
 @dataclass(frozen=True)
@@ -130,37 +135,54 @@ class _Index:
         self.shifts = 3 * self.extent * np.arange(len(order))
         self.keys = (np.take_along_axis(points.projected, order, axis=1) + self.shifts[:, None]).ravel()
         self.rows = order.ravel()
+        # Each vector's place in each array. Only differences within an array matter, so places may wrap around.
+        self.places = np.empty(order.shape, np.min_scalar_type(len(points.ids)))
+        np.put_along_axis(self.places, order, np.arange(order.size).reshape(order.shape), axis=1)
 
     def search(self, queries: _Points, query: int, k: int, passed_over: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The IDs and cosines of the nearest vectors that collide often enough with one query."""
         points, centre = self.points, queries.projected[:, query]
-        collisions, settled = np.zeros(len(points.ids), np.int64), passed_over.copy()
+        collisions, settled = np.zeros(len(points.ids), np.min_scalar_type(len(centre))), passed_over.copy()
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        low = high = self._places(centre)
-        radius = FIRST_RADIUS
+        windows, radius = self._windows(centre, 0), FIRST_RADIUS
         while not settled.all():
-            lower, higher = self._places(centre - REACH * radius), self._places(centre + REACH * radius)
-            entering = [self.rows[start:end] for start, end in zip(lower + high, low + higher)]
-            collisions += np.bincount(np.concatenate(entering), minlength=len(collisions))
-            low, high = lower, higher
-
+            wider = self._windows(centre, radius)
+            collisions, windows = self._widen(collisions, windows, wider), wider
             if (fresh := np.flatnonzero((collisions >= self.threshold) & ~settled)).size:
                 settled[fresh] = True
-                cosines = (points.values[fresh] * queries.values[query]).sum(axis=1)
+                # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+                cosines = np.einsum("ij,j->i", points.values.take(fresh, axis=0), queries.values[query])
                 cosines /= points.norms[fresh] * queries.norms[query]
                 ids, scores = _best(np.append(ids, points.ids[fresh]), np.append(scores, cosines), k)
             farthest = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else math.inf
             if farthest <= radius:
                 break
-            radius = min(radius * GROWTH, farthest)
+            # Collisions are expected to grow no faster than the radius, so radii that would verify nothing are skipped.
+            shortfall = self.threshold / (collisions * ~settled).max(initial=FEWEST_COLLISIONS)
+            radius = min(radius * max(GROWTH, shortfall), farthest)
         return ids, scores
 
-    def _places(self, projected: np.ndarray) -> list[int]:
-        return np.searchsorted(self.keys, projected.clip(-self.extent, self.extent) + self.shifts).tolist()
+    def _windows(self, centre: np.ndarray, radius: float) -> np.ndarray:
+        """The first place of the window in each array, and in a second row its end."""
+        edges = centre + [[-REACH * radius], [REACH * radius]]
+        return np.searchsorted(self.keys, edges.clip(-self.extent, self.extent) + self.shifts)
+
+    def _widen(self, collisions: np.ndarray, windows: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        """The collisions in wider windows: by adding the entries that enter or, if those are many, by their places."""
+        starts, ends = np.append(wider[0], windows[1]), np.append(windows[0], wider[1])
+        if ENTRY_COST * (ends - starts).sum() < len(self.rows):
+            entering = self.rows[ranges(starts, ends - starts)]
+            return collisions + np.bincount(entering, minlength=len(collisions)).astype(collisions.dtype)
+        first, end = wider.astype(self.places.dtype)[:, :, None]
+        return (self.places - first < end - first).view(np.uint8).sum(axis=0, dtype=collisions.dtype)
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` distinct IDs with the highest scores, in order."""
+    if len(ids) > k:
+        leading = scores >= np.partition(scores, -k)[-k]
+        if len(np.unique(ids[leading])) >= k:
+            ids, scores = ids[leading], scores[leading]
     order = np.lexsort((ids, -scores))
     chosen = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
     return ids[chosen], scores[chosen]

@@ -40,6 +40,30 @@ def test_only_vectors_that_collide_are_verified(monkeypatch):
     assert sum(verified) < 0.05 * 50 * 4000
 
 
+@pytest.mark.parametrize("count, projections", [(1, 1), (255, 255), (256, 256), (3000, 96)])
+def test_collisions_are_the_projections_within_reach_at_every_radius(count, projections):
+    rows = pa.table({"id": np.arange(count), "vector": list(clustered(count, 1.0))})
+    points = neighbours._Points(rows, np.random.default_rng(0).standard_normal((projections, 48)))
+    index, centre = neighbours._Index(points, threshold=1), points.projected[:, 0]
+    collisions, windows = np.zeros(count, np.min_scalar_type(projections)), index._windows(centre, 0)
+    for radius in (0.001, 0.01, 0.5, 0.501, 2, 50):
+        wider = index._windows(centre, radius)
+        collisions, windows = index._widen(collisions, windows, wider), wider
+        within_reach = np.abs(points.projected - centre[:, None]) < neighbours.REACH * radius
+        assert collisions.tolist() == within_reach.sum(axis=0).tolist()
+
+
+@pytest.mark.parametrize("length", [7, 47])
+def test_many_copies_tie_exactly_and_repeated_ids_count_once(length):
+    values = clustered(3000, 1.0)[:, :length]
+    values[::3] = values[0]
+    shard = pa.table({"id": np.arange(3000), "vector": list(values), "length": [length] * 3000})
+    found = neighbours._search_shard(shard[:1], shard, 5, CollisionSearch(), exclude_own=True)
+    assert sorted(found["vec_id"].to_pylist()) == [3, 6, 9, 12, 15]
+    ids, _ = neighbours._best(np.array([4, 4, 4, 2, 9]), np.array([0.9, 0.9, 0.8, 0.1, 0.2]), 2)
+    assert ids.tolist() == [4, 9]
+
+
 def test_ties_and_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (7, [2.0, 2.0]), (3, [2.0, 2.0]), (3, [2.0, 2.0]), (4, [-1e300, 0.0]), (5, [0.0, 1e-300])]
     rows += [(0, [1.0, 0.0]), (6, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
