@@ -86,7 +86,7 @@ def fit_lexicon(
     """Extend a lexicon and fit its weights on a bounded sample. Without texts of both labels it stays as it is.
 
     Args:
-        docs: The texts. Copies of one count once.
+        docs: The texts. Copies of one count once, and of several under one key only the least is learned from.
         labels: The key and a label of 0 or 1 for some of them; other labels are ignored. Leave out any rows that the
             lexicon is to be judged on.
         base: The lexicon to start from. Its weights change only as far as the labels speak against them.
@@ -98,8 +98,9 @@ def fit_lexicon(
     """
     labels = labels.select(*named(id=F.col(key), label=F.col(toxic).try_cast("int"))).where("label IN (0, 1)")
     chosen = F.broadcast(sample_per_label(labels, docs_per_label))
-    examples = docs.select(*named(id=F.col(key), text=text_of(text))).join(chosen, "id").select("text", "label")
-    examples = materialize(examples.distinct(), "examples")
+    examples = docs.select(*named(id=F.col(key), text=text_of(text))).join(chosen, "id")
+    examples = examples.groupBy("id", "label").agg(F.min("text").alias("text"))
+    examples = materialize(examples.select("text", "label").distinct(), "examples")
     sampled, labelled = (dict(rows.groupBy("label").count().collect()) for rows in (examples, labels))
     if len(sampled) < 2:
         return base

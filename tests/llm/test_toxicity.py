@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stockcast.llm import toxicity
 from stockcast.llm.lexicon import Matcher, fold
 from stockcast.llm.queries import read_table, toxicity_scores
 from stockcast.llm.sampling import held_out
@@ -76,6 +77,14 @@ def test_stems_and_exceptions_are_learned_but_not_mere_company(spark):
     assert [score >= 0.5 for score in scores(spark, probes, lexicon)] == [True, True, True, False, False]
 
 
+def test_the_sample_keeps_its_bound_when_many_texts_share_a_key(spark, monkeypatch):
+    sizes, fit = [], toxicity._fit_weights
+    monkeypatch.setattr(toxicity, "_fit_weights", lambda table, *rest: sizes.append(len(table)) or fit(table, *rest))
+    docs = documents(spark, [(min(number, 3), prose(number, 10)) for number in range(300)])
+    fit_lexicon(docs, labels(spark, [(0, 1), (1, 1), (2, 0), (3, 0)]), docs_per_label=2)
+    assert set(sizes) == {4}
+
+
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark)
     for rows in ([], [(0, 1), (1, None), (2, 7), (99, 0), (None, 0)]):
