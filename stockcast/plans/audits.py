@@ -14,7 +14,7 @@ from stockcast.operators.anchors import ledger_count, ledger_tail
 from stockcast.operators.joins import balanced_join
 from stockcast.operators.repairs import sole_spellings
 from stockcast.operators.running import running_totals
-from stockcast.operators.series import item_movements, period_filter
+from stockcast.operators.series import item_movements
 from stockcast.schemas import LEDGERS, POSTING, POSTING_IDENTITY
 from stockcast.sources.paths import materialize
 from stockcast.sources.warehouse import Books, open_books, stack_ledgers
@@ -58,7 +58,7 @@ def stock_reconciliation(spark: SparkSession, data_dir: Books, cfg: ForecastConf
         for period in periods
         for ledger, suffix in (("receipts", "receipts"), ("issues", "issues"), ("adjustments", "adjust"))
     }
-    recent = period_filter(item_movements(books.postings), [today.year - 1, today.year])
+    recent = item_movements(books.postings_of([today.year - 1, today.year]))
     posted = recent.groupBy("item_id").agg(*named(**{f"posted_{name}": formula for name, formula in counters.items()}))
     triples = ", ".join(f"'{name}', {name}, coalesce(posted_{name}, 0)" for name in counters)
     compared = books.stock.join(posted, "item_id", "left").selectExpr(
@@ -117,9 +117,7 @@ def demand_definition_gap(spark: SparkSession, data_dir: Books, cfg: ForecastCon
 
     The report counts all issues. The forecast drops ``repeated_qty`` and adds ``adjustment_qty``.
     """
-    books = open_books(spark, data_dir)
-    both = stack_ledgers({"issues": books.issues, "adjustments": books.adjustments})
-    postings = period_filter(item_movements(both), cfg.years)
+    postings = item_movements(open_books(spark, data_dir).postings_of(cfg.years, ["issues", "adjustments"]))
     distinct = postings.groupBy(*POSTING.names).agg(*named(as_issue="count_if(ledger = 'issues')"))
     parts = named(
         report_demand="sum(qty * as_issue)",

@@ -9,18 +9,19 @@ from stockcast.functions.formulas import count_nonzero, named
 from stockcast.operators.forecast import forecast_bounds
 from stockcast.operators.regression import fit_columns
 from stockcast.operators.series import active_items, yearly_demand
-from stockcast.sources.warehouse import Books, open_books
+from stockcast.sources.warehouse import Books, Warehouse, open_books
 
 
 def _history(cfg: ForecastConfig) -> list[str]:
     return [f"y{x}" for x in range(1, cfg.n_periods + 1)]
 
 
-def _replayed_fits(issues: DataFrame, cfg: ForecastConfig, replayed_years: int) -> DataFrame:
+def _replayed_fits(books: Warehouse, cfg: ForecastConfig, replayed_years: int) -> DataFrame:
     """Per item and ``forecast_year``, the line through the years known at the time, and the ``actual`` demand."""
     targets = range(cfg.last_year - replayed_years + 1, cfg.last_year + 1)
     lead = cfg.n_periods + cfg.horizon - 1
-    demand = yearly_demand(issues, range(targets[0] - lead, targets[-1] + 1))
+    years = range(targets[0] - lead, targets[-1] + 1)
+    demand = yearly_demand(books.scan("issues", years=years), years)
 
     def window(target: int) -> str:
         known = [f"demand_{year} AS {name}" for year, name in enumerate(_history(cfg), start=target - lead)]
@@ -34,7 +35,7 @@ def forecast_backtest(
     spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, replayed_years: int = 2
 ) -> DataFrame:
     """Replay the trend forecast for each of the last years and set it beside what the item really used."""
-    bounds = forecast_bounds(_replayed_fits(open_books(spark, data_dir).issues, cfg, replayed_years), cfg)
+    bounds = forecast_bounds(_replayed_fits(open_books(spark, data_dir), cfg, replayed_years), cfg)
     within = "actual BETWEEN forecast_lower AND forecast_upper AS within_bounds"
     forecast = ["predicted", "forecast_upper", "forecast_lower"]
     return bounds.selectExpr("item_id", "forecast_year", *forecast, "actual", within)
@@ -44,7 +45,7 @@ def forecast_method_scores(
     spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, replayed_years: int = 2
 ) -> DataFrame:
     """Score the trend against the plain mean and last year's demand, by how many years an item was active."""
-    fits = _replayed_fits(open_books(spark, data_dir).issues, cfg, replayed_years)
+    fits = _replayed_fits(open_books(spark, data_dir), cfg, replayed_years)
     methods = f"""stack(3, 'trend', {cfg.n_periods + cfg.horizon} * slope + intercept - actual,
                            'mean', sum_y / n - actual,
                            'last_year', double({_history(cfg)[-1]} - actual)) AS (method_name, miss)"""

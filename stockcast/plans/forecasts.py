@@ -16,7 +16,7 @@ from stockcast.functions.formulas import count_nonzero, derive, double, named, r
 from stockcast.functions.text import starts_with_any
 from stockcast.operators.forecast import daily_demand, forecast_columns, forecast_with_cover, trend_forecast
 from stockcast.operators.regression import fit_columns
-from stockcast.operators.series import demand_union, reported_series, yearly_demand
+from stockcast.operators.series import reported_series, yearly_demand
 from stockcast.sources.warehouse import Books, Warehouse, open_books
 
 
@@ -128,8 +128,9 @@ def forecast_tracking(spark: SparkSession, data_dir: Books, cfg: ForecastConfig
     The bounds are spread evenly over the days up to ``as_of``, a negative one counting as no demand.
     """
     books, year = open_books(spark, data_dir), cfg.forecast_year
-    postings = demand_union(books.issues, books.adjustments).where(f"txn_date <= DATE '{cfg.as_of}'")
-    items = reported_series(books.item_master, yearly_demand(postings, range(cfg.first_year, year + 1)), "demand", cfg)
+    years = range(cfg.first_year, year + 1)
+    postings = books.demand(years).where(f"txn_date <= DATE '{cfg.as_of}'")
+    items = reported_series(books.item_master, yearly_demand(postings, years), "demand", cfg)
     days = min(max((cfg.as_of - date(year, 1, 1)).days + 1, 0), cfg.days_per_period)
     so_far = daily_demand(trend_forecast(items, cfg), cfg).selectExpr(
         "item_id",

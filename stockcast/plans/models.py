@@ -48,6 +48,7 @@ def seasonal_shape_clusters(
     spark: SparkSession, data_dir: Books, cfg: ForecastConfig = DEFAULT_CONFIG, clusters: int = 5, min_rows: int = 24
 ) -> DataFrame:
     """Cluster items by the months in which they are issued, so that similar ones can share a seasonal profile."""
-    shapes = materialize(seasonal_shapes(open_books(spark, data_dir).issues, cfg.years, min_rows), "shapes")
+    issues = open_books(spark, data_dir).scan("issues", years=cfg.years)
+    shapes = materialize(seasonal_shapes(issues, cfg.years, min_rows), "shapes")
     clustered = cluster_shapes(shapes, clusters)
     return clustered.select("item_id", "issue_rows", "peak_month", "cluster_id", "centre_distance")

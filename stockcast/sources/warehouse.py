@@ -97,6 +97,10 @@ class Warehouse:
         """All three ledgers together, told apart by a ``ledger`` column."""
         return stack_ledgers({name: self.scan(name) for name in LEDGERS})
 
+    def postings_of(self, years: Sequence[int], ledgers: Sequence[str] = LEDGERS) -> DataFrame:
+        """The ``postings`` of a run of years, for which the files of all other years are skipped."""
+        return stack_ledgers({name: self.scan(name, years=years) for name in ledgers})
+
     def demand(self, years: Sequence[int]) -> DataFrame:
         """The issues and adjustments of a run of years, counting postings that are equal in all but ``seq`` once."""
         return demand_union(self.scan("issues", years=years), self.scan("adjustments", years=years))

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from stockcast import Warehouse
+from stockcast.catalog import jobs
 from stockcast.config import DEFAULT_CONFIG
 from stockcast.ingest.forecasts import forecast_table, update_cover, update_forecast
 from stockcast.ingest.ledgers import rebuild_ledgers, sync_ledgers
@@ -165,6 +166,22 @@ def test_a_forecast_skips_the_folders_of_other_years(spark, make_books, inbox):
     assert re.search(r"PartitionFilters: .*txn_year#\d+ >= 2017", physical_plan(stock_forecast(spark, books)))
 
 
+def test_backtests_and_audits_skip_the_folders_of_other_years(spark, make_books, inbox):
+    books = Warehouse(spark, make_books())
+    write_export(inbox, "issues.csv", [A, posting(day="2012-01-01")])
+    sync_ledgers(books, ExportFolder(spark, inbox), ["issues"])
+    first_years = {
+        "forecast_backtest": 2015,
+        "forecast_method_scores": 2015,
+        "forecast_tracking": 2017,
+        "demand_definition_gap": 2017,
+        "stock_reconciliation": 2021,
+    }
+    for name, year in first_years.items():
+        plan = physical_plan(jobs()[name](spark, books))
+        assert re.search(rf"PartitionFilters: .*txn_year#\d+ >= {year}", plan), name
+
+
 def test_stored_forecast_follows_inserts_updates_and_deletes(spark, make_books, inbox):
     books = Warehouse(spark, make_books(issues=[D, A, B], item_master=[item(name) for name in "ABCD"]))
     forecasts = forecast_table(books.changes / "forecast", DEFAULT_CONFIG)
