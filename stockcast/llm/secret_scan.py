@@ -58,7 +58,7 @@ _CONTEXTS = [
 _ANY_SIGN = f"(?i:{_NAMES}|bearer)|AKIA|[0-9a-f]{{24}}|://[^/]*@"
 
 _SECRET = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("bits", pa.float64())]
-_SECRETS = pa.list_(pa.struct([*_SECRET, ("patterns", pa.list_(pa.string()))]))
+_SECRETS = pa.list_(pa.struct([*_SECRET, ("patterns", pa.list_(pa.string())), ("match_start", pa.int64())]))
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 30_000, min_count: int = 5, text: str = "text") -> list[str]:
@@ -89,7 +89,8 @@ def scan_secrets(
 
     A span covers the secret value, without the name before it, in code points from 0 with ``end`` exclusive. Spans
     of one form never overlap; those of different kinds may. A ``credential`` also has its ``bits`` of guessing cost
-    and the ``patterns`` of its cheapest description.
+    and the ``patterns`` of its cheapest description. ``match_start`` is where the whole form begins: at the name for
+    an ``assign``, and at ``start`` for the other kinds.
 
     Args:
         docs: The texts to scan. They are not shuffled.
@@ -134,7 +135,7 @@ def _scan(texts: pa.Array, ranks: Mapping[str, int], min_bits: float) -> pa.Arra
 
 def _secrets_in(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
     secrets = [
-        (kind, *found.span(1), None, None)
+        (kind, *found.span(1), None, None, found.start())
         for kind, form, shortest in _FORMS
         for found in form.finditer(text)
         if len(found[1]) >= shortest
@@ -144,6 +145,7 @@ def _secrets_in(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tu
     for start, end in sorted(values):
         segments = cheapest_segments(text[start:end], ranks)
         if end > covered and segments[-1].bits >= min_bits:
-            secrets.append(("credential", start, end, segments[-1].bits, [segment.pattern for segment in segments]))
+            patterns = [segment.pattern for segment in segments]
+            secrets.append(("credential", start, end, segments[-1].bits, patterns, start))
             covered = end
     return sorted(secrets, key=lambda secret: (secret[1], KINDS.index(secret[0])))

@@ -27,7 +27,7 @@ def spans(spark, texts, *arguments):
 def by_form(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    found = [(kind, *m.span(1)) for kind, form, least in forms for m in re.finditer(form, text) if len(m[1]) >= least]
+    found = [(kind, *m.span()) for kind, form, least in forms for m in re.finditer(form, text) if len(m[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -116,6 +116,20 @@ def test_masking_removes_every_span_and_nothing_else(spark):
     assert by_id(mask_secrets(documents(spark, list(masked))), "text") == dict(enumerate(masked.values()))
 
 
+def test_listed_spans_are_whole_matches_in_order_of_their_start(spark, tmp_path):
+    listed = {
+        "😀 API_KEY': 'changeme'": "assign:2:21",
+        f"secret={'0' * 24}": "assign:0:31,hex:7:31",
+        f"{ACCESS_KEY}TOKEN = changeme": "access:0:25,assign:20:36",
+        "token=short": "",
+        None: "",
+    }
+    documents(spark, list(listed)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == list(listed.values())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(each.encode()).hexdigest() for each in listed.values()]
+
+
 def test_query(spark, corpus, stored):
     rows = {row.doc_id: row for row in secret_spans(spark, corpus).collect()}
     for document in stored(corpus, "documents"):
