@@ -8,7 +8,8 @@ finds the fresh windows and removes all bytes that the others cover. It is exact
 2. The other passages, copies combined, are ordered by anchor and cut into shards of a fixed size. In a shard's
    suffix array, equal windows are neighbours with a long enough common prefix, and the earliest of them is fresh.
 3. An anchor at the edge of a shard may go on in other shards; a very frequent one fills many. Each shard hands on
-   its windows of those anchors as a sorted run, and the runs are merged by binary search.
+   its windows of those anchors as a sorted run, and the runs are merged by binary search. The merge names only the
+   windows that another shard holds earlier, and these are cut out of the ranges that the shards found fresh.
 """
 
 from __future__ import annotations
@@ -82,10 +83,10 @@ def remove_repeats(
     firsts = materialize_and_free(firsts.withColumn("task", F.spark_partition_id()), "firsts")
 
     fresh = firsts.where("window IS NULL").select(*_PLACE, "stop")
-    fresh = fresh.union(_merge_shards(firsts.where("window IS NOT NULL"), min_bytes))
     fresh = fresh.union(unshared.selectExpr("id", "variant", "inline(fresh)"))
+    repeated = _merge_shards(firsts.where("window IS NOT NULL"), min_bytes)
     holder = spare_name(docs, "fresh")
-    fresh = materialize_and_free(_per_document(fresh), "fresh")
+    fresh = materialize_and_free(_per_document(fresh, without=repeated), "fresh")
     marked = look_up(docs, fresh.withColumnRenamed("fresh", holder), identity)
 
     def cut(data: pa.Array, fresh: pa.Array) -> pa.Array:
@@ -106,11 +107,22 @@ def _unshared_passages(texts: DataFrame, length: int) -> DataFrame:
     return uses.where("uses = 1").select(*_PLACE, "stop")
 
 
-def _per_document(found: DataFrame) -> DataFrame:
-    """Each document's ``fresh`` ranges in order, with those that touch joined."""
-    edges = found.repartition("id", "variant").groupBy("id", "variant")
-    edges = edges.agg(*named(starts="collect_list(start)", stops="collect_list(stop)"))
-    starts, stops = "sort_array(array_except(starts, stops))", "sort_array(array_except(stops, starts))"
+def _per_document(found: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """Each document's ``fresh`` ranges in order, with those that touch joined, and ``without`` some parts of them."""
+    marked = found.withColumn("hole", F.lit(False))
+    if without is not None:
+        marked = marked.union(without.withColumn("hole", F.lit(True)))
+    lists = {f"{edge}s": f"collect_list({edge}) FILTER (WHERE NOT hole)" for edge in ("start", "stop")}
+    lists |= {f"hole_{edge}s": f"collect_list({edge}) FILTER (WHERE hole)" for edge in ("start", "stop")}
+    edges = marked.repartition("id", "variant").groupBy("id", "variant").agg(*named(**lists))
+
+    def outer(own: str, other: str) -> str:
+        # A range starts where a hole stops, and the reverse. Edges that meet cancel out.
+        opening = f"concat(array_except({own}, {other}), array_except(hole_{other}, hole_{own}))"
+        closing = f"concat(array_except({other}, {own}), array_except(hole_{own}, hole_{other}))"
+        return f"sort_array(array_except({opening}, {closing}))"
+
+    starts, stops = outer("starts", "stops"), outer("stops", "starts")
     return edges.selectExpr("id", "variant", f"zip_with({starts}, {stops}, (start, stop) -> (start, stop)) AS fresh")
 
 
@@ -137,7 +149,7 @@ def _shared_passages(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def _merge_shards(windows: DataFrame, length: int) -> DataFrame:
-    """The earliest of each window that shards handed on. Each task merges a bounded part of all their runs."""
+    """All but the earliest of each window that shards handed on. Each task merges a bounded part of all their runs."""
     size = windows.count() * length
     parts = max(math.ceil(size / MERGE_BYTES), min(shuffle_width(windows.sparkSession), size >> 18), 1)
 
@@ -148,7 +160,7 @@ def _merge_shards(windows: DataFrame, length: int) -> DataFrame:
         strings = flat_bytes(part["window"].combine_chunks())[0].view(f"S{length}")[places]
         cuts = np.flatnonzero(np.append(run_heads(task[places], shard[places]), True))
         merged = merge_runs([Run(strings[first:last], places[first:last]) for first, last in pairwise(cuts)])
-        return part.select([*_PLACE, "stop"]).take(merged.places)
+        return part.select([*_PLACE, "stop"]).take(np.delete(np.arange(len(part)), merged.places))
 
     dealt = windows.withColumn("part", F.pmod(F.xxhash64("window"), F.lit(parts)))
     return dealt.groupBy("part").applyInArrow(merge, _RANGE)
@@ -209,7 +221,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes:
 
 
 def _search_shard(shard: pa.RecordBatch, number: int, length: int) -> Iterator[pa.RecordBatch]:
-    """The ranges of the windows that are fresh for certain; then, in order, those that another shard may hold too."""
+    """The ranges of the windows that are fresh in this shard; then, in order, those that another may hold too."""
     data, bounds = flat_bytes(shard["bytes"])
     order = suffix_array(data)
     string = np.cumsum(common_prefixes(data, order, length) < length)
@@ -226,7 +238,7 @@ def _search_shard(shard: pa.RecordBatch, number: int, length: int) -> Iterator[p
         return pa.record_batch({**located, "window": window, **run})
 
     is_fresh = np.zeros(len(data), bool)
-    is_fresh[firsts[~at_edge]] = True
+    is_fresh[firsts] = True
     starts, stops = np.flatnonzero(np.diff(is_fresh, prepend=False)).reshape(-1, 2).T
     yield batch(starts, stops - starts, pa.nulls(len(starts), pa.binary()))
     windows = np.lib.stride_tricks.sliding_window_view(data, length)[firsts[at_edge]]

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockcast.llm import repeats
 from stockcast.llm.passages import cut_passages
 from stockcast.llm.queries import repeat_removal
 from stockcast.llm.repeats import remove_repeats
@@ -103,6 +104,31 @@ def test_any_sharding_gives_the_brute_force_result(spark, length, shard_bytes):
     assert removal(spark, rows, length, shard_bytes=shard_bytes) == brute_force(rows, length)
 
 
+def test_the_merge_does_not_list_the_fresh_windows_of_near_copies(spark, monkeypatch):
+    text, rng = prose(1, 60), random.Random(0)
+    rows = [(doc_id, f"{text[:150]}{rng.randbytes(6).hex()}{text[150:]}") for doc_id in range(400)]
+    merge, listed = repeats._merge_shards, []
+
+    def counted(windows, length):
+        merged = merge(windows, length)
+        listed.append(merged.count() / windows.count())
+        return merged
+
+    monkeypatch.setattr(repeats, "_merge_shards", counted)
+    assert removal(spark, rows, shard_bytes=8000) == brute_force(rows, 100)
+    assert 0 < listed[0] < 0.2
+
+
+def test_holes_are_cut_out_wherever_they_lie_in_the_ranges(spark):
+    def of_one_document(*spans):
+        return spark.createDataFrame([(1, 0, *span) for span in spans], repeats._RANGE)
+
+    found = of_one_document((0, 5), (5, 9), (12, 13), (20, 30))
+    holes = of_one_document(*((start, start + 1) for start in (0, 5, 8, 12, 23, 24)))
+    fresh = repeats._per_document(found, without=holes).first().fresh
+    assert list(map(tuple, fresh)) == [(1, 5), (6, 8), (20, 23), (25, 30)]
+
+
 def test_odd_rows(spark):
     cleaned = remove_repeats(odd_documents(spark)).collect()
     assert sorted(bytes(row.kept) for row in cleaned if row.doc_id != 25) == sorted(
