@@ -11,6 +11,7 @@ from stockcast.config import DEFAULT_CONFIG, ForecastConfig
 from stockcast.functions.formulas import derive, named
 from stockcast.functions.text import folded_id
 from stockcast.operators.anchors import ledger_count, ledger_tail
+from stockcast.operators.grouping import combine_copies
 from stockcast.operators.joins import balanced_join
 from stockcast.operators.repairs import sole_spellings
 from stockcast.operators.running import running_totals
@@ -73,7 +74,7 @@ def ledger_quality_audit(spark: SparkSession, data_dir: Books) -> DataFrame:
     An unknown ID is mistyped if it matches the item master but for case and outer spaces.
     """
     books = open_books(spark, data_dir)
-    distinct = books.postings.groupBy("ledger", *POSTING.names).agg(*named(copies="count(*)"))
+    distinct = combine_copies(books.postings.selectExpr("ledger", *POSTING.names, "1L AS copies"), copies="sum(copies)")
     items = distinct.groupBy("ledger", "item_id", *named(txn_year="year(txn_date)")).agg(
         *named(
             postings="sum(copies)",
@@ -118,7 +119,8 @@ def demand_definition_gap(spark: SparkSession, data_dir: Books, cfg: ForecastCon
     The report counts all issues. The forecast drops ``repeated_qty`` and adds ``adjustment_qty``.
     """
     postings = item_movements(open_books(spark, data_dir).postings_of(cfg.years, ["issues", "adjustments"]))
-    distinct = postings.groupBy(*POSTING.names).agg(*named(as_issue="count_if(ledger = 'issues')"))
+    single = postings.selectExpr(*POSTING.names, "bigint(ledger = 'issues') AS as_issue")
+    distinct = combine_copies(single, as_issue="sum(as_issue)")
     parts = named(
         report_demand="sum(qty * as_issue)",
         repeated_qty="sum(qty * greatest(as_issue - 1, 0))",
@@ -155,8 +157,8 @@ def unusual_issues(spark: SparkSession, data_dir: Books, factor: int = 10) -> Da
 
 def repeated_postings(spark: SparkSession, data_dir: Books) -> DataFrame:
     """Each posting that a ledger holds more than once, with the ``seq`` to keep and the quantity to reverse."""
-    copies = named(first_seq="min(seq)", last_seq="max(seq)", copies="count(*)")
-    postings = open_books(spark, data_dir).postings.groupBy("ledger", *POSTING.names).agg(*copies)
+    single = derive(open_books(spark, data_dir).postings, first_seq="seq", last_seq="seq", copies="1L").drop("seq")
+    postings = combine_copies(single, first_seq="min(first_seq)", last_seq="max(last_seq)", copies="sum(copies)")
     return postings.where("copies > 1").selectExpr(
         "ledger", "first_seq", "last_seq", *POSTING_IDENTITY, "copies", "(copies - 1) * qty AS surplus_qty"
     )

@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
+from stockcast.operators import grouping
 from stockcast.plans import audits, exports
 from stockcast.plans.forecasts import stock_forecast
 from stockcast.plans.repairs import ledger_repair
 from stockcast.plans.working_copy import WorkingCopy
-from tests.support import item, packed, posting, stock_row, write_books
+from tests.support import item, packed, physical_plan, posting, stock_row, write_books
 
 FIVE, LATE = posting("A", qty=5), posting("A", "2020-12-31", -1)
 
@@ -86,6 +87,23 @@ def test_repeated_postings(spark, books):
     assert tuples(audits.repeated_postings(spark, books)) == {("issues", 10, 20, "A", date(2021, 6, 1), 5, "", 2, 5)}
 
 
+def test_postings_are_compared_in_more_tasks_as_they_grow_and_not_in_the_scan(spark, make_books, monkeypatch):
+    monkeypatch.setattr(grouping, "GROUPS_PER_TASK", 100)
+    repeated = audits.repeated_postings(spark, make_books(issues=[posting(qty=n % 4999) for n in range(5000)]))
+    steps = physical_plan(repeated)
+    assert "Aggregate" not in steps.partition("\n\n")[0].partition("Exchange")[2]
+    assert ", 50), REPARTITION_BY_NUM" in steps
+    assert tuples(repeated.select("first_seq", "last_seq", "copies")) == {(10, 50_000, 2)}
+
+
+def test_repeats_of_a_hot_posting_and_of_odd_values_are_all_counted(spark, make_books):
+    odd = [posting("B", unit_price=price) for price in (0.0, -0.0, float("nan"), -float("nan"), None, None)]
+    swapped = [posting("C", status=None, closes=1), posting("C", status=1, closes=None)]
+    repeated = audits.repeated_postings(spark, make_books(issues=odd + swapped + [FIVE] * 2000))
+    expected = {(10, 20, 2), (30, 40, 2), (50, 60, 2), (90, 20_080, 2000)}
+    assert tuples(repeated.select("first_seq", "last_seq", "copies")) == expected
+
+
 def test_corrections(spark, books):
     assert tuples(audits.item_id_corrections(spark, books)) == {("a ", "A", 1, 2)}
 
