@@ -73,7 +73,9 @@ def stream_customer_usage(
 def stream_rolling_demand(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Demand over four-week windows that advance weekly, an early sign of change between yearly forecasts."""
     path = work_folder(spark, work_dir, "streams") / "rolling_demand"
-    return live_rolling_demand(_feed(Warehouse(spark, data_dir), "issues", path), path).finish()
+    # A larger batch only takes more tasks, whereas each further one would read the table back.
+    issues = _feed(Warehouse(spark, data_dir), "issues", path, whole_backlog=True)
+    return live_rolling_demand(issues, path).finish()
 
 
 def stream_overrun_alerts(

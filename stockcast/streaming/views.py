@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockcast.config import ForecastConfig
 from stockcast.functions.formulas import derive, having_values, named
 from stockcast.ingest.forecasts import forecast_table, merge_demand
+from stockcast.operators.grouping import spread_groups
 from stockcast.operators.invoices import customer_listings, invoiced, weight_by_listings
 from stockcast.operators.joins import hot_keys
 from stockcast.operators.profiles import issue_size_stats, sized_issues
@@ -80,15 +81,37 @@ def live_issue_sizes(
 
 
 def live_rolling_demand(issues: DataFrame, path: StorePath, weeks: int = 4, every: str | None = None) -> LiveTable:
-    """Each item's demand in windows of some weeks, one starting every Monday. Late rows correct old windows."""
-    usable = having_values(issues, "item_id", "txn_date", "qty")
-    # Windows count from Thursday 1 January 1970. Timestamps without a zone keep them on calendar days.
-    window = F.window(F.col("txn_date").cast("timestamp_ntz"), f"{weeks} weeks", "1 week", "4 days")
-    totals = named(issue_rows="count(*)", issued_qty="sum(qty)", largest_issue="max(qty)")
-    edges = ["date(window.start) AS window_start", "date(window.end) AS window_end"]
-    windows = usable.groupBy("item_id", window).agg(*totals)
-    rows = windows.selectExpr("item_id", *edges, "issue_rows", "issued_qty", "largest_issue")
-    return _keep_latest(rows, ["item_id", "window_start"], path, every)
+    """Each item's demand in windows of some weeks, one starting every Monday. Late rows correct old windows.
+
+    There can be more windows than issues, and a streaming aggregate keeps the number of tasks that it began with.
+    So the table is the only state: each batch is summed in as many tasks as it needs, and added to the table in the
+    commit that notes the batch.
+    """
+    if weeks < 1:
+        raise ValueError("a window lasts at least one week")
+    keys = ["item_id", "window_start"]
+    totals = {"issue_rows": "sum(issue_rows)", "issued_qty": "sum(issued_qty)", "largest_issue": "max(largest_issue)"}
+    single = named(monday="trunc(txn_date, 'week')", issue_rows="1L", issued_qty="qty", largest_issue="qty")
+    usable = having_values(issues, "item_id", "txn_date", "qty").select("item_id", *single)
+    starts = F.explode(F.array(*(F.date_sub("monday", 7 * week) for week in range(weeks))))
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*keys).agg(*named(**totals))
+        return summed.select(*keys, *named(window_end=F.date_add("window_start", 7 * weeks)), *totals)
+
+    table = KeyedTable(path, per_window(usable.withColumn("window_start", starts)).schema, keys)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(table, batch_id):
+            return
+        windows = per_window(spread_groups(batch, "item_id", totals, weeks).withColumn("window_start", starts))
+        if table.commit.folders:
+            gains = materialize(windows, "gains")
+            touched = materialize(table.read().join(gains, keys, "left_semi"), "touched")
+            windows = per_window(spread_groups(touched.unionByName(gains), "item_id", totals))
+        table.merge(windows, notes={"batch_id": batch_id})
+
+    return LiveTable(table, start_stream(usable, add, path / "checkpoint", every=every))
 
 
 def live_customer_usage(

@@ -11,6 +11,7 @@ from stockcast import Warehouse
 from stockcast.config import DEFAULT_CONFIG
 from stockcast.ingest.ledgers import rebuild_ledgers, sync_ledgers
 from stockcast.ingest.results import load_log
+from stockcast.operators import grouping
 from stockcast.plans import streams, streams_sql
 from stockcast.plans.forecasts import stock_forecast
 from stockcast.schemas import LEDGER
@@ -152,6 +153,15 @@ def test_rolling_windows_ignore_the_time_zone(spark, whole):
     assert_same_rows(streams.stream_rolling_demand(elsewhere, whole), run_sql(streams_sql.STREAM_ROLLING_DEMAND, whole))
 
 
+def test_a_backlog_of_windows_is_summed_in_tasks_of_bounded_size(spark, make_books, monkeypatch):
+    monkeypatch.setattr(grouping, "GROUPS_PER_TASK", 500)
+    books = make_books(issues=[posting(f"I{n}" if n % 3 else "hot", qty=n) for n in range(6000)])
+    windows = streams.stream_rolling_demand(spark, books)
+    assert_same_rows(windows, run_sql(streams_sql.STREAM_ROLLING_DEMAND, books))
+    per_task = windows.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(row["count"] for row in per_task.collect()) <= 500
+
+
 def test_an_item_leaves_a_running_forecast_when_its_demand_returns_to_zero(spark, make_books, tmp_path):
     books, work = Warehouse(spark, make_books(item_master=[item("A"), item("B")])), StorePath(spark, tmp_path)
     write_rows(tmp_path / "issues/0.parquet", "issues", [A, B])
